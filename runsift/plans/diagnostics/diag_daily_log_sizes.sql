@@ -1,0 +1,4 @@
+SELECT log_date, sum(len(string_split(entry_text, chr(10))))::BIGINT AS line_count,
+       sum(strlen(entry_text) + 1)::BIGINT AS bytes
+FROM {{diag_daily_log_write}}
+WHERE diag_id IN (SELECT diag_id FROM diag_events WHERE log_level <> 'DEBUG') GROUP BY ALL
