@@ -24,14 +24,8 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({JSON_NUMBER})(?!\s*:
 
 
 def parse_object(text: Column) -> Column:
-    """The variant of exactly one strict JSON object without repeated keys, else null.
-
-    Spark's parser ignores whatever follows the first value. Wrapped in an array that ends with
-    the mark, trailing text either breaks the parse or moves the mark.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{MARK}"]')))
-    ends_cleanly = F.try_variant_get(wrapped, "$[1]", "string") == MARK
-    return F.when(ends_cleanly & text.rlike(r"\A\s*\{"), F.variant_get(wrapped, "$[0]", "variant"))
+    """The variant of exactly one strict JSON object without repeated keys, else null."""
+    return _unwrap(_parse_wrapped(text), text)
 
 
 def quote_numbers(text: Column, prefix: str = "") -> Column:
@@ -98,6 +92,20 @@ def json_encode(schema: Schema = LOG) -> Column:
     return F.to_json(document, {"ignoreNullFields": "true"})
 
 
+def _parse_wrapped(text: Column) -> Column:
+    """Spark's parser ignores whatever follows the first value. Within an array that ends with
+    the mark, trailing text either breaks the parse or moves the mark."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":0}}]')))
+
+
+def _unwrap(wrapped: Column, text: Column) -> Column:
+    ends_cleanly = F.try_variant_get(wrapped, f'$[1]["{MARK}"]', "variant").isNotNull()
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.when(
+        ends_cleanly & (text.startswith("{") | is_object), F.variant_get(wrapped, "$[0]", "variant")
+    )
+
+
 # The expressions below are large and streams need them for every micro-batch, hence the caches.
 
 
@@ -114,7 +122,8 @@ def _decode_steps(column: str, schema: Schema) -> tuple[dict[str, Column], ...]:
     verbatim = F.when(reduce(or_, doubts, F.lit(False)), F.from_json(quote_numbers(source), as_text))
     return (
         {"_source": F.try_validate_utf8(F.col(column).cast("string"))},
-        {"_json": parse_object(source)},
+        {"_json": _parse_wrapped(source)},
+        {"_json": _unwrap(F.col("_json"), source)},
         {"_fields": F.when(F.col("_json").isNotNull(), F.from_json(source, as_text))},
         {"_fields": verbatim.otherwise(F.col("_fields"))},
     )
