@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from runsift.functions.documents import ACCEPTED, MALFORMED
 from runsift.functions.times import MICROS, utc_day
 from runsift.operators.ordering import with_preceding
-from runsift.schema import LOG, Schema
+from runsift.operators.quantiles import cumulative_histogram, percentile
+from runsift.schema import LOG, MAX_RUN_SEC, Schema
 from runsift.sources.messages import MESSAGE_ID, accepted_messages, decode_messages
 
 _PARTITION = ["topic", "msg_partition"]
@@ -46,8 +47,14 @@ def reject_report(messages: DataFrame, schema: Schema = LOG) -> DataFrame:
         .withColumn("sent_count", F.max("rejected_count").over(producer_day))
         .where("problem IS NOT NULL")
         .selectExpr(
-            *("msg_date", "msg_key", "problem", "rejected_count", "sent_count"),
-            *("rejected_count / sent_count AS reject_share", "first_seen", "last_seen"),
+            "msg_date",
+            "msg_key",
+            "problem",
+            "rejected_count",
+            "sent_count",
+            "rejected_count / sent_count AS reject_share",
+            "first_seen",
+            "last_seen",
         )
     )
 
@@ -75,6 +82,33 @@ def unmapped_field_census(messages: DataFrame, schema: Schema = LOG) -> DataFram
     )
 
 
+def producer_clock_skew(messages: DataFrame, tolerance_sec: int = 300) -> DataFrame:
+    """Per producer and day, how far the clock behind ``_datetime`` is off.
+
+    A log is shipped as its run ends, so start plus duration minus shipping time is the clock's
+    error. A clock that runs ahead keeps its logs at the top of every newest-first search.
+    """
+    skew = "unix_seconds(_datetime) + run_sec - unix_seconds(at_timestamp)"
+    skews = (
+        accepted_messages(messages)
+        .where(f"run_sec BETWEEN 0 AND {MAX_RUN_SEC}")
+        .selectExpr(*MESSAGE_ID, "msg_key", "msg_time", f"{skew} AS skew")
+        .where("skew IS NOT NULL")
+        .distinct()
+        .withColumn("msg_date", utc_day("msg_time"))
+    )
+    return (
+        cumulative_histogram(skews, ["msg_date", "msg_key"], "skew")
+        .groupBy("msg_date", "msg_key")
+        .agg(
+            F.expr("sum(frequency) AS message_count"),
+            percentile("skew", 50).alias("median_skew_sec"),
+            F.expr(f"sum(if(skew > {tolerance_sec}, frequency, 0)) AS ahead_count"),
+            F.expr(f"sum(if(skew < {-tolerance_sec}, frequency, 0)) AS behind_count"),
+        )
+    )
+
+
 def offset_gap_audit(messages: DataFrame) -> DataFrame:
     """The runs of consecutive offsets that were never delivered, or delivered more than once."""
     offsets = messages.groupBy(*MESSAGE_ID).agg(F.expr("count(*) - 1 AS extra"))
@@ -98,8 +132,12 @@ def offset_gap_audit(messages: DataFrame) -> DataFrame:
             F.expr("sum(extra) AS extra_rows"),
         )
         .selectExpr(
-            *(*_PARTITION, "first_offset", "last_offset", "finding"),
-            *("last_offset - first_offset + 1 AS offset_count", "extra_rows"),
+            *_PARTITION,
+            "first_offset",
+            "last_offset",
+            "finding",
+            "last_offset - first_offset + 1 AS offset_count",
+            "extra_rows",
         )
     )
 

@@ -111,6 +111,5 @@ def _with_entry_line(parsed: DataFrame) -> DataFrame:
     """Add ``entry_line``, the line that began each line's entry; null before a file's first."""
     last_entry = {"entry_line": ("max", "if(is_entry, line_no, NULL)")}
     lines = checkpoint(parsed)
-    return with_preceding(lines, ["log_file"], F.expr(_LINE_BLOCK), ["line_no"], last_entry).withColumn(
-        "entry_line", F.expr("if(is_entry, line_no, entry_line)")
-    )
+    marked = with_preceding(lines, ["log_file"], F.expr(_LINE_BLOCK), ["line_no"], last_entry)
+    return marked.withColumn("entry_line", F.expr("if(is_entry, line_no, entry_line)"))

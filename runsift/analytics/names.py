@@ -65,7 +65,7 @@ def program_family_rank(logs: DataFrame) -> DataFrame:
     return (
         Lookup.of(ranked)
         .join(members, "family_file")
-        .select("run_file", "doc_count", "family_file", "family_size", "family_count", "family_rank")
+        .select(*members.columns, "family_size", "family_count", "family_rank")
     )
 
 

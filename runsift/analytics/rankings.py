@@ -50,8 +50,13 @@ def keyword_facets(
         top_per_group(buckets, ["field_name"], bucket_order("bucket_key"), size, "bucket_rank")
         .join(totals, "field_name")
         .selectExpr(
-            *("field_name", "bucket_rank", "bucket_key", "doc_count", "rank_sum"),
-            *("bucket_count", "missing_count"),
+            "field_name",
+            "bucket_rank",
+            "bucket_key",
+            "doc_count",
+            "rank_sum",
+            "bucket_count",
+            "missing_count",
             "keyed_count - sum(doc_count) OVER (PARTITION BY field_name) AS other_count",
         )
     )
@@ -80,7 +85,11 @@ def category_drilldown(
             kept = kept.withColumn("parent_count", F.lit(totals["logs"]))
         tree.append(kept.withColumn("tree_level", F.lit(depth + 1)))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tree).selectExpr(
-        *("tree_level", *levels, "bucket_rank", "doc_count", "rank_sum"),
+        "tree_level",
+        *levels,
+        "bucket_rank",
+        "doc_count",
+        "rank_sum",
         "doc_count / parent_count AS parent_share",
     )
 
@@ -126,11 +135,14 @@ def run_time_rank(logs: DataFrame) -> DataFrame:
         seconds="coalesce(sum(run_sec_sum), 0)",
     )
     by_count = number_rows(programs, bucket_order("run_file"), "count_rank")
-    by_time = rank_in_groups(
-        by_count, [], bucket_order("run_file", "run_sec_sum"), "time_rank", {"so_far": "run_sec_sum"}
-    )
+    order = bucket_order("run_file", "run_sec_sum")
+    by_time = rank_in_groups(by_count, [], order, "time_rank", {"so_far": "run_sec_sum"})
     return by_time.selectExpr(
-        *("run_file", "doc_count", "run_sec_sum", "time_rank", "count_rank"),
+        "run_file",
+        "doc_count",
+        "run_sec_sum",
+        "time_rank",
+        "count_rank",
         f"try_divide(run_sec_sum, {totals['seconds']}L) AS time_share",
         f"try_divide(so_far, {totals['seconds']}L) AS cumulative_share",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsift.functions.convert import parse_datetime_sec
@@ -31,7 +31,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
              WHEN bucket_limit NOT RLIKE r'\A\d{{1,9}}\z' THEN 'bucket_limit is not 1 to 9 digits'
         END"""
 
-    def bound(text: str, when_open: int):
+    def bound(text: str, when_open: int) -> Column:
         return F.when(F.isnull(text), when_open).otherwise(
             F.unix_micros(parse_datetime_sec(F.col(text)))
         )
@@ -39,7 +39,9 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns(
         {"low": bound("range_from", -_OPEN), "high": bound("range_to", _OPEN)}
     ).selectExpr(
-        "*", f"coalesce(try_cast(bucket_limit AS int), {DEFAULT_SIZE}) AS size", f"{reason} AS reason"
+        "*",
+        f"coalesce(try_cast(bucket_limit AS int), {DEFAULT_SIZE}) AS size",
+        f"{reason} AS reason",
     )
 
 
@@ -63,9 +65,8 @@ def answer_requests(logs: DataFrame, requests: DataFrame) -> DataFrame:
         high="coalesce(max(high), -1)",
         size="coalesce(max(size), 1)",
     )
-    in_reach = logs.where(
-        f"stored_time BETWEEN timestamp_micros({needed['low']}) AND timestamp_micros({needed['high']})"
-    )
+    reach = f"timestamp_micros({needed['low']}) AND timestamp_micros({needed['high']})"
+    in_reach = logs.where(f"stored_time BETWEEN {reach}")
     fields = sorted(needed["fields"]) or LOG.keywords
     pieces = (
         field_values(_with_piece_start(in_reach, valid), fields, "point", "run_sec")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runsift.operators.aggregations import bucket_order
 from runsift.operators.lookup import Lookup
-from runsift.operators.topk import DEFAULT_SIZE
+from runsift.operators.topk import DEFAULT_SIZE, top_per_group
 from runsift.session import checkpoint_and_measure
 from runsift.sources.log_table import with_stored_date
 from runsift.sources.table import Batch, Table
@@ -44,16 +45,10 @@ def approx_run_file_rank(
             .where("NOT array_contains(leaders.item, run_file)")
             .selectExpr("stored_date", "day_total", "run_file", "1L AS approx_count")
         )
-        listed = listed.union(others)
-    order = "PARTITION BY stored_date ORDER BY approx_count DESC, run_file"
-    return (
-        listed.selectExpr(
-            "stored_date",
-            f"dense_rank() OVER ({order}) AS bucket_rank",
-            *("run_file", "approx_count", "day_total"),
-        )
-        .where(f"bucket_rank <= {size}")
-        .distinct()
+        listed = listed.union(others.distinct())
+    order = bucket_order("run_file", "approx_count")
+    return top_per_group(listed, ["stored_date"], order, size, "bucket_rank").select(
+        "stored_date", "bucket_rank", "run_file", "approx_count", "day_total"
     )
 
 

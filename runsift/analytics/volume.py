@@ -44,14 +44,17 @@ def category_timeline(logs: DataFrame, trailing_hours: int = 24) -> DataFrame:
         .distinct()
         .selectExpr("*", f"explode(sequence({span['first']}L, {span['last']}L))", "0L", "0L")
     )
-    trailing = Window.partitionBy("large_category").orderBy("hour").rowsBetween(1 - trailing_hours, 0)
+    series = Window.partitionBy("large_category").orderBy("hour")
+    trailing = series.rowsBetween(1 - trailing_hours, 0)
     return (
         counts.union(empty_hours)
         .groupBy("large_category", "hour")
         .agg(F.expr("sum(logs) AS doc_count"), rank_sum())
         .select(
             F.expr(f"timestamp_seconds(hour * {HOUR}) AS hour_start"),
-            *("large_category", "doc_count", "rank_sum"),
+            "large_category",
+            "doc_count",
+            "rank_sum",
             F.sum("doc_count").over(trailing).alias("trailing_count"),
         )
     )
@@ -64,7 +67,9 @@ def volume_anomalies(logs: DataFrame, factor: int = 3, margin: int = 5) -> DataF
         period_number("stored_time", SLOT).alias("slot"), "run_file"
     )
     counts, span = checkpoint_and_measure(
-        slotted.groupBy("slot").count(), first="coalesce(min(slot), 0)", last="coalesce(max(slot), 0)"
+        slotted.groupBy("slot").count(),
+        first="coalesce(min(slot), 0)",
+        last="coalesce(max(slot), 0)",
     )
     # Empty slots have no row. They are the smallest counts, so the median is found from the top.
     earlier_counts = "sort_array(collect_list(if(days_later > 0, count, NULL)), false)"
@@ -90,5 +95,8 @@ def volume_anomalies(logs: DataFrame, factor: int = 3, margin: int = 5) -> DataF
     )
     return anomalies.table.join(busiest, "slot", "left").selectExpr(
         f"timestamp_seconds(slot * {SLOT}) AS slot_start",
-        *("anomaly", "doc_count", "usual_count", "top_file"),
+        "anomaly",
+        "doc_count",
+        "usual_count",
+        "top_file",
     )

@@ -44,7 +44,12 @@ _PATHS = {
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate, classify and store a message stream."""
     stream_ingest(
-        *(spark, args.source, args.topics, args.rules, args.logs, args.checkpoint),
+        spark,
+        args.source,
+        args.topics,
+        args.rules,
+        args.logs,
+        args.checkpoint,
         clock=F.col("msg_time") if args.message_time else None,
         every=args.every,
         schema=EXTENDED_LOG if args.map_client_ip else LOG,

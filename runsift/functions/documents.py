@@ -23,9 +23,17 @@ MARK = uuid.uuid4().hex
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({JSON_NUMBER})(?!\s*:)'
 
 
-def parse_object(text: Column) -> Column:
-    """The variant of exactly one strict JSON object without repeated keys, else null."""
-    return _unwrap(_parse_wrapped(text), text)
+def with_parsed_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the variant of a text column; null unless it is exactly one strict JSON object.
+
+    Spark's parser refuses repeated keys but ignores whatever follows the first value. Within an
+    array that ends with the mark, trailing text either breaks the parse or moves the mark.
+    """
+    wrapped = f"""try_parse_json(concat('[', {text}, ',{{"{MARK}":0}}]'))"""
+    is_object = f"startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')"
+    is_alone = f"""try_variant_get({name}, '$[1]["{MARK}"]') IS NOT NULL"""
+    unwrapped = f"if({is_object} AND {is_alone}, variant_get({name}, '$[0]'), NULL)"
+    return rows.withColumn(name, F.expr(wrapped)).withColumn(name, F.expr(unwrapped))
 
 
 def quote_numbers(text: Column, prefix: str = "") -> Column:
@@ -46,9 +54,13 @@ def json_decode(rows: DataFrame, column: str, schema: Schema = LOG) -> DataFrame
     Adds ``_source`` (the text), ``_json`` (its variant, null when malformed) and ``_fields``
     (each mapped field as the text it was written with).
     """
-    for step in _decode_steps(column, schema):
-        rows = rows.withColumns(step)
-    return rows
+    parsed, as_written = _field_texts(schema)
+    texts = rows.withColumn("_source", F.expr(f"try_validate_utf8(string({column}))"))
+    return (
+        with_parsed_object(texts, "_source", "_json")
+        .withColumn("_fields", parsed)
+        .withColumn("_fields", as_written)
+    )
 
 
 def schema_project(decoded: DataFrame, schema: Schema = LOG) -> DataFrame:
@@ -92,25 +104,12 @@ def json_encode(schema: Schema = LOG) -> Column:
     return F.to_json(document, {"ignoreNullFields": "true"})
 
 
-def _parse_wrapped(text: Column) -> Column:
-    """Spark's parser ignores whatever follows the first value. Within an array that ends with
-    the mark, trailing text either breaks the parse or moves the mark."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":0}}]')))
-
-
-def _unwrap(wrapped: Column, text: Column) -> Column:
-    ends_cleanly = F.try_variant_get(wrapped, f'$[1]["{MARK}"]', "variant").isNotNull()
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(
-        ends_cleanly & (text.startswith("{") | is_object), F.variant_get(wrapped, "$[0]", "variant")
-    )
-
-
 # The expressions below are large and streams need them for every micro-batch, hence the caches.
 
 
 @cache
-def _decode_steps(column: str, schema: Schema) -> tuple[dict[str, Column], ...]:
+def _field_texts(schema: Schema) -> tuple[Column, Column]:
+    """The mapped fields as the parser spells them, and then as they were written."""
     source = F.col("_source")
     as_text = ", ".join(f"`{field.name}` string" for field in schema)
     # The parser respells numbers (1.50 as 1.5). The few rows where that can matter are read again.
@@ -119,18 +118,15 @@ def _decode_steps(column: str, schema: Schema) -> tuple[dict[str, Column], ...]:
         for field in schema
         if not field.is_time
     ]
-    verbatim = F.when(reduce(or_, doubts, F.lit(False)), F.from_json(quote_numbers(source), as_text))
-    return (
-        {"_source": F.try_validate_utf8(F.col(column).cast("string"))},
-        {"_json": _parse_wrapped(source)},
-        {"_json": _unwrap(F.col("_json"), source)},
-        {"_fields": F.when(F.col("_json").isNotNull(), F.from_json(source, as_text))},
-        {"_fields": verbatim.otherwise(F.col("_fields"))},
-    )
+    in_doubt = reduce(or_, doubts, F.lit(False))
+    verbatim = F.when(in_doubt, F.from_json(quote_numbers(source), as_text))
+    parsed = F.when(F.col("_json").isNotNull(), F.from_json(source, as_text))
+    return parsed, verbatim.otherwise(F.col("_fields"))
 
 
 @cache
 def _project_steps(schema: Schema) -> tuple[dict[str, Column], Column, Column]:
+    """The converted fields, the names of those that failed, and the resulting columns."""
     typed = {f"_typed_{field.column}": _typed(field) for field in schema}
     failures = F.concat_ws(",", *map(_failure, sorted(schema, key=lambda field: field.name)))
     verdict = f"""CASE WHEN _json IS NULL THEN '{MALFORMED}'

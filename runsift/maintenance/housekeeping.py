@@ -60,7 +60,8 @@ def apply_retention(logs: Table, summary_path: str, keep_days: int = 7) -> Table
 def read_daily_summary(summary: Table) -> DataFrame:
     """The summary of all sweeps, one row per day, program and pair of categories."""
     sums = [F.sum(name).alias(name) for name in ("doc_count", "timed_count", "run_sec_sum")]
-    return summary.scan().groupBy(*_SUMMARY_KEY).agg(*sums, F.max("run_sec_max").alias("run_sec_max"))
+    longest = F.max("run_sec_max").alias("run_sec_max")
+    return summary.scan().groupBy(*_SUMMARY_KEY).agg(*sums, longest)
 
 
 class DayFiles(NamedTuple):

@@ -55,5 +55,9 @@ def _with_distance(programs: DataFrame) -> DataFrame:
     centres = F.broadcast(programs.groupBy("cluster").agg(F.expr(f"array({mean}) AS centre")))
     squares = " + ".join(f"pow(profile[{h}] - centre[{h}], 2)" for h in _HOURS)
     return programs.join(centres, "cluster").selectExpr(
-        "run_file", "run_count", "peak_hour", "cluster + 1 AS cluster_no", f"{squares} AS distance_sq"
+        "run_file",
+        "run_count",
+        "peak_hour",
+        "cluster + 1 AS cluster_no",
+        f"{squares} AS distance_sq",
     )

@@ -68,10 +68,11 @@ def predict_duration(logs: DataFrame, path: str) -> DataFrame:
     rows = logs.selectExpr("*", *[f"{peers} AS _{level}" for level, peers in _PEERS.items()])
     estimate = overall
     for level in _LEVELS:
-        known = model.select(f"peers AS _{level}", f"runs AS {level}_runs", f"log_median AS {level}_log")
+        runs, median = f"{level}_runs", f"{level}_log"
+        known = model.select(f"peers AS _{level}", f"runs AS {runs}", f"log_median AS {median}")
         rows = known.join(rows, f"_{level}", "left")
-        own = f"coalesce({level}_runs * {level}_log, 0)"
-        estimate = f"({own} + {_PRIOR_RUNS}D * {estimate}) / (coalesce({level}_runs, 0) + {_PRIOR_RUNS}D)"
+        weighted = f"coalesce({runs} * {median}, 0) + {_PRIOR_RUNS}D * {estimate}"
+        estimate = f"({weighted}) / (coalesce({runs}, 0) + {_PRIOR_RUNS}D)"
     return rows.selectExpr(
         *logs.columns,
         f"expm1({estimate}) AS predicted_sec",

@@ -52,7 +52,8 @@ def load_forecast(logs: DataFrame, cut: str, hours: int = 72, history_days: int
         .selectExpr("*", "target - 24 * days_back AS hour")
     )
     is_known = f"hour >= {history['first_hour']} AND hour < {start}"
-    weight = f"""CASE WHEN NOT ({is_known}) OR {_is_weekend("hour")} != {_is_weekend("target")} THEN 0
+    is_alike = f"{_is_weekend('hour')} = {_is_weekend('target')}"
+    weight = f"""CASE WHEN NOT ({is_known} AND {is_alike}) THEN 0
                       WHEN days_back % 7 = 0 THEN {_SAME_WEEKDAY_WEIGHT} ELSE 1 END"""
     middle = f"percentile(grown, array{_MIDDLE}, weight)"
     typical = f"aggregate({middle}, 0D, (total, value) -> total + value) / {len(_MIDDLE)}"

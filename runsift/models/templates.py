@@ -52,9 +52,14 @@ def mine_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
         .withColumn("first_of_all", counts.selectExpr("min(log_date)").scalar())
         .selectExpr("*", "min(log_date) OVER (PARTITION BY template) AS first_date")
         .selectExpr(
-            *("xxhash64(template) AS template_id", "template", "log_date"),
-            *("entry_count", "error_count", "first_date"),
-            *("log_date = first_date AND first_date > first_of_all AS is_new", "example"),
+            "xxhash64(template) AS template_id",
+            "template",
+            "log_date",
+            "entry_count",
+            "error_count",
+            "first_date",
+            "log_date = first_date AND first_date > first_of_all AS is_new",
+            "example",
         )
     )
 

@@ -26,7 +26,7 @@ def bucket_order(key: str, count: str = "doc_count") -> list[Column]:
 
 
 def most_frequent(value: str, count: str) -> Column:
-    """Aggregate over counted values: the non-null one with the greatest count, ties to the least."""
+    """Aggregate over counted values: the most frequent non-null one, ties to the least."""
     return F.expr(f"min(if({value} IS NULL, NULL, struct(-{count}, {value} AS value))).value")
 
 
@@ -40,7 +40,9 @@ def terms_agg(rows: DataFrame, field: str, size: int | str = DEFAULT_SIZE) -> Da
     return _top_buckets(rows, field, size, doc_count())
 
 
-def terms_sum(rows: DataFrame, field: str, metric: str, size: int | str = DEFAULT_SIZE) -> DataFrame:
+def terms_sum(
+    rows: DataFrame, field: str, metric: str, size: int | str = DEFAULT_SIZE
+) -> DataFrame:
     """Like :func:`terms_agg`, with the sum of ``metric`` in each bucket."""
     return _top_buckets(rows, field, size, doc_count(), rank_sum(metric))
 

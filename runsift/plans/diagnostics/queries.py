@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsift.analytics import diagnostics
-from runsift.functions.diag_layout import level_filter
+from runsift.functions.diag_layout import app_log_parse, level_filter
 from runsift.models.templates import mine_templates
 from runsift.session import scratch_folder
 from runsift.sources.datasets import read_dataset
-from runsift.sources.diag_files import read_daily_logs, write_daily_logs
+from runsift.sources.diag_files import read_diag_files, write_daily_logs
 
 
 def diag_daily_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,15 +19,16 @@ def diag_daily_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_daily_logs(events, f"{scratch_folder(spark)}/diagnostics", min_level="DEBUG")
 
 
-def diag_daily_log_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines and bytes that each day's text folder holds when written at level INFO."""
+def diag_daily_log_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and level, the lines found in the text files written at level INFO.
+
+    Lines that are no entry of their own are counted under the null level.
+    """
     folder = f"{scratch_folder(spark)}/diagnostics"
     write_daily_logs(read_dataset(spark, data_dir, "diag_events"), folder, min_level="INFO")
-    return (
-        read_daily_logs(spark, folder)
-        .groupBy("log_date")
-        .agg(F.expr("count(*) AS line_count"), F.expr("sum(octet_length(line_text) + 1) AS bytes"))
-    )
+    day = F.expr("date(regexp_extract(log_file, '^log_date=([^/]+)')) AS log_date")
+    lines = app_log_parse(read_diag_files(spark, folder))
+    return lines.groupBy(day, "log_level").agg(F.expr("count(line_no) AS line_count"))
 
 
 def diag_warnings(spark: SparkSession, data_dir: str) -> DataFrame:

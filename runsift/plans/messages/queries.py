@@ -32,6 +32,11 @@ def unmapped_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.unmapped_field_census(_messages(spark, data_dir))
 
 
+def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers' clocks run ahead or behind, on which days."""
+    return delivery.producer_clock_skew(_messages(spark, data_dir))
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that were never delivered or delivered more than once."""
     return delivery.offset_gap_audit(read_dataset(spark, data_dir, "run_messages"))

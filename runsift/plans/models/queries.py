@@ -29,8 +29,12 @@ def category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark)}/category_model"
     category.train_category_model(training, path)
     predictions = category.predict_category(others, path).select(
-        *("log_id", "large_category", "predicted_category", "confidence"),
-        *("baseline_category", "is_unseen"),
+        "log_id",
+        "large_category",
+        "predicted_category",
+        "confidence",
+        "baseline_category",
+        "is_unseen",
     )
     return _reported("category model", predictions, category.ACCURACY).selectExpr(*columns)
 

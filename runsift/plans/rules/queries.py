@@ -88,6 +88,11 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.rule_change_impact(*_logs_and_rules(spark, data_dir), checkpoint(uploaded))
 
 
+def rule_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each winning rule, how many logs would change or lose their rule if it were deleted."""
+    return audit.rule_removal_impact(*_logs_and_rules(spark, data_dir))
+
+
 def rule_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programs whose logs no rule matches, largest gap first."""
     return audit.rule_coverage_gaps(*_logs_and_rules(spark, data_dir))

@@ -64,7 +64,8 @@ def sorted_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logs written out newest first, with exact positions and page numbers."""
     logs = read_dataset(spark, data_dir, "run_logs")
     shown = ("at_timestamp", "run_title", "run_file", "run_sec")
-    pages = search.sorted_log_export(logs.select("log_id", *shown), f"{scratch_folder(spark)}/pages")
+    folder = f"{scratch_folder(spark)}/pages"
+    pages = search.sorted_log_export(logs.select("log_id", *shown), folder)
     return pages.select("log_id", "hit_rank", "page_no", *shown)
 
 

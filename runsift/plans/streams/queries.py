@@ -23,7 +23,8 @@ from runsift.streaming import activity, entities, ingest, windows
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after all messages are validated, stamped, classified and stored."""
     source, rules = dataset_path(data_dir, "run_messages"), stored_rules(spark, data_dir)
-    logs = _run(spark, ingest.stream_ingest, spark, source, None, rules.path, clock=F.col("msg_time"))
+    job = ingest.stream_ingest
+    logs = _run(spark, job, spark, source, None, rules.path, clock=F.col("msg_time"))
     return logs.select(*MESSAGE_ID, *LOG.columns, "stored_date")
 
 

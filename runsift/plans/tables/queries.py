@@ -53,7 +53,8 @@ def log_delete_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs whose stored categories change once the uploads are merged into the rules."""
-    uploaded = checkpoint(uploaded_rules(judge_uploads(read_dataset(spark, data_dir, "rule_uploads"))))
+    uploads = read_dataset(spark, data_dir, "rule_uploads")
+    uploaded = checkpoint(uploaded_rules(judge_uploads(uploads)))
     rules = merge_rules(read_dataset(spark, data_dir, "match_rules"), uploaded)
     return corrections.log_reclassify(stored_logs(spark, data_dir), checkpoint(rules))
 
@@ -118,4 +119,5 @@ def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log as a JSON document in the declared formats."""
-    return read_dataset(spark, data_dir, "run_logs").select("log_id", json_encode().alias("log_doc"))
+    logs = read_dataset(spark, data_dir, "run_logs")
+    return logs.select("log_id", json_encode().alias("log_doc"))

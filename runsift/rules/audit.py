@@ -115,6 +115,31 @@ def rule_change_impact(logs: DataFrame, old_rules: DataFrame, new_rules: DataFra
     )
 
 
+def rule_removal_impact(logs: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each rule that wins logs, what deleting just that rule would do to them.
+
+    Its logs would fall to the runner-up or, as ``orphaned_count`` of them, to their stored
+    categories. A rule whose ``changed_count`` is 0 can go without any visible effect.
+    """
+    same = " AND ".join(
+        f"winner.{name} <=> if(heir IS NULL, {name}, heir.{name})" for name in CATEGORIES
+    )
+    return (
+        ranked_matcher(rules)
+        .match(logs)
+        .groupBy(F.expr("slice(sort_array(matches), 1, 2) AS best"), *CATEGORIES)
+        .count()
+        .selectExpr("*", "get(best, 0) AS winner", "get(best, 1) AS heir")
+        .groupBy("winner.rule_id")
+        .agg(
+            F.expr("sum(if(winner IS NULL, 0, count)) AS win_count"),
+            F.expr(f"sum(if({same}, 0, count)) AS changed_count"),
+            F.expr("sum(if(heir IS NULL, count, 0)) AS orphaned_count"),
+        )
+        .where("win_count > 0")
+    )
+
+
 def rule_coverage_gaps(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """The programs with logs that no rule matches, largest gap first."""
     gaps = (
@@ -158,7 +183,10 @@ def rule_suggestions(
         .where(f"support_count >= {max(min_support, 1)}")
         .where(f"support_count * 100 >= labelled_count * {min_percent}")
         .selectExpr(
-            *("run_file", *CATEGORIES, "support_count", "labelled_count"),
+            "run_file",
+            *CATEGORIES,
+            "support_count",
+            "labelled_count",
             "support_count / labelled_count AS confidence",
             f"{query} AS rule_query",
         )
@@ -178,7 +206,9 @@ def rule_latest_hits(logs: DataFrame, rules: DataFrame, size: int = DEFAULT_SIZE
     )
 
 
-def rule_review_sample(logs: DataFrame, rules: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
+def rule_review_sample(
+    logs: DataFrame, rules: DataFrame, size: int = 5, seed: int = 0
+) -> DataFrame:
     """A uniform sample of the logs that each rule wins, and of those that no rule matches.
 
     The logs with the least seeded hashes are drawn, so row order and retries do not matter.
@@ -188,7 +218,11 @@ def rule_review_sample(logs: DataFrame, rules: DataFrame, size: int = 5, seed: i
     lots = won.withColumn("lot", F.xxhash64(F.lit(seed), "log_id"))
     drawn = top_per_group(lots, ["rule_id"], [F.asc("lot"), F.asc("log_id")], size, "sample_no")
     return join_null_safe(drawn, sizes, ["rule_id"]).selectExpr(
-        *("rule_id", "sample_no", "log_id", "run_file", "group_size"),
+        "rule_id",
+        "sample_no",
+        "log_id",
+        "run_file",
+        "group_size",
         f"group_size / least(group_size, {size}) AS sample_weight",
     )
 

@@ -120,7 +120,10 @@ def file_by_cell(leaves: DataFrame, schema: Schema) -> DataFrame:
             "cell.grid",
             f"if(cell.place IS NULL, {_text_key('cell.grid', 'cell.text')}, NULL) AS text_key",
             f"{_number_key('cell.grid', 'cell.place')} AS number_key",
-            *("sure", "unsure", "lists", "fields"),
+            "sure",
+            "unsure",
+            "lists",
+            "fields",
         )
     )
 
@@ -204,12 +207,14 @@ _CHECK = f"""
 
 def _lower_bound(inclusive: str, after: str) -> str:
     return f"""array_max(transform(operands, o ->
-        CASE WHEN o.role IN ('from', 'gte') THEN {inclusive} WHEN o.role = 'gt' THEN {after} END))"""
+        CASE WHEN o.role IN ('from', 'gte') THEN {inclusive}
+             WHEN o.role = 'gt' THEN {after} END))"""
 
 
 def _upper_bound(inclusive: str, before: str) -> str:
     return f"""array_min(transform(operands, o ->
-        CASE WHEN o.role IN ('to', 'lte') THEN {inclusive} WHEN o.role = 'lt' THEN {before} END))"""
+        CASE WHEN o.role IN ('to', 'lte') THEN {inclusive}
+             WHEN o.role = 'lt' THEN {before} END))"""
 
 
 # Numbers lie from low to high, both included. Text lies from start up to but excluding stop;
@@ -285,7 +290,7 @@ _STEP = f"""
 
 
 def _steps(leaves: DataFrame, field_numbers: dict[str, int]) -> DataFrame:
-    """Reduce each leaf to the ``step`` that tests it and the cells ``inside`` and ``outside`` it."""
+    """Reduce each leaf to the ``step`` that tests it and its cells ``inside`` and ``outside``."""
     numbering = ", ".join(f"'{name}', {number}" for name, number in field_numbers.items())
     return (
         leaves.selectExpr(
@@ -298,7 +303,9 @@ def _steps(leaves: DataFrame, field_numbers: dict[str, int]) -> DataFrame:
         .selectExpr("*", f"{_LEAD} AS lead")
         .selectExpr("*", f"array_max(filter({_PREFIX_WIDTHS}, w -> w <= length(lead))) AS width")
         .selectExpr(
-            *("rule", "is_extended", "problem"),
+            "rule",
+            "is_extended",
+            "problem",
             f"{_STEP} AS step",
             f"{_INSIDE} AS inside",
             f"{_OUTSIDE} AS outside",

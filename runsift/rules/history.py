@@ -39,7 +39,11 @@ def rule_versions(changes: DataFrame) -> DataFrame:
     ended = with_preceding(effective, [], block, backwards, next_wipe)
     ended = with_preceding(ended, ["rule_id"], block, backwards, {"next_own": ("min", change)})
     return ended.where("change_kind = 'put'").selectExpr(
-        *("change_id", "rule_id", "priority", *CATEGORIES, "rule_query"),
+        "change_id",
+        "rule_id",
+        "priority",
+        *CATEGORIES,
+        "rule_query",
         "changed_at AS valid_from",
         "least(next_wipe, next_own).changed_at AS valid_to",
         "least(next_wipe, next_own).change_kind AS ended_by",

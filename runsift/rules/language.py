@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsift.functions.convert import PARSERS
-from runsift.functions.documents import MARK, parse_object, quote_numbers
+from runsift.functions.documents import MARK, quote_numbers, with_parsed_object
 from runsift.schema import LOG, TIME_FORMATS, Schema
 from runsift.session import checkpoint_and_measure
 
@@ -35,7 +35,9 @@ def parse_leaves(rules: DataFrame, schema: Schema = LOG, extended: bool = False)
     A clause that cannot be understood becomes a leaf with a ``problem``.
     """
     carried = ", ".join(column for column in rules.columns if column != "rule_query")
-    clauses = rules.withColumn("clause", _root_clause()).selectExpr(
+    # Numbers become marked strings, which keeps their written text and still tells them apart.
+    marked = rules.withColumn("rule_query", quote_numbers(F.col("rule_query"), MARK))
+    clauses = with_parsed_object(marked, "rule_query", "clause").selectExpr(
         f"struct({carried}) AS rule",
         "clause",
         "'must' AS clause_kind",
@@ -188,17 +190,12 @@ def _with_operands(clauses: DataFrame, schema: Schema) -> DataFrame:
         clauses.selectExpr("*", f"{_only_entry(_members('clause'))} AS head")
         .selectExpr("*", f"{_members('head.value')} AS body")
         .selectExpr("*", f"{_only_entry('body')} AS argument")
-        .selectExpr("*", "head.key AS leaf_kind", f"{field_name} AS field_name", f"{given} AS given")
-        .selectExpr("*", f"map({kinds})[field_name] AS field_kind")
+        .selectExpr("*", "head.key AS leaf_kind", f"{field_name} AS field_name")
+        .selectExpr("*", f"map({kinds})[field_name] AS field_kind", f"{given} AS given")
         .withColumn("operands", _typed_operands())
     )
 
 
-@cache
-def _root_clause() -> Column:
-    return parse_object(quote_numbers(F.col("rule_query"), MARK))
-
-
 @cache
 def _typed_operands() -> Column:
     """Each given value or bound as ``role``, ``text`` and, for times and integers, ``number``.
@@ -269,8 +266,16 @@ def _check(leaves: DataFrame, extended: bool) -> DataFrame:
     if not extended:
         problem = f"coalesce({problem}, if({_IS_EXTENDED}, 'needs the extended language', NULL))"
     return leaves.selectExpr(
-        *("rule", "clause_kind", "leaf_no", "path", "on_true", "on_false"),
-        *("leaf_kind", "field_name", "field_kind", "operands"),
+        "rule",
+        "clause_kind",
+        "leaf_no",
+        "path",
+        "on_true",
+        "on_false",
+        "leaf_kind",
+        "field_name",
+        "field_kind",
+        "operands",
         f"{_IS_EXTENDED} AS is_extended",
         f"{problem} AS problem",
     )

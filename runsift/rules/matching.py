@@ -8,7 +8,8 @@ logs are not shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,12 @@ from runsift.rules.cells import EXACT, Check, Grid, file_by_cell
 from runsift.rules.language import MATCH, parse_leaves
 from runsift.schema import LOG, SQL_TYPES, Field, Kind, Schema
 
+_CONTENTS = ("sure", "unsure", "lists")
+
+# Spark compiles a chain of joins into one method, and the JVM does not optimise long methods.
+# The keys of each group of joins therefore come from a generator, which begins a new method.
+_JOINS_PER_METHOD = 6
+
 # Whether a step holds for a log. It is null, and so not true, when the log lacks the field.
 _NUMBER, _TEXT = "_numbers[step.field_no]", "_texts[step.field_no]"
 _HOLDS = f"""
@@ -68,27 +75,37 @@ class RuleMatcher:
         values = [_comparable(field, field.column in wanted) for field in self._schema]
         # Even without rules there is one join, which gives the matches their type.
         idle = next(Grid(no, EXACT, f) for no, f in enumerate(self._schema) if f.column in wanted)
-        grids = list(enumerate([g for g in self._grids if g.field.column in wanted] or [idle]))
-
-        keys = [f"{grid.key_of(values[grid.field_no])} AS _key{n}" for n, grid in grids]
-        found = logs.selectExpr("*", *keys)
-        for n, grid in grids:
-            payload = [f"{name} AS _{name}{n}" for name in ("sure", "unsure", "lists")]
-            cells = self._cells.select(f"{grid.key_column} AS _key{n}", *payload)
-            found = cells.join(found, f"_key{n}", "left")
+        grids = [grid for grid in self._grids if grid.field.column in wanted] or [idle]
 
-        def gathered(name: str) -> str:
-            arrays = [f"coalesce(_{name}{n}, array())" for n, _ in grids]
-            return f"concat({', '.join(arrays)}) AS _{name}"
+        found = logs.selectExpr("*", *[f"array() AS _{name}" for name in _CONTENTS])
+        for group in batched(grids, _JOINS_PER_METHOD):
+            found = self._fetch(found, columns, group, values)
 
         passes = _JUMPS_TO_MATCH if self._extended else _PASSES_ALL
         matches = f"concat(_sure, filter(_unsure, candidate -> {passes}).rule)"
         if self._extended:
             # A rule with alternatives can arrive through several cells.
             matches = f"array_distinct({matches})"
-        return found.selectExpr(
-            *columns, *map(gathered, ("sure", "unsure", "lists")), *self._tested(values)
-        ).selectExpr(*columns, f"if(size(_unsure) = 0, _sure, {matches}) AS matches")
+        return found.selectExpr("*", *self._tested(values)).selectExpr(
+            *columns, f"if(size(_unsure) = 0, _sure, {matches}) AS matches"
+        )
+
+    def _fetch(
+        self, logs: DataFrame, columns: list[str], grids: Sequence[Grid], values: list[str]
+    ) -> DataFrame:
+        """Add what the logs' cells in some grids hold to ``_sure``, ``_unsure`` and ``_lists``."""
+        keys = [f"{grid.key_of(values[grid.field_no])} AS _key{n}" for n, grid in enumerate(grids)]
+        found = logs.selectExpr("*", f"inline(array(struct({', '.join(keys)})))")
+        for n, grid in enumerate(grids):
+            contents = [f"{name} AS _{name}{n}" for name in _CONTENTS]
+            cells = self._cells.select(f"{grid.key_column} AS _key{n}", *contents)
+            found = cells.join(found, f"_key{n}", "left")
+
+        def gathered(name: str) -> str:
+            arrays = ", ".join(f"coalesce(_{name}{n}, array())" for n in range(len(grids)))
+            return f"concat(_{name}, {arrays}) AS _{name}"
+
+        return found.selectExpr(*columns, *map(gathered, _CONTENTS))
 
     def _tested(self, values: list[str]) -> list[str]:
         """The log's values by field number, as two arrays. Fields that no rule tests stay null."""

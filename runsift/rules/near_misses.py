@@ -44,7 +44,9 @@ def rule_near_misses(logs: DataFrame, rules: DataFrame) -> DataFrame:
         .join(outcomes, ["rule_id", "leaf"], "full")
         .fillna(0, ["held", "blocked"])
         .selectExpr(
-            *("rule_id", "clause_kind", "leaf_no"),
+            "rule_id",
+            "clause_kind",
+            "leaf_no",
             f"if(clause_kind = 'must', held, {log_count} - held) AS pass_count",
             "blocked AS blocked_count",
             "sum(if(leaf = 0, blocked, 0)) OVER (PARTITION BY rule_id) AS match_count",
@@ -64,7 +66,9 @@ def _numbered_leaves(rules: DataFrame) -> DataFrame:
         valid_leaves(rules.select("rule_id", "rule_query"))
         .where("leaf_count >= 2")
         .withColumn("leaf", F.expr("bigint(row_number() OVER (PARTITION BY rule ORDER BY path))"))
-        .withColumns({"rule": F.expr(as_rule), "on_true": F.lit(MATCH), "on_false": F.lit(NO_MATCH)})
+        .withColumns(
+            {"rule": F.expr(as_rule), "on_true": F.lit(MATCH), "on_false": F.lit(NO_MATCH)}
+        )
     )
 
 

@@ -30,8 +30,11 @@ REQUIRED_SETTINGS = {
 
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ingest batch generates more than the default of 100 classes, and each batch needs them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

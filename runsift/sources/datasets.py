@@ -39,6 +39,9 @@ SCHEMAS = {
 # Spark gives a scan no more than one task for this many bytes.
 _SMALLEST_SPLIT = 4 * 2**20
 
+# A backlog is worked off in batches of this size, so that a batch fits the executors' cache.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -73,6 +76,9 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream a Parquet file, or a folder that files keep arriving in."""
+    if "maxFilesPerTrigger" not in options:
+        batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        options = {"maxBytesPerTrigger": str(batch_bytes), **options}
     reader = configure(spark).readStream.schema(schema).options(**options)
     if FileSystem(spark, path).is_folder(path):
         return reader.parquet(path)

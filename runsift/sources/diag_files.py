@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runsift.functions.diag_layout import app_log_format, level_filter
 from runsift.functions.times import utc_day
+from runsift.operators.ordering import with_preceding
 from runsift.session import configure
+from runsift.sources.filesystem import FileSystem
 
 
 def daily_rolling_sink(rows: DataFrame, time_column: str, text_column: str, path: str) -> None:
@@ -32,7 +35,20 @@ def write_daily_logs(events: DataFrame, path: str, min_level: str = "DEBUG") ->
     return entries.select("diag_id", utc_day("logged_at").alias("log_date"), "entry_text")
 
 
-def read_daily_logs(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of daily folders, as ``log_date`` and ``line_text``."""
-    lines = spark.read.schema("value string, log_date date").text(path, lineSep="\n")
-    return lines.selectExpr("log_date", "value AS line_text")
+def read_diag_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All text files below a folder in the layout of ``diag_lines``, named relative to it.
+
+    Lines are numbered within each split and the splits' counts are carried forward, so a huge
+    file is still read by many tasks.
+    """
+    root = FileSystem(spark, folder).uri(folder)
+    relative = f"substr(_metadata.file_path, {len(root) + 2})"
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        f"url_decode(replace({relative}, '+', '%2B')) AS log_file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line_text",
+    )
+    lines_above = {"above": ("sum", "1")}
+    counted = with_preceding(lines, ["log_file"], F.col("split"), ["place"], lines_above)
+    return counted.selectExpr("log_file", "coalesce(above, 0) + 1 AS line_no", "line_text")

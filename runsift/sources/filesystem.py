@@ -18,6 +18,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """The absolute, URL-encoded form in which Spark reports a path."""
+        return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

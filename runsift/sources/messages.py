@@ -17,6 +17,7 @@ from runsift.sources.table import Table
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
 
 _KAFKA_PREFIX = "kafka://"
+_BATCH_MESSAGES_PER_CORE = 2_000_000
 
 
 def open_source(
@@ -36,8 +37,11 @@ def kafka_source(
     spark: SparkSession, servers: str, topics: Sequence[str], **options: str
 ) -> DataFrame:
     """Read messages from Kafka. Needs Spark's ``spark-sql-kafka-0-10`` package."""
+    batch_size = spark.sparkContext.defaultParallelism * _BATCH_MESSAGES_PER_CORE
+    options.setdefault("maxOffsetsPerTrigger", str(batch_size))
     settings = kafka_options(servers, topics, **options)
-    return from_kafka_records(configure(spark).readStream.format("kafka").options(**settings).load())
+    reader = configure(spark).readStream.format("kafka").options(**settings)
+    return from_kafka_records(reader.load())
 
 
 def kafka_options(servers: str, topics: Sequence[str], **options: str) -> dict[str, str]:

@@ -31,6 +31,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Several row groups per file let tasks share a file, and let a time range skip most of it.
+_ROW_GROUPS = {"parquet.block.row.count.limit": "131072"}
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job replaced the rows that this one was rewriting. Run it again."""
@@ -77,12 +80,13 @@ class Table:
         self.spark = configure(spark)
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
-        if not self._files.exists(self._version_path(0)):
+        versions = self._files.count(f"{self.path}/versions")
+        if not versions:
             raise FileNotFoundError(f"no table at {path}")
-        declared = self.version(0)
-        self.day_column = declared.day_column
-        self.schema = StructType.fromDDL(declared.schema)
-        self._ddl = declared.schema
+        self._last_seen = self.version(versions - 1)
+        self._ddl = self._last_seen.schema
+        self.schema = StructType.fromDDL(self._ddl)
+        self.day_column = self._last_seen.day_column
 
     @classmethod
     def create(
@@ -111,9 +115,13 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
-        if number is None:
-            number = self._files.count(f"{self.path}/versions") - 1
-        return Version(**json.loads(self._files.read_text(self._version_path(number))))
+        if number is not None:
+            return Version(**json.loads(self._files.read_text(self._version_path(number))))
+        current = self._last_seen
+        while self._files.exists(self._version_path(current.number + 1)):
+            current = self.version(current.number + 1)
+        self._last_seen = current
+        return current
 
     def scan(self, days: Days | None = None) -> DataFrame:
         """The current rows, or those of some days. Later changes do not affect the result."""
@@ -219,7 +227,7 @@ class Table:
         rows = self._conform(rows)
         if rebalance:
             rows = rows.hint("rebalance", *partitioning)
-        rows.write.partitionBy(*partitioning).parquet(target)
+        rows.write.options(**_ROW_GROUPS).partitionBy(*partitioning).parquet(target)
         if not partitioning:
             return [folder]
         return [f"{folder}/{name}" for name in self._files.names(target) if "=" in name]

@@ -46,7 +46,7 @@ def stream_client_sessions(
             (oldest,) = arrived.select(utc_day(reach)).collect()[0]
             if oldest is not None:
                 parts.rewrite(
-                    lambda stored: _regroup(stored.drop("end_date").unionByName(arrived), max_gap_sec),
+                    lambda stored: _regroup(stored, arrived, max_gap_sec),
                     [day for day in parts.version().days if day >= oldest],
                     batch,
                 )
@@ -93,8 +93,9 @@ def stream_producer_silence(
 
 def _slot_parts(runs: DataFrame, max_gap_sec: int) -> DataFrame:
     """Runs of a caller within a slot no longer than the gap are always in the same session."""
+    slot = period_number("at_timestamp", max_gap_sec).alias("slot")
     return (
-        runs.groupBy("client_ip", period_number("at_timestamp", max_gap_sec).alias("slot"), "run_file")
+        runs.groupBy("client_ip", slot, "run_file")
         .agg(
             F.expr("min(at_timestamp) AS first_time"),
             F.expr("max(at_timestamp) AS last_time"),
@@ -106,14 +107,17 @@ def _slot_parts(runs: DataFrame, max_gap_sec: int) -> DataFrame:
     )
 
 
-def _regroup(parts: DataFrame, max_gap_sec: int) -> DataFrame:
+def _regroup(stored: DataFrame, arrived: DataFrame, max_gap_sec: int) -> DataFrame:
     """Give all parts of a session its extent, and add up those of the same program."""
+    parts = stored.drop("end_date").unionByName(arrived)
     parts = parts.withColumn("slot", period_number("first_time", max_gap_sec))
     spans = parts.groupBy("client_ip", "slot").agg(
         F.expr("min(first_time) AS first_time"), F.expr("max(last_time) AS last_time")
     )
     extents = chain_spans(spans, "client_ip", max_gap_sec).selectExpr(
-        *("client_ip", "slot", "chain_start"),
+        "client_ip",
+        "slot",
+        "chain_start",
         "max(last_time) OVER (PARTITION BY client_ip, chain_start) AS chain_end",
     )
     return (
@@ -148,9 +152,12 @@ def _silences(spans: DataFrame, max_quiet_sec: int) -> DataFrame:
     return (
         spans.where("msg_key IS NOT NULL")
         .withColumns({"silent_until": next_sign, "now": now})
-        .selectExpr("*", "unix_micros(coalesce(silent_until, now)) - unix_micros(last_time) AS quiet")
+        .selectExpr("*", "unix_micros(nvl(silent_until, now)) - unix_micros(last_time) AS quiet")
         .where(f"quiet > {max_quiet_sec * MICROS}")
         .selectExpr(
-            "msg_key", "last_time AS silent_from", "silent_until", f"quiet DIV {MICROS} AS silent_sec"
+            "msg_key",
+            "last_time AS silent_from",
+            "silent_until",
+            f"quiet DIV {MICROS} AS silent_sec",
         )
     )

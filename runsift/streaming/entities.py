@@ -73,7 +73,9 @@ def stream_program_status(
                 accepted_messages(fresh)
                 .where("run_file IS NOT NULL")
                 .selectExpr(
-                    *("run_file", "msg_time", *MESSAGE_ID),
+                    "run_file",
+                    "msg_time",
+                    *MESSAGE_ID,
                     "at_timestamp AS last_shipped",
                     "run_title AS last_title",
                     "run_sec AS last_run_sec",

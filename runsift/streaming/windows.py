@@ -57,7 +57,8 @@ def stream_window_rank(
             counts, lambda slots: _rank(slots.withColumnRenamed("run_sec_sum", "rank_sum"), size)
         )
 
-    return start_batches(logs.select("stored_time", "run_file", "run_sec"), handle, checkpoint, every)
+    runs = logs.select("stored_time", "run_file", "run_sec")
+    return start_batches(runs, handle, checkpoint, every)
 
 
 def stream_closed_slot_rank(
@@ -124,7 +125,8 @@ def stream_sliding_category_load(
                     F.expr("sum(run_sec) AS run_sec_sum"),
                     F.expr("max(run_sec) AS run_sec_max"),
                 )
-                .withColumn("window_start", F.window("slot", f"{HOUR} seconds", f"{SLOT} seconds").start)
+                .withColumn("window", F.window("slot", f"{HOUR} seconds", f"{SLOT} seconds"))
+                .withColumn("window_start", F.col("window.start"))
                 .withColumn("slot_date", utc_day("window_start"))
             )
             load.merge(windows.select(load.schema.names), add_up, batch)
@@ -192,12 +194,13 @@ def stream_diag_error_rate(
     """Keep entry and error counts per host and slot of the diagnostic logs, and flag bad slots."""
     rates = Table.ensure(lines.sparkSession, path, ERROR_RATES, "slot_date")
     ledger = DeliveryLedger.of_entries(rates)
-    is_alert = f"error_count >= {min_errors} AND error_count * 100 >= entry_count * {min_error_percent}"
+    is_alert = f"""error_count >= {min_errors}
+        AND error_count * 100 >= entry_count * {min_error_percent}"""
 
     def add_up(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy("slot_date", "slot_start", "host_name")
-            .agg(F.expr("sum(entry_count) AS entry_count"), F.expr("sum(error_count) AS error_count"))
+            .agg(*[F.sum(name).alias(name) for name in ("entry_count", "error_count")])
             .withColumn("is_alert", F.expr(is_alert))
         )
 

@@ -16,15 +16,15 @@ from tests.support import arrow_table, message, rule, utc
 
 # U+FF5E sorts before U+1F600 by code point, but after it by UTF-16 unit.
 TEXTS = [
-    *(None, "", " ", "a", "A", " a\t", "a\r\n", "a\x00", "\u00e9", "e\u0301", "\uff5e"),
-    *("\U0001f600", 'say "hi" \\', '{"index":{', "[1]", "007", "a\u2028b", "/x/" + "y" * 3000),
+    None, "", " ", "a", "A", " a\t", "a\r\n", "a\x00", "\u00e9", "e\u0301", "\uff5e",
+    "\U0001f600", 'say "hi" \\', '{"index":{', "[1]", "007", "a\u2028b", "/x/" + "y" * 3000,
 ]
 TIMES = [
     utc(text)
     for text in (
-        *("2021-03-30 00:19:59.999999", "2021-03-30 00:20:00", "2021-03-30 00:29:59"),
-        *("2021-03-30 00:29:59.000001", "2021-03-30 00:30:00", "2021-03-29 23:59:59.999999"),
-        *("2021-03-30 00:00:00", "2021-03-12 12:00:00", "2021-04-07 00:00:00"),
+        "2021-03-30 00:19:59.999999", "2021-03-30 00:20:00", "2021-03-30 00:29:59",
+        "2021-03-30 00:29:59.000001", "2021-03-30 00:30:00", "2021-03-29 23:59:59.999999",
+        "2021-03-30 00:00:00", "2021-03-12 12:00:00", "2021-04-07 00:00:00",
     )
 ]
 FAR_TIMES = [utc("1969-12-31 23:59:59.500"), utc("1500-01-01 00:00:00"), utc("9000-01-01 00:00:00")]
@@ -50,7 +50,7 @@ QUERIES = [
     {"range": {"@timestamp": {"to": "1969-12-31 23:59:59.500"}}},
     {"bool": {"must_not": [{"terms": {"run_file": ["a"]}}, {"range": {"run_sec": {"from": 1}}}]}},
     {"bool": {"must": [{"terms": {"run_file": ["a", "A"]}}, {"terms": {"run_file": ["A", ""]}}]}},
-    {"bool": {"must": [{"terms": {"run_file": ["a"]}}], "must_not": [{"terms": {"run_file": ["a"]}}]}},
+    {"bool": dict.fromkeys(("must", "must_not"), [{"terms": {"run_file": ["a"]}}])},
     {"bool": {"must": [{"terms": {"run_file": ["a"]}}, {"terms": {"run_title": ["a"]}}]}},
     {"bool": {"must": [{"bool": {}}]}},
     {"bool": {"should": []}},
@@ -68,8 +68,8 @@ QUERIES = [
 ]
 
 DOCUMENTS = [
-    *("{}", " {} ", "{}{}", '{},"x"]', "[]", "", None, b'{"note":"\xff"}', "\ufeff{}"),
-    *('{"a":{"b":1,"b":2}}', '{"run_sec":NaN}', '{"run_sec":1,}', '{"":1,"a.b":null,"Run_Sec":[]}'),
+    "{}", " {} ", "{}{}", '{},"x"]', "[]", "", None, b'{"note":"\xff"}', "\ufeff{}",
+    '{"a":{"b":1,"b":2}}', '{"run_sec":NaN}', '{"run_sec":1,}', '{"":1,"a.b":null,"Run_Sec":[]}',
     {"run_file": "a", "run_sec": "", "client_ip": {"v": 4}},
     {"run_file": "a", "run_sec": "-5.9", "run_title": False, "client_ip": 7},
     {"run_file": "", "run_sec": 2**31 - 1, "@timestamp": "1969-12-31 23:59:59.500"},
@@ -89,7 +89,9 @@ def write_awkward_folder(sample_dir: str, folder: str) -> None:
         "match_rules": _rules(rng),
         "rule_uploads": _uploads(rng),
         "rule_changes": _changes(rng),
-        "ip_lists": [(name, ip) for name in (None, "", "own", "own") for ip in rng.sample(ADDRESSES, 3)],
+        "ip_lists": [
+            (name, ip) for name in (None, "", "own", "own") for ip in rng.sample(ADDRESSES, 3)
+        ],
         "rank_requests": _requests(rng),
         "diag_events": _events(rng),
         "diag_lines": _lines(rng),
@@ -121,7 +123,8 @@ def _logs(rng: random.Random) -> Iterator[dict]:
     for run in range(1500):
         time += timedelta(seconds=rng.choice([600] * 20 + [540, 661, 900, 901, 1500, 1800, 1801]))
         times = dict.fromkeys(("_datetime", "stored_time", "at_timestamp"), time)
-        yield {"run_file": "/hot", "client_ip": "192.0.2.9", "run_sec": 5 + run // 900 * 900, **times}
+        seconds = 5 if run < 900 else 905
+        yield {"run_file": "/hot", "client_ip": "192.0.2.9", "run_sec": seconds, **times}
 
     # A long chain of renames, in which the names follow no order.
     files = [f"/chain/{n}" for n in rng.sample(range(1000), 40)]
@@ -135,7 +138,8 @@ def _messages(rng: random.Random) -> Iterator[dict]:
         for offset in rng.sample(near_block_edges, 80):
             shift = timedelta(hours=rng.choice([0, 3, 6]))
             row = message(offset, rng.choice(DOCUMENTS), topic=topic, msg_partition=partition)
-            row |= {"msg_key": rng.choice([None, "", "a", "A"]), "msg_time": rng.choice(TIMES) + shift}
+            row["msg_key"] = rng.choice([None, "", "a", "A"])
+            row["msg_time"] = rng.choice(TIMES) + shift
             yield from [row] * rng.choice([1, 2, 2, 3])
     yield message(1, "{}", "2021-04-09 00:00:00", topic="late", msg_key=None)
 
@@ -145,7 +149,8 @@ def _writes(rng: random.Random) -> Iterator[tuple]:
     for write_id in range(-150, 0):
         kind = rng.choice(["index", "index", "delete", "INDEX", None])
         document = rng.choice([doc for doc in documents if not isinstance(doc, bytes)])
-        yield from [(write_id, kind, rng.choice([None, *range(-60, -30)]), document)] * rng.randint(1, 2)
+        log_id = rng.choice([None, *range(-60, -30)])
+        yield from [(write_id, kind, log_id, document)] * rng.randint(1, 2)
 
 
 def _rules(rng: random.Random) -> Iterator[tuple]:
@@ -184,7 +189,8 @@ def _requests(rng: random.Random) -> Iterator[tuple]:
 def _events(rng: random.Random) -> Iterator[tuple]:
     for diag_id in range(-80, 0):
         level = rng.choice(["TRACE", "DEBUG", "INFO", "WARN", "FATAL", "info", "NOTICE"])
-        location = rng.choice([None, "", "A", "a.B", "a.b.C", "a..", "."]), rng.choice([None, -1, 7])
+        class_name = rng.choice([None, "", "A", "a.B", "a.b.C", "a..", "."])
+        location = class_name, rng.choice([None, -1, 7])
         event = diag_id, "host", rng.choice(TIMES), level, rng.choice(TEXTS), *location
         yield from [(*event, rng.choice(TEXTS))] * rng.randint(1, 2)
 
@@ -200,9 +206,10 @@ def _lines(rng: random.Random) -> Iterator[tuple]:
         "[ 2021-02-30 00:20:00 ERROR] (demo.Loader:42) : no such day",
         "[ 2021-03-30 00:20:00 INFO] (demo.Loader:42) : level not padded",
         "[ 2021-03-30 00:20:00 INFO ] (demo.Loader:42) :",
-        *("", "Error", "a.b$Exception: x", "Caused by: c.Error", " d.Error", "e.Errors", "f.Error\r"),
+        "", "Error", "a.b$Exception: x", "Caused by: c.Error", " d.Error", "e.Errors", "f.Error\r",
     ]
-    near_block_edges = [edge + step for edge in (20, 2**15, 2**16, 2**40) for step in range(-15, 15)]
+    block_edges = (20, 2**15, 2**16, 2**40)
+    near_block_edges = [edge + step for edge in block_edges for step in range(-15, 15)]
     for file in ("host/a.log", "host/b.log", "bare", "/rooted"):
         for line_no in rng.sample(near_block_edges, 100):
             yield from [(file, line_no, rng.choice(texts))] * rng.randint(1, 2)

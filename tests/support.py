@@ -113,13 +113,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         layout = list(zip(expected.columns, map(str, expected.types)))
         assert list(zip(actual.columns, map(str, actual.types))) == layout
 
+        # Doubles are compared to twelve digits.
         columns = ", ".join(
-            f'printf(\'%.11e\', "{name}")' if kind == "DOUBLE" else f'"{name}"' for name, kind in layout
-        )
-        surplus, missing = (
-            connection.sql(f"SELECT {columns} FROM {a} EXCEPT ALL SELECT {columns} FROM {b}").fetchall()
-            for a, b in (("actual", "expected"), ("expected", "actual"))
+            f"printf('%.11e', {name})" if kind == "DOUBLE" else name for name, kind in layout
         )
+        difference = f"SELECT {columns} FROM {{}} EXCEPT ALL SELECT {columns} FROM {{}}"
+        surplus = connection.sql(difference.format("actual", "expected")).fetchall()
+        missing = connection.sql(difference.format("expected", "actual")).fetchall()
     assert not surplus and not missing, (
         f"{len(surplus)} surplus rows: {surplus[:3]}; {len(missing)} missing rows: {missing[:3]}"
     )

@@ -25,7 +25,8 @@ def test_load_rules_ingest_rank_and_delete(spark, tmp_path, capsys):
         " --checkpoint {0}/checkpoint --message-time"
     )
     ranking = run("rank --logs {0}/logs --size 1", "--from", "2021-03-30 00:20:00")
-    assert [(row["run_file"], row["rank_sum"], row["other_count"]) for row in ranking] == [("a", 3, 1)]
+    (top,) = ranking
+    assert (top["run_file"], top["rank_sum"], top["other_count"]) == ("a", 3, 1)
     deleted = run("delete --logs {0}/logs", "--where", "large_category = 'slow'")
     assert deleted == [{"stored_date": "2021-03-30", "rows_deleted": 1}]
     assert [row["run_file"] for row in run("latest --logs {0}/logs")] == ["a", "a"]

@@ -7,8 +7,8 @@ import pytest
 from runsift.functions.diag_layout import app_log_format, app_log_parse, level_filter
 from runsift.models.templates import mine_templates
 from runsift.plans.diagnostics.queries import diag_parse, diag_template_mining
-from runsift.sources.diag_files import write_daily_logs
-from tests.support import frame, records, tuples, utc
+from runsift.sources.diag_files import read_diag_files, write_daily_logs
+from tests.support import frame, records, settings, tuples, utc
 
 PIECES = ("logged_at", "log_level", "diag_context", "class_name", "source_line", "message")
 EVENTS = [
@@ -47,6 +47,17 @@ def test_days_keep_their_earlier_entries(spark, tmp_path):
     ]
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    files = {"a host/x+y/job.log": [f"line {n % 7}" for n in range(200)], "b/job.log": ["", "\r"]}
+    folder = tmp_path / "all hosts"
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        read = tuples(read_diag_files(spark, str(folder)))
+    assert read == [(name, *line) for name in files for line in enumerate(files[name], start=1)]
+
+
 def test_planted_templates_are_recovered_and_new_ones_marked(spark):
     names = ("red", "green", "blue")
     usual = [f"batch {n} wrote /srv/out" for n in range(4)] + ["idle", "stopping", "started"]
@@ -56,7 +67,8 @@ def test_planted_templates_are_recovered_and_new_ones_marked(spark):
         ("host/a.log", n, f"[ 2021-03-{day} 00:00:00 INFO ] (demo.Loader:1) : {text}")
         for n, (day, text) in enumerate(entries)
     ]
-    mined = mine_templates(frame(spark, "diag_lines", [*lines, lines[-1], ("host/a.log", 99, "\tat x")]))
+    lines += [lines[-1], ("host/a.log", 99, "\tat demo.Loader.run")]
+    mined = mine_templates(frame(spark, "diag_lines", lines))
     assert tuples(mined.where("log_date = '2021-03-30'"), "template", "entry_count", "is_new") == [
         ("batch <*> wrote <*>", 4, False),
         ("disk <*> is full", 1, True),

@@ -16,14 +16,14 @@ from tests.awkward_data import DOCUMENTS
 from tests.support import frame, message, records, tuples, utc
 
 NUMBERS = [
-    *("0", "-0", "-0.0", "1.50", "1e3", "1E+2", "12e-1", "0.0001e4", "0e999999", "1e999", "1e-999"),
-    *("0.99999999999999999999", "2147483647.99999999999999999", "2147483648", "-2147483648.9"),
-    *("-2147483649", "1" + "0" * 50, "01", "+1", "1.", ".5", "1e", "-", "0x10", "Infinity", "1 "),
+    "0", "-0", "-0.0", "1.50", "1e3", "1E+2", "12e-1", "0.0001e4", "0e999999", "1e999", "1e-999",
+    "0.99999999999999999999", "2147483647.99999999999999999", "2147483648", "-2147483648.9",
+    "-2147483649", "1" + "0" * 50, "01", "+1", "1.", ".5", "1e", "-", "0x10", "Infinity", "1 ",
 ]
 TIMES = [
-    *("2020-02-29 23:59:59", "2021-02-29 00:00:00", "2021-03-30 24:00:00", "2021-03-30 00:00:60"),
-    *("0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"),
-    *("2021-03-30T00:20:00", "2021-3-30 00:20:00", "2021-03-30 00:20:00\\n", "", "2021-03-30"),
+    "2020-02-29 23:59:59", "2021-02-29 00:00:00", "2021-03-30 24:00:00", "2021-03-30 00:00:60",
+    "0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59",
+    "2021-03-30T00:20:00", "2021-3-30 00:20:00", "2021-03-30 00:20:00\\n", "", "2021-03-30",
 ]
 OTHERS = ["true", "null", "[]", "{}", '"[1]"', '"{}"', '"\\u0031"', '"\\"1"', '"a\tb"', "'a'"]
 
@@ -44,10 +44,14 @@ def test_every_kind_of_value_in_every_field(spark):
 
 
 def test_damaged_documents(spark):
-    intact = b'{"run_title":"a \\"1\\" \xc3\xa9","run_\\u0066ile":1.50,"x":[{"run_sec":[]}],"run_sec":2e1}'
+    intact = (
+        b'{"run_title":"a \\"1\\" \xc3\xa9","run_\\u0066ile":1.50,'
+        b'"x":[{"run_sec":[]}],"run_sec":2e1}'
+    )
+    inserts = [b"", b'"', b"}", b"]", b",", b"\\", b" ", b"1"]
     rng = random.Random(3)
     damaged = [
-        intact[:at] + rng.choice([b"", b'"', b"}", b"]", b",", b"\\", b" ", b"1"]) + intact[at + skip :]
+        intact[:at] + rng.choice(inserts) + intact[at + skip :]
         for at in range(len(intact) + 1)
         for skip in (0, 1, 2, 200)
     ]
@@ -81,7 +85,8 @@ def test_encoding_then_decoding_returns_the_logs(spark):
 def test_fields_keep_their_written_text(spark):
     text = '{"run_sec":2.50e1,"run_file":-0,"query":{"terms":{"run_title":[1.50,"2.0",1e999]}}}'
     decoded = json_decode(frame(spark, "doc string", [(text,)]), "doc")
-    written = decoded.select("_fields.run_sec", "_fields.run_file", member_text(F.col("doc"), "query"))
+    query = member_text(F.col("doc"), "query")
+    written = decoded.select("_fields.run_sec", "_fields.run_file", query)
     assert tuples(written) == [("2.50e1", "-0", '{"terms":{"run_title":[1.50,"2.0",1e999]}}')]
 
 
@@ -93,7 +98,8 @@ def test_untyped_fields_agree_with_the_verdicts(spark, awkward_dir):
 
 
 def test_exported_documents_hold_the_values_of_their_logs(spark, awkward_dir):
-    documents = {str(log_id): json.loads(doc) for log_id, doc in tuples(log_documents(spark, awkward_dir))}
+    encoded = tuples(log_documents(spark, awkward_dir))
+    documents = {str(log_id): json.loads(document) for log_id, document in encoded}
     pairs = records(bulk_export(spark, awkward_dir))
     assert len(pairs) == len(documents)
     for pair in pairs:

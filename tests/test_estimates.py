@@ -54,7 +54,8 @@ def test_distinct_callers_from_sketches_merged_in_batches(spark, sample_dir, tmp
 
 
 def test_percentiles_are_own_values_near_the_true_position(spark, awkward_dir):
-    logs = read_dataset(spark, awkward_dir, "run_logs").where("run_file IS NOT NULL AND run_sec >= 0")
+    logs = read_dataset(spark, awkward_dir, "run_logs")
+    logs = logs.where("run_file IS NOT NULL AND run_sec >= 0")
     seconds = defaultdict(list)
     for file, run_sec in tuples(logs, "run_file", "run_sec"):
         seconds[file].append(run_sec)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from statistics import fmean, median_low
+from statistics import fmean, median_low, mode
 
 import numpy as np
 import pytest
@@ -42,13 +42,15 @@ def per_file(training, column, summarize):
 
 
 def test_category_model_beats_the_baseline_on_unseen_programs(spark, data_dir):
-    training, others = split(logs_of(spark, data_dir), lambda log: log["large_category"] is not None)
-    usual = per_file(training, "large_category", lambda labels: Counter(sorted(labels)).most_common(1)[0][0])
+    logs = logs_of(spark, data_dir)
+    training, others = split(logs, lambda log: log["large_category"] is not None)
+    usual = per_file(training, "large_category", lambda labels: mode(sorted(labels)))
     rows = {row["log_id"]: row for row in records(queries.category_model(spark, data_dir))}
 
     assert sorted(rows) == sorted(log["log_id"] for log in others)
     labels = {log["large_category"] for log in training}
-    assert all(row["predicted_category"] in labels and 0 <= row["confidence"] <= 1 for row in rows.values())
+    assert {row["predicted_category"] for row in rows.values()} <= labels
+    assert all(0 <= row["confidence"] <= 1 for row in rows.values())
 
     def lead(logs):
         return fmean(
@@ -59,7 +61,8 @@ def test_category_model_beats_the_baseline_on_unseen_programs(spark, data_dir):
 
     labelled = [log for log in others if log["large_category"] is not None]
     assert lead(labelled) >= 0
-    assert lead(log for log in labelled if log["run_file"] is None or log["run_file"] not in usual) > 0.2
+    seen = set(usual) - {None}
+    assert lead(log for log in labelled if log["run_file"] not in seen) > 0.2
 
 
 def test_duration_model_is_no_worse_than_each_file_s_median(spark, data_dir):
@@ -106,7 +109,7 @@ def test_forecast_is_no_worse_than_last_week(spark, data_dir):
 def test_later_logs_do_not_influence_the_forecast(spark, awkward_dir):
     logs = read_dataset(spark, awkward_dir, "run_logs")
     with_later, without = (
-        tuples(load_forecast(rows, queries.FORECAST_CUT), "large_category", "hour_start", "forecast_count")
+        tuples(load_forecast(rows, queries.FORECAST_CUT).drop("actual_count"))
         for rows in (logs, logs.where(f"stored_time < '{queries.FORECAST_CUT}'"))
     )
     assert with_later == without

@@ -37,7 +37,7 @@ def uploads_by_value(rules):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_dir):
-    """On inputs this small a query leaves most cores idle, so the selected ones run side by side."""
+    """On such small inputs a query leaves most cores idle, so the selected ones run together."""
     selected = [
         item.callspec.params["name"]
         for item in request.session.items

@@ -76,7 +76,8 @@ def test_sizes_may_be_text_or_zero_but_not_negative(rows):
 
 
 def test_buckets_rank_by_count_and_not_by_sum(spark):
-    logs = frame(spark, "file string, sec int", [("b", None), ("b", None), ("a", 9), ("c", 99), (None, 1)])
+    runs = [("b", None), ("b", None), ("a", 9), ("c", 99), (None, 1)]
+    logs = frame(spark, "file string, sec int", runs)
     assert tuples(terms_with_totals(logs, "file", "sec", 2)) == [
         (1, "b", 2, 0.0, 5, 1),
         (2, "a", 1, 9.0, 5, 1),
@@ -90,7 +91,8 @@ def test_points_meet_exactly_the_ranges_that_hold_them(spark):
         return rng.choice([-1, 1]) * rng.randrange(2 ** rng.randrange(1, 62))
 
     ranges = [(rng.choice("xy"), number(), number()) for _ in range(150)]
-    points = [(key, edge + step) for key, *edges in ranges[:40] for edge in edges for step in (-1, 0, 1)]
+    edges = [(key, edge) for key, *bounds in ranges[:40] for edge in bounds]
+    points = [(key, edge + step) for key, edge in edges for step in (-1, 0, 1)]
     joined = join_points_to_ranges(
         frame(spark, "key string, point bigint", points),
         frame(spark, "key string, low bigint, high bigint", ranges),

@@ -21,7 +21,8 @@ def full_plans(spark):
 
 
 def test_the_ranking_reads_three_columns_of_one_day_once(spark, awkward_dir):
-    plan = executed_plan(rankings.run_file_rank(stored_logs(spark, awkward_dir).scan(), *SAVED_RANGE))
+    logs = stored_logs(spark, awkward_dir).scan()
+    plan = executed_plan(rankings.run_file_rank(logs, *SAVED_RANGE))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert "TakeOrderedAndProject" in plan
     assert re.search(r"PartitionFilters: \[[^\]]*stored_date#\d+ >= 2021-03-30", plan)
@@ -49,7 +50,8 @@ def test_hot_groups_are_cut_before_they_are_shuffled_for_a_top_list(spark, awkwa
 
 
 def test_blockwise_totals_reuse_the_shuffle_of_their_input(spark, awkward_dir):
-    plan = executed_plan(delivery.offset_gap_audit(read_dataset(spark, awkward_dir, "run_messages")))
+    messages = read_dataset(spark, awkward_dir, "run_messages")
+    plan = executed_plan(delivery.offset_gap_audit(messages))
     assert plan.count("FileScan") == 1 and "msg_value" not in plan
 
 

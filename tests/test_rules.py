@@ -20,14 +20,14 @@ from tests.support import frame, records, rule, settings, tuples, utc
 
 STEM = "/srv/jobs/nightly/"
 TEXTS = [
-    *("", "a", "ab", "abc", "a\x00", "a\nb", "a*b", "a\\", "a.c", "A", "1.5", "true", "\uff5e"),
-    *("\U0001f600", "a\U0001f600c", STEM, STEM + "a", STEM + "b", STEM + "\U0010ffffz", STEM * 4),
+    "", "a", "ab", "abc", "a\x00", "a\nb", "a*b", "a\\", "a.c", "A", "1.5", "true", "\uff5e",
+    "\U0001f600", "a\U0001f600c", STEM, STEM + "a", STEM + "b", STEM + "\U0010ffffz", STEM * 4,
 ]
 PATTERNS = ["*", "?", "a*", "*b", "a?c", "*a*b*", "a\\*", "**", "*\U0001f600*", STEM + "?", "/s*/a"]
 INTEGERS = [-(2**31), -8, -1, 0, 1, 2, 3, 6, 7, 8, 1023, 1024, 2**31 - 1]
 TIMES = [
-    *("0001-01-01 00:00:00", "1969-12-31 23:59:59", "2021-01-01 00:00:00", "2021-03-30 00:20:00"),
-    *("2021-03-30 00:20:01", "2021-03-31 12:00:00", "2021-05-20 00:00:00", "9999-12-31 23:59:59"),
+    "0001-01-01 00:00:00", "1969-12-31 23:59:59", "2021-01-01 00:00:00", "2021-03-30 00:20:00",
+    "2021-03-30 00:20:01", "2021-03-31 12:00:00", "2021-05-20 00:00:00", "9999-12-31 23:59:59",
 ]
 
 
@@ -94,7 +94,8 @@ def rules(spark):
     wider = [random_clause(rng, 3, extended=True) for _ in range(600)]
     every = [*QUERIES, None, nested(8), *basic, *wider]
     priorities = [None, -(2**31), 1, 2, 2**31 - 1]
-    return frame(spark, "match_rules", [rule(n, q, rng.choice(priorities)) for n, q in enumerate(every)])
+    stored = [rule(n, query, rng.choice(priorities)) for n, query in enumerate(every)]
+    return frame(spark, "match_rules", stored)
 
 
 def expected_pairs(logs, rules, extended):
@@ -132,7 +133,8 @@ def test_rules_too_large_to_broadcast_match_the_same(spark, logs, rules):
 def test_extended_rules_of_a_data_folder(spark, awkward_dir):
     logs, rules = (read_dataset(spark, awkward_dir, name) for name in ("run_logs", "match_rules"))
     basic = brute_force.matches([], records(rules))
-    expected = [(*pair, pair[1] not in basic) for pair in expected_pairs(logs, rules, extended=True)]
+    pairs = expected_pairs(logs, rules, extended=True)
+    expected = [(log_id, rule_id, rule_id not in basic) for log_id, rule_id in pairs]
     assert tuples(queries.percolate_extended(spark, awkward_dir)) == expected
 
 
@@ -158,7 +160,8 @@ def test_rules_may_test_the_caller_once_it_is_mapped(spark):
 
 def test_core_cover_is_the_greedy_choice(spark):
     rng = random.Random(4)
-    logs = frame(spark, "run_logs", [{"log_id": n, "run_sec": rng.randrange(150)} for n in range(500)])
+    runs = [{"log_id": n, "run_sec": rng.randrange(150)} for n in range(500)]
+    logs = frame(spark, "run_logs", runs)
     lists = [{"terms": {"run_sec": rng.sample(range(140), rng.randint(1, 9))}} for _ in range(60)]
     rules = frame(spark, "match_rules", [rule(30 - n, q) for n, q in enumerate(lists + lists[:20])])
 
@@ -176,9 +179,8 @@ def test_review_sample_covers_rare_rules_and_ignores_row_order(spark):
     files = ["common"] * 200 + ["rare"] * 2 + [None] * 6
     rows = [{"log_id": n, "run_file": file} for n, file in enumerate(files)]
     winners = {"common": 1, "rare": 2, None: None}
-    rules = frame(
-        spark, "match_rules", [rule(n, {"terms": {"run_file": [f]}}) for f, n in winners.items() if f]
-    )
+    stored = [rule(n, {"terms": {"run_file": [file]}}) for file, n in winners.items() if file]
+    rules = frame(spark, "match_rules", stored)
     drawn = tuples(rule_review_sample(frame(spark, "run_logs", rows), rules, seed=3))
 
     assert drawn == tuples(rule_review_sample(frame(spark, "run_logs", rows[::-1]), rules, seed=3))

@@ -16,7 +16,12 @@ from tests.support import frame, settings, tuples, utc
 def logs(spark):
     times = ["00:19:59", "00:20:00", "00:29:59", "00:30:00"]
     rows = [
-        {"log_id": n, "run_sec": n, "_datetime": utc(f"2021-03-30 {time}"), "client_ip": f"192.0.2.{n}"}
+        {
+            "log_id": n,
+            "run_sec": n,
+            "_datetime": utc(f"2021-03-30 {time}"),
+            "client_ip": f"192.0.2.{n}",
+        }
         for n, time in enumerate(times, start=1)
     ]
     return frame(spark, "run_logs", [*rows, {"log_id": 5}])

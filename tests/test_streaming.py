@@ -123,7 +123,8 @@ def test_sessions_grow_across_days_without_rewriting_settled_ones(spark, awkward
         versions.append(sessions.version())
     settled = [day for day in versions[0].days if str(day) < "2021-03-21"]
     assert versions[0].folders_of(settled) == versions[1].folders_of(settled) != []
-    assert_matches_sql(sessions.scan().drop("end_date"), duckdb_sql("stream_client_sessions"), awkward_dir)
+    sql = duckdb_sql("stream_client_sessions")
+    assert_matches_sql(sessions.scan().drop("end_date"), sql, awkward_dir)
 
 
 def test_a_running_ingest_takes_up_new_rules_and_keeps_what_it_stored(spark, tmp_path):

@@ -97,7 +97,8 @@ def test_a_delete_rewrites_only_days_with_matches(table):
 
 def test_an_upsert_moves_rows_between_days_and_can_be_repeated(spark, table):
     moved = json.dumps({"stored_time": "2021-03-01 00:00:00"})
-    writes = [(1, "index", 3, moved), (2, "delete", 4, None), (3, "index", 1, "{"), (4, "drop", 2, None)]
+    writes = [(1, "index", 3, moved), (2, "delete", 4, None)]
+    writes += [(3, "index", 1, "{"), (4, "drop", 2, None)]
     for _ in range(2):
         corrections.log_upsert(table, frame(spark, "log_writes", writes))
     assert ids(table) == [1, 2, 3]
@@ -108,7 +109,7 @@ def test_an_upsert_moves_rows_between_days_and_can_be_repeated(spark, table):
     ]
 
 
-def test_retention_counts_each_log_once_across_stops_and_late_logs(spark, table, tmp_path, monkeypatch):
+def test_retention_counts_logs_once_across_stops_and_late_logs(spark, table, tmp_path, monkeypatch):
     def folded():
         summary = housekeeping.apply_retention(table, f"{tmp_path}/summary")
         return tuples(housekeeping.read_daily_summary(summary), "doc_count", "run_sec_sum")
@@ -144,7 +145,8 @@ def test_a_second_backfill_inserts_and_quarantines_nothing(spark, table, tmp_pat
     pq.write_table(arrow_table("run_messages", map(message, range(4), sent)), archive)
     rules = rule_table_create(spark, f"{tmp_path}/rules")
 
-    first, second = (backfill.log_backfill(spark, archive, rules.path, table.path) for _ in range(2))
+    first = backfill.log_backfill(spark, archive, rules.path, table.path)
+    second = backfill.log_backfill(spark, archive, rules.path, table.path)
     assert tuples(first, "msg_offset", "run_sec") == [(1, 9)]
     assert second.count() == 0
     assert tuples(message_quarantine(table).scan(), "msg_value", "reason") == [(b"{", "malformed")]
@@ -173,7 +175,8 @@ def test_bulk_files_hold_whole_pairs_and_read_back_across_splits(spark, tmp_path
     for file in Path(tmp_path, "bulk").glob("part-*"):
         *lines, end = file.read_text().split("\n")
         assert end == ""
-        assert [list(json.loads(line)) for line in lines] == [["index"], ["run_title"]] * (len(lines) // 2)
+        keys = [key for line in lines for key in json.loads(line)]
+        assert keys == ["index", "run_title"] * (len(lines) // 2)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
         pairs = tuples(read_bulk(spark, f"{tmp_path}/bulk"), "doc_id", "run_title")
     assert pairs == sorted((str(row["log_id"]), row["run_title"]) for row in rows)
