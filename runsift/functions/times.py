@@ -22,6 +22,11 @@ def slot_start(time: Column | str, seconds: int = SLOT) -> Column:
     return F.timestamp_seconds(period_number(time, seconds) * seconds)
 
 
+def hour_of_day(time: Column | str) -> Column:
+    """The UTC hour of ``time``, from 0 to 23."""
+    return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")
+
+
 def utc_day(time: Column | str) -> Column:
     """The UTC calendar day of ``time``."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))

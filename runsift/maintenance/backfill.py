@@ -1,16 +1,16 @@
-"""Load archived messages in one batch, and rebuild a log table under a wider schema."""
+"""Fill gaps in the log table from archived messages, in one batch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsift.functions.documents import decode_documents, reject_invalid
+from runsift.functions.documents import reject_invalid
 from runsift.maintenance.corrections import RUN_ID
 from runsift.operators.lookup import join_null_safe
 from runsift.rules.classify import classify, ranked_matcher
-from runsift.schema import CATEGORIES, LOG, Field, Schema
-from runsift.session import cached, checkpoint_and_measure
+from runsift.schema import CATEGORIES
+from runsift.session import checkpoint_and_measure
 from runsift.sources.datasets import SCHEMAS, read_parquet
 from runsift.sources.log_table import log_append, log_table_ensure
 from runsift.sources.messages import (
@@ -20,7 +20,7 @@ from runsift.sources.messages import (
     stamp_stored_time,
     with_log_id,
 )
-from runsift.sources.table import Batch, Table
+from runsift.sources.table import Table
 
 
 def log_backfill(
@@ -54,27 +54,3 @@ def log_backfill(
     logs = with_log_id(stamp_stored_time(missing, "msg_time"))
     matcher = ranked_matcher(Table(spark, rule_table).scan())
     return table.read(log_append(classify(logs, matcher), table))
-
-
-def reindex_quarantine(table: Table, schema: Schema = LOG) -> Table:
-    """The rows, in their former ``schema``, that did not fit when ``table`` was rebuilt."""
-    message = "topic string, msg_partition int, msg_offset bigint"
-    columns = f"log_id bigint, {schema.ddl}, {message}, _source string, reason string"
-    return table.companion("rejected_rows", columns)
-
-
-def reindex(source: Table, target_path: str, *added: Field, schema: Schema = LOG) -> Table:
-    """Copy a log table into one that also maps ``added``, read from the kept raw documents.
-
-    Rows without a raw document keep what they have. The source table is left as it is.
-    """
-    target = log_table_ensure(source.spark, target_path, schema.extended(*added))
-    new_fields, stored = Schema(added), source.scan()
-    documents = stored.where("_source IS NOT NULL").drop(*new_fields.columns)
-    batch = Batch(f"reindex of {source.path}")
-    with cached(decode_documents(documents, "_source", new_fields).drop("_json")) as decoded:
-        moved, rejected = reject_invalid(decoded)
-        reindex_quarantine(target, schema).append(rejected, batch)
-        moved = moved.unionByName(stored.where("_source IS NULL"), allowMissingColumns=True)
-        target.append(moved, batch, rebalance=False)
-    return target

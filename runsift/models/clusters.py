@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsift.functions.times import HOUR, period_number
+from runsift.functions.times import hour_of_day
 from runsift.session import checkpoint_and_measure
 
 _HOURS = range(24)
@@ -20,11 +20,10 @@ def program_load_clusters(
     A profile is a program's share of runs in each UTC hour. K-means can settle in a poor local
     optimum, so its result is kept only if it beats simply splitting the day by peak hour.
     """
-    hour = F.pmod(period_number("_datetime", HOUR), F.lit(24)).alias("hour")
     by_hour = ", ".join(f"sum(if(hour = {h}, count, 0))" for h in _HOURS)
     profiles, found = checkpoint_and_measure(
         logs.dropna(subset=["run_file", "_datetime"])
-        .groupBy("run_file", hour)
+        .groupBy("run_file", hour_of_day("_datetime").alias("hour"))
         .count()
         .groupBy("run_file")
         .agg(F.expr("sum(count) AS run_count"), F.expr(f"array({by_hour}) AS runs"))

@@ -1,80 +1,124 @@
 """Predict how long a run takes.
 
-The model is a hierarchy of median run times, from all runs down to the exact file. A prediction
-starts at the top, and each level that knows the log pulls it toward its own median, the harder
-the more runs it has seen. New and renamed programs thus borrow from their relatives.
+On a logarithmic scale, a duration is what is typical of the program plus an effect of the hour in
+which the run starts, since busy hours slow every program down. What is typical comes from a
+hierarchy of medians, from all runs down to the exact file. Each level that knows a log pulls the
+estimate toward its own median, the harder the more runs it has seen, so new and renamed programs
+borrow from their relatives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runsift.functions.times import hour_of_day
 from runsift.operators.lookup import Lookup
 from runsift.operators.quantiles import cumulative_histogram, percentile
-from runsift.schema import CATEGORIES, MAX_RUN_SEC
+from runsift.schema import MAX_RUN_SEC
 
 USABLE = f"run_sec BETWEEN 0 AND {MAX_RUN_SEC}"
 
+# Aggregates over predictions: the mean absolute error of ln(1 + seconds).
+ERROR = {
+    f"{name}_error": f"avg(if({USABLE}, abs(log1p({name}_sec) - log1p(run_sec)), NULL))"
+    for name in ("predicted", "baseline")
+}
+
+_HOUR_EFFECTS = "start_hour int, hour_effect double"
 _MEDIANS = "peers string, runs bigint, log_median double"
 _EVERYTHING = "all"
 
 # From the broadest group of peers to the narrowest. A stem is a title's first two words.
 _LEVELS = {
-    "category": "concat(large_category, ' ', medium_category)",
+    "extension": "substring_index(lower(trim(run_file)), '.', -1)",
     "stem": "substring_index(lower(trim(run_title)), ' ', 2)",
-    "title": "run_title",
     "file": "run_file",
 }
 _PEERS = {level: f"concat('{level} ', {value})" for level, value in _LEVELS.items()}
 
 # The level above counts as much as this many runs of a level's own.
-_PRIOR_RUNS = 0.25
+_PRIOR_RUNS = 0.5
 
-# Aggregates over predictions: the mean absolute error of ln(1 + seconds).
-ERROR = {
-    f"{name}_error": f"avg(if({USABLE}, abs(log1p({name}_sec) - log1p(run_sec)), NULL))"
-    for name in ("predicted", "baseline")
-}
+# An hour's effect is drawn toward zero as if this many more runs had shown none.
+_NEUTRAL_RUNS = 30
 
 
 def train_duration_model(logs: DataFrame, path: str) -> None:
     """Fit on the logs with a usable ``run_sec`` and save the model in a new folder."""
-    runs = (
-        logs.where(USABLE)
-        .groupBy("run_title", "run_file", *CATEGORIES, "run_sec")
+    runs = logs.where(USABLE)
+    _hour_effects(runs).write.parquet(f"{path}/hours")
+
+    # Three decimals bound the size of every histogram.
+    adjusted = (
+        _with_hour_effect(runs, path)
+        .groupBy(
+            "run_title",
+            "run_file",
+            F.expr("rint((log1p(run_sec) - hour_effect) * 1000) / 1000 AS log_sec"),
+        )
         .count()
         .selectExpr("*", f"explode(array('{_EVERYTHING}', {', '.join(_PEERS.values())})) AS peers")
         .where("peers IS NOT NULL")
     )
     (
-        cumulative_histogram(runs, ["peers"], "run_sec", weight="count")
-        .groupBy("peers", F.expr("group_size AS runs"))
-        .agg(F.log1p(percentile("run_sec", 50)).alias("log_median"))
-        .write.parquet(path)
+        cumulative_histogram(adjusted, ["peers"], "log_sec", weight="count")
+        .groupBy("peers", "group_size")
+        .agg(percentile("log_sec", 50).alias("log_median"))
+        .withColumnRenamed("group_size", "runs")
+        .write.parquet(f"{path}/medians")
     )
 
 
 def predict_duration(logs: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_sec`` from a saved model, and ``baseline_sec``.
-
-    The baseline is the median of the exact file, or of all runs for an unknown file.
-    """
-    model = Lookup.of(
-        logs.sparkSession.read.schema(_MEDIANS).parquet(path),
+    """Add ``predicted_sec`` from a saved model."""
+    medians = Lookup.of(
+        logs.sparkSession.read.schema(_MEDIANS).parquet(f"{path}/medians"),
         overall=f"coalesce(max(if(peers = '{_EVERYTHING}', log_median, NULL)), 0)",
     )
-    overall = f"double({model.metrics['overall']!r})"
-    rows = logs.selectExpr("*", *[f"{peers} AS _{level}" for level, peers in _PEERS.items()])
-    estimate = overall
+    rows = _with_hour_effect(logs, path)
+    rows = rows.selectExpr("*", *[f"{peers} AS _{level}" for level, peers in _PEERS.items()])
+    estimate = f"{medians.metrics['overall']!r}D"
     for level in _LEVELS:
         runs, median = f"{level}_runs", f"{level}_log"
-        known = model.select(f"peers AS _{level}", f"runs AS {runs}", f"log_median AS {median}")
+        known = medians.select(f"peers AS _{level}", f"runs AS {runs}", f"log_median AS {median}")
         rows = known.join(rows, f"_{level}", "left")
         weighted = f"coalesce({runs} * {median}, 0) + {_PRIOR_RUNS}D * {estimate}"
         estimate = f"({weighted}) / (coalesce({runs}, 0) + {_PRIOR_RUNS}D)"
-    return rows.selectExpr(
-        *logs.columns,
-        f"expm1({estimate}) AS predicted_sec",
-        f"expm1(coalesce(file_log, {overall})) AS baseline_sec",
+    predicted = f"expm1(greatest({estimate} + hour_effect, 0))"
+    return rows.selectExpr(*logs.columns, f"{predicted} AS predicted_sec")
+
+
+def with_baseline(logs: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``baseline_sec``: the median training run of the log's file, or else of all files."""
+    # Every run also counts under the null file, which stands for all of them.
+    runs = training.where(USABLE).selectExpr(
+        "explode(array_distinct(array(run_file, NULL))) AS run_file", "run_sec"
+    )
+    medians = Lookup.of(
+        cumulative_histogram(runs, ["run_file"], "run_sec")
+        .groupBy("run_file")
+        .agg(percentile("run_sec", 50).alias("baseline_sec")),
+        overall="coalesce(max(if(run_file IS NULL, baseline_sec, NULL)), 0)",
     )
+    return medians.join(logs, "run_file", "left").fillna(medians.metrics["overall"], "baseline_sec")
+
+
+def _hour_effects(runs: DataFrame) -> DataFrame:
+    """By how much the runs of each hour exceed the mean of their own file."""
+    file = Window.partitionBy("run_file")
+    return (
+        runs.dropna(subset=["run_file", "_datetime"])
+        .groupBy("run_file", hour_of_day("_datetime").alias("start_hour"))
+        .agg(F.expr("count(*) AS runs"), F.expr("sum(log1p(run_sec)) AS total"))
+        .withColumn("file_mean", F.sum("total").over(file) / F.sum("runs").over(file))
+        .groupBy("start_hour")
+        .agg(F.expr(f"sum(total - runs * file_mean) / (sum(runs) + {_NEUTRAL_RUNS}) hour_effect"))
+    )
+
+
+def _with_hour_effect(logs: DataFrame, path: str) -> DataFrame:
+    # At most 24 rows.
+    effects = F.broadcast(logs.sparkSession.read.schema(_HOUR_EFFECTS).parquet(f"{path}/hours"))
+    timed = logs.withColumn("start_hour", hour_of_day("_datetime"))
+    return timed.join(effects, "start_hour", "left").fillna(0.0, "hour_effect")

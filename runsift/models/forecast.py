@@ -3,6 +3,9 @@
 An hour is forecast from the same hour of earlier days of its kind, workday or weekend, each scaled
 up by the growth since. Days of the same weekday weigh more. Only the middle of those samples is
 averaged, so that past bursts and stalls are not projected into the future.
+
+That would also smooth away a job that runs once a week. So the method is first tried on the week
+before the cut, and a category for which last week's counts did better there simply repeats them.
 """
 
 from __future__ import annotations
@@ -17,24 +20,28 @@ from runsift.functions.times import HOUR, period_number
 from runsift.operators.lookup import join_null_safe
 from runsift.session import checkpoint_and_measure
 
-_SAME_WEEKDAY_WEIGHT = 3
-_MIDDLE = (0.3, 0.4, 0.5, 0.6, 0.7)
-
 # Aggregates over a forecast: the absolute error of the model and of last week's counts.
 ERROR = {
     f"{name}_error": f"sum(abs({name}_count - actual_count))" for name in ("forecast", "baseline")
 }
 
+_WEEK = 7 * 24
+_SAME_WEEKDAY_WEIGHT = 3
+_MIDDLE = (0.3, 0.4, 0.5, 0.6, 0.7)
+
+# Last week's counts are noisy, so they must win the trial clearly.
+_CLEAR_WIN = 0.8
+
 
 def load_forecast(logs: DataFrame, cut: str, hours: int = 72, history_days: int = 28) -> DataFrame:
-    """Forecast the ``hours`` from ``cut``, a full hour, using only logs stored before it.
+    """Forecast up to a week of ``hours`` from ``cut``, using only logs stored before it.
 
     Beside ``forecast_count`` stand the ``actual_count`` and, as ``baseline_count``, the count
     one week earlier.
     """
     start, odd_seconds = divmod(int(parse_time(cut).timestamp()), HOUR)
-    if odd_seconds:
-        raise ValueError(f"the cut must be a full hour: {cut}")
+    if odd_seconds or not 1 <= hours <= _WEEK or history_days < 7:
+        raise ValueError("needs a cut on the hour, up to a week ahead and a week of history")
     counts, history = checkpoint_and_measure(
         logs.where(f"stored_time < timestamp_seconds({(start + hours) * HOUR})")
         .groupBy("large_category", period_number("stored_time", HOUR).alias("hour"))
@@ -42,16 +49,40 @@ def load_forecast(logs: DataFrame, cut: str, hours: int = 72, history_days: int
         first_hour="coalesce(min(hour), 0)",
     )
     past = counts.where(f"hour < {start}")
-    growth = _weekly_growth(past, start, history_days)
-
-    samples = (
+    targets = (
         past.select("large_category")
         .distinct()
-        .selectExpr("*", f"explode(sequence({start}L, {start + hours - 1}L)) AS target")
-        .selectExpr("*", f"explode(sequence(0, {max(history_days, 7)})) AS days_back")
-        .selectExpr("*", "target - 24 * days_back AS hour")
+        .selectExpr("*", f"explode(array({start - _WEEK}L, {start}L)) AS origin")
+        .selectExpr("*", f"explode(sequence(origin, origin + {hours - 1})) AS target")
     )
-    is_known = f"hour >= {history['first_hour']} AND hour < {start}"
+    growth = _weekly_growth(past, start, history_days)
+    smoothed = _smooth(targets, counts, history["first_hour"], history_days, growth)
+
+    def trial_error(estimate: str) -> str:
+        error = f"if(origin < {start}, abs({estimate} - actual_count), 0)"
+        return f"sum({error}) OVER (PARTITION BY large_category)"
+
+    repeats_weekly = f"{trial_error('baseline_count')} < {_CLEAR_WIN} * {trial_error('typical')}"
+    return (
+        smoothed.selectExpr("*", f"if({repeats_weekly}, baseline_count, typical) AS forecast_count")
+        .where(f"origin = {start}")
+        .selectExpr(
+            "large_category",
+            f"timestamp_seconds(target * {HOUR}) AS hour_start",
+            "forecast_count",
+            "actual_count",
+            "baseline_count",
+        )
+    )
+
+
+def _smooth(
+    targets: DataFrame, counts: DataFrame, first_hour: int, history_days: int, growth: float
+) -> DataFrame:
+    """Each target hour's ``typical`` count, as known before its origin."""
+    samples = targets.selectExpr("*", f"explode(sequence(0, {history_days})) AS days_back")
+    samples = samples.selectExpr("*", "target - 24 * days_back AS hour")
+    is_known = f"hour >= {first_hour} AND hour < origin"
     is_alike = f"{_is_weekend('hour')} = {_is_weekend('target')}"
     weight = f"""CASE WHEN NOT ({is_known} AND {is_alike}) THEN 0
                       WHEN days_back % 7 = 0 THEN {_SAME_WEEKDAY_WEIGHT} ELSE 1 END"""
@@ -62,9 +93,9 @@ def load_forecast(logs: DataFrame, cut: str, hours: int = 72, history_days: int
         join_null_safe(samples, counts, ["large_category", "hour"], "left")
         .fillna(0, ["count"])
         .selectExpr("*", f"count * pow({growth!r}, days_back / 7) AS grown", f"{weight} AS weight")
-        .groupBy("large_category", F.expr(f"timestamp_seconds(target * {HOUR}) AS hour_start"))
+        .groupBy("large_category", "origin", "target")
         .agg(
-            F.expr(f"coalesce({typical}, {any_day}, 0) AS forecast_count"),
+            F.expr(f"coalesce({typical}, {any_day}, 0) AS typical"),
             F.expr("sum(if(days_back = 0, count, 0)) AS actual_count"),
             F.expr("sum(if(days_back = 7, count, 0)) AS baseline_count"),
         )

@@ -39,6 +39,10 @@ class Lookup:
         stored, measured = checkpoint_and_measure(table, size_in_bytes=_SIZE_IN_BYTES, **metrics)
         return cls(stored, measured["size_in_bytes"] <= limit, measured)
 
+    def narrowed(self, condition: str) -> Lookup:
+        """A lookup for joins that can meet only some rows. It may fit where the whole does not."""
+        return self if self.fits_broadcast else Lookup.of(self.table.where(condition))
+
     def select(self, *columns: str) -> Lookup:
         """Some columns of the table, perhaps renamed. Equal selections share one broadcast."""
         return replace(self, table=self.table.selectExpr(*columns))

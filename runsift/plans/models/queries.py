@@ -46,7 +46,7 @@ def run_sec_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return training.selectExpr("log_id", "run_sec", "0D AS predicted_sec")
     path = f"{scratch_folder(spark)}/duration_model"
     duration.train_duration_model(training, path)
-    predictions = duration.predict_duration(others, path).select(
+    predictions = duration.with_baseline(duration.predict_duration(others, path), training).select(
         "log_id", "run_sec", "predicted_sec", "baseline_sec"
     )
     return _reported("duration model", predictions, duration.ERROR).drop("baseline_sec")

@@ -15,6 +15,7 @@ from runsift.plans.workspace import stored_rules
 from runsift.schema import LOG
 from runsift.session import scratch_folder
 from runsift.sources.datasets import dataset_path, stream_dataset
+from runsift.sources.log_table import log_scan
 from runsift.sources.messages import MESSAGE_ID
 from runsift.sources.table import Table
 from runsift.streaming import activity, entities, ingest, windows
@@ -23,9 +24,17 @@ from runsift.streaming import activity, entities, ingest, windows
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after all messages are validated, stamped, classified and stored."""
     source, rules = dataset_path(data_dir, "run_messages"), stored_rules(spark, data_dir)
-    job = ingest.stream_ingest
-    logs = _run(spark, job, spark, source, None, rules.path, clock=F.col("msg_time"))
-    return logs.select(*MESSAGE_ID, *LOG.columns, "stored_date")
+    folder = scratch_folder(spark)
+    ingest.stream_ingest(
+        spark,
+        source,
+        topics=None,
+        rule_table=rules.path,
+        log_table=f"{folder}/logs",
+        checkpoint=f"{folder}/checkpoint",
+        clock=F.col("msg_time"),
+    ).awaitTermination()
+    return log_scan(spark, f"{folder}/logs").select(*MESSAGE_ID, *LOG.columns, "stored_date")
 
 
 def stream_window_rank(spark: SparkSession, data_dir: str) -> DataFrame:

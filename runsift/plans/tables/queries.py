@@ -9,6 +9,7 @@ from runsift.analytics.rankings import run_file_rank
 from runsift.functions.documents import json_encode
 from runsift.functions.predicates import bool_must, range_filter, terms_filter
 from runsift.maintenance import backfill, corrections, housekeeping, slot_summary
+from runsift.maintenance.reindex import reindex, reindex_quarantine
 from runsift.plans.workspace import SAVED_RANGE, stored_logs, stored_rules
 from runsift.rules.uploads import judge_uploads, merge_rules, uploaded_rules
 from runsift.schema import CLIENT_IP, EXTENDED_LOG, LOCAL_ADDRESSES, LOG
@@ -88,9 +89,9 @@ def mapping_extend_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     first = log_table_create(spark, f"{folder}/logs")
     log_append(with_log_id(accepted_messages(messages)), first)
 
-    second = backfill.reindex(first, f"{folder}/extended_logs", CLIENT_IP)
+    second = reindex(first, f"{folder}/extended_logs", CLIENT_IP)
     moved = second.scan().withColumn("outcome", F.lit("moved"))
-    rejected = backfill.reindex_quarantine(second).scan().withColumn("outcome", F.lit("rejected"))
+    rejected = reindex_quarantine(second).scan().withColumn("outcome", F.lit("rejected"))
     return moved.unionByName(rejected, allowMissingColumns=True).select(
         *MESSAGE_ID, "outcome", "client_ip", "run_file", "at_timestamp", "run_sec"
     )

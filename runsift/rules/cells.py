@@ -165,7 +165,8 @@ def _wide_period(micros: str) -> str:
 _ALL_MAGNITUDES = f"sequence({_NO_INTEGER}, {_LAST_MAGNITUDE})"
 
 # Follow a rule's jumps for a log that lies in none of the cells met on the way. If that ends in
-# a mismatch, every matching log lies in one of those cells.
+# a mismatch, every matching log lies in one of those cells. A fatal leaf is one that rules out a
+# match by holding, so the cells inside it are of no use for finding matches.
 _DRY_RUN = f"""
     aggregate(
         leaves,
@@ -175,6 +176,7 @@ _DRY_RUN = f"""
             WHEN leaf.step.path < run.next THEN run
             WHEN leaf.step.kind = {Check.ALWAYS} OR (leaf.step.fatal AND leaf.outside IS NOT NULL)
                 THEN struct(leaf.step.on_true AS next, concat(run.cells, leaf.outside) AS cells)
+            WHEN leaf.step.fatal THEN struct(leaf.step.on_false AS next, run.cells AS cells)
             ELSE struct(leaf.step.on_false AS next, concat(run.cells, leaf.inside) AS cells)
         END)
 """
@@ -189,7 +191,7 @@ _STEPS_LEFT = f"""
 
 _ENTRIES = """
     inline(concat(
-        transform(array_distinct(anchors), cell -> struct(cell, string(NULL) AS list)),
+        transform(anchors, cell -> struct(cell, string(NULL) AS list)),
         flatten(transform(
             filter(leaves, leaf -> array_contains(steps.list, leaf.step.list)),
             leaf -> transform(leaf.inside, cell -> struct(cell, leaf.step.list AS list))))))
@@ -249,12 +251,13 @@ _LEAD = f"""
 """
 
 # Cells that cover every value for which a leaf holds; null if that could be any text.
+_LISTED_VALUES = "array_distinct(transform(operands, o -> nvl(string(o.number), o.text)))"
 _NARROW_PERIODS = f"sequence({_narrow_period('low')}, {_narrow_period('high')})"
 _WIDE_PERIODS = f"sequence({_wide_period('low')}, {_wide_period('high')})"
 _MAGNITUDES = f"sequence({_magnitude('low')}, {_magnitude('high')})"
 _INSIDE = f"""
     CASE WHEN kind = {Check.LISTED}
-             THEN transform(operands, o -> {_text_cell(EXACT, "nvl(string(o.number), o.text)")})
+             THEN transform({_LISTED_VALUES}, value -> {_text_cell(EXACT, "value")})
          WHEN field_kind = 'keyword'
              THEN if(width IS NULL, NULL, array({_text_cell("width", "left(lead, width)")}))
          WHEN kind = {Check.ALWAYS} OR low > high THEN array()

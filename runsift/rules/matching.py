@@ -25,6 +25,7 @@ _CONTENTS = ("sure", "unsure", "lists")
 _JOINS_PER_METHOD = 6
 
 # Whether a step holds for a log. It is null, and so not true, when the log lacks the field.
+# Each array is named at least twice, which keeps the optimizer from rebuilding it for every step.
 _NUMBER, _TEXT = "_numbers[step.field_no]", "_texts[step.field_no]"
 _HOLDS = f"""
     CASE step.kind
@@ -38,12 +39,17 @@ _HOLDS = f"""
     END
 """
 
-# Basic rules need every step to go the right way. Extended ones follow their jumps.
-_PASSES_ALL = f"forall(candidate.steps, step -> coalesce({_HOLDS}, false) != step.fatal)"
-_JUMPS_TO_MATCH = f"""
-    aggregate(candidate.steps, '', (next, step) ->
+# A basic rule needs every step to go the right way, and reaches a log through one cell only.
+_CONFIRMED_BY_ALL_STEPS = f"""
+    filter(_unsure, candidate ->
+        forall(candidate.steps, step -> coalesce({_HOLDS}, false) != step.fatal)).rule
+"""
+
+# An extended rule follows its jumps, and with alternatives can arrive through several cells.
+_CONFIRMED_BY_JUMPS = f"""
+    array_distinct(filter(_unsure, candidate -> aggregate(candidate.steps, '', (next, step) ->
         CASE WHEN step.path < next THEN next WHEN {_HOLDS} THEN step.on_true ELSE step.on_false END
-    ) = '{MATCH}'
+    ) = '{MATCH}').rule)
 """
 
 
@@ -57,7 +63,11 @@ class RuleMatcher:
         self._cells = Lookup.of(
             file_by_cell(leaves, schema), grids="collect_set(grid)", fields="bit_or(fields)"
         )
-        self._grids = [Grid.numbered(n, schema) for n in sorted(self._cells.metrics["grids"])]
+        # If the cells are too large as a whole, only the joins to their large grids are shuffled.
+        self._grids = {
+            Grid.numbered(number, schema): self._cells.narrowed(f"grid = {number}")
+            for number in sorted(self._cells.metrics["grids"])
+        }
 
     @classmethod
     def of(cls, rules: DataFrame, schema: Schema = LOG, extended: bool = False) -> RuleMatcher:
@@ -81,13 +91,9 @@ class RuleMatcher:
         for group in batched(grids, _JOINS_PER_METHOD):
             found = self._fetch(found, columns, group, values)
 
-        passes = _JUMPS_TO_MATCH if self._extended else _PASSES_ALL
-        matches = f"concat(_sure, filter(_unsure, candidate -> {passes}).rule)"
-        if self._extended:
-            # A rule with alternatives can arrive through several cells.
-            matches = f"array_distinct({matches})"
+        confirmed = _CONFIRMED_BY_JUMPS if self._extended else _CONFIRMED_BY_ALL_STEPS
         return found.selectExpr("*", *self._tested(values)).selectExpr(
-            *columns, f"if(size(_unsure) = 0, _sure, {matches}) AS matches"
+            *columns, f"if(size(_unsure) = 0, _sure, concat(_sure, {confirmed})) AS matches"
         )
 
     def _fetch(
@@ -98,7 +104,8 @@ class RuleMatcher:
         found = logs.selectExpr("*", f"inline(array(struct({', '.join(keys)})))")
         for n, grid in enumerate(grids):
             contents = [f"{name} AS _{name}{n}" for name in _CONTENTS]
-            cells = self._cells.select(f"{grid.key_column} AS _key{n}", *contents)
+            cells = self._grids.get(grid, self._cells)
+            cells = cells.select(f"{grid.key_column} AS _key{n}", *contents)
             found = cells.join(found, f"_key{n}", "left")
 
         def gathered(name: str) -> str:

@@ -50,10 +50,12 @@ class DeliveryLedger:
         block = ["day", "_origin", "_block"]
         placed = rows.withColumns(self._place)
         days = self._table.stored_days_in(placed)
+        # Copies share their block, so the join's shuffle serves the distinct as well.
         yield (
-            placed.distinct()
-            .join(self._table.scan(days).hint("merge"), block, "left")
+            placed.join(self._table.scan(days).hint("merge"), block, "left")
             .where(f"_seen IS NULL OR NOT {_IS_SEEN}")
+            .drop("_seen")
+            .distinct()
             .selectExpr(*rows.columns)
         )
         arrived = placed.groupBy(*block).agg(F.expr("bitmap_construct_agg(_bit) AS _seen"))

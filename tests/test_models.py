@@ -11,7 +11,7 @@ from runsift.models.forecast import load_forecast
 from runsift.plans.models import queries
 from runsift.sources.datasets import read_dataset
 from tests import brute_force
-from tests.support import records, tuples, utc
+from tests.support import frame, records, tuples, utc
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -115,6 +115,14 @@ def test_later_logs_do_not_influence_the_forecast(spark, awkward_dir):
     assert with_later == without
 
 
+def test_a_weekly_job_is_not_smoothed_away(spark):
+    fridays = [utc(f"2021-03-{day:02} 05:00:00") for day in (5, 12, 19, 26)]
+    weekly = [{"stored_time": time} for time in fridays for _ in range(40)]
+    forecast = load_forecast(frame(spark, "run_logs", weekly), queries.FORECAST_CUT)
+    busy = tuples(forecast.where("forecast_count > 0"), "hour_start", "forecast_count")
+    assert busy == [(utc("2021-04-02 05:00:00"), 40)]
+
+
 def test_clusters_are_tighter_than_quarters_of_the_day(spark, awkward_dir):
     hours = defaultdict(lambda: np.zeros(24))
     for log in logs_of(spark, awkward_dir):

@@ -123,10 +123,36 @@ def test_matching(logs, rules, extended):
     assert len(pairs) == len(expected)
 
 
-def test_rules_too_large_to_broadcast_match_the_same(spark, logs, rules):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+def test_a_rule_of_exclusions_matches_a_log_only_once(spark):
+    excluded = [
+        {"range": {"_datetime": {"from": "2021-03-30 00:20:00", "to": "2021-03-30 00:20:01"}}},
+        {"range": {"run_sec": {"from": 100}}},
+    ]
+    rules = frame(spark, "match_rules", [rule(1, {"bool": {"must_not": excluded}})])
+    just_outside = {"log_id": 1, "_datetime": utc("2021-03-30 00:20:02"), "run_sec": 1}
+    pairs = percolate(frame(spark, "run_logs", [just_outside]), rules)
+    assert tuples(pairs, "log_id", "rule_id") == [(1, 1)]
+
+
+def test_a_rule_may_hold_several_very_long_lists(spark):
+    wanted, banned = list(range(0, 120_000, 2)), [f"title {n}" for n in range(0, 120_000, 3)]
+    query = {
+        "must": [{"terms": {"run_sec": wanted}}],
+        "must_not": [{"terms": {"run_title": banned}}],
+    }
+    runs = [{"log_id": n, "run_sec": n, "run_title": f"title {n}"} for n in range(7)]
+    pairs = percolate(
+        frame(spark, "run_logs", runs), frame(spark, "match_rules", [rule(1, {"bool": query})])
+    )
+    assert tuples(pairs, "log_id") == [(2,), (4,)]
+
+
+@pytest.mark.parametrize(("limit", "some_grids_fit"), [("0", False), ("50000", True)])
+def test_rules_too_large_to_broadcast_match_the_same(spark, logs, rules, limit, some_grids_fit):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         pairs = percolate(logs, rules).select("log_id", "rule_id")
-    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and ("Broadcast" in plan) == some_grids_fit
     assert tuples(pairs) == expected_pairs(logs, rules, extended=False)
 
 
