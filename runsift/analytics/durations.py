@@ -13,6 +13,7 @@ from runsift.schema import MAX_RUN_SEC
 from runsift.session import checkpoint
 
 _TIMED = "run_file IS NOT NULL AND run_sec >= 0"
+_DAY_OF_SECOND = f"floor(second / {DAY})"
 
 
 def slow_run_outliers(logs: DataFrame, min_runs: int = 20, spreads: int = 3) -> DataFrame:
@@ -44,14 +45,23 @@ def run_time_regressions(
     min_base_runs: int = 10,
 ) -> DataFrame:
     """Days on which a program's median run time rose sharply against the days before, pooled."""
+    runs = logs.where(f"{_TIMED} AND stored_time IS NOT NULL").select(
+        "run_file", utc_day("stored_time").alias("day"), "run_sec"
+    )
+    # Knowing the busy days first keeps the long tail of one-off programs out of the pooling.
+    busy_days = Lookup.of(
+        runs.groupBy("run_file", F.expr("day AS stored_date"))
+        .count()
+        .where(f"count >= {min_day_runs}")
+    )
     # Each day's histogram counts for that day and for the base of the days after it.
     pooled = (
-        logs.where(f"{_TIMED} AND stored_time IS NOT NULL")
-        .groupBy("run_file", utc_day("stored_time").alias("day"), "run_sec")
+        runs.groupBy("run_file", "day", "run_sec")
         .count()
         .selectExpr("*", f"explode(sequence(0, {base_days})) AS days_later")
         .selectExpr("*", "day + days_later AS stored_date", "days_later > 0 AS is_base")
     )
+    pooled = busy_days.join(pooled, ["run_file", "stored_date"], "semi")
     sample = ["run_file", "stored_date", "is_base"]
     return (
         cumulative_histogram(pooled, sample, "run_sec", weight="count")
@@ -65,8 +75,7 @@ def run_time_regressions(
             F.expr("max(if(is_base, median, NULL)) AS base_median"),
         )
         .selectExpr("*", "day_median / greatest(base_median, 1) AS slowdown")
-        .where(f"day_count >= {min_day_runs} AND base_count >= {min_base_runs}")
-        .where(f"slowdown >= {min_slowdown}")
+        .where(f"base_count >= {min_base_runs} AND slowdown >= {min_slowdown}")
     )
 
 
@@ -75,27 +84,27 @@ def peak_concurrency(logs: DataFrame) -> DataFrame:
 
     Starts and ends are counted per second, then swept a day at a time.
     """
-    scope = ["scope_name", "run_file"]
+    # Every run also counts under the null file, which stands for all of them.
+    scopes = "if(run_file IS NULL, array(NULL), array(NULL, run_file))"
     changes = (
         logs.where(f"_datetime IS NOT NULL AND run_sec BETWEEN 1 AND {MAX_RUN_SEC}")
-        .selectExpr("run_file AS file", "unix_seconds(_datetime) AS began", "run_sec")
-        .selectExpr("*", "stack(2, 'all', NULL, 'file', file) AS (scope_name, run_file)")
-        .where("scope_name = 'all' OR run_file IS NOT NULL")
-        .selectExpr(*scope, "posexplode(array(began, began + run_sec)) AS (is_end, second)")
-        .groupBy(*scope, "second")
+        .selectExpr(f"explode({scopes}) AS run_file", "unix_seconds(_datetime) AS began", "run_sec")
+        .selectExpr("run_file", "posexplode(array(began, began + run_sec)) AS (is_end, second)")
+        .groupBy("run_file", "second")
         .agg(F.expr("sum(1 - is_end) AS starts"), F.expr("sum(is_end) AS ends"))
     )
     earlier = {"active_before": ("sum", "starts - ends"), "last_change": ("max", "second")}
     return (
-        with_preceding(changes, scope, F.expr(f"floor(second / {DAY})"), ["second"], earlier)
+        with_preceding(changes, ["run_file"], F.expr(_DAY_OF_SECOND), ["second"], earlier)
         .selectExpr("*", "coalesce(active_before, 0) + starts - ends AS active")
-        .groupBy(*scope)
+        .groupBy("run_file")
         .agg(
             F.expr("sum(starts) AS run_count"),
             F.expr("max(active) AS peak_runs"),
             F.expr("timestamp_seconds(min(struct(-active, second)).second) AS peak_at"),
             F.expr("sum(if(active_before >= 2, second - last_change, 0)) AS overlap_sec"),
         )
+        .selectExpr("if(run_file IS NULL, 'all', 'file') AS scope_name", "*")
     )
 
 
@@ -113,7 +122,7 @@ def missed_scheduled_runs(
     # Most series are too short to be schedules; counting first spares them all later shuffles.
     long_enough = Lookup.of(runs.groupBy(*series).count().where(f"count > {min_gaps}"))
     times = long_enough.join(runs, series, "semi").distinct()
-    day = F.expr(f"floor(second / {DAY})")
+    day = F.expr(_DAY_OF_SECOND)
     gaps = checkpoint(
         with_preceding(times, series, day, ["second"], {"previous": ("max", "second")})
         .where("previous IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -52,7 +53,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         args.checkpoint,
         clock=F.col("msg_time") if args.message_time else None,
         every=args.every,
-        schema=EXTENDED_LOG if args.map_client_ip else LOG,
+        schema=args.schema,
         **dict(option.split("=", 1) for option in args.option),
     ).awaitTermination()
 
@@ -61,7 +62,7 @@ def load_rules(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check uploaded rules and merge them into the rule table, creating it if need be."""
     uploads = read_parquet(spark, args.uploads, SCHEMAS["rule_uploads"])
     table = Table.ensure(spark, args.rules, RULE_TABLE)
-    return rule_load(table, uploads, args.replace).groupBy("outcome").count()
+    return rule_load(table, uploads, args.replace, args.schema).groupBy("outcome").count()
 
 
 def wipe_rules(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,19 +79,20 @@ def latest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the newest logs or, leaving out some callers, the last shipped ones."""
     logs = log_scan(spark, args.logs).select("log_id", *EXTENDED_LOG.columns)
     if args.exclude_ip:
-        return latest_logs_excluding_ips(logs, args.exclude_ip, args.size, EXTENDED_LOG)
+        return latest_logs_excluding_ips(logs, args.exclude_ip, args.size, args.schema)
     return latest_logs(logs, args.size)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the runs of archived messages that the log table lacks."""
-    return log_backfill(spark, args.messages, args.rules, args.logs).groupBy("stored_date").count()
+    inserted = log_backfill(spark, args.messages, args.rules, args.logs, args.schema)
+    return inserted.groupBy("stored_date").count()
 
 
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Insert, replace or delete whole logs by id."""
     writes = read_parquet(spark, args.writes, SCHEMAS["log_writes"])
-    corrections.log_upsert(Table(spark, args.logs), writes)
+    corrections.log_upsert(Table(spark, args.logs), writes, args.schema)
 
 
 def delete(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,7 +102,8 @@ def delete(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def reclassify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the stored categories under the current rules."""
-    changes = corrections.log_reclassify(Table(spark, args.logs), Table(spark, args.rules).scan())
+    rules = Table(spark, args.rules).scan()
+    changes = corrections.log_reclassify(Table(spark, args.logs), rules, args.schema)
     return changes.groupBy("rule_id").count()
 
 
@@ -111,8 +114,8 @@ def retain(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of each day."""
-    for day, before, after in housekeeping.compact(Table(spark, args.logs), args.file_mb * 2**20):
-        print(f"{day}: {before} -> {after} files")
+    for day in housekeeping.compact(Table(spark, args.logs), args.file_mb * 2**20):
+        print(json.dumps(day._asdict(), default=str))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +131,14 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="runsift", description=__doc__)
     parser.add_argument("--out", help="write the result to this folder as Parquet, not to stdout")
+    parser.add_argument(
+        "--map-client-ip",
+        dest="schema",
+        action="store_const",
+        const=EXTENDED_LOG,
+        default=LOG,
+        help="treat client_ip as a mapped field in documents, rules and searches",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *paths: str) -> ArgumentParser:
@@ -142,7 +153,6 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--topics", nargs="+")
     options.add_argument("--every", help='such as "30 seconds"; without it, stop when caught up')
     options.add_argument("--message-time", action="store_true", help="stamp with the message time")
-    options.add_argument("--map-client-ip", action="store_true", help="make client_ip searchable")
     options.add_argument("--option", action="append", default=[], help="source option, KEY=VALUE")
 
     options = add(load_rules, "rules", "uploads")

@@ -9,7 +9,7 @@ from runsift.functions.documents import reject_invalid
 from runsift.maintenance.corrections import RUN_ID
 from runsift.operators.lookup import join_null_safe
 from runsift.rules.classify import classify, ranked_matcher
-from runsift.schema import CATEGORIES
+from runsift.schema import LOG, Schema
 from runsift.session import checkpoint_and_measure
 from runsift.sources.datasets import SCHEMAS, read_parquet
 from runsift.sources.log_table import log_append, log_table_ensure
@@ -24,23 +24,24 @@ from runsift.sources.table import Table
 
 
 def log_backfill(
-    spark: SparkSession, message_folder: str, rule_table: str, log_table: str
+    spark: SparkSession, message_folder: str, rule_table: str, log_table: str, schema: Schema = LOG
 ) -> DataFrame:
     """Insert the runs of archived messages that the log table lacks, and return them read back.
 
     Each missing run is stored once, from its earliest message and under that message's time.
     """
-    table = log_table_ensure(spark, log_table)
+    table = log_table_ensure(spark, log_table, schema)
     messages = read_parquet(spark, message_folder, SCHEMAS["run_messages"], spread_by=MESSAGE_ID)
     decoded, shipped = checkpoint_and_measure(
-        decode_for_storage(messages),
+        decode_for_storage(messages, schema),
         first="coalesce(unix_micros(min(at_timestamp)), 0)",
         last="coalesce(unix_micros(max(at_timestamp)), 0)",
     )
     accepted, rejected = reject_invalid(decoded)
     message_quarantine(table).append_missing(rejected.distinct(), MESSAGE_ID)
 
-    message = ", ".join(["msg_time", *MESSAGE_ID, *CATEGORIES, "_source"])
+    other_fields = [column for column in schema.columns if column not in RUN_ID]
+    message = ", ".join(["msg_time", *MESSAGE_ID, *other_fields, "_source"])
     runs = (
         accepted.groupBy(*RUN_ID)
         .agg(F.expr(f"min(struct({message})) AS earliest"))
@@ -52,5 +53,5 @@ def log_backfill(
     missing = join_null_safe(runs, stored.select(*RUN_ID).distinct().hint("merge"), RUN_ID, "anti")
 
     logs = with_log_id(stamp_stored_time(missing, "msg_time"))
-    matcher = ranked_matcher(Table(spark, rule_table).scan())
+    matcher = ranked_matcher(Table(spark, rule_table).scan(), schema=schema)
     return table.read(log_append(classify(logs, matcher), table))

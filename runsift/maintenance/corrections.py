@@ -12,7 +12,7 @@ from runsift.functions.documents import decode_documents, reject_reason
 from runsift.functions.predicates import must_not_filter
 from runsift.operators.lookup import Lookup
 from runsift.rules.classify import classify, ranked_matcher
-from runsift.schema import CATEGORIES, LOG
+from runsift.schema import CATEGORIES, LOG, Schema
 from runsift.session import checkpoint
 from runsift.sources.datasets import SCHEMAS
 from runsift.sources.log_table import with_stored_date
@@ -52,7 +52,7 @@ def write_quarantine(log_table: Table) -> Table:
     return log_table.companion("rejected_writes", f"{SCHEMAS['log_writes']}, reason string")
 
 
-def log_upsert(table: Table, writes: DataFrame) -> None:
+def log_upsert(table: Table, writes: DataFrame, schema: Schema = LOG) -> None:
     """Insert, replace or delete whole logs by id. The last valid write to a log decides."""
     reason = (
         F.when(F.isnull("log_id"), "no log_id")
@@ -61,13 +61,13 @@ def log_upsert(table: Table, writes: DataFrame) -> None:
         .otherwise("unknown write_kind")
     )
     judged = checkpoint(
-        decode_documents(writes.distinct(), "log_doc")
+        decode_documents(writes.distinct(), "log_doc", schema)
         .withColumn("reason", reason)
-        .selectExpr(*writes.columns, *LOG.columns, "reason")
+        .selectExpr(*writes.columns, *schema.columns, "reason")
     )
     write_quarantine(table).append_missing(judged.where("reason IS NOT NULL"), ["write_id"])
 
-    document = ", ".join(["write_id", "write_kind", "log_doc AS _source", *LOG.columns])
+    document = ", ".join(["write_id", "write_kind", "log_doc AS _source", *schema.columns])
     valid = judged.where("reason IS NULL")
     replacements = with_stored_date(
         valid.groupBy("log_id")
@@ -84,12 +84,12 @@ def log_upsert(table: Table, writes: DataFrame) -> None:
     )
 
 
-def log_reclassify(table: Table, rules: DataFrame) -> DataFrame:
+def log_reclassify(table: Table, rules: DataFrame, schema: Schema = LOG) -> DataFrame:
     """Store the categories that ``rules`` give, and return the changes read back.
 
     Only days with a change are rewritten, and the logs are not shuffled.
     """
-    matcher = ranked_matcher(rules)
+    matcher = ranked_matcher(rules, schema=schema)
     categories = f"struct({', '.join(CATEGORIES)})"
 
     def reclassified(stored: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ _TIME_CELLS = 256
 
 # Rules that any log might match are filed under every narrow cell of this integer field,
 # including the cell of logs that lack it.
-FALLBACK_FIELD = "run_sec"
+_FALLBACK_FIELD = "run_sec"
 _NO_INTEGER, _LAST_MAGNITUDE = -33, 32
 
 
@@ -61,6 +61,16 @@ class Grid(NamedTuple):
         field_no, width = divmod(number, _WIDTHS_PER_FIELD)
         return cls(field_no, width, schema.fields[field_no])
 
+    @classmethod
+    def fallback(cls, schema: Schema) -> Grid:
+        """The grid that holds the rules which any log might match."""
+        field = schema.get(_FALLBACK_FIELD)
+        return cls(schema.fields.index(field), NARROW, field)
+
+    @property
+    def number(self) -> int:
+        return self.field_no * _WIDTHS_PER_FIELD + self.width
+
     @property
     def key_column(self) -> str:
         """The column that names this grid's cells. Integers are cheaper to look up than text."""
@@ -69,7 +79,7 @@ class Grid(NamedTuple):
 
     def key_of(self, value: str) -> str:
         """SQL for the key of the cell that holds a text, an integer or epoch microseconds."""
-        grid = _grid(self.field_no, self.width)
+        grid = str(self.number)
         if self.width == EXACT:
             return _text_key(grid, f"string({value})")
         if self.field.kind is Kind.KEYWORD:
@@ -87,10 +97,9 @@ def file_by_cell(leaves: DataFrame, schema: Schema) -> DataFrame:
     ``sure`` are the rules that it matches outright, ``unsure`` those with steps left to test,
     and ``lists`` the value lists that contain it. ``fields`` marks the fields those steps test.
     """
-    field_numbers = {field.name: number for number, field in enumerate(schema)}
-    fallback = _numbered_cells(field_numbers[FALLBACK_FIELD], NARROW, _ALL_MAGNITUDES)
+    fallback = _numbered_cells(Grid.fallback(schema).field_no, NARROW, _ALL_MAGNITUDES)
     return (
-        _steps(leaves, field_numbers)
+        _steps(leaves, schema)
         .groupBy("rule")
         .agg(
             F.expr("sort_array(collect_list(struct(step, inside, outside))) AS leaves"),
@@ -292,9 +301,9 @@ _STEP = f"""
 """
 
 
-def _steps(leaves: DataFrame, field_numbers: dict[str, int]) -> DataFrame:
+def _steps(leaves: DataFrame, schema: Schema) -> DataFrame:
     """Reduce each leaf to the ``step`` that tests it and its cells ``inside`` and ``outside``."""
-    numbering = ", ".join(f"'{name}', {number}" for name, number in field_numbers.items())
+    numbering = ", ".join(f"'{field.name}', {number}" for number, field in enumerate(schema))
     return (
         leaves.selectExpr(
             "*",

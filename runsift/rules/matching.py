@@ -8,15 +8,15 @@ logs are not shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from runsift.operators.lookup import Lookup
-from runsift.rules.cells import EXACT, Check, Grid, file_by_cell
+from runsift.rules.cells import Check, Grid, file_by_cell
 from runsift.rules.language import MATCH, parse_leaves
-from runsift.schema import LOG, SQL_TYPES, Field, Kind, Schema
+from runsift.schema import LOG, Field, Kind, Schema
 
 _CONTENTS = ("sure", "unsure", "lists")
 
@@ -58,70 +58,33 @@ class RuleMatcher:
 
     def __init__(self, leaves: DataFrame, schema: Schema = LOG, extended: bool = False):
         """Prepare the output of :func:`parse_leaves`. Invalid rules match nothing."""
-        self._schema = schema
-        self._extended = extended
-        self._cells = Lookup.of(
-            file_by_cell(leaves, schema), grids="collect_set(grid)", fields="bit_or(fields)"
+        cells = Lookup.of(
+            file_by_cell(leaves, schema),
+            grids="sort_array(collect_set(grid))",
+            fields="coalesce(bit_or(fields), 0)",
         )
+        # Even without rules there is one join, which gives the matches their type.
+        numbers = cells.metrics["grids"] or [Grid.fallback(schema).number]
         # If the cells are too large as a whole, only the joins to their large grids are shuffled.
-        self._grids = {
-            Grid.numbered(number, schema): self._cells.narrowed(f"grid = {number}")
-            for number in sorted(self._cells.metrics["grids"])
-        }
+        self._grids = [(Grid.numbered(n, schema), cells.narrowed(f"grid = {n}")) for n in numbers]
+        self._tested_values = _tested_values(schema, cells.metrics["fields"])
+        self._confirmed = _CONFIRMED_BY_JUMPS if extended else _CONFIRMED_BY_ALL_STEPS
 
     @classmethod
     def of(cls, rules: DataFrame, schema: Schema = LOG, extended: bool = False) -> RuleMatcher:
         """Prepare a table of rules. Its columns other than ``rule_query`` must identify a rule."""
         return cls(parse_leaves(rules, schema, extended), schema, extended)
 
-    def match(self, logs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    def match(self, logs: DataFrame) -> DataFrame:
         """Add ``matches``: the rules that each log satisfies, as an array of their columns.
 
-        Only fields that some rule tests are read. Where every rule tests a single field, ``only``
-        can name some columns, so that the logs are matched a few fields at a time.
+        Fields that no rule needs are not read.
         """
-        columns = logs.columns
-        wanted = self._schema.columns if only is None else only
-        values = [_comparable(field, field.column in wanted) for field in self._schema]
-        # Even without rules there is one join, which gives the matches their type.
-        idle = next(Grid(no, EXACT, f) for no, f in enumerate(self._schema) if f.column in wanted)
-        grids = [grid for grid in self._grids if grid.field.column in wanted] or [idle]
-
         found = logs.selectExpr("*", *[f"array() AS _{name}" for name in _CONTENTS])
-        for group in batched(grids, _JOINS_PER_METHOD):
-            found = self._fetch(found, columns, group, values)
-
-        confirmed = _CONFIRMED_BY_JUMPS if self._extended else _CONFIRMED_BY_ALL_STEPS
-        return found.selectExpr("*", *self._tested(values)).selectExpr(
-            *columns, f"if(size(_unsure) = 0, _sure, concat(_sure, {confirmed})) AS matches"
-        )
-
-    def _fetch(
-        self, logs: DataFrame, columns: list[str], grids: Sequence[Grid], values: list[str]
-    ) -> DataFrame:
-        """Add what the logs' cells in some grids hold to ``_sure``, ``_unsure`` and ``_lists``."""
-        keys = [f"{grid.key_of(values[grid.field_no])} AS _key{n}" for n, grid in enumerate(grids)]
-        found = logs.selectExpr("*", f"inline(array(struct({', '.join(keys)})))")
-        for n, grid in enumerate(grids):
-            contents = [f"{name} AS _{name}{n}" for name in _CONTENTS]
-            cells = self._grids.get(grid, self._cells)
-            cells = cells.select(f"{grid.key_column} AS _key{n}", *contents)
-            found = cells.join(found, f"_key{n}", "left")
-
-        def gathered(name: str) -> str:
-            arrays = ", ".join(f"coalesce(_{name}{n}, array())" for n in range(len(grids)))
-            return f"concat(_{name}, {arrays}) AS _{name}"
-
-        return found.selectExpr(*columns, *map(gathered, _CONTENTS))
-
-    def _tested(self, values: list[str]) -> list[str]:
-        """The log's values by field number, as two arrays. Fields that no rule tests stay null."""
-        mask = self._cells.metrics["fields"] or 0
-        texts, numbers = ["string(NULL)"] * len(values), ["bigint(NULL)"] * len(values)
-        for field_no, field in enumerate(self._schema):
-            if mask >> field_no & 1:
-                (texts if field.kind is Kind.KEYWORD else numbers)[field_no] = values[field_no]
-        return [f"array({', '.join(texts)}) AS _texts", f"array({', '.join(numbers)}) AS _numbers"]
+        for grids in batched(self._grids, _JOINS_PER_METHOD):
+            found = _fetch(found, logs.columns, grids)
+        matches = f"if(size(_unsure) = 0, _sure, concat(_sure, {self._confirmed})) AS matches"
+        return found.selectExpr("*", *self._tested_values).selectExpr(*logs.columns, matches)
 
 
 def percolate(
@@ -137,9 +100,34 @@ def each_match(matched: DataFrame, *log_columns: str) -> DataFrame:
     return matched.selectExpr(*log_columns, "inline_outer(matches)").where("rule_id IS NOT NULL")
 
 
-def _comparable(field: Field, is_read: bool) -> str:
+def _fetch(logs: DataFrame, columns: list[str], grids: Sequence[tuple[Grid, Lookup]]) -> DataFrame:
+    """Add what the logs' cells in some grids hold to ``_sure``, ``_unsure`` and ``_lists``."""
+    keys = [f"{grid.key_of(_comparable(grid.field))} AS _key{grid.number}" for grid, _ in grids]
+    found = logs.selectExpr("*", f"inline(array(struct({', '.join(keys)})))")
+    for grid, cells in grids:
+        key = f"_key{grid.number}"
+        contents = [f"{name} AS _{name}{grid.number}" for name in _CONTENTS]
+        found = cells.select(f"{grid.key_column} AS {key}", *contents).join(found, key, "left")
+
+    def gathered(name: str) -> str:
+        arrays = ", ".join(f"coalesce(_{name}{grid.number}, array())" for grid, _ in grids)
+        return f"concat(_{name}, {arrays}) AS _{name}"
+
+    return found.selectExpr(*columns, *map(gathered, _CONTENTS))
+
+
+def _tested_values(schema: Schema, tested_mask: int) -> list[str]:
+    """A log's values by field number, as two arrays. Fields that no rule tests stay null."""
+    texts, numbers = ["string(NULL)"] * len(schema.fields), ["bigint(NULL)"] * len(schema.fields)
+    for field_no, field in enumerate(schema):
+        if tested_mask >> field_no & 1:
+            values = texts if field.kind is Kind.KEYWORD else numbers
+            values[field_no] = _comparable(field)
+    return [f"array({', '.join(texts)}) AS _texts", f"array({', '.join(numbers)}) AS _numbers"]
+
+
+def _comparable(field: Field) -> str:
     """SQL for a field as rules compare it: as text, or as a 64-bit number."""
-    value = field.column if is_read else f"CAST(NULL AS {SQL_TYPES[field.kind]})"
     if field.kind is Kind.KEYWORD:
-        return value
-    return f"unix_micros({value})" if field.is_time else f"bigint({value})"
+        return field.column
+    return f"unix_micros({field.column})" if field.is_time else f"bigint({field.column})"

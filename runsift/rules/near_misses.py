@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from runsift.rules.language import MATCH, NO_MATCH, valid_leaves
 from runsift.rules.matching import RuleMatcher, each_match
-from runsift.schema import LOG
 from runsift.session import checkpoint, checkpoint_and_measure
 
 
@@ -78,16 +77,16 @@ def _held_leaves(logs: DataFrame, leaves: DataFrame) -> tuple[DataFrame, int]:
     Most duration bounds hold for a large share of all logs, so they are matched only after the
     logs have been reduced to their distinct combinations of duration and other leaves.
     """
-    matcher = RuleMatcher(leaves)
-    other_fields = [column for column in LOG.columns if column != "run_sec"]
+    on_duration = RuleMatcher(leaves.where("field_name <=> 'run_sec'"))
+    on_other_fields = RuleMatcher(leaves.where("NOT field_name <=> 'run_sec'"))
     profiles, totals = checkpoint_and_measure(
-        matcher.match(logs, only=other_fields)
+        on_other_fields.match(logs)
         .groupBy(F.expr("matches AS others"), "run_sec")
         .agg(F.expr("count(*) AS logs"))
         .withColumn("profile", F.monotonically_increasing_id()),
         log_count="coalesce(sum(logs), 0)",
     )
-    matched = matcher.match(profiles, only=["run_sec"]).selectExpr(
+    matched = on_duration.match(profiles).selectExpr(
         "profile", "logs", "concat(others, matches) AS matches"
     )
     return each_match(checkpoint(matched), "profile", "logs"), totals["log_count"]

@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from runsift.functions.documents import decode_documents, member_text, reject_reason
 from runsift.rules.language import rule_validate
-from runsift.schema import RULE
+from runsift.schema import LOG, PRIORITY, RULE, Schema
 from runsift.session import checkpoint
 from runsift.sources.datasets import SCHEMAS
 from runsift.sources.table import Table
 
 
-def judge_uploads(uploads: DataFrame) -> DataFrame:
+def judge_uploads(uploads: DataFrame, schema: Schema = LOG) -> DataFrame:
     """Each upload with its typed fields, its ``rule_query`` and a ``reason`` if it is rejected."""
     decoded = (
-        decode_documents(uploads, "rule_doc", RULE)
+        decode_documents(uploads, "rule_doc", schema.extended(PRIORITY))
         .withColumns({"fault": reject_reason(), "query": member_text(F.col("_source"), "query")})
         .selectExpr(*uploads.columns, *RULE.columns, "fault", "query", "query AS rule_query")
     )
-    return rule_validate(decoded).selectExpr(
+    return rule_validate(decoded, schema).selectExpr(
         *uploads.columns,
         *RULE.columns,
         "query AS rule_query",
@@ -49,12 +49,14 @@ def upload_quarantine(rule_table: Table) -> Table:
     return rule_table.companion("rejected_uploads", f"{SCHEMAS['rule_uploads']}, reason string")
 
 
-def rule_load(table: Table, uploads: DataFrame, replace: bool = False) -> DataFrame:
+def rule_load(
+    table: Table, uploads: DataFrame, replace: bool = False, schema: Schema = LOG
+) -> DataFrame:
     """Add or replace rules by id, or with ``replace`` swap the whole set, in one atomic change.
 
     Returns the table read back, with each rule's ``outcome``: added, replaced or kept.
     """
-    judged = checkpoint(judge_uploads(uploads))
+    judged = checkpoint(judge_uploads(uploads, schema))
     quarantine = upload_quarantine(table)
     rejected = judged.where("reason IS NOT NULL").select(quarantine.schema.names)
     quarantine.merge(rejected, lambda rows: rows.distinct())

@@ -97,8 +97,9 @@ LOG = Schema(
 CLIENT_IP = Field("client_ip", Kind.KEYWORD)
 EXTENDED_LOG = LOG.extended(CLIENT_IP)
 
-# A rule document also has a "query", which the rule language checks.
-RULE = LOG.extended(Field("priority", Kind.INTEGER))
+# A rule document has the log fields, this one, and a "query" that the rule language checks.
+PRIORITY = Field("priority", Kind.INTEGER)
+RULE = LOG.extended(PRIORITY)
 
 CATEGORIES = ("large_category", "medium_category")
 

@@ -52,6 +52,7 @@ QUERIES = [
     {"bool": {"must": [{"terms": {"run_file": ["a", "A"]}}, {"terms": {"run_file": ["A", ""]}}]}},
     {"bool": dict.fromkeys(("must", "must_not"), [{"terms": {"run_file": ["a"]}}])},
     {"bool": {"must": [{"terms": {"run_file": ["a"]}}, {"terms": {"run_title": ["a"]}}]}},
+    {"bool": {"must": [{"range": {"run_file": {}}}, {"range": {"run_title": {"from": "B"}}}]}},
     {"bool": {"must": [{"bool": {}}]}},
     {"bool": {"should": []}},
     {"bool": {"must": {"match_all": {}}}},

@@ -5,31 +5,50 @@ import json
 import pyarrow.parquet as pq
 
 from runsift.cli import main
-from tests.support import arrow_table, message
+from runsift.sources.bulk import read_bulk
+from tests.support import arrow_table, message, tuples
 
 
-def test_load_rules_ingest_rank_and_delete(spark, tmp_path, capsys):
+def test_from_ingest_to_export(spark, tmp_path, capsys):
     def run(command, *extra):
-        main([*command.format(tmp_path).split(), *extra])
+        main(["--map-client-ip", *command.format(tmp_path).split(), *extra])
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
-    upload = {"priority": 1, "large_category": "slow", "query": {"range": {"run_sec": {"from": 5}}}}
-    runs = [{"run_file": file, "run_sec": sec} for file, sec in (("a", 1), ("a", 2), ("b", 50))]
-    pq.write_table(arrow_table("rule_uploads", [(1, 1, json.dumps(upload))]), tmp_path / "uploads")
-    pq.write_table(arrow_table("run_messages", map(message, range(3), runs)), tmp_path / "messages")
-
-    loaded = run("load-rules --rules {0}/rules --uploads {0}/uploads")
-    assert loaded == [{"outcome": "added", "count": 1}]
-    run(
-        "ingest --source {0}/messages --rules {0}/rules --logs {0}/logs"
-        " --checkpoint {0}/checkpoint --message-time"
-    )
-    ranking = run("rank --logs {0}/logs --size 1", "--from", "2021-03-30 00:20:00")
-    (top,) = ranking
+    def write(name, dataset, rows):
+        pq.write_table(arrow_table(dataset, rows), tmp_path / name)
+
+    runs = [
+        {"run_file": "a", "run_sec": 1, "client_ip": "192.0.2.1"},
+        {"run_file": "a", "run_sec": 2},
+        {"run_file": "b", "run_sec": 50},
+    ]
+    upload = {"large_category": "partner", "query": {"terms": {"client_ip": ["192.0.2.1"]}}}
+    late = {"run_file": "c", "client_ip": "192.0.2.1", "stored_time": "2021-03-30 09:00:00"}
+    write("uploads", "rule_uploads", [(1, 1, json.dumps(upload))])
+    write("messages", "run_messages", map(message, range(3), runs))
+    write("archive", "run_messages", [message(9, {"run_file": "old"}, "2021-03-01 00:00:00")])
+    write("writes", "log_writes", [(1, "index", 7, json.dumps(late))])
+    logs, rules = "--logs {0}/logs", "--rules {0}/rules"
+
+    assert run(f"load-rules {rules} --uploads {{0}}/uploads") == [{"outcome": "added", "count": 1}]
+    run(f"ingest {rules} {logs} --source {{0}}/messages --checkpoint {{0}}/progress --message-time")
+    (top,) = run(f"rank {logs} --size 1", "--from", "2021-03-30 00:20:00")
     assert (top["run_file"], top["rank_sum"], top["other_count"]) == ("a", 3, 1)
-    deleted = run("delete --logs {0}/logs", "--where", "large_category = 'slow'")
-    assert deleted == [{"stored_date": "2021-03-30", "rows_deleted": 1}]
-    assert [row["run_file"] for row in run("latest --logs {0}/logs")] == ["a", "a"]
+    assert sorted(log["run_sec"] for log in run(f"latest {logs} --exclude-ip 192.0.2.1")) == [2, 50]
+
+    inserted = run(f"backfill {rules} {logs} --messages {{0}}/archive")
+    assert inserted == [{"stored_date": "2021-03-01", "count": 1}]
+    run(f"upsert {logs} --writes {{0}}/writes")
+    assert run(f"reclassify {rules} {logs}") == [{"rule_id": 1, "count": 1}]
+    deleted = run(f"delete {logs}", "--where", "run_sec > 1")
+    assert deleted == [{"stored_date": "2021-03-30", "rows_deleted": 2}]
+    run(f"retain {logs} --summary {{0}}/daily")
+    assert [day["files_after"] for day in run(f"compact {logs}")] == [1]
+    assert run(f"wipe-rules {rules}") == [{"rows_deleted": 1}]
+
+    run(f"export {logs} --target {{0}}/bulk")
+    exported = tuples(read_bulk(spark, f"{tmp_path}/bulk"), "run_file", "large_category")
+    assert exported == [("a", "partner"), ("c", "partner")]
 
 
 def test_a_named_query_can_be_written_to_parquet(spark, sample_dir, tmp_path):

@@ -7,6 +7,7 @@ from statistics import fmean, median_low, mode
 import numpy as np
 import pytest
 
+from runsift.models.category import predict_category, train_category_model
 from runsift.models.forecast import load_forecast
 from runsift.plans.models import queries
 from runsift.sources.datasets import read_dataset
@@ -65,6 +66,13 @@ def test_category_model_beats_the_baseline_on_unseen_programs(spark, data_dir):
     assert lead(log for log in labelled if log["run_file"] not in seen) > 0.2
 
 
+def test_one_label_and_nameless_logs_still_give_predictions(spark, tmp_path):
+    train_category_model(frame(spark, "run_logs", [{"large_category": ""}]), f"{tmp_path}/model")
+    logs = frame(spark, "run_logs", [{"log_id": 1}, {"log_id": 2, "run_file": "/new"}])
+    predicted = predict_category(logs, f"{tmp_path}/model")
+    assert tuples(predicted, "predicted_category", "confidence") == [("", 1.0)] * 2
+
+
 def test_duration_model_is_no_worse_than_each_file_s_median(spark, data_dir):
     def is_usable(log):
         return log["run_sec"] is not None and 0 <= log["run_sec"] <= 604_800
