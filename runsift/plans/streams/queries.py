@@ -65,7 +65,7 @@ def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_diag_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnostic entries and errors per host and slot, with the bad slots flagged."""
-    lines = stream_dataset(spark, data_dir, "diag_lines")
+    lines = stream_dataset(spark, data_dir, "diag_lines", spread_by=["log_file", "line_no"])
     return _run(spark, windows.stream_diag_error_rate, lines).drop("slot_date")
 
 

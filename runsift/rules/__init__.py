@@ -1 +1,7 @@
-"""Stored rules: their language, matching them against logs, and keeping them healthy."""
+"""Stored rules: their language, matching them against logs, and keeping them healthy.
+
+A rule table becomes a matcher in a few DataFrame jobs: ``clauses`` flattens each JSON query,
+``language`` types and checks its leaves, ``steps`` makes them uniform, and ``cells`` files the
+rules under join keys. ``matching`` joins logs to those cells, and ``classify`` picks the winner.
+The other modules load, version, audit and learn rules on top of that.
+"""

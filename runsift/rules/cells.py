@@ -7,23 +7,26 @@ A cell is a small region of one field's values that serves as a join key:
 * a range of integers has the powers of two that it spans;
 * a range of times has the periods that it spans, of hours or, if it is long, of months.
 
+For example, "run_file is /a or /b, and run_sec is at least 60" is filed under the two files, with
+the duration left to test. "run_sec is at least 60" alone is filed under 32, 64, 128 and so on.
+
 Value lists are never copied along with a rule. The cell of a value just says which lists contain
 it, so the table of cells stays linear in the size of the rules.
 """
 
 from __future__ import annotations
 
-from enum import IntEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsift.rules.language import MATCH, NO_MATCH
+from runsift.rules.clauses import MATCH, NO_MATCH
+from runsift.rules.steps import LITERALS, Check, comparable, with_steps
 from runsift.schema import Field, Kind, Schema
 
 # Widths of cells. The width of a text cell is its number of leading characters.
-EXACT, NARROW, WIDE = 0, 1, 2
+_EXACT, _NARROW, _WIDE = 0, 1, 2
 _PREFIX_WIDTHS = "array(1, 3, 6, 12, 24, 48)"
 _WIDTHS_PER_FIELD = 64
 
@@ -32,21 +35,9 @@ _WIDTHS_PER_FIELD = 64
 _NARROW_TIME_BITS, _WIDE_TIME_BITS = 34, 44
 _TIME_CELLS = 256
 
-# Rules that any log might match are filed under every narrow cell of this integer field,
-# including the cell of logs that lack it.
-_FALLBACK_FIELD = "run_sec"
+# An integer's cell is its signed number of binary digits. Logs without the field have a cell too.
 _NO_INTEGER, _LAST_MAGNITUDE = -33, 32
-
-
-class Check(IntEnum):
-    """What one step of a rule tests."""
-
-    LISTED = 0
-    NUMBER_RANGE = 1
-    TEXT_RANGE = 2
-    PREFIX = 3
-    PATTERN = 4
-    ALWAYS = 5
+_ALL_MAGNITUDES = f"sequence({_NO_INTEGER}, {_LAST_MAGNITUDE})"
 
 
 class Grid(NamedTuple):
@@ -63,9 +54,9 @@ class Grid(NamedTuple):
 
     @classmethod
     def fallback(cls, schema: Schema) -> Grid:
-        """The grid that holds the rules which any log might match."""
-        field = schema.get(_FALLBACK_FIELD)
-        return cls(schema.fields.index(field), NARROW, field)
+        """Rules that any log might match are filed under every cell of this grid."""
+        field = schema.get("run_sec")
+        return cls(schema.fields.index(field), _NARROW, field)
 
     @property
     def number(self) -> int:
@@ -74,54 +65,45 @@ class Grid(NamedTuple):
     @property
     def key_column(self) -> str:
         """The column that names this grid's cells. Integers are cheaper to look up than text."""
-        is_text = self.width == EXACT or self.field.kind is Kind.KEYWORD
+        is_text = self.width == _EXACT or self.field.kind is Kind.KEYWORD
         return "text_key" if is_text else "number_key"
 
-    def key_of(self, value: str) -> str:
-        """SQL for the key of the cell that holds a text, an integer or epoch microseconds."""
-        grid = str(self.number)
-        if self.width == EXACT:
-            return _text_key(grid, f"string({value})")
+    @property
+    def key_of_log(self) -> str:
+        """SQL for the key of the cell in which a log lies."""
+        value = comparable(self.field)
+        if self.width == _EXACT:
+            return _text_key(self.number, f"string({value})")
         if self.field.kind is Kind.KEYWORD:
-            return _text_key(grid, f"left({value}, {self.width})")
+            return _text_key(self.number, f"left({value}, {self.width})")
         if self.field.kind is Kind.INTEGER:
-            return _number_key(grid, f"coalesce({_magnitude(value)}, {_NO_INTEGER})")
-        if self.width == NARROW:
-            return _number_key(grid, f"pmod({_narrow_period(value)}, {_TIME_CELLS})")
-        return _number_key(grid, _wide_period(value))
+            return _number_key(self.number, f"coalesce({_magnitude(value)}, {_NO_INTEGER})")
+        if self.width == _NARROW:
+            return _number_key(self.number, f"pmod({_narrow_period(value)}, {_TIME_CELLS})")
+        return _number_key(self.number, _wide_period(value))
 
 
 def file_by_cell(leaves: DataFrame, schema: Schema) -> DataFrame:
     """One row per cell, with what a log in that cell needs to know about the valid rules.
 
     ``sure`` are the rules that it matches outright, ``unsure`` those with steps left to test,
-    and ``lists`` the value lists that contain it. ``fields`` marks the fields those steps test.
+    and ``lists`` the value lists that contain it. ``fields`` is a mask of the fields tested.
     """
-    fallback = _numbered_cells(Grid.fallback(schema).field_no, NARROW, _ALL_MAGNITUDES)
+    # An entry files either the rule itself or, with ``list`` set, a value of one of its lists.
+    entries = """inline(concat(
+        transform(anchors, cell -> struct(cell, string(NULL) AS list)),
+        flatten(transform(
+            filter(leaves, leaf -> array_contains(steps.list, leaf.step.list)),
+            leaf -> transform(leaf.inside, cell -> struct(cell, leaf.step.list AS list))))))"""
+    sure = "if(list IS NULL AND size(steps) = 0, rule, NULL)"
+    unsure = "if(list IS NULL AND size(steps) > 0, struct(rule, steps), NULL)"
     return (
-        _steps(leaves, schema)
-        .groupBy("rule")
-        .agg(
-            F.expr("sort_array(collect_list(struct(step, inside, outside))) AS leaves"),
-            F.expr("bit_or(shiftleft(1L, step.field_no)) AS fields"),
-            F.expr("bool_or(is_extended) AS is_extended"),
-            F.expr("count(problem) AS problems"),
-        )
-        .where("problems = 0")
-        .selectExpr("struct(rule.*, is_extended) AS rule", "fields", "leaves", f"{_DRY_RUN} AS run")
-        .selectExpr(
-            "*",
-            f"if(run.next = '{MATCH}' OR run.cells IS NULL, {fallback}, run.cells) AS anchors",
-            f"{_STEPS_LEFT} AS steps",
-        )
-        .selectExpr("rule", "steps", "fields", _ENTRIES)
+        _with_anchors(_valid_rules(leaves, schema), schema)
+        .selectExpr("rule", "steps", "fields", entries)
         .groupBy("cell")
         .agg(
-            F.expr("collect_list(if(list IS NULL AND size(steps) = 0, rule, NULL)) AS sure"),
-            F.expr(
-                "collect_list(if(list IS NULL AND size(steps) > 0, struct(rule, steps), NULL))"
-                " AS unsure"
-            ),
+            F.expr(f"collect_list({sure}) AS sure"),
+            F.expr(f"collect_list({unsure}) AS unsure"),
             F.expr("collect_set(list) AS lists"),
             F.expr("bit_or(fields) AS fields"),
         )
@@ -137,26 +119,106 @@ def file_by_cell(leaves: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _grid(field_no: int | str, width: int | str) -> str:
-    return f"({field_no} * {_WIDTHS_PER_FIELD} + {width})"
+def _valid_rules(leaves: DataFrame, schema: Schema) -> DataFrame:
+    """One row per valid rule, with its ``leaves`` in testing order: their steps and cells."""
+    # What every text begins with for which a leaf holds.
+    lead = f"""
+        CASE kind WHEN {Check.PREFIX} THEN text
+                  WHEN {Check.PATTERN} THEN {LITERALS}[0]
+                  ELSE left(start, array_max(
+                      filter({_PREFIX_WIDTHS}, width -> left(start, width) = left(stop, width))))
+        END"""
+    leaf = f"struct(step, {_cells_inside()} AS inside, {_cells_outside()} AS outside)"
+    return (
+        with_steps(leaves, schema)
+        .selectExpr("*", f"{lead} AS lead")
+        .selectExpr("*", f"array_max(filter({_PREFIX_WIDTHS}, w -> w <= length(lead))) AS width")
+        .selectExpr("rule", "is_extended", "problem", "field_no", f"{leaf} AS leaf")
+        .groupBy("rule")
+        .agg(
+            F.expr("sort_array(collect_list(leaf)) AS leaves"),
+            F.expr("bit_or(shiftleft(1L, field_no)) AS fields"),
+            F.expr("bool_or(is_extended) AS is_extended"),
+            F.expr("count(problem) AS problems"),
+        )
+        .where("problems = 0")
+        .selectExpr("struct(rule.*, is_extended) AS rule", "fields", "leaves")
+    )
 
 
-def _text_key(grid: str, text: str) -> str:
-    """A missing value has a key too: the bare number of its grid."""
-    return f"concat_ws(' ', string({grid}), {text})"
+def _with_anchors(rules: DataFrame, schema: Schema) -> DataFrame:
+    """Add the cells to file each rule under, and the ``steps`` left for a log found there."""
+    # Follow the jumps for a log that lies in none of the cells met on the way. If that ends in a
+    # mismatch, every matching log lies in one of those cells. A match lies outside a fatal leaf.
+    start = """CAST(struct('', array()) AS
+        struct<next: string, cells: array<struct<grid: int, text: string, place: int>>>)"""
+    dry_run = f"""aggregate(leaves, {start}, (run, leaf) -> CASE
+        WHEN leaf.step.path < run.next THEN run
+        WHEN leaf.step.kind = {Check.ALWAYS} OR (leaf.step.fatal AND leaf.outside IS NOT NULL)
+            THEN struct(leaf.step.on_true AS next, concat(run.cells, leaf.outside) AS cells)
+        WHEN leaf.step.fatal THEN struct(leaf.step.on_false AS next, run.cells AS cells)
+        ELSE struct(leaf.step.on_false AS next, concat(run.cells, leaf.inside) AS cells)
+    END)"""
+    everywhere = _numbered_cells(_NARROW, _ALL_MAGNITUDES, field_no=Grid.fallback(schema).field_no)
+    anchors = f"if(run.next = '{MATCH}' OR run.cells IS NULL, {everywhere}, run.cells)"
+    # A rule that opens with a required list is filed under its values, which settles that step.
+    steps = f"""if(
+        opening.kind = {Check.LISTED} AND opening.on_false = '{NO_MATCH}' AND NOT opening.fatal,
+        filter(leaves.step, step -> step.path >= opening.on_true),
+        leaves.step)"""
+    return rules.selectExpr("*", f"{dry_run} AS run", "leaves[0].step AS opening").selectExpr(
+        "*", f"{anchors} AS anchors", f"{steps} AS steps"
+    )
 
 
-def _number_key(grid: str, place: str) -> str:
-    return f"int({grid} * {4 * _TIME_CELLS} + {place})"
+def _cells_inside() -> str:
+    """SQL for cells that cover every value for which a leaf holds; null if any text might."""
+    values = "array_distinct(transform(operands, o -> nvl(string(o.number), o.text)))"
+    magnitudes = f"sequence({_magnitude('low')}, {_magnitude('high')})"
+    first, last = _narrow_period("low"), _narrow_period("high")
+    narrow_periods = f"transform(sequence({first}, {last}), n -> pmod(n, {_TIME_CELLS}))"
+    wide_periods = f"sequence({_wide_period('low')}, {_wide_period('high')})"
+    return f"""CASE
+        WHEN kind = {Check.LISTED} THEN transform({values}, value -> {_text_cell(_EXACT, "value")})
+        WHEN field_kind = 'keyword'
+            THEN if(width IS NULL, NULL, array({_text_cell("width", "left(lead, width)")}))
+        WHEN kind = {Check.ALWAYS} OR low > high THEN array()
+        WHEN field_kind = 'integer' THEN {_numbered_cells(_NARROW, magnitudes)}
+        WHEN {last} - {first} < {_TIME_CELLS} THEN {_numbered_cells(_NARROW, narrow_periods)}
+        ELSE {_numbered_cells(_WIDE, wide_periods)}
+    END"""
+
+
+def _cells_outside() -> str:
+    """SQL for cells that cover every value for which a leaf fails; null if there are too many."""
+    magnitudes = f"""filter({_ALL_MAGNITUDES},
+        m -> m <= {_magnitude("low - 1")} OR m >= {_magnitude("high + 1")})"""
+    return f"""CASE
+        WHEN kind = {Check.ALWAYS} THEN array()
+        WHEN kind = {Check.LISTED} THEN NULL
+        WHEN size(operands) = 0 THEN array({_text_cell(_EXACT, "NULL")})
+        WHEN field_kind = 'integer' THEN {_numbered_cells(_NARROW, magnitudes)}
+    END"""
 
 
 def _text_cell(width: int | str, text: str) -> str:
-    return f"struct({_grid('field_no', width)} AS grid, string({text}) AS text, int(NULL) AS place)"
+    grid = f"field_no * {_WIDTHS_PER_FIELD} + {width}"
+    return f"struct({grid} AS grid, string({text}) AS text, int(NULL) AS place)"
 
 
-def _numbered_cells(field_no: int | str, width: int, numbers: str, place: str = "n") -> str:
-    cell = f"struct({_grid(field_no, width)} AS grid, string(NULL) AS text, int({place}) AS place)"
-    return f"transform({numbers}, n -> {cell})"
+def _numbered_cells(width: int, places: str, field_no: int | str = "field_no") -> str:
+    grid = f"{field_no} * {_WIDTHS_PER_FIELD} + {width}"
+    cell = f"struct({grid} AS grid, string(NULL) AS text, int(place) AS place)"
+    return f"transform({places}, place -> {cell})"
+
+
+def _text_key(grid: int | str, text: str) -> str:
+    """A missing value has a key too: the bare number of its grid."""
+    return f"concat_ws(' ', string({grid}), {text})"
+
+
+def _number_key(grid: int | str, place: str) -> str:
+    return f"int({grid} * {4 * _TIME_CELLS} + {place})"
 
 
 def _magnitude(number: str) -> str:
@@ -169,157 +231,3 @@ def _narrow_period(micros: str) -> str:
 
 def _wide_period(micros: str) -> str:
     return f"greatest(least(shiftright({micros}, {_WIDE_TIME_BITS}), {_TIME_CELLS}), 0)"
-
-
-_ALL_MAGNITUDES = f"sequence({_NO_INTEGER}, {_LAST_MAGNITUDE})"
-
-# Follow a rule's jumps for a log that lies in none of the cells met on the way. If that ends in
-# a mismatch, every matching log lies in one of those cells. A fatal leaf is one that rules out a
-# match by holding, so the cells inside it are of no use for finding matches.
-_DRY_RUN = f"""
-    aggregate(
-        leaves,
-        CAST(struct('', array()) AS
-             struct<next: string, cells: array<struct<grid: int, text: string, place: int>>>),
-        (run, leaf) -> CASE
-            WHEN leaf.step.path < run.next THEN run
-            WHEN leaf.step.kind = {Check.ALWAYS} OR (leaf.step.fatal AND leaf.outside IS NOT NULL)
-                THEN struct(leaf.step.on_true AS next, concat(run.cells, leaf.outside) AS cells)
-            WHEN leaf.step.fatal THEN struct(leaf.step.on_false AS next, run.cells AS cells)
-            ELSE struct(leaf.step.on_false AS next, concat(run.cells, leaf.inside) AS cells)
-        END)
-"""
-
-# A rule that opens with a required list is filed under its values, which settles that step.
-_STEPS_LEFT = f"""
-    if(leaves[0].step.kind = {Check.LISTED} AND leaves[0].step.on_false = '{NO_MATCH}'
-           AND NOT leaves[0].step.fatal,
-       filter(leaves.step, step -> step.path >= leaves[0].step.on_true),
-       leaves.step)
-"""
-
-_ENTRIES = """
-    inline(concat(
-        transform(anchors, cell -> struct(cell, string(NULL) AS list)),
-        flatten(transform(
-            filter(leaves, leaf -> array_contains(steps.list, leaf.step.list)),
-            leaf -> transform(leaf.inside, cell -> struct(cell, leaf.step.list AS list))))))
-"""
-
-_CHECK = f"""
-    CASE WHEN leaf_kind IN ('terms', 'term') THEN {Check.LISTED}
-         WHEN leaf_kind IN ('range', 'exists')
-             THEN if(field_kind = 'keyword', {Check.TEXT_RANGE}, {Check.NUMBER_RANGE})
-         WHEN leaf_kind = 'prefix' THEN {Check.PREFIX}
-         WHEN leaf_kind = 'wildcard' THEN {Check.PATTERN}
-         ELSE {Check.ALWAYS} END
-"""
-
-
-def _lower_bound(inclusive: str, after: str) -> str:
-    return f"""array_max(transform(operands, o ->
-        CASE WHEN o.role IN ('from', 'gte') THEN {inclusive}
-             WHEN o.role = 'gt' THEN {after} END))"""
-
-
-def _upper_bound(inclusive: str, before: str) -> str:
-    return f"""array_min(transform(operands, o ->
-        CASE WHEN o.role IN ('to', 'lte') THEN {inclusive}
-             WHEN o.role = 'lt' THEN {before} END))"""
-
-
-# Numbers lie from low to high, both included. Text lies from start up to but excluding stop;
-# the very next text after any text is that text followed by NUL.
-_OPEN = 2**62
-_BOUNDS = (
-    f"coalesce({_lower_bound('o.number', 'o.number + 1')}, {-_OPEN}) AS low",
-    f"coalesce({_upper_bound('o.number', 'o.number - 1')}, {_OPEN}) AS high",
-    f"coalesce({_lower_bound('o.text', 'o.text || chr(0)')}, '') AS start",
-    f"{_upper_bound('o.text || chr(0)', 'o.text')} AS stop",
-)
-
-# A wildcard as a regular expression. Each piece between two stars is bound to its first
-# occurrence, which loses no match and rules out runaway backtracking.
-_PATTERN = r"""
-    concat(r'(?s)\A', array_join(transform(
-        split(translate(regexp_replace(text, r'[\p{Punct}&&[^*?]]', r'\\$0'), '?', '.'), r'\*'),
-        (piece, i) -> CASE i WHEN 0 THEN piece
-                             WHEN regexp_count(text, r'\*') THEN concat('.*', piece)
-                             ELSE concat('(?>.*?', piece, ')') END), ''), r'\z')
-"""
-_LITERALS = "split(text, '[*?]')"
-_LONGEST_LITERAL = f"array_max(transform({_LITERALS}, part -> struct(length(part), part))).part"
-
-# What every text begins with for which the leaf holds.
-_LEAD = f"""
-    CASE kind WHEN {Check.PREFIX} THEN text
-              WHEN {Check.PATTERN} THEN {_LITERALS}[0]
-              ELSE left(start, array_max(
-                  filter({_PREFIX_WIDTHS}, width -> left(start, width) = left(stop, width))))
-    END
-"""
-
-# Cells that cover every value for which a leaf holds; null if that could be any text.
-_LISTED_VALUES = "array_distinct(transform(operands, o -> nvl(string(o.number), o.text)))"
-_NARROW_PERIODS = f"sequence({_narrow_period('low')}, {_narrow_period('high')})"
-_WIDE_PERIODS = f"sequence({_wide_period('low')}, {_wide_period('high')})"
-_MAGNITUDES = f"sequence({_magnitude('low')}, {_magnitude('high')})"
-_INSIDE = f"""
-    CASE WHEN kind = {Check.LISTED}
-             THEN transform({_LISTED_VALUES}, value -> {_text_cell(EXACT, "value")})
-         WHEN field_kind = 'keyword'
-             THEN if(width IS NULL, NULL, array({_text_cell("width", "left(lead, width)")}))
-         WHEN kind = {Check.ALWAYS} OR low > high THEN array()
-         WHEN field_kind = 'integer' THEN {_numbered_cells("field_no", NARROW, _MAGNITUDES)}
-         WHEN {_narrow_period("high")} - {_narrow_period("low")} < {_TIME_CELLS}
-             THEN {_numbered_cells("field_no", NARROW, _NARROW_PERIODS, f"pmod(n, {_TIME_CELLS})")}
-         ELSE {_numbered_cells("field_no", WIDE, _WIDE_PERIODS)}
-    END
-"""
-
-# Cells that cover every value for which a leaf fails; null if there are too many.
-_OTHER_MAGNITUDES = f"""filter({_ALL_MAGNITUDES},
-    m -> m <= {_magnitude("low - 1")} OR m >= {_magnitude("high + 1")})"""
-_OUTSIDE = f"""
-    CASE WHEN kind = {Check.ALWAYS} THEN array()
-         WHEN kind = {Check.LISTED} THEN NULL
-         WHEN size(operands) = 0 THEN array({_text_cell(EXACT, "NULL")})
-         WHEN field_kind = 'integer' THEN {_numbered_cells("field_no", NARROW, _OTHER_MAGNITUDES)}
-    END
-"""
-
-_STEP = f"""
-    struct(
-        path, on_true, on_false, on_true = '{NO_MATCH}' AS fatal, kind, field_no,
-        if(kind = {Check.LISTED}, sha1(to_json(struct(field_no, operands.text))), NULL) AS list,
-        low, high,
-        CASE kind WHEN {Check.PREFIX} THEN text
-                  WHEN {Check.PATTERN} THEN {_LONGEST_LITERAL}
-                  ELSE start END AS start,
-        stop,
-        if(kind = {Check.PATTERN}, {_PATTERN}, NULL) AS pattern)
-"""
-
-
-def _steps(leaves: DataFrame, schema: Schema) -> DataFrame:
-    """Reduce each leaf to the ``step`` that tests it and its cells ``inside`` and ``outside``."""
-    numbering = ", ".join(f"'{field.name}', {number}" for number, field in enumerate(schema))
-    return (
-        leaves.selectExpr(
-            "*",
-            f"map({numbering})[field_name] AS field_no",
-            f"{_CHECK} AS kind",
-            "get(operands, 0).text AS text",
-            *_BOUNDS,
-        )
-        .selectExpr("*", f"{_LEAD} AS lead")
-        .selectExpr("*", f"array_max(filter({_PREFIX_WIDTHS}, w -> w <= length(lead))) AS width")
-        .selectExpr(
-            "rule",
-            "is_extended",
-            "problem",
-            f"{_STEP} AS step",
-            f"{_INSIDE} AS inside",
-            f"{_OUTSIDE} AS outside",
-        )
-    )

@@ -4,10 +4,6 @@ A basic query is one leaf (``match_all``, ``terms``, ``range``) or a ``bool`` wi
 ``must_not`` lists of leaves. The extended language adds ``term``, ``exists``, ``prefix``,
 ``wildcard``, strict bounds, ``filter``, ``should`` and nesting. Anything else makes the whole rule
 invalid, so a mistyped rule can never turn into match-all.
-
-The shape of a query survives as jumps. Every leaf has a ``path``, and names the path at which
-testing goes on when the leaf holds (``on_true``) and when it does not (``on_false``). Jumps only
-lead forward and end at :data:`MATCH` or :data:`NO_MATCH`.
 """
 
 from __future__ import annotations
@@ -18,37 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runsift.functions.convert import PARSERS
-from runsift.functions.documents import MARK, quote_numbers, with_parsed_object
+from runsift.functions.documents import MARK
+from runsift.rules.clauses import BOOL_LISTS, flatten_clauses
 from runsift.schema import LOG, TIME_FORMATS, Schema
-from runsift.session import checkpoint_and_measure
-
-# Both outcomes sort after every path, since paths consist of digits.
-MATCH = "match"
-NO_MATCH = "no match"
-
-_LEVELS_PER_PASS = 3
 
 
 def parse_leaves(rules: DataFrame, schema: Schema = LOG, extended: bool = False) -> DataFrame:
     """One row per leaf of each ``rule_query``, with the rule's other columns in ``rule``.
 
-    A clause that cannot be understood becomes a leaf with a ``problem``.
+    A leaf has the place and jumps that :func:`flatten_clauses` gives it, a ``leaf_kind``, a
+    ``field_name`` with its ``field_kind``, and typed ``operands``. A clause that cannot be
+    understood becomes a leaf with a ``problem``. An empty bool is a leaf that always holds.
     """
-    carried = ", ".join(column for column in rules.columns if column != "rule_query")
-    # Numbers become marked strings, which keeps their written text and still tells them apart.
-    marked = rules.withColumn("rule_query", quote_numbers(F.col("rule_query"), MARK))
-    clauses = with_parsed_object(marked, "rule_query", "clause").selectExpr(
-        f"struct({carried}) AS rule",
-        "clause",
-        "'must' AS clause_kind",
-        "1 AS leaf_no",
-        "'' AS path",
-        f"'{MATCH}' AS on_true",
-        f"'{NO_MATCH}' AS on_false",
-        "false AS is_extended",
-    )
-    clauses = _unfold_fully(clauses) if extended else _unfold(clauses)
-    return _check(_with_operands(clauses, schema), extended)
+    return _check(_with_operands(flatten_clauses(rules, nested=extended), schema), extended)
 
 
 def rule_validate(rules: DataFrame, schema: Schema = LOG, extended: bool = False) -> DataFrame:
@@ -99,79 +77,6 @@ def _only_entry(members: str) -> str:
     return f"if(size({members}) = 1, get(map_entries({members}), 0), NULL)"
 
 
-# The lists of a well-formed bool clause, null for any other clause.
-_BOOL_LISTS = f"""
-    get(filter(
-        transform(
-            filter(array({_members("clause")}), m -> size(m) = 1),
-            m -> {_members("m['bool']", of="array<variant>")}),
-        lists -> forall(
-            map_entries(lists),
-            e -> e.key IN ('must', 'filter', 'should', 'must_not') AND e.value IS NOT NULL)), 0)
-"""
-
-# A bool's children in testing order: required, alternative, excluded. Among the required ones the
-# most selective kind goes first, because the rule is later found through its first leaf.
-_CHILDREN = """
-    array_sort(flatten(transform(map_entries(lists), e -> transform(e.value, (child, i) -> struct(
-        CASE e.key WHEN 'should' THEN 1 WHEN 'must_not' THEN 2 ELSE 0 END AS stage,
-        CASE WHEN to_json(child) LIKE '{"term%":{"large_category":%' THEN 2
-             WHEN to_json(child) LIKE '{"term%' THEN 0
-             WHEN to_json(child) LIKE '{"prefix%' THEN 1
-             ELSE 3 END AS breadth,
-        e.key AS clause_kind,
-        i AS position)))))
-"""
-
-
-def _jump_to(child: str) -> str:
-    """SQL for the path of a bool's child. Getting past the last child means that the bool holds."""
-    return f"if({child} < size(children), concat(path, lpad(string({child}), 10, '0')), on_true)"
-
-
-_UNFOLDED = f"""
-    inline(if(
-        size(children) > 0,
-        transform(children, (child, i) -> struct(
-            lists[child.clause_kind][child.position] AS clause,
-            child.clause_kind AS clause_kind,
-            child.position + 1 AS leaf_no,
-            {_jump_to("i")} AS path,
-            CASE WHEN child.clause_kind = 'must_not' THEN on_false
-                 WHEN i < choices THEN {_jump_to("choices")}
-                 ELSE {_jump_to("i + 1")} END AS on_true,
-            CASE WHEN child.stage = 0 OR i = choices - 1 THEN on_false
-                 ELSE {_jump_to("i + 1")} END AS on_false,
-            true AS is_new)),
-        array(struct(clause, clause_kind, leaf_no, path, on_true, on_false, false AS is_new))))
-"""
-
-
-def _unfold(clauses: DataFrame) -> DataFrame:
-    """Replace each bool clause by its children. Empty and ill-formed ones stay as they are."""
-    # Alternatives decide only when nothing is required, that is, when they come first.
-    choices = "if(get(children, 0).stage = 1, size(filter(children, c -> c.stage = 1)), 0)"
-    beyond_basic = """lists IS NOT NULL
-        AND (path != '' OR arrays_overlap(map_keys(lists), array('filter', 'should')))"""
-    return (
-        clauses.selectExpr("*", f"{_BOOL_LISTS} AS lists")
-        .selectExpr("*", f"{_CHILDREN} AS children")
-        .selectExpr("*", f"{choices} AS choices")
-        .selectExpr("rule", f"is_extended OR ({beyond_basic}) AS is_extended", _UNFOLDED)
-    )
-
-
-def _unfold_fully(clauses: DataFrame) -> DataFrame:
-    while True:
-        for _ in range(_LEVELS_PER_PASS):
-            clauses = _unfold(clauses)
-        clauses, found = checkpoint_and_measure(
-            clauses, nested="count_if(is_new AND try_variant_get(clause, '$.bool') IS NOT NULL)"
-        )
-        if not found["nested"]:
-            return clauses
-
-
 def _with_operands(clauses: DataFrame, schema: Schema) -> DataFrame:
     """Read each leaf's kind, field and operands, and convert the operands to the field's type."""
     kinds = ", ".join(f"'{field.name}', '{field.kind.value}'" for field in schema)
@@ -241,7 +146,7 @@ _PROBLEM = f"""
     CASE
         WHEN clause IS NULL THEN 'the query is not one strict JSON object'
         WHEN head IS NULL THEN 'a clause must be an object with exactly one key'
-        WHEN leaf_kind = 'bool' THEN if({_BOOL_LISTS} IS NULL, 'bool takes lists of clauses', NULL)
+        WHEN leaf_kind = 'bool' THEN if({BOOL_LISTS} IS NULL, 'bool takes lists of clauses', NULL)
         WHEN leaf_kind = 'match_all' THEN if(size(body) = 0, NULL, 'match_all takes no arguments')
         WHEN leaf_kind NOT IN ('terms', 'term', 'range', 'exists', 'prefix', 'wildcard')
             THEN concat('unknown clause: ', leaf_kind)

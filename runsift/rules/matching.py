@@ -14,9 +14,11 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from runsift.operators.lookup import Lookup
-from runsift.rules.cells import Check, Grid, file_by_cell
-from runsift.rules.language import MATCH, parse_leaves
-from runsift.schema import LOG, Field, Kind, Schema
+from runsift.rules.cells import Grid, file_by_cell
+from runsift.rules.clauses import MATCH
+from runsift.rules.language import parse_leaves
+from runsift.rules.steps import STEP_HOLDS, tested_values
+from runsift.schema import LOG, Schema
 
 _CONTENTS = ("sure", "unsure", "lists")
 
@@ -24,31 +26,18 @@ _CONTENTS = ("sure", "unsure", "lists")
 # The keys of each group of joins therefore come from a generator, which begins a new method.
 _JOINS_PER_METHOD = 6
 
-# Whether a step holds for a log. It is null, and so not true, when the log lacks the field.
-# Each array is named at least twice, which keeps the optimizer from rebuilding it for every step.
-_NUMBER, _TEXT = "_numbers[step.field_no]", "_texts[step.field_no]"
-_HOLDS = f"""
-    CASE step.kind
-        WHEN {Check.NUMBER_RANGE} THEN {_NUMBER} >= step.low AND {_NUMBER} <= step.high
-        WHEN {Check.TEXT_RANGE}
-            THEN {_TEXT} >= step.start AND ({_TEXT} < step.stop OR step.stop IS NULL)
-        WHEN {Check.LISTED} THEN size(_lists) > 0 AND array_contains(_lists, step.list)
-        WHEN {Check.PREFIX} THEN startswith({_TEXT}, step.start)
-        WHEN {Check.PATTERN} THEN contains({_TEXT}, step.start) AND {_TEXT} RLIKE step.pattern
-        ELSE true
-    END
-"""
-
 # A basic rule needs every step to go the right way, and reaches a log through one cell only.
 _CONFIRMED_BY_ALL_STEPS = f"""
     filter(_unsure, candidate ->
-        forall(candidate.steps, step -> coalesce({_HOLDS}, false) != step.fatal)).rule
+        forall(candidate.steps, step -> coalesce({STEP_HOLDS}, false) != step.fatal)).rule
 """
 
 # An extended rule follows its jumps, and with alternatives can arrive through several cells.
 _CONFIRMED_BY_JUMPS = f"""
     array_distinct(filter(_unsure, candidate -> aggregate(candidate.steps, '', (next, step) ->
-        CASE WHEN step.path < next THEN next WHEN {_HOLDS} THEN step.on_true ELSE step.on_false END
+        CASE WHEN step.path < next THEN next
+             WHEN {STEP_HOLDS} THEN step.on_true
+             ELSE step.on_false END
     ) = '{MATCH}').rule)
 """
 
@@ -67,7 +56,7 @@ class RuleMatcher:
         numbers = cells.metrics["grids"] or [Grid.fallback(schema).number]
         # If the cells are too large as a whole, only the joins to their large grids are shuffled.
         self._grids = [(Grid.numbered(n, schema), cells.narrowed(f"grid = {n}")) for n in numbers]
-        self._tested_values = _tested_values(schema, cells.metrics["fields"])
+        self._tested_values = tested_values(schema, cells.metrics["fields"])
         self._confirmed = _CONFIRMED_BY_JUMPS if extended else _CONFIRMED_BY_ALL_STEPS
 
     @classmethod
@@ -102,7 +91,7 @@ def each_match(matched: DataFrame, *log_columns: str) -> DataFrame:
 
 def _fetch(logs: DataFrame, columns: list[str], grids: Sequence[tuple[Grid, Lookup]]) -> DataFrame:
     """Add what the logs' cells in some grids hold to ``_sure``, ``_unsure`` and ``_lists``."""
-    keys = [f"{grid.key_of(_comparable(grid.field))} AS _key{grid.number}" for grid, _ in grids]
+    keys = [f"{grid.key_of_log} AS _key{grid.number}" for grid, _ in grids]
     found = logs.selectExpr("*", f"inline(array(struct({', '.join(keys)})))")
     for grid, cells in grids:
         key = f"_key{grid.number}"
@@ -114,20 +103,3 @@ def _fetch(logs: DataFrame, columns: list[str], grids: Sequence[tuple[Grid, Look
         return f"concat(_{name}, {arrays}) AS _{name}"
 
     return found.selectExpr(*columns, *map(gathered, _CONTENTS))
-
-
-def _tested_values(schema: Schema, tested_mask: int) -> list[str]:
-    """A log's values by field number, as two arrays. Fields that no rule tests stay null."""
-    texts, numbers = ["string(NULL)"] * len(schema.fields), ["bigint(NULL)"] * len(schema.fields)
-    for field_no, field in enumerate(schema):
-        if tested_mask >> field_no & 1:
-            values = texts if field.kind is Kind.KEYWORD else numbers
-            values[field_no] = _comparable(field)
-    return [f"array({', '.join(texts)}) AS _texts", f"array({', '.join(numbers)}) AS _numbers"]
-
-
-def _comparable(field: Field) -> str:
-    """SQL for a field as rules compare it: as text, or as a 64-bit number."""
-    if field.kind is Kind.KEYWORD:
-        return field.column
-    return f"unix_micros({field.column})" if field.is_time else f"bigint({field.column})"

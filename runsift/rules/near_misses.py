@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsift.rules.language import MATCH, NO_MATCH, valid_leaves
+from runsift.rules.clauses import MATCH, NO_MATCH
+from runsift.rules.language import valid_leaves
 from runsift.rules.matching import RuleMatcher, each_match
 from runsift.session import checkpoint, checkpoint_and_measure
 

@@ -62,16 +62,15 @@ def read_parquet(
     Ahead of costly work per row, ``spread_by`` names columns by which to shuffle an input that
     is too small to keep half the cores busy. Larger inputs are never shuffled.
     """
-    scan = configure(spark).read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by and FileSystem(spark, path).size(path) < cores * _SMALLEST_SPLIT // 2:
-        return scan.repartition(cores, *spread_by)
-    return scan
+    return _spread_if_small(configure(spark).read.schema(schema).parquet(path), path, spread_by)
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset as a stream under its declared schema."""
-    return stream_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`read_dataset` as a stream."""
+    path = dataset_path(data_dir, name)
+    return _spread_if_small(stream_parquet(spark, path, SCHEMAS[name]), path, spread_by)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
@@ -84,3 +83,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
         return reader.parquet(path)
     # A file stream accepts only folders and patterns, so the file is named by a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def _spread_if_small(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if columns and FileSystem(rows.sparkSession, path).size(path) < cores * _SMALLEST_SPLIT // 2:
+        return rows.repartition(cores, *columns)
+    return rows

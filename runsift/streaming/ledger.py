@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsift.functions.times import utc_day
+from runsift.session import cached
 from runsift.sources.table import Batch, Table
 
 _LEDGER = "_origin string, _block bigint, _seen binary, day date"
+_BLOCK = ["day", "_origin", "_block"]
 
 # One of Spark's bitmaps holds 2**15 positions, eight to a byte, lowest bit first.
 _BLOCK_BITS = 15
@@ -47,22 +49,19 @@ class DeliveryLedger:
 
         Recording comes last, so a batch that fails midway yields the same rows when replayed.
         """
-        block = ["day", "_origin", "_block"]
-        placed = rows.withColumns(self._place)
-        days = self._table.stored_days_in(placed)
-        # Copies share their block, so the join's shuffle serves the distinct as well.
-        yield (
-            placed.join(self._table.scan(days).hint("merge"), block, "left")
-            .where(f"_seen IS NULL OR NOT {_IS_SEEN}")
-            .drop("_seen")
-            .distinct()
-            .selectExpr(*rows.columns)
-        )
-        arrived = placed.groupBy(*block).agg(F.expr("bitmap_construct_agg(_bit) AS _seen"))
-        self._table.rewrite(
-            lambda stored: stored.unionByName(arrived)
-            .groupBy(*block)
-            .agg(F.expr("bitmap_or_agg(_seen) AS _seen")),
-            days,
-            batch,
-        )
+        with cached(rows.withColumns(self._place)) as placed:
+            days = self._table.stored_days_in(placed)
+            # Copies share their block, so the join's shuffle serves the distinct as well.
+            yield (
+                placed.join(self._table.scan(days).hint("merge"), _BLOCK, "left")
+                .where(f"_seen IS NULL OR NOT {_IS_SEEN}")
+                .drop("_seen")
+                .distinct()
+                .selectExpr(*rows.columns)
+            )
+            self._table.rewrite(lambda stored: _mark_as_seen(stored, placed), days, batch)
+
+
+def _mark_as_seen(bitmaps: DataFrame, placed: DataFrame) -> DataFrame:
+    arrived = placed.groupBy(_BLOCK).agg(F.expr("bitmap_construct_agg(_bit) AS _seen"))
+    return bitmaps.unionByName(arrived).groupBy(_BLOCK).agg(F.expr("bitmap_or_agg(_seen) AS _seen"))
