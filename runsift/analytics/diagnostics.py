@@ -24,7 +24,10 @@ def diag_parse(lines: DataFrame) -> DataFrame:
 
 
 def diag_entry_assemble(lines: DataFrame) -> DataFrame:
-    """Join stack traces and other continuation lines to the entry that they follow."""
+    """Join stack traces and other continuation lines to the entry that they follow.
+
+    Files are worked through in blocks; only the lines of a single entry are ever gathered.
+    """
     parsed = app_log_parse(lines.distinct()).selectExpr(
         *_LINE_ID, "is_entry", "logged_at", "log_level", "if(is_entry, message, line_text) AS text"
     )

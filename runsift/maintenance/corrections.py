@@ -39,6 +39,7 @@ def delete_by_query(table: Table, condition: Column) -> Deletion:
     by_day = checkpoint(
         table.scan().where(condition).groupBy(day).agg(F.expr("count(*) AS rows_deleted"))
     )
+    # One row per day.
     counts = dict(by_day.collect())
     if counts:
         table.rewrite(lambda rows: rows.where(must_not_filter(condition)), counts, rebalance=False)

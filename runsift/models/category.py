@@ -1,6 +1,6 @@
 """Predict a log's large category from the names of its program.
 
-A program seen in training gets its most frequent label. Any other is judged by the words in its
+A program seen in training gets its most frequent label. Any other is labelled by the words in its
 title and file, with naive Bayes, which is what carries a label over to a renamed program.
 """
 
@@ -17,6 +17,13 @@ from runsift.operators.aggregations import most_frequent
 from runsift.operators.lookup import Lookup
 from runsift.session import checkpoint
 
+# Aggregates over predictions that compare the model with the baseline on labelled logs.
+ACCURACY = {
+    f"{scope}{name}_accuracy": f"avg(if({rows}, int({name}_category = large_category), NULL))"
+    for name in ("predicted", "baseline")
+    for scope, rows in (("", "true"), ("unseen_", "is_unseen"))
+}
+
 _FILE_LABELS = "run_file string, file_label string, file_confidence double"
 _COMMON_LABEL = "common_label string"
 
@@ -35,10 +42,9 @@ def train_category_model(labelled: DataFrame, path: str) -> None:
         return counts.groupBy(*keys, "large_category").agg(F.expr("sum(count) AS count"))
 
     totals().select(top_label.alias("common_label")).write.parquet(f"{path}/common")
-    totals("run_file").where("run_file IS NOT NULL").groupBy("run_file").agg(
-        top_label.alias("file_label"),
-        F.expr("(max(count) + 1) / (sum(count) + 2) AS file_confidence"),
-    ).write.parquet(f"{path}/files")
+    confidence = F.expr("(max(count) + 1) / (sum(count) + 2) AS file_confidence")
+    files = totals("run_file").where("run_file IS NOT NULL").groupBy("run_file")
+    files.agg(top_label.alias("file_label"), confidence).write.parquet(f"{path}/files")
 
     # Damped weights keep one busy program from claiming every word of its name for its label.
     examples = counts.selectExpr(f"{_WORDS} AS words", "large_category", "sqrt(count) AS weight")
@@ -57,7 +63,7 @@ def predict_category(logs: DataFrame, path: str) -> DataFrame:
     """
     spark = logs.sparkSession
     named = logs.withColumn("name", F.expr(_NAME))
-    by_words = Lookup.of(_judge_names(named.select("name").distinct(), path))
+    by_words = Lookup.of(_label_names(named.select("name").distinct(), path))
     by_file = Lookup.of(spark.read.schema(_FILE_LABELS).parquet(f"{path}/files"))
     return (
         by_file.join(by_words.join(named, "name", "left"), "run_file", "left")
@@ -72,15 +78,7 @@ def predict_category(logs: DataFrame, path: str) -> DataFrame:
     )
 
 
-# Aggregates over predictions that compare the model with the baseline on labelled logs.
-ACCURACY = {
-    f"{scope}{name}_accuracy": f"avg(if({rows}, int({name}_category = large_category), NULL))"
-    for name in ("predicted", "baseline")
-    for scope, rows in (("", "true"), ("unseen_", "is_unseen"))
-}
-
-
-def _judge_names(names: DataFrame, path: str) -> DataFrame:
+def _label_names(names: DataFrame, path: str) -> DataFrame:
     indexer, hasher, classifier = PipelineModel.load(f"{path}/words").stages
     scored = classifier.transform(hasher.transform(names.withColumn("words", F.expr(_WORDS))))
     return scored.select(

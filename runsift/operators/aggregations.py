@@ -73,7 +73,7 @@ def _top_buckets(rows: DataFrame, field: str, size: int | str, *metrics: Column)
 
 
 def _buckets_and_total(rows: DataFrame, field: str, size: int | str, *metrics: Column) -> DataFrame:
-    """The top buckets, led by the rollup's grand total as rank 0."""
+    """The top buckets, led by the rollup's grand total as rank 0. Windows see only those rows."""
     buckets = (
         rows.withColumn("_key", F.col(field))
         .rollup("_key")

@@ -86,6 +86,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], rank: str) -> DataFram
         .withColumn("_place", F.monotonically_increasing_id())
     )
     partition = f"int(shiftright(_place, {_ROW_BITS}))"
+    # One count per partition.
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
     firsts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     first = f"array({', '.join(f'{number}L' for number in firsts)})[{partition}]"
