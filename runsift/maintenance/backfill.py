@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from runsift.functions.documents import reject_invalid
 from runsift.maintenance.corrections import RUN_ID
-from runsift.operators.lookup import join_null_safe
 from runsift.rules.classify import classify, ranked_matcher
 from runsift.schema import LOG, Schema
 from runsift.session import checkpoint_and_measure
@@ -42,16 +41,14 @@ def log_backfill(
 
     other_fields = [column for column in schema.columns if column not in RUN_ID]
     message = ", ".join(["msg_time", *MESSAGE_ID, *other_fields, "_source"])
-    runs = (
-        accepted.groupBy(*RUN_ID)
-        .agg(F.expr(f"min(struct({message})) AS earliest"))
-        .selectExpr(*RUN_ID, "earliest.*")
-    )
+    # As one struct, a run's fields compare null to null, and the join reuses both groupings.
+    run = F.struct(*RUN_ID).alias("run")
+    runs = accepted.groupBy(run).agg(F.expr(f"min(struct({message})) AS earliest"))
     # An archive usually covers a short period, and the scan skips what was shipped outside it.
     period = f"timestamp_micros({shipped['first']}) AND timestamp_micros({shipped['last']})"
     stored = table.scan().where(f"at_timestamp IS NULL OR at_timestamp BETWEEN {period}")
-    missing = join_null_safe(runs, stored.select(*RUN_ID).distinct().hint("merge"), RUN_ID, "anti")
+    missing = runs.join(stored.select(run).distinct().hint("merge"), "run", "anti")
 
-    logs = with_log_id(stamp_stored_time(missing, "msg_time"))
+    logs = with_log_id(stamp_stored_time(missing.select("run.*", "earliest.*"), "msg_time"))
     matcher = ranked_matcher(Table(spark, rule_table).scan(), schema=schema)
     return table.read(log_append(classify(logs, matcher), table))

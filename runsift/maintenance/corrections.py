@@ -77,12 +77,14 @@ def log_upsert(table: Table, writes: DataFrame, schema: Schema = LOG) -> None:
         .where("write_kind = 'index'")
     )
     targets = Lookup.of(valid.select("log_id").distinct())
-    table.rewrite(
-        lambda stored: targets.join(stored, "log_id", "anti").unionByName(
-            replacements, allowMissingColumns=True
-        ),
-        table.stored_days_in(targets.join(table.scan(), "log_id", "semi")),
-    )
+
+    def corrected(stored: DataFrame) -> DataFrame:
+        by_day = replacements.hint("rebalance", "stored_date")
+        return targets.join(stored, "log_id", "anti").unionByName(by_day, allowMissingColumns=True)
+
+    # Past a broadcast join, the stored rows are still grouped by day.
+    days = table.stored_days_in(targets.join(table.scan(), "log_id", "semi"))
+    table.rewrite(corrected, days, rebalance=not targets.fits_broadcast)
 
 
 def log_reclassify(table: Table, rules: DataFrame, schema: Schema = LOG) -> DataFrame:

@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cached micro-batches get as many partitions as their size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Rule matching passes on arrays of wide structs, and their fields all count toward this limit.
     "spark.sql.codegen.maxFields": "600",
     # The JVM compiles no larger methods, so beyond this size separate operators are faster.
