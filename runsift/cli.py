@@ -118,6 +118,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         print(json.dumps(day._asdict(), default=str))
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the log table no longer uses, for the storage's own cleanup."""
+    for folder in Table(spark, args.logs).superseded_folders():
+        print(json.dumps({"folder": folder}))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the logs as files that a search cluster can bulk-load."""
     bulk_export(log_scan(spark, args.logs), args.index, args.target)
@@ -174,6 +180,7 @@ def build_parser() -> ArgumentParser:
     add(reclassify, "logs", "rules")
     add(retain, "logs", "summary").add_argument("--keep-days", type=int, default=7)
     add(compact, "logs").add_argument("--file-mb", type=int, default=128)
+    add(superseded, "logs")
     add(export, "logs", "target").add_argument("--index", default="run-logs")
     add(query, "data").add_argument("name", choices=sorted(named_queries()), metavar="NAME")
     return parser

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from runsift.functions.times import HOUR, MICROS, MINUTE, period_number, utc_day
 from runsift.operators.intervals import chain_spans
 from runsift.schema import EXTENDED_LOG, LOCAL_ADDRESSES
 from runsift.session import cached
-from runsift.sources.table import Batch, Table
+from runsift.sources.table import Batch, Days, Table
 from runsift.streaming.runner import start_batches
 
 SESSIONS = (
@@ -41,15 +43,8 @@ def stream_client_sessions(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(_slot_parts(rows, max_gap_sec)) as arrived:
-            # Sessions that ended more than a gap before the batch's oldest log cannot change.
-            reach = F.expr(f"min(first_time) - INTERVAL {max_gap_sec} SECONDS")
-            (oldest,) = arrived.select(utc_day(reach)).collect()[0]
-            if oldest is not None:
-                parts.rewrite(
-                    lambda stored: _regroup(stored, arrived, max_gap_sec),
-                    [day for day in parts.version().days if day >= oldest],
-                    batch,
-                )
+            days = _days_within_reach(sessions, arrived, max_gap_sec)
+            parts.rewrite(lambda stored: _regroup(stored, arrived, max_gap_sec), days, batch)
         sessions.refresh_from(parts, _sessions)
 
     is_local = terms_filter("client_ip", LOCAL_ADDRESSES, EXTENDED_LOG)
@@ -107,6 +102,24 @@ def _slot_parts(runs: DataFrame, max_gap_sec: int) -> DataFrame:
     )
 
 
+def _days_within_reach(sessions: Table, arrived: DataFrame, max_gap_sec: int) -> Days:
+    """The days that hold a session which the new parts extend.
+
+    One very late log thus reopens its own session's day, and not every day since.
+    """
+    stored_days = sessions.version().days
+    if not stored_days:
+        return []
+    gap = f"INTERVAL {max_gap_sec} SECONDS"
+    reach = arrived.groupBy(F.expr("client_ip AS caller"), utc_day("first_time")).agg(
+        F.expr(f"min(first_time) - {gap} AS low"), F.expr(f"max(last_time) + {gap} AS high")
+    )
+    oldest = reach.select(utc_day(F.min("low"))).first()[0] or date.max
+    recent = sessions.scan([day for day in stored_days if day >= oldest])
+    touches = F.expr("client_ip = caller AND session_end >= low AND session_start <= high")
+    return sessions.stored_days_in(recent.join(reach, touches, "semi"))
+
+
 def _regroup(stored: DataFrame, arrived: DataFrame, max_gap_sec: int) -> DataFrame:
     """Give all parts of a session its extent, and add up those of the same program."""
     parts = stored.drop("end_date").unionByName(arrived)

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -127,6 +127,22 @@ def test_sessions_grow_across_days_without_rewriting_settled_ones(spark, awkward
     assert_matches_sql(sessions.scan().drop("end_date"), sql, awkward_dir)
 
 
+def test_a_late_log_joins_two_sessions_and_reopens_only_their_days(spark, tmp_path):
+    early = ["01 23:40:00", "02 00:40:00", "10 12:00:00", "20 12:00:00"]
+    untouched = []
+    for times in (early, ["02 00:10:00", "21 12:00:00"]):
+        logs = [{"client_ip": "192.0.2.1", "at_timestamp": utc(f"2021-03-{t}")} for t in times]
+        deliver(tmp_path / "inbox", arrow_table("run_logs", logs))
+        stream = stream_parquet(spark, f"{tmp_path}/inbox", SCHEMAS["run_logs"])
+        job = activity.stream_client_sessions(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        job.awaitTermination()
+        sessions = Table(spark, f"{tmp_path}/table")
+        untouched.append(sessions.version().folders_of([date(2021, 3, 10), date(2021, 3, 20)]))
+    starts = tuples(sessions.scan(), "session_start", "run_count")
+    assert [(start.day, runs) for start, runs in starts] == [(1, 3), (10, 1), (20, 1), (21, 1)]
+    assert untouched[0] == untouched[1]
+
+
 def test_a_running_ingest_takes_up_new_rules_and_keeps_what_it_stored(spark, tmp_path):
     def rules_for(category):
         return frame(spark, "match_rules", [rule(1, {"match_all": {}}, large=category)])
