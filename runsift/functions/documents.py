@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from runsift.functions.convert import JSON_NUMBER, PARSERS, coerce_keyword, format_time
 from runsift.schema import LOG, Field, Kind, Schema
+from runsift.session import built_once
 
 ACCEPTED = "accepted"
 ILL_TYPED = "ill_typed"
@@ -104,10 +105,7 @@ def json_encode(schema: Schema = LOG) -> Column:
     return F.to_json(document, {"ignoreNullFields": "true"})
 
 
-# The expressions below are large and streams need them for every micro-batch, hence the caches.
-
-
-@cache
+@built_once
 def _field_texts(schema: Schema) -> tuple[Column, Column]:
     """The mapped fields as the parser spells them, and then as they were written."""
     source = F.col("_source")
@@ -124,7 +122,7 @@ def _field_texts(schema: Schema) -> tuple[Column, Column]:
     return parsed, verbatim.otherwise(F.col("_fields"))
 
 
-@cache
+@built_once
 def _project_steps(schema: Schema) -> tuple[dict[str, Column], Column, Column]:
     """The converted fields, the names of those that failed, and the resulting columns."""
     typed = {f"_typed_{field.column}": _typed(field) for field in schema}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runsift.operators.ordering import rank_in_groups
 
+# Searches return this many hits, and rankings this many buckets, unless asked otherwise.
 DEFAULT_SIZE = 10
 
 

@@ -8,8 +8,6 @@ invalid, so a mistyped rule can never turn into match-all.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from runsift.functions.convert import PARSERS
 from runsift.functions.documents import MARK
 from runsift.rules.clauses import BOOL_LISTS, flatten_clauses
 from runsift.schema import LOG, TIME_FORMATS, Schema
+from runsift.session import built_once
 
 
 def parse_leaves(rules: DataFrame, schema: Schema = LOG, extended: bool = False) -> DataFrame:
@@ -68,9 +67,9 @@ def rule_normalize(rules: DataFrame, schema: Schema = LOG) -> DataFrame:
     )
 
 
-def _members(value: str, of: str = "variant") -> str:
+def _members(value: str) -> str:
     """SQL for the members of a JSON object as a map, null for any other value."""
-    return f"try_variant_get({value}, '$', 'map<string, {of}>')"
+    return f"try_variant_get({value}, '$', 'map<string, variant>')"
 
 
 def _only_entry(members: str) -> str:
@@ -101,7 +100,7 @@ def _with_operands(clauses: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _typed_operands() -> Column:
     """Each given value or bound as ``role``, ``text`` and, for times and integers, ``number``.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,3 +99,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Remember large column expressions, which streams would otherwise rebuild for every batch.
+
+    Columns live in the JVM, so they are remembered per Spark context.
+    """
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def build_or_recall(*arguments: Hashable) -> T:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return build_or_recall

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from runsift.sources.table import Batch, Table
 from runsift.streaming.ledger import DeliveryLedger
 from runsift.streaming.runner import start_batches
 
+logger = logging.getLogger(__name__)
+
 
 class LiveRules:
     """Follows a rule table, so that a running job takes up changes with its next batch."""
@@ -75,6 +78,7 @@ class Ingest:
             logs = classify(with_log_id(stamp_stored_time(accepted, "_clock")), matcher)
             log_append(logs.withColumn("rule_version", F.lit(rule_version)), self.logs, batch)
             self.quarantine.append(rejected, batch)
+        logger.info("batch %d is stored in %s", batch.number, self.logs.path)
 
 
 def stream_ingest(
