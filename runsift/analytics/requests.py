@@ -88,6 +88,7 @@ def answer_requests(logs: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _with_piece_start(logs: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``point``: the latest request edge or block start at or before the log's stored time."""
+    # Bounds are whole seconds, so a block has a bounded number of edges however many requests.
     edges = Lookup.of(
         requests.selectExpr("explode(array(low, high + 1)) AS edge")
         .groupBy(F.expr(f"shiftright(edge, {_BLOCK_BITS}) AS block"))

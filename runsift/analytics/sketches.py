@@ -17,6 +17,9 @@ CLIENT_SKETCHES = "large_category string, log_count bigint, clients binary, stor
 # 2**14 registers give a standard error of 0.8 percent in at most 16 kB.
 _REGISTER_BITS = 14
 
+# Frequent-items sketches are large, so a busy day's are first merged in this many groups.
+_MERGE_GROUPS = 256
+
 
 def approx_run_file_rank(
     logs: DataFrame, size: int = DEFAULT_SIZE, tracked: int = 10_000
@@ -26,10 +29,15 @@ def approx_run_file_rank(
     A count is off by at most 3.5 / ``tracked`` of the day's total.
     """
     runs = with_stored_date(logs.dropna(subset=["stored_time", "run_file"]))
+    salted = runs.withColumn("salt", F.spark_partition_id() % _MERGE_GROUPS)
+    partial = salted.groupBy("stored_date", "salt").agg(
+        F.expr(f"approx_top_k_accumulate(run_file, {tracked}) AS sketch"),
+        F.expr("count(*) AS runs"),
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {size})"
     days, found = checkpoint_and_measure(
-        runs.groupBy("stored_date").agg(
-            F.expr(f"approx_top_k(run_file, {size}, {tracked}) AS leaders"),
-            F.expr("count(*) AS day_total"),
+        partial.groupBy("stored_date").agg(
+            F.expr(f"{leaders} AS leaders"), F.expr("sum(runs) AS day_total")
         ),
         short_days=f"count_if(size(leaders) < {size})",
     )

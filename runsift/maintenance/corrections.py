@@ -61,15 +61,15 @@ def log_upsert(table: Table, writes: DataFrame, schema: Schema = LOG) -> None:
         .when(F.col("write_kind") == "index", reject_reason())
         .otherwise("unknown write_kind")
     )
-    judged = checkpoint(
+    checked = checkpoint(
         decode_documents(writes.distinct(), "log_doc", schema)
         .withColumn("reason", reason)
         .selectExpr(*writes.columns, *schema.columns, "reason")
     )
-    write_quarantine(table).append_missing(judged.where("reason IS NOT NULL"), ["write_id"])
+    write_quarantine(table).append_missing(checked.where("reason IS NOT NULL"), ["write_id"])
 
     document = ", ".join(["write_id", "write_kind", "log_doc AS _source", *schema.columns])
-    valid = judged.where("reason IS NULL")
+    valid = checked.where("reason IS NULL")
     replacements = with_stored_date(
         valid.groupBy("log_id")
         .agg(F.expr(f"max(struct({document})) AS last"))

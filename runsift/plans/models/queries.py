@@ -1,4 +1,4 @@
-"""Models trained on the earlier part of ``run_logs`` and judged on the rest."""
+"""Models trained on the earlier part of ``run_logs`` and scored on the rest."""
 
 from __future__ import annotations
 

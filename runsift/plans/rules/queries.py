@@ -8,7 +8,7 @@ from runsift.functions.predicates import match_all
 from runsift.maintenance.corrections import delete_by_query
 from runsift.plans.workspace import stored_rules
 from runsift.rules import audit, classify, cover, history, language, matching, near_misses
-from runsift.rules.uploads import judge_uploads, rule_load, uploaded_rules
+from runsift.rules.uploads import check_uploads, rule_load, uploaded_rules
 from runsift.schema import CATEGORIES
 from runsift.session import checkpoint, scratch_folder
 from runsift.sources.datasets import read_dataset
@@ -84,7 +84,7 @@ def rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of replacing the rules by the uploads: what would move between categories."""
-    uploaded = uploaded_rules(judge_uploads(read_dataset(spark, data_dir, "rule_uploads")))
+    uploaded = uploaded_rules(check_uploads(read_dataset(spark, data_dir, "rule_uploads")))
     return audit.rule_change_impact(*_logs_and_rules(spark, data_dir), checkpoint(uploaded))
 
 

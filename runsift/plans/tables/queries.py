@@ -11,7 +11,7 @@ from runsift.functions.predicates import bool_must, range_filter, terms_filter
 from runsift.maintenance import backfill, corrections, housekeeping, slot_summary
 from runsift.maintenance.reindex import reindex, reindex_quarantine
 from runsift.plans.workspace import SAVED_RANGE, stored_logs, stored_rules
-from runsift.rules.uploads import judge_uploads, merge_rules, uploaded_rules
+from runsift.rules.uploads import check_uploads, merge_rules, uploaded_rules
 from runsift.schema import CLIENT_IP, EXTENDED_LOG, LOCAL_ADDRESSES, LOG
 from runsift.session import checkpoint, scratch_folder
 from runsift.sources import bulk
@@ -55,7 +55,7 @@ def log_delete_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_reclassify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs whose stored categories change once the uploads are merged into the rules."""
     uploads = read_dataset(spark, data_dir, "rule_uploads")
-    uploaded = checkpoint(uploaded_rules(judge_uploads(uploads)))
+    uploaded = checkpoint(uploaded_rules(check_uploads(uploads)))
     rules = merge_rules(read_dataset(spark, data_dir, "match_rules"), uploaded)
     return corrections.log_reclassify(stored_logs(spark, data_dir), checkpoint(rules))
 

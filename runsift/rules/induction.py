@@ -128,6 +128,7 @@ def _exception_rules(counts: DataFrame, stems: Lookup, min_gain: int) -> DataFra
         .agg(F.expr("max(guess).label AS guessed"))
         .selectExpr("run_file", "label", "0L AS count", "if(guessed = label, count, 0) AS right")
     )
+    # The least gain bounds the number of files in all lists together.
     query = "to_json(struct(struct(sort_array(collect_list(run_file)) AS run_file) AS terms))"
     return (
         counts.selectExpr("run_file", "label", "count", "0L AS right")

@@ -14,34 +14,15 @@ from runsift.session import checkpoint, checkpoint_and_measure
 def rule_near_misses(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """For each leaf of a compound rule: the logs it passes, alone blocks, and the rule's matches.
 
-    Every leaf is matched as a rule of its own. A log for which no leaf of a rule holds fails just
-    its ``must`` leaves, and each leaf that does hold removes or adds one failure. Keeping the sum
-    of the failing leaves' numbers beside their count names the culprit when only one is left.
+    Every leaf is matched as a rule of its own, so the logs are read once for all rules.
     """
     leaves = checkpoint(_numbered_leaves(rules))
     held, log_count = _held_leaves(logs, leaves)
     hold_counts = held.groupBy("rule_id", "leaf").agg(F.expr("sum(logs) AS held"))
-
-    untouched = leaves.selectExpr("rule.rule_id", "rule.musts", "rule.must_sum").distinct()
-    # All logs start out untouched; those that a rule's leaves touch move on from there.
-    # Logs without any failure end up under leaf 0.
-    outcomes = (
-        held.groupBy("profile", "logs", "rule_id", "musts", "must_sum")
-        .agg(F.expr("sum(effect) AS gained"), F.expr("sum(effect * leaf) AS gained_sum"))
-        .selectExpr(
-            "rule_id",
-            """stack(2, musts + gained, must_sum + gained_sum, logs, musts, must_sum, -logs)
-               AS (failures, leaf, logs)""",
-        )
-        .union(untouched.withColumn("logs", F.lit(log_count)))
-        .where("failures <= 1")
-        .groupBy("rule_id", "leaf")
-        .agg(F.expr("sum(logs) AS blocked"))
-    )
     return (
         leaves.selectExpr("rule.rule_id", "rule.leaf", "clause_kind", "leaf_no")
         .join(hold_counts, ["rule_id", "leaf"], "left")
-        .join(outcomes, ["rule_id", "leaf"], "full")
+        .join(_blocked_counts(held, leaves, log_count), ["rule_id", "leaf"], "full")
         .fillna(0, ["held", "blocked"])
         .selectExpr(
             "rule_id",
@@ -56,7 +37,11 @@ def rule_near_misses(logs: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _numbered_leaves(rules: DataFrame) -> DataFrame:
-    """The leaves of compound rules as rules of their own, numbered from 1 within their rule."""
+    """The leaves of compound rules as rules of their own, numbered from 1 within their rule.
+
+    ``effect`` is how a leaf that holds changes a log's number of failures. ``musts`` and
+    ``must_sum`` are the count and the summed numbers of its rule's ``must`` leaves.
+    """
     rule = "OVER (PARTITION BY rule)"
     as_rule = f"""struct(
         rule.rule_id, leaf, if(clause_kind = 'must', -1, 1) AS effect,
@@ -91,3 +76,30 @@ def _held_leaves(logs: DataFrame, leaves: DataFrame) -> tuple[DataFrame, int]:
         "profile", "logs", "concat(others, matches) AS matches"
     )
     return each_match(checkpoint(matched), "profile", "logs"), totals["log_count"]
+
+
+def _blocked_counts(held: DataFrame, leaves: DataFrame, log_count: int) -> DataFrame:
+    """Per rule and leaf, the logs that fail that leaf alone; under leaf 0, those that fail none.
+
+    A log for which no leaf of a rule holds fails just its ``must`` leaves, and each leaf that does
+    hold removes or adds one failure. Keeping the sum of the failing leaves' numbers beside their
+    count names the culprit when only one is left. All logs start out in the first state, and only
+    those that a rule's leaves touch are moved, so no rule is ever paired with every log.
+    """
+    start = leaves.selectExpr("rule.rule_id", "rule.musts", "rule.must_sum", f"{log_count}L")
+    moves = (
+        held.groupBy("profile", "logs", "rule_id", "musts", "must_sum")
+        .agg(F.expr("sum(effect) AS gained"), F.expr("sum(effect * leaf) AS gained_sum"))
+        .selectExpr(
+            "rule_id",
+            """stack(2,
+                musts, must_sum, -logs,
+                musts + gained, must_sum + gained_sum, logs) AS (failures, leaf, logs)""",
+        )
+    )
+    return (
+        moves.union(start.distinct())
+        .where("failures <= 1")
+        .groupBy("rule_id", "leaf")
+        .agg(F.expr("sum(logs) AS blocked"))
+    )

@@ -13,7 +13,7 @@ from runsift.sources.datasets import SCHEMAS
 from runsift.sources.table import Table
 
 
-def judge_uploads(uploads: DataFrame, schema: Schema = LOG) -> DataFrame:
+def check_uploads(uploads: DataFrame, schema: Schema = LOG) -> DataFrame:
     """Each upload with its typed fields, its ``rule_query`` and a ``reason`` if it is rejected."""
     decoded = (
         decode_documents(uploads, "rule_doc", schema.extended(PRIORITY))
@@ -28,11 +28,11 @@ def judge_uploads(uploads: DataFrame, schema: Schema = LOG) -> DataFrame:
     )
 
 
-def uploaded_rules(judged: DataFrame) -> DataFrame:
+def uploaded_rules(checked: DataFrame) -> DataFrame:
     """The last accepted upload of each rule. A later rejected one displaces nothing."""
     rule = ", ".join(["upload_id", *RULE.columns, "rule_query"])
     return (
-        judged.where("reason IS NULL")
+        checked.where("reason IS NULL")
         .groupBy("rule_id")
         .agg(F.expr(f"max(struct({rule})) AS last"))
         .select("rule_id", "last.*")
@@ -56,12 +56,12 @@ def rule_load(
 
     Returns the table read back, with each rule's ``outcome``: added, replaced or kept.
     """
-    judged = checkpoint(judge_uploads(uploads, schema))
+    checked = checkpoint(check_uploads(uploads, schema))
     quarantine = upload_quarantine(table)
-    rejected = judged.where("reason IS NOT NULL").select(quarantine.schema.names)
+    rejected = checked.where("reason IS NOT NULL").select(quarantine.schema.names)
     quarantine.merge(rejected, lambda rows: rows.distinct())
 
-    before, loaded = table.scan(), uploaded_rules(judged)
+    before, loaded = table.scan(), uploaded_rules(checked)
     table.rewrite(lambda stored: loaded if replace else merge_rules(stored, loaded))
 
     outcome = "CASE WHEN uploaded IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'added' END"

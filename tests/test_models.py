@@ -1,4 +1,4 @@
-"""Models are judged on rows they did not see, against baselines computed here."""
+"""Models are scored on rows they did not see, against baselines computed here."""
 
 import math
 from collections import Counter, defaultdict
