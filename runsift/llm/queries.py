@@ -7,15 +7,29 @@ from pyspark.sql import functions as F
 
 from runsift.llm.corpus import read_table
 from runsift.llm.decontamination import find_contamination
+from runsift.llm.embedding_dedup import embedding_components
+from runsift.llm.file_blocks import list_files
+from runsift.llm.html_extraction import extract_main_text
+from runsift.llm.jaccard_join import jaccard_classes
 from runsift.llm.mixing import Tempered, mix_to_targets, vocabulary_topic, word_count
+from runsift.llm.quality import fit_quality_model, ratings_from_labels, score_quality
 from runsift.llm.sharding import assign_shards
 from runsift.llm.substring_dedup import remove_repeats
-from runsift.session import checkpoint
+from runsift.llm.warc_pages import archived_pages, write_warc
+from runsift.llm.warc_reader import read_warc
+from runsift.session import checkpoint, scratch_folder
 
 # Lift small topics, languages and, above all, small sources without levelling them outright.
 TRAINING_MIX = {"topic": Tempered(0.8), "lang": Tempered(0.7), "source": Tempered(0.5)}
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade, from 0 (junk) over 1 (toxic) to 2 (clean), and its fate."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_quality_model(docs, ratings_from_labels(labels))
+    return score_quality(docs, model).select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, with the shard's depth and size."""
     return assign_shards(read_table(spark, data_dir, "documents")).selectExpr(
@@ -28,15 +42,38 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's links and class at a Jaccard similarity of 0.8 over five-word shingles."""
+    classes = jaccard_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links", "kept")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component at a cosine of 0.93 within its label."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words removed as repeats of earlier ones and a digest of those left."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages as WARC files, and describe each from what reading them back gives."""
+    folder = f"{scratch_folder(spark)}/archive"
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    return archived_pages(read_warc(list_files(spark, folder)))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words inside benchmark windows and a digest of the items they are from."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -53,6 +90,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of entering a mix of half the tokens, and whether it does."""
     profiles = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", "lang", vocabulary_topic().alias("topic"), word_count().alias("n_tokens")
+        "doc_id",
+        "source",
+        "lang",
+        vocabulary_topic().alias("topic"),
+        word_count().alias("n_tokens"),
     )
     return mix_to_targets(checkpoint(profiles), TRAINING_MIX)
