@@ -30,7 +30,7 @@ def log_backfill(
     Each missing run is stored once, from its earliest message and under that message's time.
     """
     table = log_table_ensure(spark, log_table, schema)
-    messages = read_parquet(spark, message_folder, SCHEMAS["run_messages"], spread_by=MESSAGE_ID)
+    messages = read_parquet(spark, message_folder, SCHEMAS["run_messages"])
     decoded, shipped = checkpoint_and_measure(
         decode_for_storage(messages, schema),
         first="coalesce(unix_micros(min(at_timestamp)), 0)",

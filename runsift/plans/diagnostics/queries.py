@@ -63,4 +63,4 @@ def diag_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "diag_lines", spread_by=["log_file", "line_no"])
+    return read_dataset(spark, data_dir, "diag_lines")

@@ -67,4 +67,4 @@ def stamped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "run_messages", spread_by=MESSAGE_ID)
+    return read_dataset(spark, data_dir, "run_messages")

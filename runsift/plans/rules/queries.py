@@ -124,7 +124,7 @@ def rule_core_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "run_logs", spread_by=["log_id"])
+    return read_dataset(spark, data_dir, "run_logs")
 
 
 def _logs_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -85,7 +85,7 @@ def log_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_extend_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each stored message ends up when its table is rebuilt with client_ip mapped."""
     folder = scratch_folder(spark)
-    messages = read_dataset(spark, data_dir, "run_messages", spread_by=MESSAGE_ID).distinct()
+    messages = read_dataset(spark, data_dir, "run_messages").distinct()
     first = log_table_create(spark, f"{folder}/logs")
     log_append(with_log_id(accepted_messages(messages)), first)
 
@@ -100,7 +100,7 @@ def mapping_extend_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per ten-minute slot and program, after the messages are merged into them."""
     logs = read_dataset(spark, data_dir, "run_logs")
-    messages = read_dataset(spark, data_dir, "run_messages", spread_by=MESSAGE_ID)
+    messages = read_dataset(spark, data_dir, "run_messages")
     summary = slot_summary.build_slot_summary(logs, f"{scratch_folder(spark)}/slot_summary")
     slot_summary.merge_messages(summary, messages, increment="archived messages")
     # A scheduler's retry offers the increment again, which changes nothing.
@@ -113,7 +113,7 @@ def slot_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs exported for a search cluster's bulk loader, read back pair by pair."""
     folder = f"{scratch_folder(spark)}/bulk"
-    logs = read_dataset(spark, data_dir, "run_logs", spread_by=["log_id"])
+    logs = read_dataset(spark, data_dir, "run_logs")
     bulk.bulk_export(logs, "run-logs", folder)
     return bulk.read_bulk(spark, folder)
 

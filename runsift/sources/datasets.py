@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from runsift.schema import EXTENDED_LOG
@@ -36,9 +34,6 @@ SCHEMAS = {
     "diag_lines": "log_file string, line_no bigint, line_text string",
 }
 
-# Spark gives a scan no more than one task for this many bytes.
-_SMALLEST_SPLIT = 4 * 2**20
-
 # A backlog is worked off in batches of this size, so that a batch fits the executors' cache.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -47,30 +42,19 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_dataset(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Scan a dataset under its declared schema; see :func:`read_parquet`."""
-    return read_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name], spread_by)
-
+def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a dataset under its declared schema."""
+    return read_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
 
-def read_parquet(
-    spark: SparkSession, path: str, schema: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Scan a Parquet file or folder.
 
-    Ahead of costly work per row, ``spread_by`` names columns by which to shuffle an input that
-    is too small to keep half the cores busy. Larger inputs are never shuffled.
-    """
-    return _spread_if_small(configure(spark).read.schema(schema).parquet(path), path, spread_by)
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan a Parquet file or folder."""
+    return configure(spark).read.schema(schema).parquet(path)
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
-) -> DataFrame:
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_dataset` as a stream."""
-    path = dataset_path(data_dir, name)
-    return _spread_if_small(stream_parquet(spark, path, SCHEMAS[name]), path, spread_by)
+    return stream_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
@@ -83,10 +67,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
         return reader.parquet(path)
     # A file stream accepts only folders and patterns, so the file is named by a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
-
-
-def _spread_if_small(rows: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if columns and FileSystem(rows.sparkSession, path).size(path) < cores * _SMALLEST_SPLIT // 2:
-        return rows.repartition(cores, *columns)
-    return rows
