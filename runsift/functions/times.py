@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +31,13 @@ def hour_of_day(time: Column | str) -> Column:
 def utc_day(time: Column | str) -> Column:
     """The UTC calendar day of ``time``."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
+def day_number(text: str) -> int:
+    """Days from the epoch to ``yyyy-MM-dd``. Unlike Python's dates, this knows no first year."""
+    return int(np.datetime64(text, "D").astype(int))
+
+
+def day_text(number: int) -> str:
+    """The inverse of :func:`day_number`."""
+    return str(np.datetime64(number, "D"))

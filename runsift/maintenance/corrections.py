@@ -40,7 +40,7 @@ def delete_by_query(table: Table, condition: Column) -> Deletion:
         table.scan().where(condition).groupBy(day).agg(F.expr("count(*) AS rows_deleted"))
     )
     # One row per day.
-    counts = dict(by_day.collect())
+    counts = dict(by_day.select(F.unix_date(by_day.columns[0]), "rows_deleted").collect())
     if counts:
         table.rewrite(lambda rows: rows.where(must_not_filter(condition)), counts, rebalance=False)
     total = sum(counts.values())
@@ -54,7 +54,11 @@ def write_quarantine(log_table: Table) -> Table:
 
 
 def log_upsert(table: Table, writes: DataFrame, schema: Schema = LOG) -> None:
-    """Insert, replace or delete whole logs by id. The last valid write to a log decides."""
+    """Insert, replace or delete whole logs by id.
+
+    The valid write with the greatest ``write_id`` decides, also across calls: a write that is older
+    than the stored row, or than the log's deletion, changes nothing.
+    """
     reason = (
         F.when(F.isnull("log_id"), "no log_id")
         .when(F.col("write_kind") == "delete", None)
@@ -70,13 +74,20 @@ def log_upsert(table: Table, writes: DataFrame, schema: Schema = LOG) -> None:
 
     document = ", ".join(["write_id", "write_kind", "log_doc AS _source", *schema.columns])
     valid = checked.where("reason IS NULL")
-    replacements = with_stored_date(
-        valid.groupBy("log_id")
+    deletions = table.companion("deletions", "log_id bigint, write_id bigint")
+    deletions.append_missing(valid.where("write_kind = 'delete'"), ["write_id"])
+
+    # Earlier writes compete as rows without a kind, which lose only to the same or a later write.
+    applied = table.scan().select("log_id", "write_id").dropna().union(deletions.scan())
+    decisive = checkpoint(
+        valid.unionByName(applied, allowMissingColumns=True)
+        .groupBy("log_id")
         .agg(F.expr(f"max(struct({document})) AS last"))
         .select("log_id", "last.*")
-        .where("write_kind = 'index'")
+        .where("write_kind IS NOT NULL")
     )
-    targets = Lookup.of(valid.select("log_id").distinct())
+    replacements = with_stored_date(decisive.where("write_kind = 'index'"))
+    targets = Lookup.of(decisive.select("log_id"))
 
     def corrected(stored: DataFrame) -> DataFrame:
         by_day = replacements.hint("rebalance", "stored_date")
@@ -87,12 +98,14 @@ def log_upsert(table: Table, writes: DataFrame, schema: Schema = LOG) -> None:
     table.rewrite(corrected, days, rebalance=not targets.fits_broadcast)
 
 
-def log_reclassify(table: Table, rules: DataFrame, schema: Schema = LOG) -> DataFrame:
+def log_reclassify(
+    table: Table, rules: DataFrame, schema: Schema = LOG, extended: bool = False
+) -> DataFrame:
     """Store the categories that ``rules`` give, and return the changes read back.
 
     Only days with a change are rewritten, and the logs are not shuffled.
     """
-    matcher = ranked_matcher(rules, schema=schema)
+    matcher = ranked_matcher(rules, schema=schema, extended=extended)
     categories = f"struct({', '.join(CATEGORIES)})"
 
     def reclassified(stored: DataFrame) -> DataFrame:
@@ -100,7 +113,8 @@ def log_reclassify(table: Table, rules: DataFrame, schema: Schema = LOG) -> Data
         replaced = f"if(_before = {categories}, NULL, _before)"
         return classified.withColumn("replaced_categories", F.expr(replaced))
 
-    changes = reclassified(table.scan()).groupBy("stored_date").agg(F.count("replaced_categories"))
+    by_day = reclassified(table.scan()).groupBy(F.unix_date("stored_date"))
+    changes = by_day.agg(F.count("replaced_categories"))
     days = {day for day, changed in changes.collect() if changed}
     rewritten = table.rewrite(reclassified, days, rebalance=False) if days else []
     return (

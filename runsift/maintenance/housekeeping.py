@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,7 +34,7 @@ def apply_retention(logs: Table, summary_path: str, keep_days: int = 7) -> Table
     version = logs.version()
     dated = version.days - {None}
     newest = max(dated, default=None)
-    expired = {day for day in dated if (newest - day).days >= keep_days}
+    expired = {day for day in dated if newest - day >= keep_days}
     if not expired:
         return summary
 
@@ -65,9 +64,9 @@ def read_daily_summary(summary: Table) -> DataFrame:
 
 
 class DayFiles(NamedTuple):
-    """The number of data files of one day around a compaction."""
+    """The number of data files of one day, counted from the epoch, around a compaction."""
 
-    day: date | None
+    day: int | None
     files_before: int
     files_after: int
 
@@ -78,18 +77,25 @@ def compact(
     """Merge each day's small files into files of about ``target_bytes``, without a shuffle.
 
     Every day is its own atomic change, so a rerun after a stop goes on with the days still left.
+    In a day of more than one file's worth, folders whose files are half full are left alone.
     """
     files = FileSystem(table.spark, table.path)
     version = table.version()
 
-    def compact_day(day: date | None) -> DayFiles:
-        paths = table.locate(version.folders_of([day]))
-        before = sum(map(files.file_count, paths))
-        wanted = max(1, math.ceil(sum(map(files.size, paths)) / target_bytes))
-        if wanted >= before:
+    def compact_day(day: int | None) -> DayFiles:
+        folders = version.folders_of([day])
+        paths = dict(zip(folders, table.locate(folders)))
+        counts = {folder: files.file_count(path) for folder, path in paths.items()}
+        sizes = {folder: files.size(path) for folder, path in paths.items()}
+        if sum(sizes.values()) > target_bytes:
+            folders = [name for name in folders if 2 * sizes[name] < counts[name] * target_bytes]
+        before, small = sum(counts.values()), sum(map(counts.get, folders))
+        wanted = max(1, math.ceil(sum(map(sizes.get, folders)) / target_bytes))
+        if wanted >= small:
             return DayFiles(day, before, before)
-        merged = table.rewrite(lambda rows: rows.coalesce(wanted), [day], rebalance=False)
-        return DayFiles(day, before, sum(map(files.file_count, table.locate(merged))))
+        merged = table.replace(folders, table.read(folders).coalesce(wanted), rebalance=False)
+        after = before - small + sum(map(files.file_count, table.locate(merged)))
+        return DayFiles(day, before, after)
 
     with ThreadPoolExecutor(parallel_days) as pool:
         return list(pool.map(compact_day, sorted(version.days, key=str)))

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 # HDFS refuses to rename onto an existing file. Elsewhere this keeps at least threads apart.
 _PUBLISHING = threading.Lock()
 
+# The folders that this process has named for its own writes. No others are ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
@@ -36,11 +39,9 @@ class FileSystem:
         return self._fs.getContentSummary(self._path(folder)).getFileCount()
 
     def names(self, folder: str) -> list[str]:
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
-
-    def count(self, folder: str) -> int:
-        """Number of entries in a folder, 0 if there is no such folder."""
-        return len(self._fs.listStatus(self._path(folder))) if self.exists(folder) else 0
+        """The entries of a folder; none if there is no such folder."""
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -68,3 +69,18 @@ class FileSystem:
             raise FileExistsError(folder)
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
+
+    def new_folder(self, prefix: str) -> str:
+        """A path that begins with ``prefix`` and that nobody else will write to."""
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        _OWN_FOLDERS.add(folder)
+        return folder
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if it, or its parent, came from :meth:`new_folder` in this process."""
+        if _OWN_FOLDERS.isdisjoint([folder, folder.rpartition("/")[0]]):
+            return False
+        if not self._fs.delete(self._path(folder), True):
+            raise OSError(f"could not remove {folder}")
+        _OWN_FOLDERS.discard(folder)
+        return True

@@ -7,26 +7,32 @@ writes every change to a new folder, and the change counts once a small version
     TABLE/versions/7.json
 
 Readers therefore see all of a change or none of it, a change rewrites only the days it touches,
-and a replayed batch is recognised by its name. No file is ever removed; see
-:meth:`Table.superseded_folders`.
+and a replayed batch is recognised by its name. Replaced files stay for readers that still use
+them; see :mod:`runsift.maintenance.vacuum`.
+
+In a table with a key, appending a row replaces the stored one of that key. Scans pass over the
+older revisions until :meth:`Table.fold` drops them, so an update costs only the rows it changes.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Collection
+import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from runsift.functions.times import day_number
 from runsift.session import cached, configure
 from runsift.sources.filesystem import FileSystem
 
-Days = Collection[date | None]
+# Days are counted from the epoch. None stands for the rows without a day.
+Days = Collection[int | None]
 Transform = Callable[[DataFrame], DataFrame]
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +40,9 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # Several row groups per file let tasks share a file, and let a time range skip most of it.
 _ROW_GROUPS = {"parquet.block.row.count.limit": "131072"}
 
+# A row is rewritten once for every time that its day's number of writes grows by this factor.
+_FOLD_FACTOR = 8
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job replaced the rows that this one was rewriting. Run it again."""
@@ -55,22 +64,29 @@ class Version:
     day_column: str | None
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
 
     @property
-    def days(self) -> set[date | None]:
+    def days(self) -> set[int | None]:
         return set(map(day_of, self.folders))
 
     def folders_of(self, days: Days | None) -> list[str]:
         return [folder for folder in self.folders if days is None or day_of(folder) in days]
 
     def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.name, -1) >= batch.number
+        return batch is not None and self.batches.get(batch.name, -math.inf) >= batch.number
 
 
-def day_of(folder: str) -> date | None:
+def day_of(folder: str) -> int | None:
     """The day that a data folder holds; None for rows without one and unpartitioned tables."""
     day = folder.partition("/")[2].partition("=")[2]
-    return None if day in ("", _NULL_DAY) else date.fromisoformat(day)
+    return None if day in ("", _NULL_DAY) else day_number(day)
+
+
+def _generation_of(folder: str) -> int:
+    """How often the rows of a data folder have been folded."""
+    write = folder.partition("/")[0].removeprefix("write=")
+    return int(write.rpartition("-")[0] or 0)
 
 
 class Table:
@@ -80,20 +96,31 @@ class Table:
         self.spark = configure(spark)
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, path)
-        versions = self._files.count(f"{self.path}/versions")
+        versions = [int(name.partition(".")[0]) for name in self._files.names(f"{path}/versions")]
         if not versions:
             raise FileNotFoundError(f"no table at {path}")
-        self._last_seen = self.version(versions - 1)
+        self._last_seen = self.version(max(versions))
         self._ddl = self._last_seen.schema
         self.schema = StructType.fromDDL(self._ddl)
         self.day_column = self._last_seen.day_column
+        self.key = self._last_seen.key
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: str, day_column: str | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day_column: str | None = None,
+        key: Sequence[str] = (),
     ) -> Table:
-        """Create an empty table. Raises FileExistsError, and changes nothing, if one is there."""
-        first = json.dumps(asdict(Version(0, schema, day_column)))
+        """Create an empty table. Raises FileExistsError, and changes nothing, if one is there.
+
+        A ``key`` identifies a row within its day.
+        """
+        if key:
+            schema = f"{schema}, _revision bigint, _deleted boolean"
+        first = json.dumps(asdict(Version(0, schema, day_column, key=list(key))))
         files = FileSystem(spark, path)
         if not files.publish_text(f"{path}/versions/0.json", first, f"{path}/staging"):
             raise FileExistsError(f"there already is a table at {path}")
@@ -101,13 +128,18 @@ class Table:
 
     @classmethod
     def ensure(
-        cls, spark: SparkSession, path: str, schema: str, day_column: str | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day_column: str | None = None,
+        key: Sequence[str] = (),
     ) -> Table:
         """Open the table, creating it first if need be."""
         try:
             return cls(spark, path)
         except FileNotFoundError:
-            return cls.create(spark, path, schema, day_column)
+            return cls.create(spark, path, schema, day_column, key)
 
     def companion(self, name: str, schema: str, day_column: str | None = None) -> Table:
         """A table kept inside this one's folder, such as its quarantine."""
@@ -125,7 +157,10 @@ class Table:
 
     def scan(self, days: Days | None = None) -> DataFrame:
         """The current rows, or those of some days. Later changes do not affect the result."""
-        return self.read(self.version().folders_of(days))
+        rows = self.read(self.version().folders_of(days))
+        if not self.key:
+            return rows
+        return self._newest(rows).where("_deleted IS NOT TRUE").drop("_revision", "_deleted")
 
     def read(self, folders: Collection[str]) -> DataFrame:
         """The rows in the given data folders."""
@@ -139,12 +174,13 @@ class Table:
         """The full paths of data folders."""
         return [f"{self.path}/data/{folder}" for folder in folders]
 
-    def stored_days_in(self, rows: DataFrame) -> set[date | None]:
+    def stored_days_in(self, rows: DataFrame) -> set[int | None]:
         """The days that both the table and ``rows`` have."""
         stored = self.version().days
         if not stored or self.day_column is None:
             return stored
-        return stored & {day for (day,) in rows.select(self.day_column).distinct().collect()}
+        days = rows.select(F.unix_date(self.day_column)).distinct()
+        return stored & {day for (day,) in days.collect()}
 
     def append(
         self, rows: DataFrame, batch: Batch | None = None, *, rebalance: bool = True
@@ -152,10 +188,14 @@ class Table:
         """Add rows and return their new folders. Columns that ``rows`` lack are stored as null.
 
         Rebalancing gathers small days into few files and splits large days over many tasks.
-        Turn it off for rows that are already grouped by day, to save the shuffle.
+        Turn it off for rows that are already grouped by day, to save the shuffle. Where the table
+        has a key, a row with a true ``_deleted`` removes that key.
         """
-        if self.version().has(batch):
+        version = self.version()
+        if version.has(batch):
             return []
+        if self.key:
+            rows = rows.withColumn("_revision", F.lit(version.number))
         return self._commit([], self._write(rows, rebalance), batch)
 
     def append_missing(self, rows: DataFrame, keys: Collection[str]) -> list[str]:
@@ -178,7 +218,18 @@ class Table:
         if version.has(batch):
             return []
         old = version.folders_of(days)
-        return self._commit(old, self._write(transform(self.read(old)), rebalance), batch)
+        return self.replace(old, transform(self.read(old)), batch, rebalance=rebalance)
+
+    def replace(
+        self,
+        folders: Collection[str],
+        rows: DataFrame,
+        batch: Batch | None = None,
+        *,
+        rebalance: bool = True,
+    ) -> list[str]:
+        """Put ``rows`` in the place of some data folders, and return the new folders."""
+        return self._commit(folders, self._write(rows, rebalance), batch)
 
     def merge(self, increment: DataFrame, combine: Transform, batch: Batch | None = None) -> None:
         """Rewrite the days of ``increment`` as ``combine`` of their rows and the new ones."""
@@ -192,23 +243,33 @@ class Table:
             days = self.stored_days_in(increment)
             self.rewrite(lambda stored: combine(stored.unionByName(increment)), days, batch)
 
-    def refresh_from(self, source: Table, derive: Transform) -> None:
-        """Keep this table equal to ``derive`` of another, redoing only the days that changed."""
-        current = source.version()
-        known = source.version(self.version().batches.get("source", 0))
-        days = set(map(day_of, set(current.folders) ^ set(known.folders)))
-        changed = source.read(current.folders_of(days))
-        self.rewrite(lambda _: derive(changed), days, Batch("source", current.number))
+    def fold(self, combine: Transform | None = None) -> None:
+        """Merge a day's folders, through ``combine``, once several of one generation pile up.
+
+        Only folders that were merged equally often go together. Called after every append, this
+        keeps a day's folders and the copies of each row logarithmic in the number of appends.
+        """
+        piles = defaultdict(list)
+        for folder in self.version().folders:
+            piles[_generation_of(folder), day_of(folder)].append(folder)
+        due = defaultdict(list)
+        for (generation, _), pile in piles.items():
+            if len(pile) >= _FOLD_FACTOR:
+                due[generation] += pile
+        for generation, folders in due.items():
+            rows = self._newest(self.read(folders)) if self.key else self.read(folders)
+            merged = self._write(combine(rows) if combine else rows, True, generation + 1)
+            self._commit(folders, merged, None)
 
     def retire(self, folders: Collection[str], batch: Batch | None = None) -> None:
         """Take whole data folders out of the table without reading them."""
         self._commit(folders, [], batch)
 
-    def superseded_folders(self) -> list[str]:
-        """Paths that only earlier versions list. They may go once no reader still needs them."""
-        current = self.version()
-        earlier = {folder for n in range(current.number) for folder in self.version(n).folders}
-        return self.locate(sorted(earlier - set(current.folders)))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        day = [self.day_column] if self.day_column else []
+        revisions = Window.partitionBy(*day, *self.key).orderBy(F.desc("_revision"))
+        numbered = rows.withColumn("_age", F.row_number().over(revisions))
+        return numbered.where("_age = 1").drop("_age")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -220,9 +281,9 @@ class Table:
             ]
         )
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
-        folder = f"write={uuid.uuid4().hex}"
-        (target,) = self.locate([folder])
+    def _write(self, rows: DataFrame, rebalance: bool, generation: int = 0) -> list[str]:
+        target = self._files.new_folder(f"{self.path}/data/write={generation}-")
+        folder = target.rpartition("/")[2]
         partitioning = [self.day_column] if self.day_column else []
         rows = self._conform(rows)
         if rebalance:
