@@ -25,6 +25,13 @@ def parse_timestamp_ms(text: Column) -> Column:
     return _parse_utc(text, _DATE_AND_TIME + r"\.\d{3}")
 
 
+def parse_iso_time(text: Column, pattern: str, kind: Kind) -> Column:
+    """A real UTC time in an ISO 8601 form that matches ``pattern``, cut to the kind's precision."""
+    time = F.regexp_replace(text, r"(?<!Z)\z", "Z").try_cast("timestamp")
+    unit = "second" if kind is Kind.SECONDS else "millisecond"
+    return F.when(_fits(text, f"(?!0000)(?:{pattern})"), F.date_trunc(unit, time))
+
+
 def coerce_integer(text: Column) -> Column:
     """A JSON number, truncated toward zero, that fits 32 bits.
 

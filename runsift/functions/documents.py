@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsift.functions.convert import JSON_NUMBER, PARSERS, coerce_keyword, format_time
+from runsift.functions.convert import (
+    JSON_NUMBER,
+    PARSERS,
+    coerce_keyword,
+    format_time,
+    parse_iso_time,
+)
+from runsift.functions.outsized_json import MARK, within_parser_limits
 from runsift.schema import LOG, Field, Kind, Schema
 from runsift.session import built_once
 
@@ -17,9 +23,6 @@ ACCEPTED = "accepted"
 ILL_TYPED = "ill_typed"
 MALFORMED = "malformed"
 
-# A word that no document can contain, because no producer can know it.
-MARK = uuid.uuid4().hex
-
 # Group 1 skips strings and punctuation; group 2 is the next number that is not used as a key.
 _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({JSON_NUMBER})(?!\s*:)'
 
@@ -29,12 +32,21 @@ def with_parsed_object(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     Spark's parser refuses repeated keys but ignores whatever follows the first value. Within an
     array that ends with the mark, trailing text either breaks the parse or moves the mark.
+    A text that the parser refuses is tried again within its limits, and kept so as ``_reduced``.
     """
-    wrapped = f"""try_parse_json(concat('[', {text}, ',{{"{MARK}":0}}]'))"""
+
+    def wrapped(column: str) -> str:
+        return f"""try_parse_json(concat('[', {column}, ',{{"{MARK}":0}}]'))"""
+
     is_object = f"startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{')"
     is_alone = f"""try_variant_get({name}, '$[1]["{MARK}"]') IS NOT NULL"""
     unwrapped = f"if({is_object} AND {is_alone}, variant_get({name}, '$[0]'), NULL)"
-    return rows.withColumn(name, F.expr(wrapped)).withColumn(name, F.expr(unwrapped))
+    return (
+        rows.withColumn(name, F.expr(wrapped(text)))
+        .withColumn("_reduced", F.expr(f"if({name} IS NULL, {within_parser_limits(text)}, NULL)"))
+        .withColumn(name, F.expr(f"coalesce({name}, {wrapped('_reduced')})"))
+        .withColumn(name, F.expr(unwrapped))
+    )
 
 
 def quote_numbers(text: Column, prefix: str = "") -> Column:
@@ -61,6 +73,7 @@ def json_decode(rows: DataFrame, column: str, schema: Schema = LOG) -> DataFrame
         with_parsed_object(texts, "_source", "_json")
         .withColumn("_fields", parsed)
         .withColumn("_fields", as_written)
+        .drop("_reduced")
     )
 
 
@@ -108,11 +121,11 @@ def json_encode(schema: Schema = LOG) -> Column:
 @built_once
 def _field_texts(schema: Schema) -> tuple[Column, Column]:
     """The mapped fields as the parser spells them, and then as they were written."""
-    source = F.col("_source")
+    source = F.coalesce("_reduced", "_source")
     as_text = ", ".join(f"`{field.name}` string" for field in schema)
     # The parser respells numbers (1.50 as 1.5). The few rows where that can matter are read again.
     doubts = [
-        _text(field).rlike(r'\A["\d-]' if field.kind is Kind.KEYWORD else r"[^\d-]")
+        _text(field).rlike(rf'\A("|{JSON_NUMBER}\z)' if field.kind is Kind.KEYWORD else r"[^\d-]")
         for field in schema
         if not field.is_time
     ]
@@ -126,7 +139,8 @@ def _field_texts(schema: Schema) -> tuple[Column, Column]:
 def _project_steps(schema: Schema) -> tuple[dict[str, Column], Column, Column]:
     """The converted fields, the names of those that failed, and the resulting columns."""
     typed = {f"_typed_{field.column}": _typed(field) for field in schema}
-    failures = F.concat_ws(",", *map(_failure, sorted(schema, key=lambda field: field.name)))
+    strict = sorted((field for field in schema if not field.lenient), key=lambda field: field.name)
+    failures = F.concat_ws(",", *map(_failure, strict))
     verdict = f"""CASE WHEN _json IS NULL THEN '{MALFORMED}'
                        WHEN _failures != '' THEN '{ILL_TYPED}'
                        ELSE '{ACCEPTED}' END AS verdict"""
@@ -138,6 +152,8 @@ def _project_steps(schema: Schema) -> tuple[dict[str, Column], Column, Column]:
 def _typed(field: Field) -> Column:
     if field.kind is Kind.KEYWORD:
         return coerce_keyword(_text(field), F.variant_get("_json", _path(field.name), "variant"))
+    if field.time_pattern:
+        return parse_iso_time(_text(field), field.time_pattern, field.kind)
     return PARSERS[field.kind](_text(field))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsift.functions.documents import MARK, quote_numbers, with_parsed_object
+from runsift.functions.outsized_json import unpacked
 from runsift.session import checkpoint_and_measure
 
 # Both outcomes sort after every path, since paths consist of digits.
@@ -60,7 +61,7 @@ def flatten_clauses(rules: DataFrame, nested: bool) -> DataFrame:
         return _open_bools(clauses)
     while True:
         for _ in range(_LEVELS_PER_PASS):
-            clauses = _open_bools(clauses)
+            clauses = _open_bools(clauses).withColumn("clause", F.expr(unpacked("clause")))
         clauses, found = checkpoint_and_measure(
             clauses, unopened="count_if(is_new AND try_variant_get(clause, '$.bool') IS NOT NULL)"
         )

@@ -7,7 +7,7 @@ raw document but cannot be searched.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 
@@ -33,13 +33,22 @@ TIME_FORMATS = {
     Kind.MILLIS: "yyyy-MM-dd HH:mm:ss.SSS",
 }
 
+# What producers send instead: a T for the space, other numbers of fraction digits, a closing Z.
+ISO_TIMES = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?Z?"
+
 
 @dataclass(frozen=True)
 class Field:
-    """A mapped field, under the name that documents and rules use."""
+    """A mapped field, under the name that documents and rules use.
+
+    A ``lenient`` field is null where its value does not convert, and rejects no document. A time
+    field with a ``time_pattern`` accepts the ISO 8601 forms that match it instead of its format.
+    """
 
     name: str
     kind: Kind
+    lenient: bool = False
+    time_pattern: str | None = None
 
     @property
     def column(self) -> str:
@@ -67,6 +76,10 @@ class Schema:
     def extended(self, *fields: Field) -> Schema:
         return Schema(self.fields + fields)
 
+    def accepting_times(self, pattern: str) -> Schema:
+        """The same fields, with ``pattern`` deciding which times they accept."""
+        return Schema(tuple(replace(f, time_pattern=pattern) if f.is_time else f for f in self))
+
     @property
     def columns(self) -> list[str]:
         return [field.column for field in self]
@@ -97,6 +110,14 @@ LOG = Schema(
 CLIENT_IP = Field("client_ip", Kind.KEYWORD)
 EXTENDED_LOG = LOG.extended(CLIENT_IP)
 
+
+def as_stored(schema: Schema) -> Schema:
+    """The fields of a stored log. The caller's address is kept even where it is not searchable."""
+    if schema.get(CLIENT_IP.name):
+        return schema
+    return schema.extended(replace(CLIENT_IP, lenient=True))
+
+
 # A rule document has the log fields, this one, and a "query" that the rule language checks.
 PRIORITY = Field("priority", Kind.INTEGER)
 RULE = LOG.extended(PRIORITY)

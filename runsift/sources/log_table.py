@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runsift.functions.predicates import range_filter, time_literal
 from runsift.functions.times import utc_day
-from runsift.schema import CLIENT_IP, LOG, Schema
+from runsift.schema import LOG, Schema, as_stored
 from runsift.sources.table import Batch, Table
 
 # Where a row came from and what last changed it. Each job fills in the columns it knows.
@@ -54,6 +54,4 @@ def stored_between(logs: DataFrame, from_: str | None, to: str | None) -> DataFr
 
 
 def _columns(schema: Schema) -> str:
-    """The caller's address is kept and returned even where it is not searchable."""
-    stored = schema if schema.get(CLIENT_IP.name) else schema.extended(CLIENT_IP)
-    return f"log_id bigint, {stored.ddl}, {_PROVENANCE}, stored_date date"
+    return f"log_id bigint, {as_stored(schema).ddl}, {_PROVENANCE}, stored_date date"

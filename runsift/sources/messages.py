@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsift.functions.documents import ACCEPTED, decode_documents, reject_invalid
-from runsift.schema import LOG, Schema
+from runsift.schema import LOG, Schema, as_stored
 from runsift.session import configure
 from runsift.sources.datasets import SCHEMAS, stream_parquet
 from runsift.sources.table import Table
@@ -29,8 +29,7 @@ def open_source(
     """
     if source.startswith(_KAFKA_PREFIX):
         return kafka_source(spark, source.removeprefix(_KAFKA_PREFIX), topics or [], **options)
-    messages = stream_parquet(spark, source, SCHEMAS["run_messages"], **options)
-    return messages.where(F.col("topic").isin(*topics)) if topics else messages
+    return _of_topics(stream_parquet(spark, source, SCHEMAS["run_messages"], **options), topics)
 
 
 def kafka_source(
@@ -41,7 +40,7 @@ def kafka_source(
     options.setdefault("maxOffsetsPerTrigger", str(batch_size))
     settings = kafka_options(servers, topics, **options)
     reader = configure(spark).readStream.format("kafka").options(**settings)
-    return from_kafka_records(reader.load())
+    return from_kafka_records(reader.load(), topics)
 
 
 def kafka_options(servers: str, topics: Sequence[str], **options: str) -> dict[str, str]:
@@ -56,9 +55,9 @@ def kafka_options(servers: str, topics: Sequence[str], **options: str) -> dict[s
     }
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rename the columns of Spark's Kafka source to those of ``run_messages``."""
-    return records.selectExpr(
+def from_kafka_records(records: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
+    """Rows of Spark's Kafka source, of some topics or all, in the layout of ``run_messages``."""
+    return _of_topics(records, topics).selectExpr(
         "offset AS msg_offset",
         "topic",
         "partition AS msg_partition",
@@ -87,7 +86,7 @@ def decode_for_storage(messages: DataFrame, schema: Schema = LOG) -> DataFrame:
         "_source": F.expr(f"if({is_accepted}, _source, NULL)"),
         "msg_value": F.expr(f"if({is_accepted}, NULL, msg_value)"),
     }
-    return decode_messages(messages, schema).drop("_json").withColumns(raw)
+    return decode_messages(messages, as_stored(schema)).drop("_json").withColumns(raw)
 
 
 def message_quarantine(table: Table) -> Table:
@@ -108,3 +107,7 @@ def with_log_id(messages: DataFrame) -> DataFrame:
     collide only if their hashes agree in all bits above the offsets.
     """
     return messages.withColumn("log_id", F.expr("xxhash64(topic, msg_partition) ^ msg_offset"))
+
+
+def _of_topics(rows: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+    return rows.where(F.col("topic").isin(*topics)) if topics else rows

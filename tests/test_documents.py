@@ -59,6 +59,27 @@ def test_damaged_documents(spark):
     assert_decodes_like_brute_force(spark, [intact, long, *DOCUMENTS, *damaged])
 
 
+def test_documents_beyond_the_parser_s_limits_get_their_true_verdicts(spark):
+    deep, digits, key = "[" * 1300 + "%s" + "]" * 1300, "7" * 1100, "k" * 60_000
+    members = {
+        f'"x": {deep % "1"}, "y": {deep % '{"a": "]"}'}': "accepted",
+        f'"x": [{digits}, -{digits}.5e3], "run_title": {digits}': "accepted",
+        f'"{key}": 1, "{key}s" : 2': "accepted",
+        f'"run_file": {deep % ""}': "ill_typed",
+        f'"x": {deep % "1,"}': "malformed",
+        f'"x": {deep % '{"a": 1, "a": 2}'}': "malformed",
+        f'"x": {deep % "["}': "malformed",
+        f'"x": 0{digits}': "malformed",
+        f"{digits}: 1": "malformed",
+        f'"{key}s": 1, "{key}\\u0073": 2': "malformed",
+    }
+    documents = [f'{{{member}, "run_sec": 5}}' for member in members]
+    decoded = decode_documents(frame(spark, "n int, doc string", enumerate(documents)), "doc")
+    rows = tuples(decoded, "n", "verdict", "run_sec", "run_title")
+    assert [row[1] for row in rows] == list(members.values())
+    assert [row[2:] for row in rows[:3]] == [(5, None), (5, digits), (5, None)]
+
+
 scalars = st.none() | st.booleans() | st.integers() | st.floats() | st.text()
 values = st.recursive(scalars, lambda inner: st.lists(inner, max_size=2), max_leaves=3)
 names = st.sampled_from([field.name for field in LOG]) | st.text(max_size=3)
