@@ -18,9 +18,11 @@ def by_precedence(rules: DataFrame, *carried: str, lowest_wins: bool = True) ->
     return rules.selectExpr(precedence, "rule_id", "priority", *CATEGORIES, *carried, "rule_query")
 
 
-def ranked_matcher(rules: DataFrame, *carried: str, schema: Schema = LOG) -> RuleMatcher:
+def ranked_matcher(
+    rules: DataFrame, *carried: str, schema: Schema = LOG, extended: bool = False
+) -> RuleMatcher:
     """A matcher for classification, under which the lowest priority wins."""
-    return RuleMatcher.of(by_precedence(rules, *carried), schema)
+    return RuleMatcher.of(by_precedence(rules, *carried), schema, extended)
 
 
 def take_winner(matched: DataFrame) -> DataFrame:
@@ -40,10 +42,14 @@ def classify(logs: DataFrame, matcher: RuleMatcher) -> DataFrame:
 
 
 def classify_by_priority(
-    logs: DataFrame, rules: DataFrame, lowest_wins: bool = True, schema: Schema = LOG
+    logs: DataFrame,
+    rules: DataFrame,
+    lowest_wins: bool = True,
+    schema: Schema = LOG,
+    extended: bool = False,
 ) -> DataFrame:
     """One row per log: its winning rule, resulting categories and number of matching rules."""
-    matcher = RuleMatcher.of(by_precedence(rules, lowest_wins=lowest_wins), schema)
+    matcher = RuleMatcher.of(by_precedence(rules, lowest_wins=lowest_wins), schema, extended)
     return take_winner(matcher.match(logs)).selectExpr(
         "log_id", "rule_id", "winner.priority", *CATEGORIES, "size(matches) AS match_count"
     )

@@ -61,11 +61,10 @@ def classify_as_of(logs: DataFrame, versions: DataFrame) -> DataFrame:
     """Classify each log under the versions in force when it was stored, and flag differences."""
     lasting = versions.where("valid_to IS NULL OR valid_to > valid_from")
     matcher = ranked_matcher(lasting, "change_id", "valid_from", "valid_to")
-    in_force = """filter(matches, version -> version.valid_from <= stored_time
-        AND coalesce(stored_time < version.valid_to, true))"""
+    in_force = "rule.valid_from <= stored_time AND coalesce(stored_time < rule.valid_to, true)"
     categories = f"struct({', '.join(CATEGORIES)})"
-    matched = matcher.match(logs).selectExpr(
-        "log_id", *CATEGORIES, f"{categories} AS stored", f"{in_force} AS matches"
+    matched = matcher.match(logs, only=in_force).selectExpr(
+        "log_id", *CATEGORIES, f"{categories} AS stored", "matches"
     )
     return take_winner(matched).selectExpr(
         "log_id", "rule_id", "winner.change_id", *CATEGORIES, f"{categories} != stored AS differs"

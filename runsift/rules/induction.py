@@ -24,9 +24,8 @@ BROAD_PRIORITY = 50
 
 _LABEL = f"struct({', '.join(CATEGORIES)})"
 
-# A broad rule covers the names that agree up to one of their first few separators.
+# A broad rule covers the names that agree up to one of their separators.
 _SEPARATORS = "/_ .-"
-_LONGEST_STEM = 5
 
 
 def induce_rules(
@@ -38,12 +37,21 @@ def induce_rules(
     their numbers. A stem also needs ``min_purity`` of its programs to agree on the categories.
     """
     counts, totals = checkpoint_and_measure(
-        _labelled(logs).groupBy("run_file", "run_title", "label").count(), logs="sum(count)"
+        _labelled(logs).groupBy("run_file", "run_title", "label").count(),
+        logs="sum(count)",
+        labels="approx_count_distinct(label, 0.01)",
     )
     min_gain = max(2, math.ceil(min_share * (totals["logs"] or 0)))
-    stems = Lookup.of(_broad_stems(counts, min_gain, min_purity))
-    candidates = _exception_rules(counts, stems, min_gain).unionByName(_broad_rules(stems.table))
+    # Stems are cut first, leaving room for a list per label, so the lists cover what was cut.
+    room = max_rules - min(totals["labels"], max_rules // 2)
+    found = _broad_stems(counts, min_gain, min_purity)
+    best = found.orderBy(F.desc("support_count"), "field", "stem").limit(room)
+    stems = Lookup.of(best, count="count(*)")
     order = [F.desc("support_count"), F.asc("rule_query")]
+    exceptions = _exception_rules(counts, stems, min_gain).orderBy(*order)
+    candidates = exceptions.limit(max_rules - stems.metrics["count"]).unionByName(
+        _broad_rules(stems.table)
+    )
     return top_rows(candidates, order, max_rules, "place").selectExpr(
         "bigint(place) AS rule_id", "priority", "label.*", "rule_query", "support_count"
     )
@@ -73,13 +81,15 @@ def _labelled(logs: DataFrame) -> DataFrame:
 
 
 def _with_stems(rows: DataFrame) -> DataFrame:
-    part = f"[^{_SEPARATORS}]*+[{_SEPARATORS}]"
-    stems = [
-        f"struct('{field}' AS field, regexp_extract({field}, '^(?:{part}){{{parts}}}', 0) AS stem)"
-        for field in ("run_title", "run_file")
-        for parts in range(1, _LONGEST_STEM + 1)
-    ]
-    return rows.selectExpr("*", f"inline(array({', '.join(stems)}))").where("stem != ''")
+    """Repeat each row for every ``stem`` of its title and file: the ``field`` up to a separator."""
+    names = "stack(2, 'run_title', run_title, 'run_file', run_file) AS (field, name)"
+    ends = f"filter(sequence(1, length(name)), n -> contains('{_SEPARATORS}', substr(name, n, 1)))"
+    return (
+        rows.selectExpr("*", names)
+        .where("name != ''")
+        .selectExpr("*", f"explode({ends}) AS stem_length")
+        .selectExpr(*rows.columns, "field", "left(name, stem_length) AS stem")
+    )
 
 
 def _broad_stems(counts: DataFrame, min_gain: int, min_purity: float) -> DataFrame:

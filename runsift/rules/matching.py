@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runsift.operators.lookup import Lookup
 from runsift.rules.cells import Grid, file_by_cell
@@ -64,14 +65,23 @@ class RuleMatcher:
         """Prepare a table of rules. Its columns other than ``rule_query`` must identify a rule."""
         return cls(parse_leaves(rules, schema, extended), schema, extended)
 
-    def match(self, logs: DataFrame) -> DataFrame:
+    def match(self, logs: DataFrame, only: str | None = None) -> DataFrame:
         """Add ``matches``: the rules that each log satisfies, as an array of their columns.
 
-        Fields that no rule needs are not read.
+        Fields that no rule needs are not read. ``only`` is a SQL condition on the log and a
+        ``rule``; candidates that fail it are dropped before any of their clauses is tested.
         """
         found = logs.selectExpr("*", *[f"array() AS _{name}" for name in _CONTENTS])
         for grids in batched(self._grids, _JOINS_PER_METHOD):
             found = _fetch(found, logs.columns, grids)
+        if only:
+            is_eligible = f"exists(array(candidate.rule), rule -> {only})"
+            found = found.withColumns(
+                {
+                    "_sure": F.expr(f"filter(_sure, rule -> {only})"),
+                    "_unsure": F.expr(f"filter(_unsure, candidate -> {is_eligible})"),
+                }
+            )
         matches = f"if(size(_unsure) = 0, _sure, concat(_sure, {self._confirmed})) AS matches"
         return found.selectExpr("*", *self._tested_values).selectExpr(*logs.columns, matches)
 

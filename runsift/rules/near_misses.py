@@ -18,7 +18,8 @@ def rule_near_misses(logs: DataFrame, rules: DataFrame) -> DataFrame:
     """
     leaves = checkpoint(_numbered_leaves(rules))
     held, log_count = _held_leaves(logs, leaves)
-    hold_counts = held.groupBy("rule_id", "leaf").agg(F.expr("sum(logs) AS held"))
+    by_leaf = each_match(held, "logs").groupBy("rule_id", "leaf")
+    hold_counts = by_leaf.agg(F.expr("sum(logs) AS held"))
     return (
         leaves.selectExpr("rule.rule_id", "rule.leaf", "clause_kind", "leaf_no")
         .join(hold_counts, ["rule_id", "leaf"], "left")
@@ -58,7 +59,7 @@ def _numbered_leaves(rules: DataFrame) -> DataFrame:
 
 
 def _held_leaves(logs: DataFrame, leaves: DataFrame) -> tuple[DataFrame, int]:
-    """One row per ``profile`` of like logs and leaf that holds for them, and the number of logs.
+    """Groups of like ``logs`` with the leaves that hold, sorted by rule, and the number of logs.
 
     Most duration bounds hold for a large share of all logs, so they are matched only after the
     logs have been reduced to their distinct combinations of duration and other leaves.
@@ -68,14 +69,13 @@ def _held_leaves(logs: DataFrame, leaves: DataFrame) -> tuple[DataFrame, int]:
     profiles, totals = checkpoint_and_measure(
         on_other_fields.match(logs)
         .groupBy(F.expr("matches AS others"), "run_sec")
-        .agg(F.expr("count(*) AS logs"))
-        .withColumn("profile", F.monotonically_increasing_id()),
+        .agg(F.expr("count(*) AS logs")),
         log_count="coalesce(sum(logs), 0)",
     )
     matched = on_duration.match(profiles).selectExpr(
-        "profile", "logs", "concat(others, matches) AS matches"
+        "logs", "sort_array(concat(others, matches)) AS matches"
     )
-    return each_match(checkpoint(matched), "profile", "logs"), totals["log_count"]
+    return checkpoint(matched), totals["log_count"]
 
 
 def _blocked_counts(held: DataFrame, leaves: DataFrame, log_count: int) -> DataFrame:
@@ -87,9 +87,20 @@ def _blocked_counts(held: DataFrame, leaves: DataFrame, log_count: int) -> DataF
     those that a rule's leaves touch are moved, so no rule is ever paired with every log.
     """
     start = leaves.selectExpr("rule.rule_id", "rule.musts", "rule.must_sum", f"{log_count}L")
+    # A group's leaves are summed per rule within its row, so only totals per leaf are shuffled.
+    bounds = """filter(sequence(0, size(matches)),
+        n -> NOT get(matches, n).rule_id <=> get(matches, n - 1).rule_id)"""
+    by_rule = """transform(slice(bounds, 2, size(bounds)),
+        (stop, n) -> slice(matches, bounds[n] + 1, stop - bounds[n]))"""
     moves = (
-        held.groupBy("profile", "logs", "rule_id", "musts", "must_sum")
-        .agg(F.expr("sum(effect) AS gained"), F.expr("sum(effect * leaf) AS gained_sum"))
+        held.selectExpr("*", f"{bounds} AS bounds")
+        .selectExpr("logs", f"explode_outer({by_rule}) AS own")
+        .selectExpr(
+            "logs",
+            *[f"own[0].{name} AS {name}" for name in ("rule_id", "musts", "must_sum")],
+            "aggregate(own, 0L, (total, it) -> total + it.effect) AS gained",
+            "aggregate(own, 0L, (total, it) -> total + it.effect * it.leaf) AS gained_sum",
+        )
         .selectExpr(
             "rule_id",
             """stack(2,

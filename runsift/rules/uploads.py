@@ -13,14 +13,14 @@ from runsift.sources.datasets import SCHEMAS
 from runsift.sources.table import Table
 
 
-def check_uploads(uploads: DataFrame, schema: Schema = LOG) -> DataFrame:
+def check_uploads(uploads: DataFrame, schema: Schema = LOG, extended: bool = False) -> DataFrame:
     """Each upload with its typed fields, its ``rule_query`` and a ``reason`` if it is rejected."""
     decoded = (
         decode_documents(uploads, "rule_doc", schema.extended(PRIORITY))
         .withColumns({"fault": reject_reason(), "query": member_text(F.col("_source"), "query")})
         .selectExpr(*uploads.columns, *RULE.columns, "fault", "query", "query AS rule_query")
     )
-    return rule_validate(decoded, schema).selectExpr(
+    return rule_validate(decoded, schema, extended).selectExpr(
         *uploads.columns,
         *RULE.columns,
         "query AS rule_query",
@@ -50,13 +50,18 @@ def upload_quarantine(rule_table: Table) -> Table:
 
 
 def rule_load(
-    table: Table, uploads: DataFrame, replace: bool = False, schema: Schema = LOG
+    table: Table,
+    uploads: DataFrame,
+    replace: bool = False,
+    schema: Schema = LOG,
+    extended: bool = False,
 ) -> DataFrame:
     """Add or replace rules by id, or with ``replace`` swap the whole set, in one atomic change.
 
+    With ``extended``, uploads may use the extended rule language.
     Returns the table read back, with each rule's ``outcome``: added, replaced or kept.
     """
-    checked = checkpoint(check_uploads(uploads, schema))
+    checked = checkpoint(check_uploads(uploads, schema, extended))
     quarantine = upload_quarantine(table)
     rejected = checked.where("reason IS NOT NULL").select(quarantine.schema.names)
     quarantine.merge(rejected, lambda rows: rows.distinct())
