@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runsift.functions.documents import reject_invalid
 from runsift.maintenance.corrections import RUN_ID
 from runsift.rules.classify import classify, ranked_matcher
-from runsift.schema import LOG, Schema
+from runsift.schema import LOG, Schema, as_stored
 from runsift.session import checkpoint_and_measure
 from runsift.sources.datasets import SCHEMAS, read_parquet
 from runsift.sources.log_table import log_append, log_table_ensure
@@ -20,14 +20,21 @@ from runsift.sources.messages import (
     with_log_id,
 )
 from runsift.sources.table import Table
+from runsift.streaming.ledger import DeliveryLedger
 
 
 def log_backfill(
-    spark: SparkSession, message_folder: str, rule_table: str, log_table: str, schema: Schema = LOG
+    spark: SparkSession,
+    message_folder: str,
+    rule_table: str,
+    log_table: str,
+    schema: Schema = LOG,
+    extended: bool = False,
 ) -> DataFrame:
     """Insert the runs of archived messages that the log table lacks, and return them read back.
 
-    Each missing run is stored once, from its earliest message and under that message's time.
+    Each missing run is stored once, from its earliest message and under that message's time. The
+    messages stored or quarantined here count as delivered, so an ingest job will pass over them.
     """
     table = log_table_ensure(spark, log_table, schema)
     messages = read_parquet(spark, message_folder, SCHEMAS["run_messages"])
@@ -39,16 +46,22 @@ def log_backfill(
     accepted, rejected = reject_invalid(decoded)
     message_quarantine(table).append_missing(rejected.distinct(), MESSAGE_ID)
 
-    other_fields = [column for column in schema.columns if column not in RUN_ID]
+    other_fields = [column for column in as_stored(schema).columns if column not in RUN_ID]
     message = ", ".join(["msg_time", *MESSAGE_ID, *other_fields, "_source"])
     # As one struct, a run's fields compare null to null, and the join reuses both groupings.
     run = F.struct(*RUN_ID).alias("run")
     runs = accepted.groupBy(run).agg(F.expr(f"min(struct({message})) AS earliest"))
     # An archive usually covers a short period, and the scan skips what was shipped outside it.
     period = f"timestamp_micros({shipped['first']}) AND timestamp_micros({shipped['last']})"
-    stored = table.scan().where(f"at_timestamp IS NULL OR at_timestamp BETWEEN {period}")
+    in_period = f"at_timestamp IS NULL OR at_timestamp BETWEEN {period}"
+    stored = table.scan().where(in_period)
     missing = runs.join(stored.select(run).distinct().hint("merge"), "run", "anti")
 
     logs = with_log_id(stamp_stored_time(missing.select("run.*", "earliest.*"), "msg_time"))
-    matcher = ranked_matcher(Table(spark, rule_table).scan(), schema=schema)
-    return table.read(log_append(classify(logs, matcher), table))
+    matcher = ranked_matcher(Table(spark, rule_table).scan(), schema=schema, extended=extended)
+    inserted = log_append(classify(logs, matcher), table)
+
+    # Judged by the table, so that a rerun also marks what a run that stopped here had inserted.
+    held = accepted.join(table.scan().where(in_period), list(MESSAGE_ID), "semi")
+    DeliveryLedger.of_messages(table).record(held.unionByName(rejected.drop("reason")))
+    return table.read(inserted)

@@ -11,42 +11,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runsift.plans.workspace import stored_rules
-from runsift.schema import LOG
+from runsift.operators.lookup import Lookup
+from runsift.plans.workspace import ingested_logs, stored_rules
+from runsift.rules.language import rule_validate
+from runsift.rules.uploads import rule_load
+from runsift.schema import CATEGORIES, LOG
 from runsift.session import scratch_folder
-from runsift.sources.datasets import dataset_path, stream_dataset
-from runsift.sources.log_table import log_scan
+from runsift.sources.datasets import read_dataset, stream_dataset
 from runsift.sources.messages import MESSAGE_ID
 from runsift.sources.table import Table
-from runsift.streaming import activity, entities, ingest, windows
+from runsift.streaming import activity, entities, rankings, windows
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log table after all messages are validated, stamped, classified and stored."""
-    source, rules = dataset_path(data_dir, "run_messages"), stored_rules(spark, data_dir)
-    folder = scratch_folder(spark)
-    ingest.stream_ingest(
-        spark,
-        source,
-        topics=None,
-        rule_table=rules.path,
-        log_table=f"{folder}/logs",
-        checkpoint=f"{folder}/checkpoint",
-        clock=F.col("msg_time"),
-    ).awaitTermination()
-    return log_scan(spark, f"{folder}/logs").select(*MESSAGE_ID, *LOG.columns, "stored_date")
+    logs = ingested_logs(spark, data_dir, stored_rules(spark, data_dir))
+    return logs.scan().select(*MESSAGE_ID, *LOG.columns, "stored_date")
+
+
+def extended_rule_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored log's winning rule, when uploads and ingest use the extended rule language."""
+    rules = stored_rules(spark, data_dir)
+    rule_load(rules, read_dataset(spark, data_dir, "rule_uploads"), extended=True)
+    logs = ingested_logs(spark, data_dir, rules, extended=True)
+    origins = rule_validate(rules.scan().select("rule_id", "upload_id", "rule_query"))
+    return (
+        Lookup.of(origins.selectExpr("rule_id", "upload_id", "NOT is_valid AS is_extended"))
+        .join(logs.scan(), "rule_id", "left")
+        .select(*MESSAGE_ID, "stored_time", "rule_id", "upload_id", "is_extended", *CATEGORIES)
+    )
 
 
 def stream_window_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often run programs of every ten-minute slot, late logs included."""
     logs = stream_dataset(spark, data_dir, "run_logs")
-    return _run(spark, windows.stream_window_rank, logs).drop("slot_date")
+    return _run(spark, rankings.stream_window_rank, logs).drop("slot_date")
 
 
 def stream_closed_slot_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking of every slot that a ten-minute watermark has closed, each written once."""
-    logs = stream_dataset(spark, data_dir, "run_logs")
-    return _run(spark, windows.stream_closed_slot_rank, logs).drop("slot_date")
+    """The ranking of every slot that ended ten minutes before the newest log, written once."""
+    logs, folder = stream_dataset(spark, data_dir, "run_logs"), scratch_folder(spark)
+    ranking = rankings.rank_closed_slots(logs, f"{folder}/table", f"{folder}/checkpoint")
+    return ranking.scan().drop("slot_date")
 
 
 def stream_sliding_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +78,19 @@ def stream_diag_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resend_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document once, although producers send it again at new offsets."""
     messages = stream_dataset(spark, data_dir, "run_messages")
-    return _run(spark, entities.stream_resend_dedupe, messages).drop("digest", "shipped_date")
+    return _run(spark, entities.stream_resend_dedupe, messages).drop("shipped_date")
 
 
 def stream_program_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each program's latest run and running totals."""
     messages = stream_dataset(spark, data_dir, "run_messages")
-    status = _run(spark, entities.stream_program_status, messages)
-    return status.drop("msg_time", *MESSAGE_ID, "last_date")
+    return _run(spark, entities.stream_program_status, messages)
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outside caller's runs grouped into sessions."""
     logs = stream_dataset(spark, data_dir, "run_logs")
-    return _run(spark, activity.stream_client_sessions, logs).drop("end_date")
+    return _run(spark, activity.stream_client_sessions, logs).drop("first_log_id", "end_date")
 
 
 def stream_producer_silence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from runsift.schema import LOG, Schema
 from runsift.session import scratch_folder
-from runsift.sources.datasets import read_dataset
+from runsift.sources.datasets import dataset_path, read_dataset
 from runsift.sources.log_table import log_append, log_table_create
 from runsift.sources.rule_table import rule_table_create
 from runsift.sources.table import Table
+from runsift.streaming.ingest import stream_ingest
 
 # The ten minutes of the saved ranking.
 SAVED_RANGE = ("2021-03-30 00:20:00", "2021-03-30 00:29:59")
@@ -26,3 +28,21 @@ def stored_rules(spark: SparkSession, data_dir: str) -> Table:
     """A new rule table that holds ``match_rules``."""
     rules = read_dataset(spark, data_dir, "match_rules")
     return rule_table_create(spark, f"{scratch_folder(spark)}/rules", rules)
+
+
+def ingested_logs(
+    spark: SparkSession, data_dir: str, rules: Table, extended: bool = False
+) -> Table:
+    """A new log table into which ``run_messages`` are ingested, each under its message time."""
+    folder = scratch_folder(spark)
+    stream_ingest(
+        spark,
+        dataset_path(data_dir, "run_messages"),
+        topics=None,
+        rule_table=rules.path,
+        log_table=f"{folder}/logs",
+        checkpoint=f"{folder}/checkpoint",
+        clock=F.col("msg_time"),
+        extended=extended,
+    ).awaitTermination()
+    return Table(spark, f"{folder}/logs")

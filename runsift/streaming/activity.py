@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runsift.functions.predicates import must_not_filter, terms_filter
-from runsift.functions.times import HOUR, MICROS, MINUTE, period_number, utc_day
+from runsift.functions.times import DAY, HOUR, MICROS, MINUTE, period_number, utc_day
 from runsift.operators.intervals import chain_spans
 from runsift.schema import EXTENDED_LOG, LOCAL_ADDRESSES
-from runsift.session import cached
-from runsift.sources.table import Batch, Days, Table
+from runsift.session import cached, checkpoint
+from runsift.sources.table import Batch, Table
 from runsift.streaming.runner import start_batches
 
 SESSIONS = (
     "client_ip string, session_start timestamp, session_end timestamp, run_count bigint, "
-    "file_count bigint, run_sec_sum bigint, first_file string, end_date date"
+    "file_count bigint, run_sec_sum bigint, first_file string, first_log_id bigint, end_date date"
 )
 # One row per session and program, so that no row grows with the size of its session.
-_SESSION_PARTS = (
-    "client_ip string, first_time timestamp, last_time timestamp, run_file string, "
-    "run_count bigint, run_sec_sum bigint, "
-    "first_run struct<at_timestamp: timestamp, log_id: bigint>, end_date date"
-)
+_SESSION_FILES = "client_ip string, session_start timestamp, run_file string, start_date date"
 SILENCES = "msg_key string, silent_from timestamp, silent_until timestamp, silent_sec bigint"
 _ALIVE_SPANS = "msg_key string, first_time timestamp, last_time timestamp"
 
@@ -37,16 +33,14 @@ def stream_client_sessions(
     max_gap_sec: int = 30 * MINUTE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each outside caller's sessions. Late logs extend sessions and may join two into one."""
-    sessions = Table.ensure(logs.sparkSession, path, SESSIONS, "end_date")
-    parts = sessions.companion("parts", _SESSION_PARTS, "end_date")
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(_slot_parts(rows, max_gap_sec)) as arrived:
-            days = _days_within_reach(sessions, arrived, max_gap_sec)
-            parts.rewrite(lambda stored: _regroup(stored, arrived, max_gap_sec), days, batch)
-        sessions.refresh_from(parts, _sessions)
+    """Keep each outside caller's sessions. Late logs extend sessions and may join two into one.
 
+    A batch writes only the sessions that it changes, and the programs that are new to them.
+    """
+    key = ["client_ip", "session_start"]
+    sessions = Table.ensure(logs.sparkSession, path, SESSIONS, "end_date", key)
+    files = sessions.companion("files", _SESSION_FILES, "start_date")
+    handle = partial(_revise_sessions, sessions=sessions, files=files, max_gap_sec=max_gap_sec)
     is_local = terms_filter("client_ip", LOCAL_ADDRESSES, EXTENDED_LOG)
     runs = (
         logs.dropna(subset=["client_ip", "at_timestamp"])
@@ -79,13 +73,28 @@ def stream_producer_silence(
     def handle(rows: DataFrame, batch: Batch) -> None:
         slot = period_number("first_time", max_quiet_sec).alias("slot")
         alive.merge(rows.groupBy("msg_key", slot).agg(*extent).drop("slot"), join_up, batch)
-        silences.refresh_from(alive, lambda spans: _silences(spans, max_quiet_sec))
+        silences.rewrite(lambda _: _silences(alive.scan(), max_quiet_sec), None, batch)
 
     # Messages without a key belong to no host, but they do move the stream's clock.
     signs = messages.selectExpr("msg_key", "msg_time AS first_time", "msg_time AS last_time")
     return start_batches(signs, handle, checkpoint, every)
 
 
+def _revise_sessions(
+    runs: DataFrame, batch: Batch, sessions: Table, files: Table, max_gap_sec: int
+) -> None:
+    """Store the programs first: a replay that finds them already there counts the same ones."""
+    if sessions.version().has(batch):
+        return
+    with cached(_slot_parts(runs, max_gap_sec)) as arrived:
+        pieces = checkpoint(_chained_pieces(sessions, arrived, max_gap_sec))
+        programs = checkpoint(_programs(pieces, files, arrived))
+    files.append(programs.where("is_new"), batch)
+    sessions.append(_session_changes(pieces, programs), batch)
+    files.fold()
+    sessions.fold()
+
+
 def _slot_parts(runs: DataFrame, max_gap_sec: int) -> DataFrame:
     """Runs of a caller within a slot no longer than the gap are always in the same session."""
     slot = period_number("at_timestamp", max_gap_sec).alias("slot")
@@ -96,66 +105,89 @@ def _slot_parts(runs: DataFrame, max_gap_sec: int) -> DataFrame:
             F.expr("max(at_timestamp) AS last_time"),
             F.expr("count(*) AS run_count"),
             F.expr("sum(run_sec) AS run_sec_sum"),
-            F.expr("min(struct(at_timestamp, log_id)) AS first_run"),
+            F.expr("min(struct(at_timestamp, log_id, run_file)) AS first_run"),
         )
-        .drop("slot")
     )
 
 
-def _days_within_reach(sessions: Table, arrived: DataFrame, max_gap_sec: int) -> Days:
-    """The days that hold a session which the new parts extend.
+def _add_up(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy("client_ip", *keys).agg(
+        F.expr("min(first_time) AS first_time"),
+        F.expr("max(last_time) AS last_time"),
+        F.expr("sum(run_count) AS run_count"),
+        F.expr("coalesce(sum(run_sec_sum), 0) AS run_sec_sum"),
+        F.expr("min(first_run) AS first_run"),
+    )
+
 
-    One very late log thus reopens its own session's day, and not every day since.
-    """
-    stored_days = sessions.version().days
-    if not stored_days:
-        return []
+def _chained_pieces(sessions: Table, arrived: DataFrame, max_gap_sec: int) -> DataFrame:
+    """The arrived slots, and without a ``slot`` the sessions that they reach, put into chains."""
     gap = f"INTERVAL {max_gap_sec} SECONDS"
     reach = arrived.groupBy(F.expr("client_ip AS caller"), utc_day("first_time")).agg(
         F.expr(f"min(first_time) - {gap} AS low"), F.expr(f"max(last_time) + {gap} AS high")
     )
-    oldest = reach.select(utc_day(F.min("low"))).first()[0] or date.max
-    recent = sessions.scan([day for day in stored_days if day >= oldest])
+    days = sessions.version().days
+    oldest = reach.select(period_number(F.min("low"), DAY)).first()[0] if days else None
+    recent = sessions.scan([] if oldest is None else [day for day in days if day >= oldest])
     touches = F.expr("client_ip = caller AND session_end >= low AND session_start <= high")
-    return sessions.stored_days_in(recent.join(reach, touches, "semi"))
+    reopened = recent.join(reach, touches, "semi").selectExpr(
+        "client_ip",
+        "session_start AS first_time",
+        "session_end AS last_time",
+        "run_count",
+        "run_sec_sum",
+        "struct(session_start AS at_timestamp, first_log_id AS log_id, first_file AS run_file)"
+        " AS first_run",
+    )
+    pieces = _add_up(arrived, "slot").unionByName(reopened, allowMissingColumns=True)
+    return chain_spans(pieces, "client_ip", max_gap_sec)
 
 
-def _regroup(stored: DataFrame, arrived: DataFrame, max_gap_sec: int) -> DataFrame:
-    """Give all parts of a session its extent, and add up those of the same program."""
-    parts = stored.drop("end_date").unionByName(arrived)
-    parts = parts.withColumn("slot", period_number("first_time", max_gap_sec))
-    spans = parts.groupBy("client_ip", "slot").agg(
-        F.expr("min(first_time) AS first_time"), F.expr("max(last_time) AS last_time")
+def _programs(pieces: DataFrame, files: Table, arrived: DataFrame) -> DataFrame:
+    """The programs of each chain, and whether they are not yet stored under its start."""
+    reopened = pieces.where("slot IS NULL").withColumns(
+        {"session_start": F.col("first_time"), "start_date": utc_day("first_time")}
     )
-    extents = chain_spans(spans, "client_ip", max_gap_sec).selectExpr(
-        "client_ip",
-        "slot",
-        "chain_start",
-        "max(last_time) OVER (PARTITION BY client_ip, chain_start) AS chain_end",
+    columns = ["client_ip", "chain_start", "run_file"]
+    stored = (
+        files.scan(files.stored_days_in(reopened))
+        .join(reopened, ["client_ip", "session_start"])
+        .selectExpr(*columns, "session_start != chain_start AS is_new")
     )
+    added = arrived.join(pieces, ["client_ip", "slot"]).selectExpr(*columns, "true")
     return (
-        parts.join(extents.hint("merge"), ["client_ip", "slot"])
-        .groupBy("client_ip", "chain_start", "chain_end", "run_file")
-        .agg(
-            F.expr("sum(run_count) AS run_count"),
-            F.expr("sum(run_sec_sum) AS run_sec_sum"),
-            F.expr("min(first_run) AS first_run"),
-        )
-        .withColumnsRenamed({"chain_start": "first_time", "chain_end": "last_time"})
-        .withColumn("end_date", utc_day("last_time"))
+        stored.union(added)
+        .where("run_file IS NOT NULL")
+        .groupBy("client_ip", F.expr("chain_start AS session_start"), "run_file")
+        .agg(F.expr("bool_and(is_new) AS is_new"))
+        .withColumn("start_date", utc_day("session_start"))
     )
 
 
-def _sessions(parts: DataFrame) -> DataFrame:
+def _session_changes(pieces: DataFrame, programs: DataFrame) -> DataFrame:
+    """A session per chain, and a deletion for each reopened one that got another start or day."""
+    extent = {
+        "session_start": F.col("first_time"),
+        "session_end": F.col("last_time"),
+        "end_date": utc_day("last_time"),
+    }
+    key = ["client_ip", "session_start"]
+    revised = _add_up(pieces, "chain_start").withColumns(extent)
+    superseded = (
+        pieces.where("slot IS NULL")
+        .withColumns(extent)
+        .join(revised, [*key, "end_date"], "anti")
+        .selectExpr(*key, "end_date", "true AS _deleted")
+    )
     return (
-        parts.withColumnsRenamed({"first_time": "session_start", "last_time": "session_end"})
-        .groupBy("client_ip", "session_start", "session_end", "end_date")
-        .agg(
-            F.expr("sum(run_count) AS run_count"),
-            F.expr("count(run_file) AS file_count"),
-            F.expr("coalesce(sum(run_sec_sum), 0) AS run_sec_sum"),
-            F.expr("min(struct(first_run, run_file)).run_file AS first_file"),
+        revised.join(programs.groupBy(key).count(), key, "left")
+        .selectExpr(
+            "*",
+            "coalesce(count, 0) AS file_count",
+            "first_run.run_file AS first_file",
+            "first_run.log_id AS first_log_id",
         )
+        .unionByName(superseded, allowMissingColumns=True)
     )
 
 

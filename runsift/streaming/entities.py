@@ -7,20 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runsift.functions.times import utc_day
-from runsift.session import cached
 from runsift.sources.messages import MESSAGE_ID, accepted_messages
-from runsift.sources.table import Batch, Table
-from runsift.streaming.ledger import DeliveryLedger
-from runsift.streaming.runner import start_batches
+from runsift.sources.table import Table
+from runsift.streaming.runner import start_stateful
 
 DOCUMENTS = (
     "msg_key string, log_doc string, run_file string, at_timestamp timestamp, run_sec int, "
-    "topic string, msg_partition int, msg_offset bigint, digest binary, shipped_date date"
+    "topic string, msg_partition int, msg_offset bigint, shipped_date date"
 )
 PROGRAM_STATUS = (
     "run_file string, last_shipped timestamp, last_title string, last_run_sec int, "
-    "run_count bigint, run_sec_sum bigint, "
-    "msg_time timestamp, topic string, msg_partition int, msg_offset bigint, last_date date"
+    "run_count bigint, run_sec_sum bigint"
 )
 
 
@@ -29,79 +26,42 @@ def stream_resend_dedupe(
 ) -> StreamingQuery:
     """Store each document of a producer once, however much later it is sent again.
 
-    Copies are equal byte for byte and so share their shipping day. A batch is therefore checked
-    only against the stored digests of its own days.
+    The state is one digest per document, and a batch looks up only its own.
     """
     documents = Table.ensure(messages.sparkSession, path, DOCUMENTS, "shipped_date")
     # The key's length tells where the document begins, and tells no key from an empty one.
-    digest = "unhex(sha2(concat_ws(' ', string(length(msg_key)), msg_key, _source), 256))"
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        distinct = (
-            rows.groupBy("msg_key", "msg_value")
-            .agg(F.min(F.struct(*MESSAGE_ID)).alias("first"))
-            .select("msg_key", "msg_value", "first.*")
-        )
-        arrived = accepted_messages(distinct).withColumns(
-            {
-                "log_doc": F.col("_source"),
-                "digest": F.expr(digest),
-                "shipped_date": utc_day("at_timestamp"),
-            }
-        )
-        with cached(arrived.selectExpr(*documents.schema.names)) as candidates:
-            known = documents.scan(documents.stored_days_in(candidates)).select("digest")
-            documents.append(candidates.join(known, "digest", "anti"), batch)
-
-    return start_batches(messages, handle, checkpoint, every)
+    digest = "unhex(sha2(concat_ws(' ', string(length(msg_key)), msg_key, log_doc), 256))"
+    first_copies = (
+        accepted_messages(messages)
+        .withColumns({"log_doc": F.col("_source"), "shipped_date": utc_day("at_timestamp")})
+        .selectExpr(*documents.schema.names, f"{digest} AS digest")
+        .dropDuplicates(["digest"])
+    )
+    return start_stateful(first_copies, documents, checkpoint, every)
 
 
 def stream_program_status(
     messages: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert each program's latest run and running totals.
-
-    The table is partitioned by the day of that run, so the long tail of programs that never run
-    again settles in old days that later batches leave alone.
-    """
-    status = Table.ensure(messages.sparkSession, path, PROGRAM_STATUS, "last_date")
-    ledger = DeliveryLedger.of_messages(status)
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with ledger.first_deliveries(rows, batch) as fresh:
-            runs = (
-                accepted_messages(fresh)
-                .where("run_file IS NOT NULL")
-                .selectExpr(
-                    "run_file",
-                    "msg_time",
-                    *MESSAGE_ID,
-                    "at_timestamp AS last_shipped",
-                    "run_title AS last_title",
-                    "run_sec AS last_run_sec",
-                    "1 AS run_count",
-                    "run_sec AS run_sec_sum",
-                )
-            )
-            with cached(_combine_status(runs)) as updates:
-                status.rewrite(
-                    lambda stored: _combine_status(stored.unionByName(updates)),
-                    status.stored_days_in(status.scan().join(updates, "run_file", "semi")),
-                    batch,
-                )
-
-    return start_batches(messages, handle, checkpoint, every)
-
-
-def _combine_status(rows: DataFrame) -> DataFrame:
-    latest = F.struct("last_shipped", "msg_time", *MESSAGE_ID, "last_title", "last_run_sec")
-    return (
-        rows.groupBy("run_file")
+    """Upsert each program's latest run and running totals. A batch writes only those that ran."""
+    status = Table.ensure(messages.sparkSession, path, PROGRAM_STATUS, key=["run_file"])
+    run = ["at_timestamp", "msg_time", *MESSAGE_ID, "run_title", "run_sec"]
+    changes = (
+        accepted_messages(messages)
+        .where("run_file IS NOT NULL")
+        .select("run_file", *run)
+        .dropDuplicates(list(MESSAGE_ID))
+        .groupBy("run_file")
         .agg(
-            F.max(latest).alias("latest"),
-            F.expr("sum(run_count) AS run_count"),
-            F.expr("coalesce(sum(run_sec_sum), 0) AS run_sec_sum"),
+            F.max(F.struct(*run)).alias("latest"),
+            F.expr("count(*) AS run_count"),
+            F.expr("coalesce(sum(run_sec), 0) AS run_sec_sum"),
+        )
+        .selectExpr(
+            "*",
+            "latest.at_timestamp AS last_shipped",
+            "latest.run_title AS last_title",
+            "latest.run_sec AS last_run_sec",
         )
-        .select("run_file", "latest.*", "run_count", "run_sec_sum")
-        .withColumn("last_date", utc_day("msg_time"))
     )
+    return start_stateful(changes, status, checkpoint, every)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runsift.functions.documents import reject_invalid
+from runsift.maintenance.housekeeping import compact
 from runsift.rules.classify import classify, ranked_matcher
 from runsift.rules.matching import RuleMatcher
 from runsift.schema import LOG, Schema
-from runsift.session import cached
 from runsift.sources.log_table import log_append, log_table_ensure
 from runsift.sources.messages import (
     decode_for_storage,
@@ -28,12 +29,17 @@ from runsift.streaming.runner import start_batches
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_COMPACT_EVERY = 100
+
 
 class LiveRules:
     """Follows a rule table, so that a running job takes up changes with its next batch."""
 
-    def __init__(self, table: Table, schema: Schema = LOG, condition: str = "true"):
-        self._table, self._schema, self._condition = table, schema, condition
+    def __init__(
+        self, table: Table, schema: Schema = LOG, condition: str = "true", extended: bool = False
+    ):
+        self._table, self._condition = table, condition
+        self._prepare = partial(ranked_matcher, schema=schema, extended=extended)
         self._prepared: tuple[int, RuleMatcher] | None = None
 
     def current(self) -> tuple[int, RuleMatcher]:
@@ -41,16 +47,29 @@ class LiveRules:
         version = self._table.version()
         if self._prepared is None or self._prepared[0] != version.number:
             rules = self._table.read(version.folders).where(self._condition)
-            self._prepared = version.number, ranked_matcher(rules, schema=self._schema)
+            self._prepared = version.number, self._prepare(rules)
         return self._prepared
 
 
 class Ingest:
-    """Stores each distinct message exactly once, in the log table or in its quarantine."""
+    """Stores each distinct message exactly once, in the log table or in its quarantine.
+
+    With ``extended``, rules in the extended language label logs too. After every ``compact_every``
+    batches the job merges the table's small files itself, so the table needs no second writer.
+    """
 
-    def __init__(self, spark: SparkSession, rule_table: str, log_table: str, schema: Schema = LOG):
-        self._schema = schema
-        self._rules = LiveRules(Table(spark, rule_table), schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        rule_table: str,
+        log_table: str,
+        schema: Schema = LOG,
+        *,
+        extended: bool = False,
+        compact_every: int = DEFAULT_COMPACT_EVERY,
+    ):
+        self._schema, self._compact_every = schema, compact_every
+        self._rules = LiveRules(Table(spark, rule_table), schema, extended=extended)
         self.logs = log_table_ensure(spark, log_table, schema)
         self.quarantine = message_quarantine(self.logs)
         self._ledger = DeliveryLedger.of_messages(self.logs)
@@ -70,14 +89,15 @@ class Ingest:
     def store_batch(self, messages: DataFrame, batch: Batch) -> None:
         """Store one micro-batch. Whatever part of it was stored before is skipped."""
         rule_version, matcher = self._rules.current()
-        with (
-            self._ledger.first_deliveries(messages, batch) as fresh,
-            cached(decode_for_storage(fresh, self._schema)) as decoded,
-        ):
-            accepted, rejected = reject_invalid(decoded)
+        decoded = decode_for_storage(messages, self._schema)
+        with self._ledger.first_deliveries(decoded, batch) as fresh:
+            accepted, rejected = reject_invalid(fresh)
             logs = classify(with_log_id(stamp_stored_time(accepted, "_clock")), matcher)
             log_append(logs.withColumn("rule_version", F.lit(rule_version)), self.logs, batch)
             self.quarantine.append(rejected, batch)
+        self.quarantine.fold()
+        if self._compact_every and (batch.number + 1) % self._compact_every == 0:
+            compact(self.logs)
         logger.info("batch %d is stored in %s", batch.number, self.logs.path)
 
 
@@ -92,8 +112,13 @@ def stream_ingest(
     clock: Column | None = None,
     every: str | None = None,
     schema: Schema = LOG,
+    extended: bool = False,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
     **source_options: str,
 ) -> StreamingQuery:
     """Start the ingest job on a Kafka or file source; see :func:`open_source`."""
     messages = open_source(spark, source, topics, **source_options)
-    return Ingest(spark, rule_table, log_table, schema).start(messages, checkpoint, clock, every)
+    job = Ingest(
+        spark, rule_table, log_table, schema, extended=extended, compact_every=compact_every
+    )
+    return job.start(messages, checkpoint, clock, every)

@@ -9,16 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runsift.functions.times import utc_day
+from runsift.operators.lookup import Lookup
 from runsift.session import cached
 from runsift.sources.table import Batch, Table
 
-_LEDGER = "_origin string, _block bigint, _seen binary, day date"
+# A row holds one bit for each of 64 neighbouring positions.
+_LEDGER = "_origin string, _block bigint, _bits bigint, day date"
 _BLOCK = ["day", "_origin", "_block"]
 
-# One of Spark's bitmaps holds 2**15 positions, eight to a byte, lowest bit first.
-_BLOCK_BITS = 15
-_IS_SEEN = "bit_get(int(conv(hex(substring(_seen, _bit DIV 8 + 1, 1)), 16, 10)), _bit % 8) = 1"
-
 
 class DeliveryLedger:
     """Bitmaps of the positions already processed, per origin, stored beside a job's output.
@@ -31,8 +29,8 @@ class DeliveryLedger:
         self._place = {
             "day": utc_day(time),
             "_origin": F.expr(origin),
-            "_block": F.expr(f"shiftright({position}, {_BLOCK_BITS})"),
-            "_bit": F.expr(f"int({position} & {2**_BLOCK_BITS - 1})"),
+            "_block": F.expr(f"shiftright({position}, 6)"),
+            "_bits": F.expr(f"shiftleft(1L, int({position} & 63))"),
         }
 
     @classmethod
@@ -47,21 +45,43 @@ class DeliveryLedger:
     def first_deliveries(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
         """Yield the distinct rows that no earlier batch had, and record the batch afterwards.
 
-        Recording comes last, so a batch that fails midway yields the same rows when replayed.
+        Repeats are found from the positions alone, and only rows that the batch itself holds twice
+        are shuffled. Recording comes last, so a batch that fails midway yields the same rows when
+        it is replayed. ``rows`` are cached meanwhile.
         """
         with cached(rows.withColumns(self._place)) as placed:
-            days = self._table.stored_days_in(placed)
-            # Copies share their block, so the join's shuffle serves the distinct as well.
-            yield (
-                placed.join(self._table.scan(days).hint("merge"), _BLOCK, "left")
-                .where(f"_seen IS NULL OR NOT {_IS_SEEN}")
-                .drop("_seen")
-                .distinct()
-                .selectExpr(*rows.columns)
+            marked = self._repeats(placed).join(placed, _BLOCK, "left")
+            unseen = marked.where("_bits & coalesce(_seen, 0) = 0")
+            is_doubled = F.expr("_bits & coalesce(_doubled, 0) != 0")
+            single, doubled = (
+                unseen.where(part).selectExpr(*rows.columns) for part in (~is_doubled, is_doubled)
+            )
+            yield single.union(doubled.distinct())
+            self.record(placed, batch)
+
+    def record(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Mark ``rows`` as delivered. Only their own bits are written."""
+        self._table.append(_unite(rows.withColumns(self._place)), batch)
+        self._table.fold(_unite)
+
+    def _repeats(self, placed: DataFrame) -> Lookup:
+        """The blocks in which some row was ``_seen`` before or is ``_doubled`` in this batch."""
+        arrived = (
+            placed.groupBy(*_BLOCK, "_bits")
+            .count()
+            .selectExpr(*_BLOCK, "_bits", "if(count > 1, _bits, 0L) AS _doubled", "0L AS _seen")
+        )
+        stored = self._table.scan(self._table.stored_days_in(placed))
+        return Lookup.of(
+            arrived.union(stored.selectExpr(*_BLOCK, "0L", "0L", "_bits"))
+            .groupBy(_BLOCK)
+            .agg(
+                F.expr("bit_or(_seen) & bit_or(_bits) AS _seen"),
+                F.expr("bit_or(_doubled) AS _doubled"),
             )
-            self._table.rewrite(lambda stored: _mark_as_seen(stored, placed), days, batch)
+            .where("_seen != 0 OR _doubled != 0")
+        )
 
 
-def _mark_as_seen(bitmaps: DataFrame, placed: DataFrame) -> DataFrame:
-    arrived = placed.groupBy(_BLOCK).agg(F.expr("bitmap_construct_agg(_bit) AS _seen"))
-    return bitmaps.unionByName(arrived).groupBy(_BLOCK).agg(F.expr("bitmap_or_agg(_seen) AS _seen"))
+def _unite(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(_BLOCK).agg(F.expr("bit_or(_bits) AS _bits"))

@@ -1,9 +1,9 @@
 """Run a function on each micro-batch of a stream.
 
 The jobs of this package count every row however late it comes, so no watermark could ever clear
-their state. They therefore keep it in day-partitioned tables rather than in executor memory, and
-a batch touches only the days of its own rows. Each write is named after its batch, which makes the
-replay that follows a failure harmless.
+their state. They therefore keep it on disk, in day-partitioned tables or in RocksDB, and a batch
+writes only what it changes. Each write is named after its batch, which makes the replay that
+follows a failure harmless.
 """
 
 from __future__ import annotations
@@ -13,12 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from runsift.sources.table import Batch
+from runsift.sources.table import Batch, Table
 
 # Spark stores this id in the checkpoint. Batch numbers restart with a new checkpoint, and so does
 # the id, so the batches of a new job are never mistaken for replays.
 _QUERY_ID = "sql.streaming.queryId"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
     stream: DataFrame,
@@ -38,4 +45,21 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).start()
+    return writer.outputMode("update").trigger(**trigger).start()
+
+
+def start_stateful(
+    changes: DataFrame, table: Table, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the new and changed rows of a stream with keyed state to ``table``."""
+    for name, value in _STATE_ON_DISK.items():
+        changes.sparkSession.conf.set(name, value)
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        if table.version().has(batch):
+            # Spark saves the state of a batch only while the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        table.append(rows, batch)
+        table.fold()
+
+    return start_batches(changes, handle, checkpoint, every)

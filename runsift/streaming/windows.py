@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runsift.functions.diag_layout import app_log_parse, at_least, host_of, level_filter
-from runsift.functions.times import HOUR, SLOT, slot_start, utc_day
-from runsift.maintenance.slot_summary import SLOT_SUMMARY, merge_logs
-from runsift.operators.aggregations import bucket_order, doc_count, rank_sum
-from runsift.operators.topk import DEFAULT_SIZE, top_per_group
+from runsift.functions.times import HOUR, SLOT, slot_start
+from runsift.operators.aggregations import doc_count
 from runsift.rules.classify import classify
 from runsift.rules.matching import each_match
 from runsift.sources.messages import accepted_messages, stamp_stored_time
@@ -18,11 +16,8 @@ from runsift.sources.table import Batch, Table
 from runsift.streaming.ingest import LiveRules
 from runsift.streaming.ledger import DeliveryLedger
 from runsift.streaming.runner import start_batches
+from runsift.streaming.slots import SlotFigures, SlotTotals
 
-SLOT_RANKING = (
-    "slot_start timestamp, bucket_rank int, run_file string, doc_count bigint, rank_sum double, "
-    "slot_date date"
-)
 CATEGORY_LOAD = (
     "window_start timestamp, large_category string, doc_count bigint, run_sec_sum bigint, "
     "run_sec_max int, slot_date date"
@@ -31,67 +26,12 @@ RULE_ALERTS = (
     "rule_id bigint, slot_start timestamp, match_count bigint, file_count bigint, "
     "first_match timestamp, last_match timestamp, slot_date date"
 )
-_RULE_MATCHES = (
-    "rule_id bigint, slot_start timestamp, run_file string, match_count bigint, "
-    "first_match timestamp, last_match timestamp, slot_date date"
-)
 ERROR_RATES = (
     "host_name string, slot_start timestamp, entry_count bigint, error_count bigint, "
     "is_alert boolean, slot_date date"
 )
 
 
-def stream_window_rank(
-    logs: DataFrame, path: str, checkpoint: str, size: int = DEFAULT_SIZE, every: str | None = None
-) -> StreamingQuery:
-    """Keep the most often run programs of every ten-minute slot.
-
-    Counts are kept for all programs, since a late log may lift any of them into the ranking.
-    """
-    ranking = Table.ensure(logs.sparkSession, path, SLOT_RANKING, "slot_date")
-    counts = ranking.companion("counts", SLOT_SUMMARY, "slot_date")
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        merge_logs(counts, rows, batch)
-        ranking.refresh_from(
-            counts, lambda slots: _rank(slots.withColumnRenamed("run_sec_sum", "rank_sum"), size)
-        )
-
-    runs = logs.select("stored_time", "run_file", "run_sec")
-    return start_batches(runs, handle, checkpoint, every)
-
-
-def stream_closed_slot_rank(
-    logs: DataFrame,
-    path: str,
-    checkpoint: str,
-    delay: str = "10 minutes",
-    size: int = DEFAULT_SIZE,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append each slot's ranking once, when the stream has moved ``delay`` past its end.
-
-    Unlike :func:`stream_window_rank` this never revises a row, which suits consumers that read
-    each ranking once. The price is that logs later than the watermark do not count.
-    """
-    ranking = Table.ensure(logs.sparkSession, path, SLOT_RANKING, "slot_date")
-    closed = (
-        logs.dropna(subset=["stored_time", "run_file"])
-        .withWatermark("stored_time", delay)
-        .groupBy(F.window("stored_time", f"{SLOT} seconds"), "run_file")
-        .agg(doc_count(), rank_sum())
-        .withColumns({"slot_start": F.col("window.start"), "slot_date": utc_day("window.start")})
-    )
-
-    def handle(slots: DataFrame, batch: Batch) -> None:
-        if ranking.version().has(batch):
-            # Spark saves the state of a batch only while the batch is computed.
-            slots.write.format("noop").mode("append").save()
-        ranking.append(_rank(slots, size), batch)
-
-    return start_batches(closed, handle, checkpoint, every)
-
-
 def stream_sliding_category_load(
     messages: DataFrame,
     rule_table: str,
@@ -99,18 +39,19 @@ def stream_sliding_category_load(
     checkpoint: str,
     clock: Column | None = None,
     every: str | None = None,
+    extended: bool = False,
 ) -> StreamingQuery:
     """Keep runs and run time per large category for one-hour windows that start every slot."""
     spark = messages.sparkSession
-    load = Table.ensure(spark, path, CATEGORY_LOAD, "slot_date")
-    rules, ledger = LiveRules(Table(spark, rule_table)), DeliveryLedger.of_messages(load)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("slot_date", "window_start", "large_category").agg(
-            F.expr("sum(doc_count) AS doc_count"),
-            F.expr("coalesce(sum(run_sec_sum), 0) AS run_sec_sum"),
-            F.expr("max(run_sec_max) AS run_sec_max"),
-        )
+    totals = SlotTotals(
+        Table.ensure(spark, path, CATEGORY_LOAD, "slot_date", ["window_start", "large_category"]),
+        by="large_category string",
+        sum="doc_count bigint, run_sec_sum bigint",
+        max="run_sec_max int",
+    )
+    load = SlotFigures(totals, lambda rows: rows.withColumnRenamed("slot_start", "window_start"))
+    rules = LiveRules(Table(spark, rule_table), extended=extended)
+    ledger = DeliveryLedger.of_messages(totals.output)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         _, matcher = rules.current()
@@ -122,14 +63,13 @@ def stream_sliding_category_load(
                 .groupBy(slot_start("at_timestamp").alias("slot"), "large_category")
                 .agg(
                     doc_count(),
-                    F.expr("sum(run_sec) AS run_sec_sum"),
+                    F.expr("coalesce(sum(run_sec), 0) AS run_sec_sum"),
                     F.expr("max(run_sec) AS run_sec_max"),
                 )
                 .withColumn("window", F.window("slot", f"{HOUR} seconds", f"{SLOT} seconds"))
-                .withColumn("window_start", F.col("window.start"))
-                .withColumn("slot_date", utc_day("window_start"))
+                .withColumn("slot_start", F.col("window.start"))
             )
-            load.merge(windows.select(load.schema.names), add_up, batch)
+            load.update(windows, batch)
 
     return start_batches(messages, handle, checkpoint, every)
 
@@ -143,27 +83,27 @@ def stream_rule_alerts(
     min_matches: int = 3,
     clock: Column | None = None,
     every: str | None = None,
+    extended: bool = False,
 ) -> StreamingQuery:
     """Keep an alert for each urgent rule and slot with repeated matches, winning or not."""
     spark = messages.sparkSession
-    alerts = Table.ensure(spark, path, RULE_ALERTS, "slot_date")
-    matches = alerts.companion("matches", _RULE_MATCHES, "slot_date")
-    rules = LiveRules(Table(spark, rule_table), condition=f"priority <= {max_priority}")
-    ledger = DeliveryLedger.of_messages(alerts)
-    slot = ("slot_date", "slot_start", "rule_id")
-    totals = (
-        F.expr("sum(match_count) AS match_count"),
-        F.expr("min(first_match) AS first_match"),
-        F.expr("max(last_match) AS last_match"),
+    matches = SlotTotals(
+        Table.ensure(spark, path, RULE_ALERTS, "slot_date", ["slot_start", "rule_id"]),
+        by="rule_id bigint, run_file string",
+        sum="match_count bigint",
+        min="first_match timestamp",
+        max="last_match timestamp",
     )
 
-    def per_file(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*slot, "run_file").agg(*totals)
-
-    def repeated(rows: DataFrame) -> DataFrame:
-        slots = rows.groupBy(*slot).agg(*totals, F.expr("count(run_file) AS file_count"))
+    def repeated(per_file: DataFrame) -> DataFrame:
+        files = F.expr("count(run_file) AS file_count")
+        slots = per_file.groupBy("slot_date", "slot_start", "rule_id").agg(*matches.totals, files)
         return slots.where(f"match_count >= {min_matches}")
 
+    alerts, ledger = SlotFigures(matches, repeated), DeliveryLedger.of_messages(matches.output)
+    is_urgent = f"priority <= {max_priority}"
+    rules = LiveRules(Table(spark, rule_table), condition=is_urgent, extended=extended)
+
     def handle(rows: DataFrame, batch: Batch) -> None:
         _, matcher = rules.current()
         with ledger.first_deliveries(rows, batch) as fresh:
@@ -171,14 +111,12 @@ def stream_rule_alerts(
             hits = each_match(matcher.match(logs), "stored_time", "run_file").withColumns(
                 {
                     "slot_start": slot_start("stored_time"),
-                    "slot_date": utc_day("stored_time"),
                     "match_count": F.lit(1),
                     "first_match": F.col("stored_time"),
                     "last_match": F.col("stored_time"),
                 }
             )
-            matches.merge(per_file(hits), per_file, batch)
-        alerts.refresh_from(matches, repeated)
+            alerts.update(hits, batch)
 
     return start_batches(messages, handle, checkpoint, every)
 
@@ -192,17 +130,16 @@ def stream_diag_error_rate(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep entry and error counts per host and slot of the diagnostic logs, and flag bad slots."""
-    rates = Table.ensure(lines.sparkSession, path, ERROR_RATES, "slot_date")
-    ledger = DeliveryLedger.of_entries(rates)
+    spark = lines.sparkSession
+    counts = SlotTotals(
+        Table.ensure(spark, path, ERROR_RATES, "slot_date", ["slot_start", "host_name"]),
+        by="host_name string",
+        sum="entry_count bigint, error_count bigint",
+    )
     is_alert = f"""error_count >= {min_errors}
         AND error_count * 100 >= entry_count * {min_error_percent}"""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("slot_date", "slot_start", "host_name")
-            .agg(*[F.sum(name).alias(name) for name in ("entry_count", "error_count")])
-            .withColumn("is_alert", F.expr(is_alert))
-        )
+    rates = SlotFigures(counts, lambda rows: rows.withColumn("is_alert", F.expr(is_alert)))
+    ledger = DeliveryLedger.of_entries(counts.output)
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with ledger.first_deliveries(rows, batch) as fresh:
@@ -210,18 +147,13 @@ def stream_diag_error_rate(
                 {
                     "host_name": host_of("log_file"),
                     "slot_start": slot_start("logged_at"),
-                    "slot_date": utc_day("logged_at"),
                     "entry_count": F.lit(1),
                     "error_count": at_least("ERROR").cast("int"),
                 }
             )
-            rates.merge(add_up(counted), add_up, batch)
+            rates.update(counted, batch)
 
     entries = level_filter(app_log_parse(lines), "DEBUG")
     return start_batches(
         entries.select("log_file", "line_no", "logged_at", "log_level"), handle, checkpoint, every
     )
-
-
-def _rank(slots: DataFrame, size: int) -> DataFrame:
-    return top_per_group(slots, ["slot_start"], bucket_order("run_file"), size, "bucket_rank")

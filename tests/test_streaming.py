@@ -3,26 +3,37 @@
 import json
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timezone
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from runsift.functions.times import day_number
+from runsift.maintenance.backfill import log_backfill
 from runsift.plans.sql import duckdb_sql
 from runsift.plans.workspace import stored_rules
 from runsift.sources.datasets import SCHEMAS, dataset_path, stream_parquet
-from runsift.sources.messages import from_kafka_records, kafka_options, message_quarantine
+from runsift.sources.messages import (
+    from_kafka_records,
+    kafka_options,
+    message_quarantine,
+    open_source,
+)
 from runsift.sources.rule_table import rule_table_create
-from runsift.sources.table import Table
-from runsift.streaming import activity, entities, windows
+from runsift.sources.table import Batch, Table
+from runsift.streaming import activity, entities, rankings, windows
 from runsift.streaming.ingest import Ingest, stream_ingest
+from runsift.streaming.ledger import DeliveryLedger
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     duckdb_over,
+    executed_plan,
     frame,
     message,
     records,
@@ -43,7 +54,7 @@ JOBS = {
     "stream_rule_alerts": (windows.stream_rule_alerts, "run_messages", True),
     "stream_client_sessions": (activity.stream_client_sessions, "run_logs", False),
     "stream_program_status": (entities.stream_program_status, "run_messages", False),
-    "stream_window_rank": (windows.stream_window_rank, "run_logs", False),
+    "stream_window_rank": (rankings.stream_window_rank, "run_logs", False),
     "stream_diag_error_rate": (windows.stream_diag_error_rate, "diag_lines", False),
     "stream_resend_dedupe": (entities.stream_resend_dedupe, "run_messages", False),
     "stream_producer_silence": (activity.stream_producer_silence, "run_messages", False),
@@ -57,8 +68,30 @@ def deliver(inbox, rows):
     (inbox / "_arriving").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
+def rows_on_disk(table):
+    return sum(pq.read_metadata(file).num_rows for file in Path(table, "data").rglob("*.parquet"))
+
+
 @pytest.fixture(scope="module")
-def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
+def extreme_dir(spark, awkward_dir, tmp_path_factory):
+    """The awkward sample, with the first and the last time there is in each third of its rows."""
+    folder = str(tmp_path_factory.mktemp("extreme"))
+    added = {name: [] for name in SCHEMAS}
+    for n, time in enumerate(["0001-01-01 00:00:00.000", "9999-12-31 23:59:59.999"] * 3, 10**12):
+        run = {"run_file": "edge", "client_ip": "192.0.2.9"}
+        added["run_messages"].append(message(n, run | {"@timestamp": time}, time))
+        times = dict.fromkeys(["at_timestamp", "stored_time"], utc(time))
+        added["run_logs"].append(run | times | {"log_id": n})
+        added["diag_lines"].append(("edge/a.log", n, f"[ {time[:19]} ERROR] (demo.Edge:1) : edge"))
+    for name, rows in added.items():
+        stored = pq.read_table(dataset_path(awkward_dir, name))
+        both = pa.concat_tables([stored, arrow_table(name, rows).cast(stored.schema)])
+        pq.write_table(both, dataset_path(folder, name))
+    return folder
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, extreme_dir, tmp_path_factory):
     """Each job's table after three batches, the second of which stops after its first commit."""
     doomed, commit = set(), Table._commit
 
@@ -70,8 +103,8 @@ def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
 
     def run(name, folder):
         job, dataset, needs_rules = JOBS[name]
-        rows = pq.read_table(dataset_path(awkward_dir, dataset))
-        rules = [stored_rules(spark, awkward_dir).path] if needs_rules else []
+        rows = pq.read_table(dataset_path(extreme_dir, dataset))
+        rules = [stored_rules(spark, extreme_dir).path] if needs_rules else []
         options = {"clock": F.col("msg_time")} if needs_rules else {}
         path = f"{folder}/table"
 
@@ -102,12 +135,12 @@ def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_order_and_restarts_do_not_change_the_result(interrupted_runs, awkward_dir, name):
+def test_batches_order_and_restarts_do_not_change_the_result(interrupted_runs, extreme_dir, name):
     sql = duckdb_sql(name)
     if name == "stream_resend_dedupe":
         sql = f"SELECT * EXCLUDE (topic, msg_partition, msg_offset) FROM ({sql})"
-    columns = duckdb_over(awkward_dir).sql(sql).columns
-    assert_matches_sql(interrupted_runs[name].result().select(columns), sql, awkward_dir)
+    columns = duckdb_over(extreme_dir).sql(sql).columns
+    assert_matches_sql(interrupted_runs[name].result().select(columns), sql, extreme_dir)
 
 
 def test_sessions_grow_across_days_without_rewriting_settled_ones(spark, awkward_dir, tmp_path):
@@ -121,10 +154,10 @@ def test_sessions_grow_across_days_without_rewriting_settled_ones(spark, awkward
         job.awaitTermination()
         sessions = Table(spark, f"{tmp_path}/table")
         versions.append(sessions.version())
-    settled = [day for day in versions[0].days if str(day) < "2021-03-21"]
+    settled = [day for day in versions[0].days if day < day_number("2021-03-21")]
     assert versions[0].folders_of(settled) == versions[1].folders_of(settled) != []
     sql = duckdb_sql("stream_client_sessions")
-    assert_matches_sql(sessions.scan().drop("end_date"), sql, awkward_dir)
+    assert_matches_sql(sessions.scan().drop("first_log_id", "end_date"), sql, awkward_dir)
 
 
 def test_a_late_log_joins_two_sessions_and_reopens_only_their_days(spark, tmp_path):
@@ -137,7 +170,8 @@ def test_a_late_log_joins_two_sessions_and_reopens_only_their_days(spark, tmp_pa
         job = activity.stream_client_sessions(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
         job.awaitTermination()
         sessions = Table(spark, f"{tmp_path}/table")
-        untouched.append(sessions.version().folders_of([date(2021, 3, 10), date(2021, 3, 20)]))
+        settled = [day_number("2021-03-10"), day_number("2021-03-20")]
+        untouched.append(sessions.version().folders_of(settled))
     starts = tuples(sessions.scan(), "session_start", "run_count")
     assert [(start.day, runs) for start, runs in starts] == [(1, 3), (10, 1), (20, 1), (21, 1)]
     assert untouched[0] == untouched[1]
@@ -172,15 +206,93 @@ def test_a_running_ingest_takes_up_new_rules_and_keeps_what_it_stored(spark, tmp
     assert rejected == [(b'{"run_sec": "x"}', "ill_typed: run_sec")]
 
 
-def test_closed_slots_are_written_once_and_ignore_later_logs(spark, tmp_path):
+def test_closed_slots_are_written_once_and_later_logs_are_kept_aside(spark, tmp_path):
     for times in (["00:01:00", "00:02:00", "00:25:00"], ["00:03:00", "00:26:00", "00:45:00"]):
         logs = [{"run_file": "a", "stored_time": utc(f"2021-03-30 {time}")} for time in times]
+        logs.append({"run_file": "a", "stored_time": utc("9999-12-31 23:59:59")})
         deliver(tmp_path / "inbox", arrow_table("run_logs", logs))
         stream = stream_parquet(spark, f"{tmp_path}/inbox", SCHEMAS["run_logs"])
-        job = windows.stream_closed_slot_rank(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
-        job.awaitTermination()
-    slots = tuples(Table(spark, f"{tmp_path}/table").scan(), "slot_start", "doc_count")
+        ranking = rankings.rank_closed_slots(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    slots = tuples(ranking.scan(), "slot_start", "doc_count")
     assert Counter((start.minute, count) for start, count in slots) == {(0, 2): 1, (20, 2): 1}
+    late = tuples(rankings.late_logs(ranking).scan(), "stored_time")
+    assert late == [(utc("2021-03-30 00:03:00"),)]
+
+
+def test_a_backlog_closes_the_same_slots_in_six_batches_as_in_one(spark, extreme_dir, tmp_path):
+    logs = pq.read_table(dataset_path(extreme_dir, "run_logs"))
+    for n in range(6):
+        deliver(tmp_path / "inbox", logs.take(list(range(n, logs.num_rows, 6))))
+    stream = stream_parquet(spark, f"{tmp_path}/inbox", SCHEMAS["run_logs"], maxFilesPerTrigger="1")
+    ranking = rankings.rank_closed_slots(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+    sql = duckdb_sql("stream_closed_slot_rank")
+    assert_matches_sql(ranking.scan().drop("slot_date"), sql, extreme_dir)
+    assert rankings.late_logs(ranking).scan().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "state", "batches"),
+    [(rankings.stream_window_rank, "totals", 20), (activity.stream_client_sessions, "files", 10)],
+)
+def test_many_batches_of_one_day_write_each_row_only_a_few_times(
+    spark, tmp_path, job, state, batches
+):
+    for batch in range(batches):
+        time = utc("2021-03-30 00:00:00") + timedelta(hours=batch)
+        run = {"stored_time": time, "at_timestamp": time}
+        logs = [run | {"run_file": f"f{n}", "client_ip": f"192.0.2.{n}"} for n in range(5)]
+        deliver(tmp_path / "inbox", arrow_table("run_logs", logs))
+    stream = stream_parquet(spark, f"{tmp_path}/inbox", SCHEMAS["run_logs"], maxFilesPerTrigger="1")
+    job(stream, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    for table in (Table(spark, f"{tmp_path}/table"), Table(spark, f"{tmp_path}/table/{state}")):
+        assert table.scan().count() == 5 * batches
+        assert rows_on_disk(table.path) <= 2 * 5 * batches
+        assert len(table.version().folders) < 8
+
+
+def test_only_rows_that_a_batch_holds_twice_are_shuffled_to_find_repeats(spark, tmp_path):
+    ledger = DeliveryLedger.of_messages(rule_table_create(spark, f"{tmp_path}/table"))
+    for number, (sent, new) in enumerate([([1, 1, 63], [1, 63]), ([-1, 1, 63, 64, 64], [-1, 64])]):
+        messages = frame(spark, "run_messages", [message(offset, "{}") for offset in sent])
+        with ledger.first_deliveries(messages, Batch("test", number)) as fresh:
+            plan = executed_plan(fresh).splitlines()
+            assert sorted(row.msg_offset for row in fresh.collect()) == new
+    (shuffle,) = [n for n, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    assert "_doubled" in next(line for line in plan[shuffle:] if "Filter" in line)
+
+
+@pytest.mark.parametrize("backfill_first", [True, False])
+def test_backfill_and_ingest_store_each_message_once_with_its_caller(
+    spark, tmp_path, backfill_first
+):
+    sent = [{"run_sec": 1, "client_ip": "192.0.2.1"}, {"run_sec": 2, "client_ip": [1]}, "{"]
+    sent += [sent[0], '{"run_sec": 3, "client_ip": 1.50}']
+    deliver(tmp_path / "inbox", arrow_table("run_messages", map(message, range(5), sent)))
+    inbox, rules, path = (f"{tmp_path}/{name}" for name in ("inbox", "rules", "logs"))
+    rule_table_create(spark, rules)
+    jobs = [
+        lambda: stream_ingest(spark, inbox, None, rules, path, f"{path}-state").awaitTermination(),
+        lambda: log_backfill(spark, inbox, rules, path),
+    ]
+    for job in reversed(jobs) if backfill_first else jobs:
+        job()
+    logs = Table(spark, path)
+    stored = tuples(logs.scan(), "msg_offset", "client_ip")
+    assert stored == [(0, "192.0.2.1"), (1, None), (3, "192.0.2.1"), (4, "1.50")]
+    assert message_quarantine(logs).scan().count() == 1
+
+
+def test_ingest_applies_wildcard_rules_and_compacts_between_batches(spark, tmp_path):
+    wildcard = frame(spark, "match_rules", [rule(1, {"wildcard": {"run_file": "*.sh"}})])
+    rules = rule_table_create(spark, f"{tmp_path}/rules", wildcard)
+    for offset, name in enumerate(["a.sh", "a.py"]):
+        sent = [message(offset, {"run_file": name})]
+        deliver(tmp_path / "inbox", arrow_table("run_messages", sent))
+    job = Ingest(spark, rules.path, f"{tmp_path}/logs", extended=True, compact_every=2)
+    stream = open_source(spark, f"{tmp_path}/inbox", maxFilesPerTrigger="1")
+    job.start(stream, f"{tmp_path}/checkpoint", F.col("msg_time")).awaitTermination()
+    assert tuples(job.logs.scan(), "run_file", "rule_id") == [("a.py", None), ("a.sh", 1)]
+    assert len(job.logs.scan().inputFiles()) == 1
 
 
 def test_kafka_records_take_the_layout_of_message_files(spark):
