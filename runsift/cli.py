@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runsift.analytics.rankings import run_file_rank
+from runsift.analytics.requests import answer_requests, report_invalid_requests
 from runsift.analytics.search import latest_logs, latest_logs_excluding_ips
 from runsift.functions.predicates import match_all
+from runsift.functions.times import day_text
 from runsift.maintenance import corrections, housekeeping
 from runsift.maintenance.backfill import log_backfill
+from runsift.maintenance.diag_collection import collect_diag_files
+from runsift.maintenance.replay import replay_quarantine
+from runsift.maintenance.vacuum import unused_folders
 from runsift.plans.catalog import named_queries
 from runsift.rules.uploads import rule_load
-from runsift.schema import EXTENDED_LOG, LOG
+from runsift.schema import EXTENDED_LOG, ISO_TIMES, LOG
 from runsift.session import build_session
 from runsift.sources.bulk import bulk_export
 from runsift.sources.datasets import SCHEMAS, read_parquet
 from runsift.sources.log_table import log_scan
+from runsift.sources.messages import message_quarantine
 from runsift.sources.rule_table import RULE_TABLE
 from runsift.sources.table import Table
-from runsift.streaming.ingest import stream_ingest
+from runsift.streaming.ingest import DEFAULT_COMPACT_EVERY, stream_ingest
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -38,6 +44,10 @@ _PATHS = {
     "writes": "Parquet data with write_id, write_kind, log_id and log_doc",
     "summary": "folder of the daily summary table",
     "target": "new folder for the export",
+    "requests": "Parquet data of ranking requests",
+    "report": "new folder for the list of invalid requests",
+    "files": "folder of daily rolling text logs",
+    "lines": "folder of the line table",
     "data": "folder of NAME.parquet datasets",
 }
 
@@ -54,6 +64,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         clock=F.col("msg_time") if args.message_time else None,
         every=args.every,
         schema=args.schema,
+        extended=args.extended_rules,
+        compact_every=args.compact_every,
         **dict(option.split("=", 1) for option in args.option),
     ).awaitTermination()
 
@@ -62,7 +74,8 @@ def load_rules(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check uploaded rules and merge them into the rule table, creating it if need be."""
     uploads = read_parquet(spark, args.uploads, SCHEMAS["rule_uploads"])
     table = Table.ensure(spark, args.rules, RULE_TABLE)
-    return rule_load(table, uploads, args.replace, args.schema).groupBy("outcome").count()
+    loaded = rule_load(table, uploads, args.replace, args.schema, args.extended_rules)
+    return loaded.groupBy("outcome").count()
 
 
 def wipe_rules(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -75,9 +88,16 @@ def rank(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_file_rank(log_scan(spark, args.logs), args.from_, args.to, args.size)
 
 
+def rank_batch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer a table of ranking requests, and report the invalid ones."""
+    requests = read_parquet(spark, args.requests, SCHEMAS["rank_requests"])
+    report_invalid_requests(requests, args.report)
+    return answer_requests(log_scan(spark, args.logs), requests)
+
+
 def latest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the newest logs or, leaving out some callers, the last shipped ones."""
-    logs = log_scan(spark, args.logs).select("log_id", *EXTENDED_LOG.columns)
+    logs = log_scan(spark, args.logs).select("log_id", *EXTENDED_LOG.columns, "_source")
     if args.exclude_ip:
         return latest_logs_excluding_ips(logs, args.exclude_ip, args.size, args.schema)
     return latest_logs(logs, args.size)
@@ -85,10 +105,24 @@ def latest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert the runs of archived messages that the log table lacks."""
-    inserted = log_backfill(spark, args.messages, args.rules, args.logs, args.schema)
+    inserted = log_backfill(
+        spark, args.messages, args.rules, args.logs, args.schema, args.extended_rules
+    )
     return inserted.groupBy("stored_date").count()
 
 
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the quarantined messages that pass with wider time formats, and count the rest."""
+    logs, rules = Table(spark, args.logs), Table(spark, args.rules)
+    replay_quarantine(logs, rules, args.time_pattern, args.schema, args.extended_rules)
+    return message_quarantine(logs).scan().groupBy("reason").count()
+
+
+def collect(spark: SparkSession, args: Namespace) -> None:
+    """Add the new lines of daily rolling text logs to a table."""
+    collect_diag_files(spark, args.files, args.lines)
+
+
 def upsert(spark: SparkSession, args: Namespace) -> None:
     """Insert, replace or delete whole logs by id."""
     writes = read_parquet(spark, args.writes, SCHEMAS["log_writes"])
@@ -102,8 +136,8 @@ def delete(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def reclassify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the stored categories under the current rules."""
-    rules = Table(spark, args.rules).scan()
-    changes = corrections.log_reclassify(Table(spark, args.logs), rules, args.schema)
+    logs, rules = Table(spark, args.logs), Table(spark, args.rules).scan()
+    changes = corrections.log_reclassify(logs, rules, args.schema, args.extended_rules)
     return changes.groupBy("rule_id").count()
 
 
@@ -114,13 +148,14 @@ def retain(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of each day."""
-    for day in housekeeping.compact(Table(spark, args.logs), args.file_mb * 2**20):
-        print(json.dumps(day._asdict(), default=str))
+    for files in housekeeping.compact(Table(spark, args.logs), args.file_mb * 2**20):
+        name = None if files.day is None else day_text(files.day)
+        print(json.dumps(files._asdict() | {"day": name}))
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that the log table no longer uses, for the storage's own cleanup."""
-    for folder in Table(spark, args.logs).superseded_folders():
+    """List the folders that the log table and its companions do not use. Stop writers first."""
+    for folder in unused_folders(Table(spark, args.logs)):
         print(json.dumps({"folder": folder}))
 
 
@@ -145,6 +180,11 @@ def build_parser() -> ArgumentParser:
         default=LOG,
         help="treat client_ip as a mapped field in documents, rules and searches",
     )
+    parser.add_argument(
+        "--extended-rules",
+        action="store_true",
+        help="let rules use wildcards, prefixes, alternatives and nesting",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *paths: str) -> ArgumentParser:
@@ -160,6 +200,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--every", help='such as "30 seconds"; without it, stop when caught up')
     options.add_argument("--message-time", action="store_true", help="stamp with the message time")
     options.add_argument("--option", action="append", default=[], help="source option, KEY=VALUE")
+    options.add_argument(
+        "--compact-every", type=int, default=DEFAULT_COMPACT_EVERY, help="batches; 0 for never"
+    )
 
     options = add(load_rules, "rules", "uploads")
     options.add_argument("--replace", action="store_true", help="drop all rules not uploaded")
@@ -174,6 +217,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--exclude-ip", nargs="+")
     options.add_argument("--size", type=int, default=10)
 
+    add(rank_batch, "logs", "requests", "report")
+    add(replay, "logs", "rules").add_argument("--time-pattern", default=ISO_TIMES)
+    add(collect, "files", "lines")
     add(backfill, "messages", "rules", "logs")
     add(upsert, "logs", "writes")
     add(delete, "logs").add_argument("--where", required=True, help="a Spark SQL condition")

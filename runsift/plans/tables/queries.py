@@ -10,14 +10,15 @@ from runsift.functions.documents import json_encode
 from runsift.functions.predicates import bool_must, range_filter, terms_filter
 from runsift.maintenance import backfill, corrections, housekeeping, slot_summary
 from runsift.maintenance.reindex import reindex, reindex_quarantine
-from runsift.plans.workspace import SAVED_RANGE, stored_logs, stored_rules
+from runsift.maintenance.replay import replay_quarantine
+from runsift.plans.workspace import SAVED_RANGE, ingested_logs, stored_logs, stored_rules
 from runsift.rules.uploads import check_uploads, merge_rules, uploaded_rules
 from runsift.schema import CLIENT_IP, EXTENDED_LOG, LOCAL_ADDRESSES, LOG
 from runsift.session import checkpoint, scratch_folder
 from runsift.sources import bulk
 from runsift.sources.datasets import dataset_path, read_dataset
 from runsift.sources.log_table import log_append, log_scan, log_table_create
-from runsift.sources.messages import MESSAGE_ID, accepted_messages, with_log_id
+from runsift.sources.messages import MESSAGE_ID, accepted_messages, message_quarantine, with_log_id
 
 
 def stored_table_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,21 @@ def log_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*MESSAGE_ID, *LOG.columns)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined message once times in ISO 8601 forms are accepted."""
+    rules = stored_rules(spark, data_dir)
+    logs = ingested_logs(spark, data_dir, rules)
+    quarantine = message_quarantine(logs)
+    retried = quarantine.scan().select(*MESSAGE_ID)
+    replay_quarantine(logs, rules)
+    recovered = logs.scan().join(retried, list(MESSAGE_ID), "semi")
+    return (
+        recovered.unionByName(quarantine.scan(), allowMissingColumns=True)
+        .withColumn("reason", F.split(F.coalesce("reason", F.lit("recovered")), ": "))
+        .selectExpr(*MESSAGE_ID, "reason[0] outcome", "get(reason, 1) bad_fields", *LOG.columns)
+    )
+
+
 def mapping_extend_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each stored message ends up when its table is rebuilt with client_ip mapped."""
     folder = scratch_folder(spark)

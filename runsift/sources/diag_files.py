@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,16 +38,23 @@ def write_daily_logs(events: DataFrame, path: str, min_level: str = "DEBUG") ->
     return entries.select("diag_id", utc_day("logged_at").alias("log_date"), "entry_text")
 
 
-def read_diag_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All text files below a folder in the layout of ``diag_lines``, named relative to it.
+def list_diag_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``log_file``, ``size`` and ``modified`` time of every non-empty file below a folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.selectExpr(
+        _relative_name(spark, folder), "length AS size", "modificationTime AS modified"
+    )
+
+
+def read_diag_files(spark: SparkSession, folder: str, names: Sequence[str] = ("",)) -> DataFrame:
+    """The text files below a folder, or those ``names``, in the layout of ``diag_lines``.
 
-    Lines are numbered within each split and the splits' counts are carried forward, so a huge
-    file is still read by many tasks.
+    Files are named relative to the folder. Lines are numbered within each split and the splits'
+    counts are carried forward, so a huge file is still read by many tasks.
     """
-    root = FileSystem(spark, folder).uri(folder)
-    relative = f"substr(_metadata.file_path, {len(root) + 2})"
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"url_decode(replace({relative}, '+', '%2B')) AS log_file",
+    paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{folder}/{name}") for name in names]
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        _relative_name(spark, folder),
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
@@ -52,3 +62,8 @@ def read_diag_files(spark: SparkSession, folder: str) -> DataFrame:
     lines_above = {"above": ("sum", "1")}
     counted = with_preceding(lines, ["log_file"], F.col("split"), ["place"], lines_above)
     return counted.selectExpr("log_file", "coalesce(above, 0) + 1 AS line_no", "line_text")
+
+
+def _relative_name(spark: SparkSession, folder: str) -> str:
+    relative = f"substr(_metadata.file_path, {len(FileSystem(spark, folder).uri(folder)) + 2})"
+    return f"url_decode(replace({relative}, '+', '%2B')) AS log_file"

@@ -1,6 +1,7 @@
 """A table's life from the command line."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -44,7 +45,8 @@ def test_from_ingest_to_export(spark, tmp_path, capsys):
     assert deleted == [{"stored_date": "2021-03-30", "rows_deleted": 2}]
     run(f"retain {logs} --summary {{0}}/daily")
     assert [day["files_after"] for day in run(f"compact {logs}")] == [1]
-    assert any(row["folder"].endswith("2021-03-01") for row in run(f"superseded {logs}"))
+    unused = [Path(row["folder"]) for row in run(f"superseded {logs}")]
+    assert any((folder / "stored_date=2021-03-01").exists() for folder in unused)
     assert run(f"wipe-rules {rules}") == [{"rows_deleted": 1}]
 
     run(f"export {logs} --target {{0}}/bulk")

@@ -1,14 +1,16 @@
 """Stored tables and the jobs that change them, including reruns and stops midway."""
 
 import json
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from runsift.functions.predicates import match_all, range_filter
+from runsift.functions.times import day_number
 from runsift.maintenance import backfill, corrections, housekeeping
+from runsift.maintenance.replay import replay_quarantine
+from runsift.maintenance.vacuum import unused_folders, vacuum
 from runsift.rules.uploads import rule_load, upload_quarantine
 from runsift.sources.bulk import bulk_export, read_bulk
 from runsift.sources.log_table import log_append, log_scan, log_table_create
@@ -17,6 +19,8 @@ from runsift.sources.rule_table import rule_table_create
 from runsift.sources.table import ConcurrentChangeError, Table
 from tests.support import arrow_table, frame, message, rule, settings, tuples, utc
 
+MARCH_1, MARCH_20 = day_number("2021-03-01"), day_number("2021-03-20")
+
 
 class Stop(Exception):
     """Stands in for the loss of a job."""
@@ -91,7 +95,7 @@ def test_a_delete_rewrites_only_days_with_matches(table):
     assert corrections.delete_by_query(table, range_filter("run_sec", to=1)).total == 1
     assert corrections.delete_by_query(table, range_filter("run_sec", to=1)).total == 0
     assert ids(table) == [2, 3, 4]
-    assert table.superseded_folders() == table.locate(before.folders_of([date(2021, 3, 1)]))
+    assert unused_folders(table) == table.locate(before.folders_of([MARCH_1]))
     assert reader.count() == 4
 
 
@@ -102,13 +106,77 @@ def test_an_upsert_moves_rows_between_days_and_can_be_repeated(spark, table):
     for _ in range(2):
         corrections.log_upsert(table, frame(spark, "log_writes", writes))
     assert ids(table) == [1, 2, 3]
-    assert table.version().days == {date(2021, 3, 1)}
+    assert table.version().days == {MARCH_1}
     assert tuples(corrections.write_quarantine(table).scan(), "write_id", "reason") == [
         (3, "malformed"),
         (4, "unknown write_kind"),
     ]
 
 
+def test_a_stale_write_changes_nothing(spark, table):
+    newer = [(9, "index", 1, '{"run_sec": 90}'), (8, "delete", 2, None), (7, "index", 3, "{}")]
+    older = [(3, "index", 1, '{"run_sec": 30}'), (2, "index", 2, "{}"), (1, "delete", 3, None)]
+    for writes in (newer, older):
+        corrections.log_upsert(table, frame(spark, "log_writes", writes))
+    assert tuples(table.scan(), "log_id", "write_id") == [(1, 9), (3, 7), (4, None)]
+
+
+def test_a_table_opens_without_its_old_versions(spark, table):
+    Path(table.path, "versions", "0.json").unlink()
+    reopened = Table(spark, table.path)
+    log_append(logs_on(spark, {5: 1}), reopened)
+    assert ids(reopened) == [1, 2, 3, 4, 5]
+
+
+def test_a_keyed_table_shows_each_key_s_last_row_before_and_after_folding(spark, tmp_path):
+    keyed = Table.create(spark, f"{tmp_path}/keyed", "name string, n int", key=["name"])
+    changes = [("a", 1, None), (None, 2, None), ("b", 3, None), ("a", 4, True), (None, 5, None)]
+    for change in changes + [("b", n, None) for n in range(6, 10)]:
+        keyed.append(frame(spark, "name string, n int, _deleted boolean", [change]))
+        keyed.fold()
+    assert tuples(keyed.scan()) == [(None, 5), ("b", 9)]
+    assert len(keyed.version().folders) == 2
+
+
+def test_a_vacuum_removes_its_own_leftovers_and_only_lists_those_of_others(
+    spark, table, monkeypatch
+):
+    corrections.delete_by_query(table, range_filter("run_sec", to=1))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "_commit", stop)
+        message_quarantine(table).append(frame(spark, "run_messages", [message(1, "{")]))
+    foreign = Path(table.path, "data", "write=0-of-another-job")
+    foreign.mkdir()
+    listed = unused_folders(table)
+    removed, left = vacuum(table)
+    assert sorted(removed + left) == sorted(listed) and len(removed) == 2
+    assert left == [str(foreign)] and foreign.exists()
+    assert not any(Path(folder).exists() for folder in removed)
+    assert vacuum(table) == ([], left) and ids(table) == [2, 3, 4]
+
+
+def test_a_replay_moves_recovered_messages_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    wide = {"_datetime": "2021-03-30T01:02:03.999999999Z", "@timestamp": "2021-03-30 01:02:03.4567"}
+    sent = [wide, wide | {"run_sec": "x"}, {"_datetime": "2021-02-30T00:00:00"}, "{"]
+    logs = log_table_create(spark, f"{tmp_path}/logs")
+    message_quarantine(logs).append(frame(spark, "run_messages", map(message, range(4), sent)))
+    match_any = frame(spark, "match_rules", [rule(1, {"match_all": {}})])
+    rules = rule_table_create(spark, f"{tmp_path}/rules", match_any)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "replace", stop)
+        replay_quarantine(logs, rules)
+    replay_quarantine(logs, rules)
+    times = ["01:02:03", "01:02:03.456", "00:20:00"]
+    assert tuples(logs.scan(), "_datetime", "at_timestamp", "stored_time", "large_category") == [
+        (*[utc(f"2021-03-30 {time}") for time in times], "large")
+    ]
+    assert tuples(message_quarantine(logs).scan(), "msg_offset", "reason") == [
+        (1, "ill_typed: run_sec"),
+        (2, "ill_typed: _datetime"),
+        (3, "malformed"),
+    ]
+
+
 def test_retention_counts_logs_once_across_stops_and_late_logs(spark, table, tmp_path, monkeypatch):
     def folded():
         summary = housekeeping.apply_retention(table, f"{tmp_path}/summary")
@@ -126,17 +194,17 @@ def test_retention_counts_logs_once_across_stops_and_late_logs(spark, table, tmp
 
 def test_compaction_survives_a_stop_and_leaves_tidy_days_alone(spark, table, monkeypatch):
     log_append(logs_on(spark, {5: 1, 6: None}), table)
-    rows, tidy = tuples(table.scan()), table.version().folders_of([date(2021, 3, 20)])
+    rows, tidy = tuples(table.scan()), table.version().folders_of([MARCH_20])
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Table, "_commit", stop)
         housekeeping.compact(table)
     assert housekeeping.compact(table) == [
-        (date(2021, 3, 1), 2, 1),
-        (date(2021, 3, 20), 1, 1),
+        (MARCH_1, 2, 1),
+        (MARCH_20, 1, 1),
         (None, 2, 1),
     ]
     assert tuples(table.scan()) == rows
-    assert table.version().folders_of([date(2021, 3, 20)]) == tidy
+    assert table.version().folders_of([MARCH_20]) == tidy
 
 
 def test_a_second_backfill_inserts_and_quarantines_nothing(spark, table, tmp_path):
