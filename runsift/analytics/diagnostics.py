@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsift.functions.diag_layout import app_log_parse, at_least, host_of, level_filter
@@ -26,53 +26,71 @@ def diag_parse(lines: DataFrame) -> DataFrame:
 def diag_entry_assemble(lines: DataFrame) -> DataFrame:
     """Join stack traces and other continuation lines to the entry that they follow.
 
-    Files are worked through in blocks; only the lines of a single entry are ever gathered.
+    The lines are shuffled once, into blocks of a file, and assembled there. Only the fragments at
+    the edges of blocks travel on, and only the lines of a single entry are ever gathered.
     """
-    parsed = app_log_parse(lines.distinct()).selectExpr(
-        *_LINE_ID, "is_entry", "logged_at", "log_level", "if(is_entry, message, line_text) AS text"
+    in_block = "OVER (PARTITION BY log_file, block ORDER BY line_no)"
+    numbered = (
+        lines.withColumn("block", F.expr(_LINE_BLOCK))
+        .selectExpr("*", f"lead(line_no) {in_block} AS next_line")
+        .where("NOT next_line <=> line_no")
     )
-    in_order = "sort_array(collect_list(struct(line_no, text))).text"
+    fragments = _assemble(
+        app_log_parse(numbered).selectExpr(
+            "log_file",
+            "block",
+            f"max(if(is_entry, line_no, NULL)) {in_block} AS entry_line",
+            "line_no AS first_line",
+            "line_no AS last_line",
+            "1L AS line_count",
+            "logged_at",
+            "log_level",
+            "if(is_entry, message, line_text) AS full_message",
+            "next_line IS NULL AS ends_block",
+        ),
+        "block",
+    )
+    fragments = fragments.withColumn("at_edge", F.expr("entry_line IS NULL OR ends_block"))
+    carried = F.expr("max(entry_line) OVER (PARTITION BY log_file ORDER BY first_line)")
+    joined = _assemble(fragments.where("at_edge").withColumn("entry_line", carried))
+    whole = fragments.where("NOT at_edge").select(joined.columns)
+    return whole.union(joined).drop("entry_line", "ends_block")
+
+
+def diag_root_causes(lines: DataFrame) -> DataFrame:
+    """Errors grouped by code location and innermost exception, across all hosts and days."""
+    error = F.when(at_least("ERROR"), F.struct("class_name", "source_line", "logged_at"))
     return (
-        _with_entry_line(parsed)
-        .groupBy("log_file", "entry_line")
+        with_root_causes(lines, error)
+        .groupBy("entry.class_name", "entry.source_line", "root_cause")
         .agg(
-            F.expr("min(line_no) AS first_line"),
-            F.expr("max(line_no) AS last_line"),
-            F.expr("count(*) AS line_count"),
-            F.expr("max(logged_at) AS logged_at"),
-            F.expr("max(log_level) AS log_level"),
-            F.expr(f"array_join({in_order}, '\\n') AS full_message"),
+            F.expr("count(*) AS entry_count"),
+            F.count_distinct(host_of("log_file")).alias("host_count"),
+            F.expr("min(entry.logged_at) AS first_seen"),
+            F.expr("max(entry.logged_at) AS last_seen"),
         )
-        .drop("entry_line")
     )
 
 
-def diag_root_causes(lines: DataFrame) -> DataFrame:
-    """Errors grouped by code location and innermost exception, across all hosts and days.
+def with_root_causes(lines: DataFrame, entry: Column) -> DataFrame:
+    """Each entry for which ``entry`` is not null, with its innermost exception as ``root_cause``.
 
     Stack frames are dropped before any shuffle, and entries are never assembled as text.
     """
     named = F.nullif(F.regexp_extract("line_text", _EXCEPTION, 1), F.lit(""))
-    error = F.when(at_least("ERROR"), F.struct("class_name", "source_line", "logged_at"))
+    described = F.when(F.col("is_entry"), entry)
     telling = (
         app_log_parse(lines)
-        .select(*_LINE_ID, "is_entry", error.alias("error"), named.alias("exception"))
+        .select(*_LINE_ID, "is_entry", described.alias("entry"), named.alias("exception"))
         .where("is_entry OR exception IS NOT NULL")
         .distinct()
     )
     return (
         _with_entry_line(telling)
-        .where("error IS NOT NULL OR exception IS NOT NULL")
+        .where("entry IS NOT NULL OR exception IS NOT NULL")
         .groupBy("log_file", "entry_line")
-        .agg(F.expr("max(error) AS error"), F.expr("max_by(exception, line_no) AS root_cause"))
-        .where("error IS NOT NULL")
-        .groupBy("error.class_name", "error.source_line", "root_cause")
-        .agg(
-            F.expr("count(*) AS entry_count"),
-            F.count_distinct(host_of("log_file")).alias("host_count"),
-            F.expr("min(error.logged_at) AS first_seen"),
-            F.expr("max(error.logged_at) AS last_seen"),
-        )
+        .agg(F.expr("max(entry) AS entry"), F.expr("max_by(exception, line_no) AS root_cause"))
+        .where("entry IS NOT NULL")
     )
 
 
@@ -110,6 +128,20 @@ def diag_errors_vs_ingest(lines: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
+def _assemble(pieces: DataFrame, *within: str) -> DataFrame:
+    """Join the lines, or the fragments, that have the same ``entry_line``."""
+    in_order = "sort_array(collect_list(struct(first_line, full_message))).full_message"
+    return pieces.groupBy("log_file", *within, "entry_line").agg(
+        F.expr("min(first_line) AS first_line"),
+        F.expr("max(last_line) AS last_line"),
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("max(logged_at) AS logged_at"),
+        F.expr("max(log_level) AS log_level"),
+        F.expr(f"array_join({in_order}, '\\n') AS full_message"),
+        F.expr("bool_or(ends_block) AS ends_block"),
+    )
+
+
 def _with_entry_line(parsed: DataFrame) -> DataFrame:
     """Add ``entry_line``, the line that began each line's entry; null before a file's first."""
     last_entry = {"entry_line": ("max", "if(is_entry, line_no, NULL)")}

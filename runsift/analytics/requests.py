@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runsift.functions.convert import parse_datetime_sec
+from runsift.functions.times import MICROS
 from runsift.operators.aggregations import bucket_order, field_values, rank_sum
 from runsift.operators.intervals import join_points_to_ranges
 from runsift.operators.lookup import Lookup
@@ -13,11 +16,13 @@ from runsift.operators.topk import DEFAULT_SIZE, top_per_group
 from runsift.schema import LOG
 from runsift.session import checkpoint, checkpoint_and_measure
 
+logger = logging.getLogger(__name__)
+
 # Stands in for an open bound, in epoch microseconds.
 _OPEN = 2**61
 
-# Time is first cut into blocks of about 19 hours, which bounds the edges that a log must look at.
-_BLOCK_BITS = 36
+# No piece is longer than a block of this many 32-second cells, about nine hours.
+_CELLS_PER_BLOCK = 1024
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -50,6 +55,16 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return check_requests(requests).where("reason IS NOT NULL").select(*requests.columns, "reason")
 
 
+def report_invalid_requests(requests: DataFrame, path: str) -> dict[str, int]:
+    """Write :func:`invalid_requests` as JSON to a new folder; log and return counts per reason."""
+    invalid = invalid_requests(requests)
+    invalid.write.json(path)
+    counts = dict(invalid.groupBy("reason").count().collect())
+    for reason, count in sorted(counts.items()):
+        logger.warning("%d ranking requests are invalid, see %s: %s", count, path, reason)
+    return counts
+
+
 def answer_requests(logs: DataFrame, requests: DataFrame) -> DataFrame:
     """The buckets of every valid request, each with its own field, time range and size.
 
@@ -87,18 +102,37 @@ def answer_requests(logs: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _with_piece_start(logs: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``point``: the latest request edge or block start at or before the log's stored time."""
-    # Bounds are whole seconds, so a block has a bounded number of edges however many requests.
-    edges = Lookup.of(
-        requests.selectExpr("explode(array(low, high + 1)) AS edge")
-        .groupBy(F.expr(f"shiftright(edge, {_BLOCK_BITS}) AS block"))
-        .agg(F.expr("sort_array(collect_set(edge), false) AS edges"))
-    )
-    timed = logs.selectExpr("*", "unix_micros(stored_time) AS time").selectExpr(
-        "*", f"shiftright(time, {_BLOCK_BITS}) AS block"
+    """Add ``point``: the latest request edge or block start at or before the log's stored time.
+
+    Bounds are whole seconds, so only a time's *tick* matters: twice its second, plus one if it has
+    a fraction. A cell of 64 ticks holds its edges as bits, along with the last edge before it, so
+    placing a log takes one lookup however many requests there are.
+    """
+    in_block = _CELLS_PER_BLOCK - 1
+    following = f"lead(first_cell) OVER (PARTITION BY first_cell | {in_block} ORDER BY first_cell)"
+    cells = Lookup.of(
+        requests.selectExpr(f"explode(array(low DIV {MICROS} * 2, high DIV {MICROS} * 2 + 1)) tick")
+        .groupBy(F.expr("shiftright(tick, 6) AS first_cell"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(tick & 63))) AS edges"), F.expr("max(tick) AS last"))
+        .selectExpr(
+            "*",
+            f"coalesce({following} - 1, first_cell | {in_block}) AS last_cell",
+            f"lag(last) OVER (PARTITION BY first_cell | {in_block} ORDER BY first_cell) AS before",
+        )
+        .selectExpr("*", "explode(sequence(first_cell, last_cell)) AS cell")
+        .selectExpr(
+            "cell",
+            "if(cell = first_cell, edges, 0L) AS edges",
+            "if(cell = first_cell, before, last) AS edge_before",
+        )
     )
-    # Sorting the time in among the edges finds its place in generated code, unlike a lambda.
-    later_edges = "int(array_position(sort_array(array_append(edges, time), false), time)) - 1"
-    return edges.join(timed, "block", "left").selectExpr(
-        "*", f"coalesce(get(edges, {later_edges}), shiftleft(block, {_BLOCK_BITS})) AS point"
+    tick = f"unix_seconds(stored_time) * 2 + int(unix_micros(stored_time) % {MICROS} != 0)"
+    timed = logs.selectExpr("*", f"{tick} AS tick").selectExpr("*", "shiftright(tick, 6) AS cell")
+    # With the log's own tick moved to the top bit, leading zeros count the ticks since an edge.
+    in_cell = "tick - 64 + length(bin(nullif(shiftleft(edges, 63 - int(tick & 63)), 0)))"
+    start = f"coalesce({in_cell}, edge_before, shiftleft(cell & ~{in_block}, 6)) AS start"
+    return (
+        cells.join(timed, "cell", "left")
+        .selectExpr("*", start)
+        .selectExpr("*", f"shiftright(start, 1) * {MICROS} + (start & 1) AS point")
     )

@@ -11,7 +11,8 @@ from runsift.functions.predicates import bool_must, must_not_filter, terms_filte
 from runsift.operators.lookup import Lookup
 from runsift.operators.ordering import number_rows
 from runsift.operators.topk import DEFAULT_SIZE, checked_size, descending, top_rows
-from runsift.schema import LOG, Schema
+from runsift.schema import CATEGORIES, LOCAL_ADDRESSES, LOG, Schema
+from runsift.sources.messages import MESSAGE_ID
 
 
 def bool_search(
@@ -21,7 +22,12 @@ def bool_search(
     return logs.where(bool_must(*must, must_not_filter(*must_not)))
 
 
-def newest(logs: DataFrame, time_column: str, size: int | str = DEFAULT_SIZE) -> DataFrame:
+def newest(
+    logs: DataFrame,
+    time_column: str,
+    size: int | str = DEFAULT_SIZE,
+    ties: Sequence[str] = ("log_id",),
+) -> DataFrame:
     """The newest logs by a time column, with their ``hit_rank``.
 
     A first scan of that column alone finds the oldest time that can be a hit. As a pushed-down
@@ -32,7 +38,7 @@ def newest(logs: DataFrame, time_column: str, size: int | str = DEFAULT_SIZE) ->
     found, oldest = times.limit(size).selectExpr("count(time)", "min(time)").collect()[0]
     if size and found == size:
         logs = logs.where(f"{time_column} >= timestamp_micros({oldest})")
-    hits = top_rows(logs, descending(time_column), size, "hit_rank")
+    hits = top_rows(logs, descending(time_column, ties), size, "hit_rank")
     return hits.selectExpr("hit_rank", *logs.columns)
 
 
@@ -54,6 +60,29 @@ def latest_logs_excluding_ips(
     return hits.selectExpr("hit_rank", "total_hits", *logs.columns)
 
 
+def latest_documents(logs: DataFrame, schema: Schema = LOG) -> DataFrame:
+    """Both saved searches over an ingested table, each hit with its whole document as ``log_doc``.
+
+    ``sort_field`` tells the newest logs from the last shipped ones of callers that are not local.
+    Ties go to the earlier message.
+    """
+    outside = bool_search(logs, must_not=[terms_filter("client_ip", LOCAL_ADDRESSES, schema)])
+
+    def hits(matching: DataFrame, field: str) -> DataFrame:
+        return newest(matching, schema.get(field).column, ties=MESSAGE_ID).select(
+            F.lit(field).alias("sort_field"),
+            "hit_rank",
+            matching.selectExpr("count(*)").scalar().alias("total_hits"),
+            *MESSAGE_ID,
+            "stored_time",
+            *CATEGORIES,
+            "client_ip",
+            F.col("_source").alias("log_doc"),
+        )
+
+    return hits(logs, "_datetime").union(hits(outside, "@timestamp"))
+
+
 def logs_in_ip_lists(logs: DataFrame, ip_lists: DataFrame) -> DataFrame:
     """One row per log and named list that holds its caller."""
     return _listed(ip_lists, "list_name", "client_ip").join(logs, "client_ip")

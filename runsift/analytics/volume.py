@@ -11,6 +11,8 @@ from runsift.operators.lookup import Lookup
 from runsift.operators.quantiles import cumulative_histogram, percentile
 from runsift.session import checkpoint_and_measure
 
+_BLOCK_HOURS = 256
+
 
 def ingest_lag_by_hour(logs: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from shipping a log to storing it, per stored hour."""
@@ -31,7 +33,11 @@ def ingest_lag_by_hour(logs: DataFrame) -> DataFrame:
 
 
 def category_timeline(logs: DataFrame, trailing_hours: int = 24) -> DataFrame:
-    """A gap-free hourly series of runs and run time for every large category."""
+    """A gap-free hourly series of runs and run time for every large category.
+
+    A series is built in blocks, each with the hours that lead up to it, so however long the span
+    no task holds more than a block of it.
+    """
     counts, span = checkpoint_and_measure(
         logs.where("stored_time IS NOT NULL")
         .groupBy("large_category", period_number("stored_time", HOUR).alias("hour"))
@@ -39,23 +45,32 @@ def category_timeline(logs: DataFrame, trailing_hours: int = 24) -> DataFrame:
         first="coalesce(min(hour), 0)",
         last="coalesce(max(hour), 0)",
     )
+    width, lead_in = max(_BLOCK_HOURS, trailing_hours), trailing_hours - 1
+    first, last = span["first"], span["last"]
+    hours = f"block * {width} - {lead_in}, least((block + 1) * {width} - 1, {last})"
     empty_hours = (
         counts.select("large_category")
         .distinct()
-        .selectExpr("*", f"explode(sequence({span['first']}L, {span['last']}L))", "0L", "0L")
+        .selectExpr("*", f"explode(sequence({first // width}L, {last // width}L)) AS block")
+        .repartition(logs.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("large_category", f"explode(sequence({hours}))", "0L", "0L", "block")
     )
-    series = Window.partitionBy("large_category").orderBy("hour")
-    trailing = series.rowsBetween(1 - trailing_hours, 0)
+    blocks = f"explode(sequence(floor(hour / {width}), floor((hour + {lead_in}) / {width})))"
+    series = Window.partitionBy("large_category", "block").orderBy("hour")
     return (
-        counts.union(empty_hours)
-        .groupBy("large_category", "hour")
+        counts.selectExpr("*", f"{blocks} AS block")
+        .union(empty_hours)
+        .repartition("large_category", "block")
+        .groupBy("large_category", "block", "hour")
         .agg(F.expr("sum(logs) AS doc_count"), rank_sum())
+        .withColumn("trailing_count", F.sum("doc_count").over(series.rowsBetween(-lead_in, 0)))
+        .where(f"hour >= greatest(block * {width}, {first})")
         .select(
             F.expr(f"timestamp_seconds(hour * {HOUR}) AS hour_start"),
             "large_category",
             "doc_count",
             "rank_sum",
-            F.sum("doc_count").over(trailing).alias("trailing_count"),
+            "trailing_count",
         )
     )
 

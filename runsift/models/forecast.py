@@ -1,8 +1,9 @@
 """Forecast hourly log volume per large category.
 
 An hour is forecast from the same hour of earlier days of its kind, workday or weekend, each scaled
-up by the growth since. Days of the same weekday weigh more. Only the middle of those samples is
-averaged, so that past bursts and stalls are not projected into the future.
+up by the growth since. All days count, but recent ones and those of the same weekday weigh more.
+Only the middle of those samples is averaged, so that past bursts and stalls are not projected into
+the future.
 
 That would also smooth away a job that runs once a week. So the method is first tried on the week
 before the cut, and a category for which last week's counts did better there simply repeats them.
@@ -10,6 +11,7 @@ before the cut, and a category for which last week's counts did better there sim
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from statistics import median
 
 from pyspark.sql import DataFrame
@@ -27,21 +29,28 @@ ERROR = {
 
 _WEEK = 7 * 24
 _SAME_WEEKDAY_WEIGHT = 3
+_HALF_LIFE_DAYS = 28
 _MIDDLE = (0.3, 0.4, 0.5, 0.6, 0.7)
 
+# A week without any log is a week of zeros if it is this recent, and otherwise a gap in the record.
+_RECENT_WEEKS = 5
+
+# Growth is measured from week to week, and is not carried over more weeks than this.
+_GROWTH_WEEKS = 8
+
 # Last week's counts are noisy, so they must win the trial clearly.
 _CLEAR_WIN = 0.8
 
 
-def load_forecast(logs: DataFrame, cut: str, hours: int = 72, history_days: int = 28) -> DataFrame:
+def load_forecast(logs: DataFrame, cut: str, hours: int = 72) -> DataFrame:
     """Forecast up to a week of ``hours`` from ``cut``, using only logs stored before it.
 
     Beside ``forecast_count`` stand the ``actual_count`` and, as ``baseline_count``, the count
     one week earlier.
     """
     start, odd_seconds = divmod(int(parse_time(cut).timestamp()), HOUR)
-    if odd_seconds or not 1 <= hours <= _WEEK or history_days < 7:
-        raise ValueError("needs a cut on the hour, up to a week ahead and a week of history")
+    if odd_seconds or not 1 <= hours <= _WEEK:
+        raise ValueError("needs a cut on the hour, and looks up to a week ahead")
     counts, history = checkpoint_and_measure(
         logs.where(f"stored_time < timestamp_seconds({(start + hours) * HOUR})")
         .groupBy("large_category", period_number("stored_time", HOUR).alias("hour"))
@@ -55,8 +64,11 @@ def load_forecast(logs: DataFrame, cut: str, hours: int = 72, history_days: int
         .selectExpr("*", f"explode(array({start - _WEEK}L, {start}L)) AS origin")
         .selectExpr("*", f"explode(sequence(origin, origin + {hours - 1})) AS target")
     )
-    growth = _weekly_growth(past, start, history_days)
-    smoothed = _smooth(targets, counts, history["first_hour"], history_days, growth)
+    # One row per day with logs.
+    ages = past.groupBy(F.expr(f"({start - 1} - hour) DIV 24 AS age"))
+    volumes = dict(ages.agg(F.expr("sum(count)")).collect())
+    samples = targets.selectExpr("*", f"explode(array{_days_back(volumes)}) AS days_back")
+    smoothed = _smooth(samples, counts, history["first_hour"], _weekly_growth(volumes))
 
     def trial_error(estimate: str) -> str:
         error = f"if(origin < {start}, abs({estimate} - actual_count), 0)"
@@ -76,23 +88,29 @@ def load_forecast(logs: DataFrame, cut: str, hours: int = 72, history_days: int
     )
 
 
-def _smooth(
-    targets: DataFrame, counts: DataFrame, first_hour: int, history_days: int, growth: float
-) -> DataFrame:
+def _days_back(ages: Iterable[int]) -> tuple[int, ...]:
+    """The distances at which any target, in the trial or after the cut, finds those days."""
+    weeks = {age // 7 + shift for age in ages for shift in (-1, 0, 1)} | set(range(_RECENT_WEEKS))
+    return tuple(7 * week + day for week in sorted(weeks - {-1}) for day in range(7))
+
+
+def _smooth(samples: DataFrame, counts: DataFrame, first_hour: int, growth: float) -> DataFrame:
     """Each target hour's ``typical`` count, as known before its origin."""
-    samples = targets.selectExpr("*", f"explode(sequence(0, {history_days})) AS days_back")
     samples = samples.selectExpr("*", "target - 24 * days_back AS hour")
     is_known = f"hour >= {first_hour} AND hour < origin"
     is_alike = f"{_is_weekend('hour')} = {_is_weekend('target')}"
-    weight = f"""CASE WHEN NOT ({is_known} AND {is_alike}) THEN 0
-                      WHEN days_back % 7 = 0 THEN {_SAME_WEEKDAY_WEIGHT} ELSE 1 END"""
+    # A percentile takes whole numbers as weights.
+    weight = f"""ceil(1000 * pow(0.5, days_back / {_HALF_LIFE_DAYS})) *
+        CASE WHEN NOT ({is_known} AND {is_alike}) THEN 0
+             WHEN days_back % 7 = 0 THEN {_SAME_WEEKDAY_WEIGHT} ELSE 1 END"""
+    grown = f"count * pow({growth!r}, least(days_back / 7, {_GROWTH_WEEKS}))"
     middle = f"percentile(grown, array{_MIDDLE}, weight)"
     typical = f"aggregate({middle}, 0D, (total, value) -> total + value) / {len(_MIDDLE)}"
     any_day = f"avg(if({is_known}, grown, NULL))"
     return (
         join_null_safe(samples, counts, ["large_category", "hour"], "left")
         .fillna(0, ["count"])
-        .selectExpr("*", f"count * pow({growth!r}, days_back / 7) AS grown", f"{weight} AS weight")
+        .selectExpr("*", f"{grown} AS grown", f"{weight} AS weight")
         .groupBy("large_category", "origin", "target")
         .agg(
             F.expr(f"coalesce({typical}, {any_day}, 0) AS typical"),
@@ -107,13 +125,7 @@ def _is_weekend(hour: str) -> str:
     return f"(pmod(floor({hour} / 24), 7) IN (2, 3))"
 
 
-def _weekly_growth(past: DataFrame, start: int, history_days: int) -> float:
+def _weekly_growth(volumes: Mapping[int, int]) -> float:
     """The median ratio of a day's volume to that of a week earlier, kept within reason."""
-    days = (
-        past.groupBy(F.expr(f"({start - 1} - hour) DIV 24 AS age"))
-        .agg(F.expr("sum(count) AS volume"))
-        .where(f"age < {history_days}")
-    )
-    volumes = dict(days.collect())
     ratios = [volume / volumes[age + 7] for age, volume in volumes.items() if age + 7 in volumes]
     return min(max(median(ratios), 0.5), 2.0) if len(ratios) >= 3 else 1.0

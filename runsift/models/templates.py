@@ -2,7 +2,8 @@
 
 Words that look like values, because they hold a digit or a slash, are masked outright. Other
 variable words are found from the data: where several messages agree in all words but one, that
-word is a placeholder too. This works on distinct masked messages, not on entries.
+word is a placeholder too. A rarer template that merely adds a short tail to another is folded into
+it. All this works on distinct masked messages, not on entries.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runsift.functions.diag_layout import app_log_parse, at_least
+from runsift.analytics.diagnostics import with_root_causes
+from runsift.functions.diag_layout import at_least
 from runsift.functions.times import utc_day
 from runsift.operators.lookup import Lookup
 from runsift.session import checkpoint
@@ -22,20 +24,24 @@ _VALUE = r"(?<!\S)[^\s\d/]*+[\d/]\S*+"
 # A template keeps at least this many fixed words, or unrelated short messages would merge.
 _MIN_FIXED_WORDS = 2
 
+# A tail of up to this many words does not make a new kind of message.
+_LONGEST_TAIL = 2
+
 
 def mine_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
-    """Entries per template and day.
+    """Entries per template, innermost exception (``root_cause``, mostly null) and day.
 
-    ``is_new`` marks the day on which a template first appeared, unless that is the first day of
-    all. ``example`` is one of the day's messages.
+    ``first_date`` is the day by which both the template and the exception had appeared. ``is_new``
+    marks that day, unless it is the first of all. ``example`` is one of the day's messages.
     """
     words = F.regexp_extract_all(F.regexp_replace("message", _VALUE, PLACEHOLDER), F.lit(r"\S+"), 0)
     counts = checkpoint(
         _add_up(
-            app_log_parse(lines.distinct())
-            .where("is_entry")
+            with_root_causes(lines, F.struct("logged_at", "log_level", "message"))
+            .select("entry.*", "root_cause")
             .select(
                 words.alias("words"),
+                "root_cause",
                 utc_day("logged_at").alias("log_date"),
                 F.lit(1).alias("entry_count"),
                 at_least("ERROR").cast("int").alias("error_count"),
@@ -47,13 +53,18 @@ def mine_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
     while (widened := _widen(counts, min_variants)) is not None:
         counts = checkpoint(_add_up(widened))
 
+    counts = checkpoint(_add_up(_without_tails(counts)))
+    template_seen = "min(log_date) OVER (PARTITION BY template)"
+    cause_seen = "min(log_date) OVER (PARTITION BY root_cause, nvl2(root_cause, NULL, template))"
+    first_date = f"greatest({template_seen}, nvl2(root_cause, {cause_seen}, NULL))"
     return (
         counts.selectExpr("*", "array_join(words, ' ') AS template")
         .withColumn("first_of_all", counts.selectExpr("min(log_date)").scalar())
-        .selectExpr("*", "min(log_date) OVER (PARTITION BY template) AS first_date")
+        .selectExpr("*", f"{first_date} AS first_date")
         .selectExpr(
             "xxhash64(template) AS template_id",
             "template",
+            "root_cause",
             "log_date",
             "entry_count",
             "error_count",
@@ -65,13 +76,28 @@ def mine_templates(lines: DataFrame, min_variants: int = 3) -> DataFrame:
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("words", "log_date").agg(
+    return counts.groupBy("words", "root_cause", "log_date").agg(
         F.expr("sum(entry_count) AS entry_count"),
         F.expr("sum(error_count) AS error_count"),
         F.expr("min(example) AS example"),
     )
 
 
+def _without_tails(counts: DataFrame) -> DataFrame:
+    """Replace each template by the most frequent one that it extends by a short tail, if any."""
+    totals = counts.groupBy("words").agg(F.expr("sum(entry_count) AS entries"))
+    stems = (
+        totals.selectExpr("*", f"explode(sequence(1, {_LONGEST_TAIL})) AS tail")
+        .where("size(words) > tail")
+        .withColumn("stem", F.expr("slice(words, 1, size(words) - tail)"))
+        .join(totals.selectExpr("words AS stem", "entries AS stem_entries"), "stem")
+        .where("stem_entries > entries")
+        .groupBy("words")
+        .agg(F.expr("max(struct(stem_entries, stem)).stem AS stem"))
+    )
+    return counts.join(stems, "words", "left").withColumn("words", F.coalesce("stem", "words"))
+
+
 def _widen(counts: DataFrame, min_variants: int) -> DataFrame | None:
     """Mask each message's most variable position; None when no position qualifies.
 

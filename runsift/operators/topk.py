@@ -13,9 +13,9 @@ from runsift.operators.ordering import rank_in_groups
 DEFAULT_SIZE = 10
 
 
-def descending(column: str) -> list[Column]:
-    """Search order: greatest value first, missing values last, ties by ``log_id``."""
-    return [F.desc_nulls_last(column), F.asc("log_id")]
+def descending(column: str, ties: Sequence[str] = ("log_id",)) -> list[Column]:
+    """Search order: greatest value first, missing values last, then ``ties`` ascending."""
+    return [F.desc_nulls_last(column), *map(F.asc, ties)]
 
 
 def sort_desc(logs: DataFrame, column: str) -> DataFrame:

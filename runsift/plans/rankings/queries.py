@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runsift.analytics import names, rankings, requests, sketches
 from runsift.operators.aggregations import agg_totals, terms_agg, terms_sum
 from runsift.plans.workspace import SAVED_RANGE
-from runsift.session import scratch_folder
+from runsift.session import scratch_folder, shared_folder
 from runsift.sources.datasets import read_dataset
 
-logger = logging.getLogger(__name__)
-
 
 def run_file_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most often run programs of the saved range, with run time and overall totals."""
@@ -45,12 +43,15 @@ def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.category_drilldown(read_dataset(spark, data_dir, "run_logs"))
 
 
-def rank_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all saved ranking requests; the invalid ones are written to a report."""
+def rank_request_batch(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """The answers to all saved ranking requests.
+
+    The invalid ones go to ``report``, by default a new folder under ``reports`` in the shared
+    space. It outlives the job.
+    """
     asked = read_dataset(spark, data_dir, "rank_requests")
-    report = f"{scratch_folder(spark)}/invalid_requests"
-    requests.invalid_requests(asked).write.json(report)
-    logger.info("invalid ranking requests are listed in %s", report)
+    report = report or f"{shared_folder(spark)}/reports/invalid-requests-{uuid.uuid4().hex}"
+    requests.report_invalid_requests(asked, report)
     return requests.answer_requests(read_dataset(spark, data_dir, "run_logs"), asked)
 
 

@@ -4,10 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from runsift.analytics.diagnostics import diag_entry_assemble
 from runsift.functions.diag_layout import app_log_format, app_log_parse, level_filter
+from runsift.maintenance.diag_collection import collect_diag_files, collected_lines
 from runsift.models.templates import mine_templates
 from runsift.plans.diagnostics.queries import diag_parse, diag_template_mining
 from runsift.sources.diag_files import read_diag_files, write_daily_logs
+from runsift.sources.table import Table
 from tests.support import frame, records, settings, tuples, utc
 
 PIECES = ("logged_at", "log_level", "diag_context", "class_name", "source_line", "message")
@@ -84,5 +87,64 @@ def test_every_entry_has_exactly_one_template_that_fits_it(spark, awkward_dir):
     entries = diag_parse(spark, awkward_dir).where("is_entry").count()
     assert sum(row["entry_count"] for row in mined) == entries
     for row in mined:
-        pairs = zip(row["template"].split(), row["example"].split(), strict=True)
-        assert all(fixed in ("<*>", word) for fixed, word in pairs)
+        template, example = row["template"].split(), row["example"].split()
+        assert 0 <= len(example) - len(template) <= 2
+        assert all(fixed in ("<*>", word) for fixed, word in zip(template, example))
+
+
+def test_a_trailing_word_is_nothing_new_but_an_exception_is(spark):
+    def entry(day, text):
+        return f"[ 2021-03-{day} 00:00:00 ERROR] (demo.Loader:1) : {text}"
+
+    texts = [entry(29, f"batch {n} {what}") for n in range(3) for what in ("started", "failed")]
+    texts += ["demo.OldError", entry(30, "batch 7 started 12"), entry(30, "batch 8 started again")]
+    texts += ["demo.OldError", entry(30, "batch 9 failed"), "Caused by: demo.NewException: x"]
+    lines = frame(spark, "diag_lines", [("host/a.log", *line) for line in enumerate(texts)])
+    later = mine_templates(lines).where("log_date = '2021-03-30'")
+    assert tuples(later, "template", "root_cause", "is_new") == [
+        ("batch <*> failed", "demo.NewException", True),
+        ("batch <*> started", None, False),
+        ("batch <*> started", "demo.OldError", False),
+    ]
+
+
+def test_entries_and_orphans_are_assembled_across_blocks(spark):
+    head = "[ 2021-03-30 00:00:00 WARN ] (demo.Loader:1) : "
+    lines = [(1, "lost"), (70_000, "too"), (70_001, head + "a"), (70_002, head + "b"), (70_003, "")]
+    lines += [(140_000, " b2"), (140_000, " b2"), (210_000, "b3"), (210_001, head + "c")]
+    entries = diag_entry_assemble(frame(spark, "diag_lines", [("f", *line) for line in lines]))
+    assert tuples(entries.drop("log_file", "logged_at")) == [
+        (1, 70_000, 2, None, "lost\ntoo"),
+        (70_001, 70_001, 1, "WARN", "a"),
+        (70_002, 210_000, 4, "WARN", "b\n\n b2\nb3"),
+        (210_001, 210_001, 1, "WARN", "c"),
+    ]
+
+
+def test_collected_lines_follow_their_file_through_growth_a_stop_and_a_roll(
+    spark, tmp_path, monkeypatch
+):
+    live, table = tmp_path / "logs" / "h[1]" / "job.log", f"{tmp_path}/lines"
+    live.parent.mkdir(parents=True)
+
+    def collect():
+        collect_diag_files(spark, f"{tmp_path}/logs", table)
+        return Table(spark, table).version()
+
+    live.write_text("a\n\nhal")
+    collect()
+    live.write_text("a\n\nhalf\na\n")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "rewrite", None)
+        collect()
+    live.rename(live.with_name("job.log.2021-03-30"))
+    live.write_text("a\n\n")
+    assert collect() == collect()
+    assert tuples(collected_lines(spark, table)) == [
+        ("h[1]/job.log", 1, "a", 2),
+        ("h[1]/job.log", 2, "", 2),
+        ("h[1]/job.log.2021-03-30", 1, "a", 1),
+        ("h[1]/job.log.2021-03-30", 2, "", 1),
+        ("h[1]/job.log.2021-03-30", 3, "half", 2),
+        ("h[1]/job.log.2021-03-30", 4, "a", 2),
+    ]

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from statistics import fmean, median_low, mode
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from runsift.models.category import predict_category, train_category_model
 from runsift.models.forecast import load_forecast
 from runsift.plans.models import queries
+from runsift.rules.induction import evaluate_rules, induce_rules
 from runsift.sources.datasets import read_dataset
 from tests import brute_force
 from tests.support import frame, records, tuples, utc
@@ -131,6 +133,19 @@ def test_a_weekly_job_is_not_smoothed_away(spark):
     assert busy == [(utc("2021-04-02 05:00:00"), 40)]
 
 
+def test_days_more_than_four_weeks_old_still_count(spark):
+    """No day of the last four weeks has more than ten logs, but the days before them do."""
+    noon = utc(queries.FORECAST_CUT) - timedelta(hours=12)
+    logs = [
+        {"stored_time": noon - timedelta(days=age)}
+        for age in range(60)
+        for _ in range(2 if 7 <= age < 14 else 10 if age < 29 else 14)
+    ]
+    forecast = load_forecast(frame(spark, "run_logs", logs), queries.FORECAST_CUT)
+    counts = [count for (count,) in tuples(forecast.where("forecast_count > 0"), "forecast_count")]
+    assert len(counts) == 3 and 10 < max(counts) < 14
+
+
 def test_clusters_are_tighter_than_quarters_of_the_day(spark, awkward_dir):
     hours = defaultdict(lambda: np.zeros(24))
     for log in logs_of(spark, awkward_dir):
@@ -168,3 +183,15 @@ def test_induced_rules_are_valid_short_and_right_on_later_logs(spark, sample_dir
         taken, correct = taken | won, correct + right
     assert rules[0]["test_accuracy"] == pytest.approx(correct / len(labelled))
     assert correct / len(labelled) > 0.9
+
+
+def test_rules_reach_deep_folders_and_files_whose_stem_was_cut(spark):
+    def runs(folder, label, count):
+        labels = {"large_category": label, "medium_category": label}
+        return [labels | {"run_file": f"/a/b/c/d/e/f/g/{folder}/{n % 4}"} for n in range(count)]
+
+    rows = runs("x", "one", 40) + runs("y", "two", 24) + runs("z", "two", 8)
+    logs = frame(spark, "run_logs", rows)
+    rules = records(evaluate_rules(induce_rules(logs, max_rules=2), logs))
+    assert [rule["test_accuracy"] for rule in rules] == [1, 1]
+    assert any('"from":"/a/b/c/d/e/f/g/x/"' in rule["rule_query"] for rule in rules)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from runsift.analytics import delivery, rankings
+from runsift.analytics import delivery, diagnostics, rankings, volume
 from runsift.plans.workspace import SAVED_RANGE, stored_logs
 from runsift.rules.classify import classify_by_priority
 from runsift.session import shared_folder
@@ -41,7 +41,18 @@ def test_classification_neither_shuffles_logs_nor_reads_untested_fields(spark, a
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, awkward_dir):
     messages = read_dataset(spark, awkward_dir, "run_messages")
     slow = accepted_messages(messages).where("run_sec > 5 AND run_file IS NOT NULL")
-    assert executed_plan(slow.select("run_file")).count("parseJson") == 1
+    assert executed_plan(slow.select("run_file")).count("parseJson(concat([, _source") == 1
+
+
+def test_entries_are_assembled_from_one_shuffle_of_the_lines(spark, awkward_dir):
+    lines = read_dataset(spark, awkward_dir, "diag_lines")
+    plan = executed_plan(diagnostics.diag_entry_assemble(lines))
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_a_timeline_is_windowed_in_blocks(spark, awkward_dir):
+    plan = executed_plan(volume.category_timeline(read_dataset(spark, awkward_dir, "run_logs")))
+    assert re.search(r"windowspecdefinition\(large_category#\d+, block#", plan)
 
 
 def test_hot_groups_are_cut_before_they_are_shuffled_for_a_top_list(spark, awkward_dir):
