@@ -7,6 +7,9 @@
 4. *Check the rest.* A window that sticks out of its match differs from the first occurrence of its
    anchor, yet may equal another. All its occurrences stick out alike, so they are matched among
    themselves. That makes the result exact.
+
+A window that recurs within a document takes part only once, and its later occurrences share the
+fate of the first. A text that repeats one word therefore costs no more than a sentence.
 """
 
 from __future__ import annotations
@@ -18,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runsift.llm.batches import Columns, from_lists, map_batches, offsets_of, run_starts, to_lists
+from runsift.llm.batches import (
+    Columns,
+    count_up,
+    from_lists,
+    map_batches,
+    offsets_of,
+    run_starts,
+    to_lists,
+)
 from runsift.llm.corpus import document_texts
 from runsift.llm.spans import agreeing_words, merge_spans, spans_by_document
 from runsift.llm.words import AS_WRITTEN, Words, window_minima, winnow
@@ -44,15 +55,15 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
         merge_spans(_seeds(texts, gram_words, min_words), ["doc_id", "source", "shift"])
     )
     extended = checkpoint(_extend(matches, texts, gram_words, min_words))
-    repeats = (
+    window_starts = (
         extended.where(f"source < doc_id AND end - start >= {min_words}")
-        .select("doc_id", "start", "end")
+        .selectExpr("doc_id", "start", f"end - {min_words} + 1 AS end")
         .unionByName(_repeated_overhangs(extended, min_words))
     )
-    spans = Lookup.of(spans_by_document(merge_spans(repeats, ["doc_id"])))
+    spans = Lookup.of(spans_by_document(merge_spans(window_starts, ["doc_id"])))
     return map_batches(
-        spans.join(texts, "doc_id", "left").withColumn("spans", F.expr("coalesce(spans, array())")),
-        _cut_spans,
+        spans.join(texts, "doc_id", "left"),
+        partial(_cut_windows, min_words=min_words),
         "doc_id bigint, n_words bigint, n_removed bigint, "
         "spans array<struct<start int, end int>>, text string",
     )
@@ -104,7 +115,8 @@ def _seeds(texts: DataFrame, gram_words: int, min_words: int) -> DataFrame:
 def _find_anchors(batch: pa.RecordBatch, gram_words: int, min_words: int) -> Columns:
     batch = batch.sort_by("doc_id")
     words = Words.of(batch["text"], AS_WRITTEN)
-    indices, anchors = winnow(words, gram_words, min_words)
+    is_new = _first_occurrences(words, min_words) == np.arange(len(words.hashes))
+    indices, anchors = winnow(words, gram_words, min_words, is_new)
     doc_ids = batch["doc_id"].to_numpy()[words.text_of[indices]]
     order = np.argsort(anchors)
     groups = np.flatnonzero(run_starts(anchors[order]))
@@ -120,6 +132,18 @@ def _find_anchors(batch: pa.RecordBatch, gram_words: int, min_words: int) -> Col
     }
 
 
+def _first_occurrences(words: Words, min_words: int) -> np.ndarray:
+    """Per word, the index at which its own text first has the window that begins there."""
+    firsts = np.arange(len(words.hashes))
+    starts = firsts[words.fits(min_words)]
+    keys = (words.grams(min_words).view(np.int64) + words.text_of)[starts]
+    order = np.argsort(keys)
+    opens = run_starts(keys[order])
+    least = np.minimum.reduceat(starts[order], np.flatnonzero(opens))
+    firsts[starts[order]] = least[np.cumsum(opens) - 1]
+    return firsts
+
+
 def _extend(matches: DataFrame, texts: DataFrame, gram_words: int, min_words: int) -> DataFrame:
     """Grow the matches over the words on which both documents agree.
 
@@ -179,7 +203,7 @@ def _read_edges(batch: pa.RecordBatch, gram_words: int, min_words: int) -> Colum
 
 
 def _repeated_overhangs(extended: DataFrame, min_words: int) -> DataFrame:
-    """The windows left outside the extended matches that an earlier document has too."""
+    """The starts of windows outside the extended matches that an earlier document has too."""
     outside = f"filter(overhangs, it -> it.start < start OR it.start + {min_words} > end)"
     windows = extended.select("doc_id", F.inline(F.expr(outside)))
     sources = (
@@ -191,7 +215,7 @@ def _repeated_overhangs(extended: DataFrame, min_words: int) -> DataFrame:
         Lookup.of(sources)
         .join(windows, "passage")
         .where("source < doc_id")
-        .selectExpr("doc_id", "start", f"start + {min_words} AS end")
+        .selectExpr("doc_id", "start", "start + 1 AS end")
     )
 
 
@@ -203,14 +227,28 @@ def _locate_spans(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.nda
     return texts, base + flat.field("start").to_numpy(), base + flat.field("end").to_numpy()
 
 
-def _cut_spans(batch: pa.RecordBatch) -> Columns:
+def _covered_spans(
+    words: Words, window_starts: pa.ListArray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal spans, as indices, that the given windows and their recurrences cover."""
+    _, first, end = _locate_spans(words, window_starts)
+    repeated = np.zeros(len(words.hashes), bool)
+    repeated[np.repeat(first, end - first) + count_up(end - first)] = True
+    starts = np.flatnonzero(repeated[_first_occurrences(words, min_words)])
+    opens = run_starts(words.text_of[starts]) | (np.diff(starts, prepend=0) > min_words)
+    return starts[opens], starts[np.roll(opens, -1)] + min_words
+
+
+def _cut_windows(batch: pa.RecordBatch, min_words: int) -> Columns:
     words = Words.of(batch["text"], AS_WRITTEN)
-    texts, first, end = _locate_spans(words, batch["spans"])
+    first, end = _covered_spans(words, batch["spans"], min_words)
+    texts = words.text_of[first]
+    spans = {"start": words.positions(first), "end": end - words.offsets[texts]}
     base = words.text_starts[texts]
     # A span goes together with the white space after it.
     cut_from = (words.starts[first] - base).tolist()
     cut_to = (np.append(words.starts, len(words.data))[end] - base).tolist()
-    bounds = offsets_of(np.bincount(texts, minlength=batch.num_rows))
+    bounds = offsets_of(words.per_text(first))
     kept = batch["text"].cast(pa.binary()).to_pylist()
     for row in np.unique(texts).tolist():
         own = slice(bounds[row], bounds[row + 1])
@@ -220,6 +258,6 @@ def _cut_spans(batch: pa.RecordBatch) -> Columns:
         "doc_id": batch["doc_id"],
         "n_words": words.counts(),
         "n_removed": np.diff(offsets_of(end - first)[bounds]),
-        "spans": batch["spans"],
+        "spans": to_lists(np.diff(bounds), spans),
         "text": pa.array(kept, pa.binary()).view(pa.string()),
     }

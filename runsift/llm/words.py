@@ -127,13 +127,16 @@ def window_minima(grams: np.ndarray, width: int) -> np.ndarray:
     return np.arange(len(grams)) + (least & step_bits).view(np.int64)
 
 
-def winnow(words: Words, gram_words: int, span_words: int) -> tuple[np.ndarray, np.ndarray]:
+def winnow(
+    words: Words, gram_words: int, span_words: int, wanted: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """Indices and hashes of the n-grams that are least within some span of ``span_words`` words.
 
     Texts that share such a span share one of these fingerprints at the same place in it
-    (Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003).
+    (Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003). ``wanted`` marks the first words of
+    the spans that count.
     """
     grams = words.grams(gram_words)
-    chosen = window_minima(grams, span_words - gram_words + 1)[words.fits(span_words)]
+    chosen = window_minima(grams, span_words - gram_words + 1)[words.fits(span_words) & wanted]
     chosen = chosen[run_starts(chosen)]
     return chosen, grams[chosen].view(np.int64)
