@@ -20,6 +20,9 @@ _STEP = 2.0
 # A small sample is gone through more often, until there have been this many updates.
 _MIN_UPDATES = 200
 
+# The model is the mean of so many late states, since any single one leans toward its last batch.
+_AVERAGED_STATES = 32
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -44,7 +47,7 @@ def fit_ordinal(
     features: np.ndarray,
     ratings: np.ndarray,
     n_features: int,
-    sparsity: float = 1.5,
+    sparsity: float = 1.75,
     epochs: int = 6,
 ) -> OrdinalModel:
     """Maximise the likelihood with an L1 penalty of ``sparsity`` on the weights.
@@ -56,7 +59,7 @@ def fit_ordinal(
     grades, ranks = np.unique(ratings, return_inverse=True)
     above = 1 - np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     thresholds = np.log((1 - above) / above)
-    starts, random = offsets_of(counts), np.random.RandomState(0)
+    starts = offsets_of(counts)
     sums, squares = np.zeros(n_features), np.ones(n_features)
     threshold_squares, penalty = np.ones(len(thresholds)), sparsity
 
@@ -64,23 +67,35 @@ def fit_ordinal(
         excess = sums[ids] - np.clip(sums[ids], -penalty, penalty)
         return -_STEP * excess / np.sqrt(squares[ids])
 
-    batches = math.ceil(len(ranks) / _BATCH_EXAMPLES)
-    for _ in range(max(epochs, _MIN_UPDATES // batches)):
-        for rows in np.array_split(random.permutation(len(ranks)), batches):
-            sizes = counts[rows]
-            ids, places = np.unique(
-                features[np.repeat(starts[rows], sizes) + count_up(sizes)], return_inverse=True
-            )
-            by_score, by_threshold = _gradients(
-                _scores(weights_at(ids)[places], sizes), thresholds, ranks[rows]
-            )
-            gradient = np.bincount(places, np.repeat(by_score, sizes))
-            sums[ids] += gradient
-            squares[ids] += gradient**2
-            penalty += sparsity * len(rows) / len(ranks)
-            threshold_squares += by_threshold**2
-            thresholds = np.sort(thresholds - _STEP * by_threshold / np.sqrt(threshold_squares))
-    return OrdinalModel(grades, thresholds, weights_at(slice(None)).astype(np.float32))
+    batches = _shuffled_batches(len(ranks), epochs)
+    averaged = np.linspace(len(batches) * 2 // 3, len(batches) - 1, _AVERAGED_STATES, dtype=int)
+    mean_weights, mean_thresholds = np.zeros(n_features, np.float32), np.zeros(len(thresholds))
+    for number, rows in enumerate(batches):
+        sizes = counts[rows]
+        ids, places = np.unique(
+            features[np.repeat(starts[rows], sizes) + count_up(sizes)], return_inverse=True
+        )
+        scores = _scores(weights_at(ids)[places], sizes)
+        by_score, by_threshold = _gradients(scores, thresholds, ranks[rows])
+        gradient = np.bincount(places, np.repeat(by_score, sizes))
+        sums[ids] += gradient
+        squares[ids] += gradient**2
+        penalty += sparsity * len(rows) / len(ranks)
+        threshold_squares += by_threshold**2
+        thresholds = np.sort(thresholds - _STEP * by_threshold / np.sqrt(threshold_squares))
+        if number in averaged:
+            mean_weights += weights_at(slice(None)) / len(averaged)
+            mean_thresholds += thresholds / len(averaged)
+    return OrdinalModel(grades, mean_thresholds, mean_weights)
+
+
+def _shuffled_batches(examples: int, epochs: int) -> list[np.ndarray]:
+    random, per_epoch = np.random.RandomState(0), math.ceil(examples / _BATCH_EXAMPLES)
+    return [
+        rows
+        for _ in range(max(epochs, _MIN_UPDATES // per_epoch))
+        for rows in np.array_split(random.permutation(examples), per_epoch)
+    ]
 
 
 def _scores(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:

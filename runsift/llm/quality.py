@@ -35,8 +35,8 @@ def fit_quality_model(
 ) -> OrdinalModel:
     """Fit to ``ratings`` (``doc_id``, integer ``grade``) of ``docs`` (``doc_id``, ``text``).
 
-    At most ``max_examples`` ratings are used, chosen by hash; only their features reach the Spark
-    driver. Ratings that are null, repeated or of absent documents are skipped, and different
+    At most ``max_examples`` ratings are used, chosen by hash, and only their features are
+    collected. Ratings that are null, repeated or of absent documents are skipped, and different
     ratings of one document all count. With one grade or none the model knows nothing: it gives
     every document that grade, or ``CLEAN``.
     """

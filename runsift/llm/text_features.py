@@ -10,8 +10,8 @@ import pyarrow as pa
 from runsift.llm.batches import run_starts
 from runsift.llm.words import ALPHANUMERIC, Words, hash_slices, scramble
 
-# A word's first bytes stand for its inflected forms.
-_STEM_BYTES = 5
+# A word's beginnings of these lengths stand for its inflected forms and compounds.
+_STEM_BYTES = (4, 5, 6, 7)
 
 # The share of each of these kinds of character is measured.
 _KINDS = [ascii_uppercase, digits, " \t", "\r\n", ".,;:'\"()-", "!?", "|", "#$%&*+=@^~"]
@@ -28,19 +28,22 @@ _SIZE_LEVELS = 2.0 ** np.arange(14)
 def hashed_features(texts: pa.Array, feature_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of features of each whole text, and their distinct sorted ids, end to end."""
     words = Words.of(texts, ALPHANUMERIC)
-    long = np.flatnonzero(words.lengths > _STEM_BYTES)
-    stems = ~hash_slices(words.data, words.starts[long], np.full(len(long), _STEM_BYTES))
 
     def distinct(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         ids = (hashes >> np.uint64(64 - feature_bits)).view(np.int64)
         keys = np.sort(owners << feature_bits | ids)
         return keys[run_starts(keys)]
 
+    def stems(length: int) -> np.ndarray:
+        longer = np.flatnonzero(words.lengths > length)
+        hashes = hash_slices(words.data, words.starts[longer], np.full(len(longer), length))
+        return distinct(words.text_of[longer], ~hashes)
+
     vocabulary = distinct(words.text_of, words.hashes)
     vocabulary_sizes = np.bincount(vocabulary >> feature_bits, minlength=len(texts))
     owners, levels = np.nonzero(_levels_reached(texts, words, vocabulary_sizes))
     form = distinct(owners, scramble(levels.astype(np.uint64) + np.uint64(1)))
-    keys = np.concatenate([vocabulary, distinct(words.text_of[long], stems), form])
+    keys = np.concatenate([vocabulary, *map(stems, _STEM_BYTES), form])
     keys.sort(kind="stable")
     keys = keys[run_starts(keys)]
     counts = np.bincount(keys >> feature_bits, minlength=len(texts))
