@@ -21,7 +21,7 @@ _LOG = logging.getLogger(__name__)
 
 _SWEEPS_PER_JOB = 5
 
-# A table of so few cells is raked where it lies, without a shuffle for every margin.
+# So few cells are raked by one task. More are summed per margin by all executors, step by step.
 _CELLS_PER_TASK = 200_000
 
 # A cell that is taken whole gains nothing from more weight; this keeps its weight finite.
@@ -117,11 +117,12 @@ def rake(
     for margin, target in zip(margins, targets.values()):
         raked = _with_goal(raked, cells, margin, target, token_share * size["tokens"])
 
+    in_one_task = size["cells"] <= _CELLS_PER_TASK
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        if size["cells"] <= _CELLS_PER_TASK:
+        if in_one_task:
             raked = raked.repartition(1)
         for _ in range(_SWEEPS_PER_JOB):
-            raked = _sweep(raked, margins)
+            raked = _sweep(raked, margins, in_one_task)
         raked, last = checkpoint_and_measure(
             raked, move="coalesce(max(abs(least(weight, 1) - previous)), 0)"
         )
@@ -160,11 +161,15 @@ def _with_goal(
     return shares.join(raked, margin).withColumn(f"{margin}_goal", goal).drop("share")
 
 
-def _sweep(cells: DataFrame, margins: Sequence[str]) -> DataFrame:
+def _sweep(cells: DataFrame, margins: Sequence[str], in_one_task: bool) -> DataFrame:
     """Scale the weights to each margin in turn."""
     cells = cells.withColumn("previous", F.expr("least(weight, 1)"))
+    drawn = F.sum(F.expr("tokens * least(weight, 1)"))
     for margin in margins:
-        drawn = F.sum(F.expr("tokens * least(weight, 1)")).over(Window.partitionBy(margin))
-        factor = F.coalesce(F.try_divide(F.col(f"{margin}_goal"), drawn), F.lit(0.0))
-        cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
+        if in_one_task:
+            cells = cells.withColumn("drawn", drawn.over(Window.partitionBy(margin)))
+        else:
+            cells = Lookup.of(cells.groupBy(margin).agg(drawn.alias("drawn"))).join(cells, margin)
+        scaled = f"least(weight * coalesce(try_divide({margin}_goal, drawn), 0), {_MAX_WEIGHT})"
+        cells = cells.withColumn("weight", F.expr(scaled)).drop("drawn")
     return cells
