@@ -75,30 +75,32 @@ def _seeds(texts: DataFrame, gram_words: int, min_words: int) -> DataFrame:
     One occurrence per batch speaks for an anchor in the search for its source. The others, which
     are nearly all those of a hot anchor, learn the source in a join that Spark can split.
     """
+    # Sorted, the rows form the same batches when a task is run again.
     anchors = map_batches(
-        texts,
+        texts.sortWithinPartitions("doc_id"),
         partial(_find_anchors, gram_words=gram_words, min_words=min_words),
         "anchor bigint, doc_id bigint, start int, leads boolean, shared_in_batch boolean",
     )
-    occurrences = (
-        Window.partitionBy("anchor")
+    speakers = (
+        Window.partitionBy("anchor", "follower")
         .orderBy("doc_id")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    leaders = checkpoint(
-        anchors.where("leads")
+    found = checkpoint(
+        anchors.withColumn("follower", F.expr("if(leads, NULL, doc_id)"))
         .withColumns(
             {
-                "source": F.first("doc_id").over(occurrences),
-                "source_start": F.first("start").over(occurrences),
-                "holders": F.sum(F.expr("if(shared_in_batch, 2, 1)")).over(occurrences),
+                "source": F.first("doc_id").over(speakers),
+                "source_start": F.first("start").over(speakers),
+                "holders": F.sum(F.expr("if(shared_in_batch, 2, 1)")).over(speakers),
             }
         )
-        .where("holders > 1")
-        .select("anchor", "doc_id", "start", "source", "source_start")
+        .where("holders > 1 OR follower IS NOT NULL")
+        .drop("leads", "shared_in_batch", "holders")
     )
+    leaders = found.where("follower IS NULL").drop("follower")
     sources = leaders.where("doc_id = source").select("anchor", "source", "source_start")
-    followers = anchors.where("NOT leads").select("anchor", "doc_id", "start")
+    followers = found.where("follower IS NOT NULL").select("anchor", "doc_id", "start")
     return (
         leaders.where("doc_id != source")
         .unionByName(followers.join(sources.hint("merge"), "anchor"))
@@ -113,7 +115,6 @@ def _seeds(texts: DataFrame, gram_words: int, min_words: int) -> DataFrame:
 
 
 def _find_anchors(batch: pa.RecordBatch, gram_words: int, min_words: int) -> Columns:
-    batch = batch.sort_by("doc_id")
     words = Words.of(batch["text"], AS_WRITTEN)
     is_new = _first_occurrences(words, min_words) == np.arange(len(words.hashes))
     indices, anchors = winnow(words, gram_words, min_words, is_new)
