@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its shard, and bring the rows of a shard together."""
-    return assign_shards(docs).repartition("shard").sortWithinPartitions("shard", "doc_id")
+    return assign_shards(docs).hint("rebalance", "shard").sortWithinPartitions("shard", "doc_id")
 
 
 STAGES = [
