@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runsift.analytics import delivery
+from runsift.analytics import clocks, delivery
 from runsift.functions.documents import json_decode, reject_invalid
 from runsift.schema import LOG
 from runsift.sources.datasets import read_dataset
@@ -37,6 +37,11 @@ def producer_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.producer_clock_skew(_messages(spark, data_dir))
 
 
+def clock_corrected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs in ``fleet_messages``, with the error of their hosts' clocks taken out."""
+    return clocks.clock_corrected_runs(read_dataset(spark, data_dir, "fleet_messages"))
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that were never delivered or delivered more than once."""
     return delivery.offset_gap_audit(read_dataset(spark, data_dir, "run_messages"))

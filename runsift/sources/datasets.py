@@ -9,13 +9,15 @@ from runsift.session import configure
 from runsift.sources.filesystem import FileSystem
 
 _RULE = "priority int, large_category string, medium_category string, rule_query string"
+_MESSAGES = (
+    "msg_offset bigint, topic string, msg_partition int, msg_key string, msg_value binary, "
+    "msg_time timestamp, time_type int"
+)
 
 SCHEMAS = {
     "run_logs": f"log_id bigint, {EXTENDED_LOG.ddl}",
-    "run_messages": (
-        "msg_offset bigint, topic string, msg_partition int, msg_key string, msg_value binary, "
-        "msg_time timestamp, time_type int"
-    ),
+    "run_messages": _MESSAGES,
+    "fleet_messages": _MESSAGES,
     "log_writes": "write_id bigint, write_kind string, log_id bigint, log_doc string",
     "match_rules": f"rule_id bigint, {_RULE}",
     "rule_uploads": "upload_id bigint, rule_id bigint, rule_doc string",

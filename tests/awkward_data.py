@@ -96,6 +96,7 @@ def write_awkward_folder(sample_dir: str, folder: str) -> None:
         "rank_requests": _requests(rng),
         "diag_events": _events(rng),
         "diag_lines": _lines(rng),
+        "fleet_messages": _messages(rng),
     }
     for name, rows in added.items():
         extra = arrow_table(name, rows)

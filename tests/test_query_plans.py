@@ -8,6 +8,8 @@ import pytest
 from runsift.analytics import delivery, diagnostics, rankings, volume
 from runsift.plans.workspace import SAVED_RANGE, stored_logs
 from runsift.rules.classify import classify_by_priority
+from runsift.rules.matching import RuleMatcher
+from runsift.rules.near_misses import rule_near_misses
 from runsift.session import shared_folder
 from runsift.sources.datasets import read_dataset
 from runsift.sources.messages import accepted_messages
@@ -50,6 +52,24 @@ def test_entries_are_assembled_from_one_shuffle_of_the_lines(spark, awkward_dir)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
 
 
+def test_near_misses_are_reduced_within_rows_before_any_shuffle(spark, awkward_dir):
+    leaves = [{"terms": {"run_file": ["a"]}}, {"range": {"run_sec": {"to": 5}}}]
+    rules = frame(spark, "match_rules", [rule(1, {"bool": {"must": leaves}})])
+    plan = executed_plan(rule_near_misses(read_dataset(spark, awkward_dir, "run_logs"), rules))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    names = {name for key in keys for name in re.findall(r"(\w+)#", key) if not name.isdigit()}
+    assert {"rule_id"} <= names <= {"rule_id", "leaf", "musts", "must_sum"}
+
+
+def test_ineligible_rules_are_dropped_before_their_clauses_are_tested(spark):
+    leaves = [{"terms": {"run_file": ["a"]}}, {"range": {"run_sec": {"to": 5}}}]
+    rules = frame(spark, "match_rules", [rule(n, {"bool": {"must": leaves}}) for n in range(5)])
+    logs = frame(spark, "run_logs", [{"run_file": "a", "run_sec": 3}])
+    matched = RuleMatcher.of(rules).match(logs, only="rule.rule_id = run_sec")
+    assert re.search(r"filter\(.*exists\(array\(lambda candidate", executed_plan(matched))
+    assert matched.select("matches.rule_id").first()[0] == [3]
+
+
 def test_a_timeline_is_windowed_in_blocks(spark, awkward_dir):
     plan = executed_plan(volume.category_timeline(read_dataset(spark, awkward_dir, "run_logs")))
     assert re.search(r"windowspecdefinition\(large_category#\d+, block#", plan)

@@ -186,6 +186,23 @@ def test_skew_is_the_end_of_a_run_minus_its_shipping_time(query):
     ]
 
 
+def test_a_clock_s_jump_is_taken_out_but_a_held_up_message_is_not_moved(query):
+    def sent(hour, ahead, delay=2, **columns):
+        document = {"@timestamp": f"{at(3600 * hour + ahead):%Y-%m-%d %H:%M:%S}.000"}
+        stamps = {"msg_time": at(3600 * hour + delay), "time_type": 1}
+        return message(hour, document, **stamps | columns)
+
+    fleet = [sent(hour, 0, delay=9000 if hour == 2 else 2) for hour in range(8)]
+    fleet += [sent(hour, 902) for hour in range(8, 16)]
+    fleet += [sent(16, 902, 904, time_type=0, msg_key=" HOST.example"), sent(17, 5, msg_key=None)]
+    runs = query("clock_corrected_runs", fleet_messages=fleet + fleet[:1])
+    assert tuples(runs, "msg_offset", "clock_offset_sec", "shipped_at") == [
+        *[(hour, 0, at(3600 * hour)) for hour in range(8)],
+        *[(hour, 900, at(3600 * hour + 2)) for hour in range(8, 17)],
+        (17, None, at(3600 * 17 + 5)),
+    ]
+
+
 def test_uploaded_extended_rules_compete_with_kept_basic_ones(query):
     upload = {"priority": 0, "large_category": "shell", "query": {"prefix": {"run_file": "sh"}}}
     sent = [{"run_file": "sh1", "run_sec": 20}, {"run_sec": 20}, {"large_category": "own"}]
