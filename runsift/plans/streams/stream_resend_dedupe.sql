@@ -1,4 +1,3 @@
--- Names the least copy, which is the one stored when all copies arrive in one batch.
-SELECT msg_key, doc AS log_doc, run_file, at_timestamp, run_sec, topic, msg_partition, msg_offset
+-- Which copy is stored depends on the order of arrival, so its message id is left out.
+SELECT DISTINCT msg_key, doc AS log_doc, run_file, at_timestamp, run_sec
 FROM {{message_logs}}
-QUALIFY row_number() OVER (PARTITION BY msg_key, doc ORDER BY topic, msg_partition, msg_offset) = 1

@@ -9,6 +9,8 @@ import pytest
 from runsift import plans
 from runsift.plans.catalog import named_queries
 from runsift.plans.sql import duckdb_sql
+from runsift.sources.datasets import read_dataset
+from runsift.sources.messages import MESSAGE_ID
 from tests.support import assert_matches_sql, duckdb_over, tuples
 
 QUERIES = named_queries()
@@ -23,6 +25,12 @@ def compare(spark, name, data_dir):
     result, sql = QUERIES[name](spark, data_dir), duckdb_sql(name)
     if name in FREE_COLUMNS:
         result = result.drop(FREE_COLUMNS[name])
+    if name == "stream_resend_dedupe":
+        # Any copy may be stored, but it must be one of that very document.
+        sent = read_dataset(spark, data_dir, "run_messages")
+        named = result.selectExpr(*MESSAGE_ID, "msg_key", "binary(log_doc) AS msg_value")
+        assert named.subtract(sent.select(named.columns)).isEmpty()
+        result = result.drop(*MESSAGE_ID)
     if name in WITH_JSON_QUERIES:
         stated = duckdb_over(data_dir).sql(f"SELECT rule_id, upload_id, rule_query FROM ({sql})")
         returned = tuples(result, "rule_id", "upload_id", "rule_query")

@@ -123,6 +123,13 @@ def test_matching(logs, rules, extended):
     assert len(pairs) == len(expected)
 
 
+def test_a_rule_may_nest_deeper_than_the_parser_reads_at_once(spark):
+    query = '{"bool": {"must": [' * 340 + '{"term": {"run_sec": 5}}' + "]}}" * 340
+    logs = frame(spark, "run_logs", [{"log_id": 1, "run_sec": 5}, {"log_id": 2, "run_sec": 6}])
+    matches = percolate(logs, frame(spark, "match_rules", [rule(1, query)]), extended=True)
+    assert tuples(matches, "log_id", "rule_id") == [(1, 1)]
+
+
 def test_a_rule_of_exclusions_matches_a_log_only_once(spark):
     excluded = [
         {"range": {"_datetime": {"from": "2021-03-30 00:20:00", "to": "2021-03-30 00:20:01"}}},

@@ -137,8 +137,6 @@ def interrupted_runs(request, spark, extreme_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_order_and_restarts_do_not_change_the_result(interrupted_runs, extreme_dir, name):
     sql = duckdb_sql(name)
-    if name == "stream_resend_dedupe":
-        sql = f"SELECT * EXCLUDE (topic, msg_partition, msg_offset) FROM ({sql})"
     columns = duckdb_over(extreme_dir).sql(sql).columns
     assert_matches_sql(interrupted_runs[name].result().select(columns), sql, extreme_dir)
 
