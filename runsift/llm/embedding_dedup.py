@@ -19,10 +19,11 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runsift.llm.batches import Columns, count_up, map_batches, offsets_of, to_lists
+from runsift.llm.batches import Columns, count_up, from_lists, map_batches, offsets_of, to_lists
+from runsift.llm.cores import core_links, find_cores
 from runsift.llm.corpus import one_row_per_id
 from runsift.llm.tiles import LINK_SCHEMA, Tile, deal_into_tiles, link_classes, map_tiles
 from runsift.operators.lookup import Lookup
@@ -71,7 +72,7 @@ def embedding_components(
     """Link rows with the same ``label`` whose ``embedding`` has a cosine of ``threshold`` or more.
 
     Returns per ``vec_id`` its ``n_links`` to other vectors, ``component_id``, the least id that
-    links reach, and ``kept``, true for that one. Every link is verified in double precision. A pair
+    links reach, and ``kept``, true for that one. Every link is certain in double precision. A pair
     right at the threshold is found with probability ``target_recall``; closer ones more surely.
     A task sorts about ``cell_size`` vectors at a time.
 
@@ -99,11 +100,13 @@ def embedding_components(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
     )
     test = CollisionTest.calibrated(threshold, step_recall, projections)
+    members = _cell_members(distinct, threshold, step_recall, cell_size)
+    cores = _cores(members, distinct, threshold)
     links = map_tiles(
-        deal_into_tiles(_cell_members(distinct, threshold, step_recall, cell_size)),
+        deal_into_tiles(members, cores),
         partial(_link_tile, test=test, threshold=threshold),
         LINK_SCHEMA,
-    )
+    ).union(core_links(cores, distinct))
     components = link_classes(rows.select("id", "fingerprint"), distinct, links)
     return components.withColumnRenamed("id", "vec_id")
 
@@ -130,8 +133,37 @@ def _cell_members(vectors: DataFrame, threshold: float, recall: float, cell_size
         .withColumn("bucket", F.xxhash64("family", "deal", "cell"))
         .drop("family", "cells", "cell")
     )
-    blocks = members.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {cell_size}) AS blocks"))
-    return Lookup.of(blocks).join(members, "bucket")
+    sizes = Lookup.of(members.groupBy("bucket").agg(F.count("*").alias("members")))
+    return sizes.join(members, "bucket").withColumn("blocks", F.ceil(F.col("members") / cell_size))
+
+
+def _cores(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The vectors within half the linking angle of the mean direction of a crowded cell."""
+
+    def with_directions(wanted: Lookup) -> DataFrame:
+        chosen = wanted.join(vectors.select("id", "vector"), "id")
+        return map_batches(chosen, _with_direction, "id bigint, core bigint, point array<double>")
+
+    def mean_directions(voters: DataFrame) -> DataFrame:
+        add = "(total, point) -> zip_with(total, point, (a, b) -> coalesce(a, 0) + b)"
+        centre = f"aggregate(collect_list(point), array(0D), {add}) AS centre"
+        return voters.groupBy("core").agg(F.expr(centre))
+
+    def dot(one: str, other: str) -> Column:
+        return F.expr(f"aggregate(zip_with({one}, {other}, (a, b) -> a * b), 0D, (a, b) -> a + b)")
+
+    # The margin is far wider than any rounding error.
+    least = math.cos(math.acos(threshold) / 2) + 1e-9
+    is_near = dot("point", "centre") > least * F.sqrt(dot("centre", "centre"))
+    return find_cores(members, with_directions, mean_directions, is_near)
+
+
+def _with_direction(batch: pa.RecordBatch) -> Columns:
+    lengths, values = from_lists(batch["vector"])
+    values, starts = values.to_numpy(), offsets_of(lengths)[:-1]
+    values = values / np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    values /= np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
+    return {"id": batch["id"], "core": batch["core"], "point": to_lists(lengths, values)}
 
 
 def _with_cells(batch: pa.RecordBatch) -> Columns:

@@ -1,8 +1,9 @@
 """Join documents whose word n-grams overlap, by chosen paths, and group them into classes.
 
 Equal shingle sets are merged first, so any number of copies costs as much as one. Chosen paths
-gather the rest into buckets, in which pairs are compared exactly. A pair that meets in several
-buckets belongs to the first, so each link is counted once without ever being listed.
+gather the rest into buckets, in which pairs are compared exactly unless a core links them anyway. A
+pair that meets in several buckets belongs to the first, so each link is counted once without ever
+being listed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from runsift.llm.batches import Columns, from_lists, map_batches, offsets_of, run_starts, to_lists
 from runsift.llm.chosen_paths import leaf_buckets, min_hash_sketches
+from runsift.llm.cores import core_links, find_cores
 from runsift.llm.corpus import document_texts, one_row_per_id, without_documents
 from runsift.llm.tiles import LINK_SCHEMA, TILE_KEY, Tile, deal_into_tiles, link_classes, map_tiles
 from runsift.llm.words import LOWER_CASE, Words
@@ -67,17 +69,23 @@ def jaccard_classes(
         .groupBy("fingerprint", "n_shingles", "sketch")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    seats = _seats(leaf_buckets(sets, threshold, target_recall, leaf_size), sets, block_size)
-    shingled = map_batches(
-        Lookup.of(seats).join(texts, "id"),
-        partial(_with_shingles, shingle_words=shingle_words),
-        f"{seats.schema.toNullable().toDDL()}, shingles array<bigint>",
-    )
+
+    def with_shingles(wanted: Lookup) -> DataFrame:
+        return map_batches(
+            wanted.join(texts, "id"),
+            partial(_with_shingles, shingle_words=shingle_words),
+            f"{wanted.table.schema.toNullable().toDDL()}, point array<bigint>",
+        )
+
+    members = _members(leaf_buckets(sets, threshold, target_recall, leaf_size), block_size)
+    to_centre = F.expr("size(array_intersect(point, centre)) / size(array_union(point, centre))")
+    cores = find_cores(members, with_shingles, _majority_sets, to_centre > (1 + threshold) / 2)
+    seats = Lookup.of(_seats(deal_into_tiles(members, cores), sets))
     links = map_tiles(
-        shingled.select("id", "copies", "n_shingles", "shingles", F.inline("seats")),
+        with_shingles(seats).select("id", "copies", "point", F.inline("seats")),
         partial(_verify, threshold=threshold),
         LINK_SCHEMA,
-    )
+    ).union(core_links(cores, sets))
     classes = link_classes(sketched.select("id", "fingerprint"), sets, links)
     return classes.withColumnsRenamed({"id": "doc_id", "component_id": "class_id"})
 
@@ -122,29 +130,46 @@ def _sketch(batch: pa.RecordBatch, shingle_words: int) -> Columns:
 def _with_shingles(batch: pa.RecordBatch, shingle_words: int) -> Columns:
     sizes, shingles = _shingle_sets(batch["text"], shingle_words)
     columns = dict(zip(batch.column_names, batch.columns))
-    return columns | {"shingles": to_lists(sizes, shingles.view(np.int64))}
+    return columns | {"point": to_lists(sizes, shingles.view(np.int64))}
 
 
-def _seats(leaves: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
-    """Per set, the tiles in which it meets some other set for the first time.
+def _members(leaves: DataFrame, block_size: int) -> DataFrame:
+    """One row per set and distinct bucket, with the set's ``earlier`` buckets.
 
-    Only these need its shingles. Larger buckets come first, so that their subsets need nothing.
+    Larger buckets come first, so that their subsets have nothing left to compare.
     """
     blocks = f"ceil(greatest(members / {block_size}, shingles / {_BLOCK_SHINGLES}))"
-    ranked = f"struct(-members AS rank, bucket, least({blocks}, members) AS blocks)"
-    members = (
-        leaves.groupBy("id")
-        .agg(F.expr(f"sort_array(collect_set({ranked})) AS buckets"))
-        .select("id", "buckets", F.posexplode("buckets").alias("number", "own"))
-        .selectExpr("id", "own.bucket", "own.blocks", "slice(buckets.bucket, 1, number) AS earlier")
+    ranked = f"struct(members, bucket, least({blocks}, members) AS blocks)"
+    in_order = F.expr(f"sort_array(collect_set({ranked}), false) AS own")
+    return (
+        checkpoint(leaves.groupBy("id").agg(in_order))
+        .select("id", "own", F.posexplode("own").alias("number", "leaf"))
+        .selectExpr("id", "leaf.*", "slice(own.bucket, 1, number) AS earlier")
     )
-    dealt = checkpoint(deal_into_tiles(members))
+
+
+def _majority_sets(voters: DataFrame) -> DataFrame:
+    """Per core, the shingles that most of its sets have."""
+    return (
+        voters.selectExpr("*", "count(*) OVER (PARTITION BY core) AS voters")
+        .select("core", "voters", F.explode("point").alias("shingle"))
+        .groupBy("core", "voters", "shingle")
+        .count()
+        .where("2 * count > voters")
+        .groupBy("core")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+
+
+def _seats(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per set, the tiles in which it meets another for the first time and needs its shingles."""
+    dealt = checkpoint(dealt)
     needed = map_tiles(dealt, _newcomers, "id bigint, bucket bigint, low_block int, high_block int")
     return (
         dealt.join(needed, ["id", *TILE_KEY], "left_semi")
         .groupBy("id")
-        .agg(F.collect_list(F.struct(*TILE_KEY, "block", "earlier")).alias("seats"))
-        .join(sets.select("id", "copies", "n_shingles"), "id")
+        .agg(F.collect_list(F.struct(*TILE_KEY, "block", "core", "earlier")).alias("seats"))
+        .join(sets.select("id", "copies"), "id")
     )
 
 
@@ -162,8 +187,8 @@ def _newcomers(tile: Tile) -> Columns:
 
 
 def _verify(tile: Tile, threshold: float) -> Columns:
-    sizes = tile.rows["n_shingles"].to_numpy()
-    common = _intersection_sizes(tile, "shingles")
+    sizes, _ = from_lists(tile.rows["point"])
+    common = _intersection_sizes(tile, "point")
     similar = common / (sizes[tile.left, None] + sizes[tile.right] - common) >= threshold
     return tile.summarise(similar & _first_meetings(tile))
 

@@ -2,7 +2,7 @@
 
 A bucket too large for one task is cut into blocks, and each pair of blocks is a tile. A tile
 reports one row per linked member, never one per pair: its number of links, and the least member it
-is connected to within the tile.
+is connected to within the tile. Pairs within a core (:mod:`runsift.llm.cores`) need no tile.
 """
 
 from __future__ import annotations
@@ -43,9 +43,10 @@ class Tile:
         return cls(rows, slice(0, cut or len(blocks)), slice(cut, len(blocks)))
 
     def pairs(self) -> np.ndarray:
-        """A matrix, ``left`` by ``right``, that marks each pair of different members once."""
-        numbers = np.arange(self.rows.num_rows)
-        return numbers[self.left, None] < numbers[self.right]
+        """A matrix, ``left`` by ``right``, that marks each pair once, but none within a core."""
+        numbers, cores = np.arange(self.rows.num_rows), self.rows["core"].to_numpy()
+        apart = cores[self.left, None] != cores[self.right]
+        return apart & (numbers[self.left, None] < numbers[self.right])
 
     def summarise(self, linked: np.ndarray) -> Columns:
         """Rows of ``LINK_SCHEMA`` for a matrix of links. A partner counts with its ``copies``."""
@@ -65,15 +66,36 @@ class Tile:
         }
 
 
-def deal_into_tiles(members: DataFrame) -> DataFrame:
-    """Copy each member (``id``, ``bucket``, the bucket's number of ``blocks``) to its tiles."""
+def deal_into_tiles(members: DataFrame, cores: DataFrame) -> DataFrame:
+    """Copy each member (``id``, ``bucket``, its ``members`` and ``blocks``) to its tiles.
+
+    A bucket's largest core takes the last blocks, which are paired only with those before them.
+    """
+    members = Lookup.of(cores).join(members, "id", "left")
+    largest = (
+        members.where("blocks > 1 AND core IS NOT NULL")
+        .groupBy("bucket", "core")
+        .count()
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(count, core)) AS largest"))
+    )
+    inside, in_core = "coalesce(largest.count, 0)", "core = largest.core"
+    outer = f"int(ceil(blocks * (members - {inside}) / members))"
+    inner = f"int(ceil(blocks * {inside} / members))"
+    block = f"if({in_core}, {outer} + pmod(hash(id), {inner}), pmod(hash(id), {outer}))"
     return (
-        members.withColumn("block", F.expr("int(pmod(xxhash64(id), blocks))"))
-        .withColumn("other", F.expr("explode(sequence(0, int(blocks) - 1))"))
-        .withColumns(
-            {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+        Lookup.of(largest)
+        .join(members, "bucket", "left")
+        .withColumn("partners", F.expr(f"{outer} + if({in_core}, 0, {inner})"))
+        .where("partners > 0")
+        .selectExpr("*", f"{block} AS block", "explode(sequence(0, partners - 1)) AS other")
+        .selectExpr(
+            *members.drop("members", "blocks", "core").columns,
+            "coalesce(core, xxhash64(id, 'alone')) AS core",
+            "block",
+            "least(block, other) AS low_block",
+            "greatest(block, other) AS high_block",
         )
-        .drop("blocks", "other")
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from types import ModuleType
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from runsift.llm.tiles import deal_into_tiles
+
 # Names that the operators use for columns of their own.
 CLASHING = "id start end count hash slot bucket cell spans fingerprint document original".split()
 
@@ -57,3 +60,16 @@ def classes_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("EvalPython", "InPandas", "InArrow"))
+
+
+def count_dealt_rows(monkeypatch, operator: ModuleType) -> list[int]:
+    """A list that receives the number of rows whenever ``operator`` deals members into tiles."""
+    counts = []
+
+    def deal_and_count(*arguments: DataFrame) -> DataFrame:
+        dealt = deal_into_tiles(*arguments)
+        counts.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(operator, "deal_into_tiles", deal_and_count)
+    return counts

@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 
+from runsift.llm import embedding_dedup
 from runsift.llm.embedding_dedup import count_collisions, embedding_components
-from tests.llm.support import classes_of, frame, with_clashing_columns
+from tests.llm.support import classes_of, count_dealt_rows, frame, with_clashing_columns
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -49,6 +50,19 @@ def test_pairs_right_at_the_threshold_reach_the_target_recall(spark):
     assert sum(found[n][0] for n in range(500, 1000)) == 0
 
 
+def test_a_tight_cluster_is_compared_only_with_its_outsiders(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    noise = np.repeat([0.02, 0.35], [1990, 10])[:, None]
+    matrix = np.ones(16) + rng.normal(size=(2000, 16)) * noise
+    links = (unit(matrix) @ unit(matrix).T >= 0.93).sum(axis=1) - 1
+    dealt = count_dealt_rows(monkeypatch, embedding_dedup)
+    rows = [(n, vector, 0) for n, vector in enumerate(matrix.tolist())]
+    found = components(spark, rows, cell_size=20, target_recall=1 - 1e-7)
+    assert [found[n][0] for n in range(2000)] == links.tolist()
+    # Pairing all 100 blocks in each of the 32 deals would deal over six million rows.
+    assert dealt[0] < 200_000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(odd)]

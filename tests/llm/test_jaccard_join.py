@@ -3,10 +3,11 @@ from itertools import combinations
 
 import pytest
 
+from runsift.llm import jaccard_join
 from runsift.llm.chosen_paths import Branching
 from runsift.llm.jaccard_join import jaccard_classes
 from runsift.llm.queries import near_duplicate_classes
-from tests.llm.support import classes_of, documents, prose, stored_rows
+from tests.llm.support import classes_of, count_dealt_rows, documents, prose, stored_rows
 
 
 def all_pairs(texts, threshold=0.8):
@@ -49,6 +50,17 @@ def test_links_and_classes_equal_those_of_all_pairs(spark):
     assert outcome(found) == all_pairs(texts)
 
 
+def test_a_tight_group_is_compared_only_with_its_outsiders(spark, monkeypatch):
+    base = " ".join(prose(random.Random(4), 300))
+    texts = [(n, f"{base} stamp{n}") for n in range(1500)]
+    texts.append((1500, " ".join([base, *prose(random.Random(5), 50)])))
+    dealt = count_dealt_rows(monkeypatch, jaccard_join)
+    found = outcome(jaccard_classes(documents(spark, texts), block_size=10))
+    assert set(found.values()) == {(1500, 0)}
+    # Pairing all 150 blocks of a single bucket would deal 225,000 rows.
+    assert dealt[0] < 30 * len(texts)
+
+
 def test_no_documents(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
