@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from runsift.llm.batches import Columns, map_partitions
 from runsift.llm.html_tokens import Page, tokenize
-from runsift.llm.main_slots import Slot, main_slots
+from runsift.llm.main_slots import Slot, main_slots, record_slots
 from runsift.llm.wrappers import fold_repeats, generalise, parse
 from runsift.operators.lookup import Lookup
 from runsift.session import checkpoint
@@ -165,9 +165,10 @@ def _infer_wrapper(layouts: pa.Table) -> pa.Table:
     wrapper, *samples = map(parse, expressions, firsts)
     for sample in samples:
         generalise(wrapper, sample)
-    pooled = {}
+    pooled, in_records = {}, set(record_slots(wrapper))
     for text in wrapper.texts():
-        pooled |= dict.fromkeys(text.sources, _pool([figures[n] for n in text.sources]))
+        slot = _pool([figures[n] for n in text.sources], text in in_records)
+        pooled |= dict.fromkeys(text.sources, slot)
 
     chosen = [
         main_slots(parse(expression), [pooled[n] for n in range(first, end)])
@@ -181,7 +182,7 @@ def _infer_wrapper(layouts: pa.Table) -> pa.Table:
     )
 
 
-def _pool(figures: list[dict]) -> Slot:
+def _pool(figures: list[dict], in_record: bool) -> Slot:
     pages, chars, links = (
         sum(part[name] for part in figures) for name in ("pages", "chars", "link_chars")
     )
@@ -190,4 +191,4 @@ def _pool(figures: list[dict]) -> Slot:
         for name in ("contents", "articles")
     )
     constant = pages >= _MIN_PAGES_FOR_CONSTANT and len(contents) == 1 and len(articles) > 1
-    return Slot(chars / pages, links / chars, constant)
+    return Slot(chars / pages, links / chars, constant, in_record)

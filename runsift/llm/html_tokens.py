@@ -42,6 +42,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NAME_PART = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 
@@ -120,12 +121,13 @@ def _close(
 
 
 def _names(attributes: str) -> list[str]:
-    """The words by which a template names an element. Numbers differ by page and are left out."""
+    """The words by which a template names an element, without the serial numbers of pages."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING_ATTRIBUTES:
-            words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", value))
+            value = re.sub("[0-9]+" if name == "id" else "[0-9]{3,}", "0", value)
+            words.update(word.lower() for word in _NAME_PART.findall(value))
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             words.add("undisplayed")
     return sorted(words)

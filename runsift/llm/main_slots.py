@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from runsift.llm.html_tokens import TEXT
 from runsift.llm.wrappers import GROUP, Term
@@ -31,6 +32,9 @@ _MAX_LINK_SHARE = 0.7
 # Records that repeat, such as comments and teasers, count this much against the article's text.
 _RECORD_DISCOUNT = 0.3
 
+# Text counts this many times if a tag or a headline marks it as the article.
+_HINT_BONUS = 3
+
 
 @dataclass(frozen=True)
 class Slot:
@@ -39,10 +43,22 @@ class Slot:
     mean_chars: float
     link_share: float
     constant: bool  # Different articles have the same text here.
+    in_record: bool  # See :func:`record_slots`.
 
     def prose(self) -> float:
         """The mean amount of text that could be an article's. Constants only break ties."""
-        return self.mean_chars * (1 - self.link_share) * (0.001 if self.constant else 1)
+        weight = 0.001 if self.constant else _RECORD_DISCOUNT if self.in_record else 1
+        return self.mean_chars * (1 - self.link_share) * weight
+
+
+def record_slots(wrapper: Term, optional: bool = False) -> Iterator[Term]:
+    """The texts in boxes of which a page has any number or none, such as reader comments."""
+    for child in wrapper.children:
+        may_lack = optional or child.optional
+        if may_lack and child.repeated and _tag(child) not in _PROSE:
+            yield from child.texts()
+        else:
+            yield from record_slots(child, may_lack)
 
 
 def main_slots(layout: Term, slots: Sequence[Slot]) -> list[int]:
@@ -52,7 +68,7 @@ def main_slots(layout: Term, slots: Sequence[Slot]) -> list[int]:
     if not content.children:
         return []
     path = weigher.path_to_article(content)
-    chosen = list(weigher.authored(path[-1], plain=True))
+    chosen = list(weigher.authored(weigher.without_trailing_records(path[-1]), plain=True))
     if not _headlines(path[-1]):
         # The headline often stands just before the element that holds the body.
         start = next(path[-1].texts()).sources[0]
@@ -114,12 +130,31 @@ class _Weigher:
         if marks == {"header"} and headlines:
             return not (in_article or _words(term) & {"article", "entry", "post", "story"})
         # A form around the whole page, or a class like "has-sidebar", must not take the article.
-        encloses = headlines or any(_tag(child) == "main" for child in _descendants(term))
-        return not (encloses and self.prose(term) > page_prose / 2)
+        tags = {_tag(term), *map(_tag, _descendants(term))}
+        is_large = self.prose(term) > page_prose / 2
+        return not ("main" in tags or headlines and (is_large or "article" in tags))
+
+    def without_trailing_records(self, article: Term) -> Term:
+        """Cut off the boxes after the article's paragraphs that hold no text of its own."""
+        parts = list(article.children)
+        while _is_container(parts[-1]) and not parts[-1].repeated and not self._has_own(parts[-1]):
+            if not any(_tag(part) == "p" for part in _descendants(Term("", parts[:-1]))):
+                break
+            parts.pop()
+        return Term(article.label, parts)
+
+    def _has_own(self, term: Term) -> bool:
+        """Whether there is more below ``term`` than headings, records and the template's text."""
+        if term.label == TEXT:
+            return self.prose(term) >= 1 and not self.slots[term.sources[0]].in_record
+        return _tag(term) not in _HEADINGS and any(map(self._has_own, term.children))
 
     def path_to_article(self, root: Term) -> list[Term]:
         """From the root to the element with the most prose of its own, widened to its article."""
-        _, path = max(self._candidates([root], 1.0), key=lambda candidate: candidate[0])
+        order = [text.sources[0] for text in root.texts()]
+        headlines = {n for n in _headlines(root) if self.slots[n].prose() >= 1}
+        openings = headlines | {after for before, after in pairwise(order) if before in headlines}
+        _, path = max(self._candidates([root], 1.0, openings), key=lambda candidate: candidate[0])
         for depth in reversed(range(len(path))):
             if _is_article(path[depth]):
                 return path[: depth + 1]
@@ -135,18 +170,20 @@ class _Weigher:
         is_named = term.label not in ("div", "td")
         return is_named and any(twin.label == term.label for twin in twins)
 
-    def _candidates(self, path: list[Term], factor: float) -> Iterator[tuple[float, list[Term]]]:
+    def _candidates(
+        self, path: list[Term], factor: float, openings: set[int]
+    ) -> Iterator[tuple[float, list[Term]]]:
+        """Score each container. One that opens with a headline, or just after one, is favoured."""
         term = path[-1]
         if term.repeated and _tag(term) != "section" and term.label != GROUP:
             factor *= _RECORD_DISCOUNT
-        if _tag(term) in ("article", "main"):
-            factor *= 3
-        if any(_tag(child) == "h1" and self.prose(child) >= 1 for child in term.children):
-            factor *= 3
+        if _tag(term) in {"article", "main"} - set(map(_tag, path[:-1])):
+            factor *= _HINT_BONUS
         if _is_container(term):
-            yield factor * self._own_prose(term), path
+            bonus = _HINT_BONUS if next(term.texts()).sources[0] in openings else 1
+            yield factor * bonus * self._own_prose(term), path
         for child in term.children:
-            yield from self._candidates([*path, child], factor)
+            yield from self._candidates([*path, child], factor, openings)
 
     def _own_prose(self, term: Term) -> float:
         """The prose below ``term`` that lies in no further container."""

@@ -118,8 +118,8 @@ def _repetition(unit: list[Term]) -> Term:
 
 
 def _outline(term: Term) -> str:
-    """A term's key, with how it begins where a bare layout tag says too little about it."""
-    if term.label in ("div", "td", "tr"):
+    """A term's key, with how it begins where a layout tag says too little about it."""
+    if term.label.partition(".")[0] in ("div", "td", "tr"):
         return f"{term.label}>{_outline(term.children[0])}"
     return term.key()
 
@@ -138,12 +138,14 @@ def _alignment(ours: Sequence[Term], theirs: Sequence[Term]) -> list[tuple[int,
 
 def _with_groups_of(known: Sequence[Term], terms: list[Term]) -> list[Term]:
     """Enclose the runs of ``terms`` that are a single turn of a group among ``known``."""
-    for group in (term for term in known if term.label == GROUP):
-        width, enclosed, position = len(group.children), [], 0
-        while position < len(terms):
-            run = terms[position : position + width]
-            is_turn = _alike(group.children, run)
-            enclosed.append(Term(GROUP, run) if is_turn else terms[position])
-            position += width if is_turn else 1
-        terms = enclosed
-    return terms
+    turns = {tuple(map(_outline, term.children)) for term in known if term.label == GROUP}
+    if not turns:
+        return terms
+    outlines, widths = tuple(map(_outline, terms)), sorted(set(map(len, turns)), reverse=True)
+    enclosed, position = [], 0
+    while position < len(terms):
+        width = next((n for n in widths if outlines[position : position + n] in turns), 1)
+        run = terms[position : position + width]
+        enclosed.append(Term(GROUP, run) if width > 1 else run[0])
+        position += width
+    return enclosed

@@ -32,6 +32,16 @@ TEMPLATES = {
     "<tr><td>{fixed}</table>",
     "sections": "<div class=qa>{menu}</div><div class=qb><h1>{title}</h1>{sections}</div>"
     "<div class=qc>{fixed}</div>",
+    "blog": "<main><article class='post tag-ads'><header class=entry-header><h1>{title}</h1>"
+    "</header><div class=entry>{body}</div></article><div id=comments>{articles}</div></main>",
+    "numbered": "<div class=c1>{menu}</div><div class=c2>{noise}</div><div class=c3><h1>{title}"
+    "</h1>{body}</div><div class=c4>{comments}</div><div class=c5><p>{noise}</p></div>",
+    "rows": "<div class=row><h1>{title}</h1><div class=qa>{body}</div></div>"
+    "<div class=row>{comments}</div><div class=row><p>{noise}</p></div>",
+    "subtitled": "<div class=qa><h1>Site</h1>{menu}</div><div class=qb><h2>{title}</h2>{body}</div>"
+    "<div class=qc>{comments}</div>",
+    "enclosed": "<article><h1>{title}</h1>{body}<section class=qa><h3>Talk</h3>{articles}</section>"
+    "</article>",
 }
 
 
