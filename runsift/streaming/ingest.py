@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runsift.functions.documents import reject_invalid
+from runsift.functions.times import utc_day
 from runsift.maintenance.housekeeping import compact
 from runsift.rules.classify import classify, ranked_matcher
 from runsift.rules.matching import RuleMatcher
 from runsift.schema import LOG, Schema
-from runsift.sources.log_table import log_append, log_table_ensure
+from runsift.sources.log_table import log_table_ensure
 from runsift.sources.messages import (
     decode_for_storage,
     message_quarantine,
@@ -89,11 +90,14 @@ class Ingest:
     def store_batch(self, messages: DataFrame, batch: Batch) -> None:
         """Store one micro-batch. Whatever part of it was stored before is skipped."""
         rule_version, matcher = self._rules.current()
-        decoded = decode_for_storage(messages, self._schema)
+        # The payload's one shuffle comes first, so it spreads the decoding as well as the write.
+        by_day = messages.withColumn("stored_date", utc_day("_clock"))
+        decoded = decode_for_storage(by_day.hint("rebalance", "stored_date"), self._schema)
         with self._ledger.first_deliveries(decoded, batch) as fresh:
             accepted, rejected = reject_invalid(fresh)
             logs = classify(with_log_id(stamp_stored_time(accepted, "_clock")), matcher)
-            log_append(logs.withColumn("rule_version", F.lit(rule_version)), self.logs, batch)
+            logs = logs.withColumn("rule_version", F.lit(rule_version))
+            self.logs.append(logs, batch, rebalance=False)
             self.quarantine.append(rejected, batch)
         self.quarantine.fold()
         if self._compact_every and (batch.number + 1) % self._compact_every == 0:

@@ -259,6 +259,24 @@ def test_only_rows_that_a_batch_holds_twice_are_shuffled_to_find_repeats(spark,
     assert "_doubled" in next(line for line in plan[shuffle:] if "Filter" in line)
 
 
+def test_ingest_shuffles_the_payload_once(spark, tmp_path, monkeypatch):
+    append, plans = Table.append, []
+
+    def append_and_explain(table, rows, batch=None, *, rebalance=True):
+        if table.path.endswith("logs"):
+            plans.append((rows._jdf.queryExecution().analyzed().toString(), rebalance))
+        return append(table, rows, batch, rebalance=rebalance)
+
+    monkeypatch.setattr(Table, "append", append_and_explain)
+    job = Ingest(spark, rule_table_create(spark, f"{tmp_path}/rules").path, f"{tmp_path}/logs")
+    messages = frame(spark, "run_messages", [message(1, "{}")])
+    job.store_batch(messages.withColumn("_clock", F.col("msg_time")), Batch("test"))
+    ((plan, rebalanced_again),) = plans
+    # The plan shows the cached rows twice: for those that came once and for the few that did not.
+    assert (plan.count("RebalancePartitions"), plan.count("Deduplicate")) == (2, 1)
+    assert not rebalanced_again and "strategy=merge" not in plan
+
+
 @pytest.mark.parametrize("backfill_first", [True, False])
 def test_backfill_and_ingest_store_each_message_once_with_its_caller(
     spark, tmp_path, backfill_first
