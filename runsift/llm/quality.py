@@ -75,12 +75,13 @@ def score_quality(
     three names are replaced and all others pass through.
     """
     limit_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Only the arrays are sent, since executors could not import the model's class.
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     tail = int(np.searchsorted(model.grades, model.grades[-1] if min_grade is None else min_grade))
 
     @F.arrow_udf("expected_grade double, tail_probability double")
     def grade(texts: pa.Array) -> pa.Array:
-        fitted = shared.value
+        fitted = OrdinalModel(**shared.value)
         scores = fitted.scores(*hashed_features(texts, len(fitted.weights).bit_length() - 1))
         return pa.StructArray.from_arrays(
             [fitted.expected_grades(scores), fitted.tail_probabilities(scores)[:, tail].copy()],
