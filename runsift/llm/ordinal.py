@@ -47,10 +47,10 @@ def fit_ordinal(
     features: np.ndarray,
     ratings: np.ndarray,
     n_features: int,
-    sparsity: float = 1.75,
+    sparsity: float = 0.22,
     epochs: int = 6,
 ) -> OrdinalModel:
-    """Maximise the likelihood with an L1 penalty of ``sparsity`` on the weights.
+    """Maximise the likelihood with an L1 penalty of ``sparsity`` times the log of the sample size.
 
     The optimiser is dual averaging with a step size per feature (Duchi, Hazan and Singer, 2011). It
     holds a weight at zero until the evidence outweighs the penalty, and so picks out the few words
@@ -61,7 +61,8 @@ def fit_ordinal(
     thresholds = np.log((1 - above) / above)
     starts = offsets_of(counts)
     sums, squares = np.zeros(n_features), np.ones(n_features)
-    threshold_squares, penalty = np.ones(len(thresholds)), sparsity
+    threshold_squares = np.ones(len(thresholds))
+    penalty = penalty_per_epoch = sparsity * math.log(len(ranks))
 
     def weights_at(ids: np.ndarray | slice) -> np.ndarray:
         excess = sums[ids] - np.clip(sums[ids], -penalty, penalty)
@@ -80,7 +81,7 @@ def fit_ordinal(
         gradient = np.bincount(places, np.repeat(by_score, sizes))
         sums[ids] += gradient
         squares[ids] += gradient**2
-        penalty += sparsity * len(rows) / len(ranks)
+        penalty += penalty_per_epoch * len(rows) / len(ranks)
         threshold_squares += by_threshold**2
         thresholds = np.sort(thresholds - _STEP * by_threshold / np.sqrt(threshold_squares))
         if number in averaged:
