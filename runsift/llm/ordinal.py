@@ -7,21 +7,27 @@ One weight vector gives each example a score, and ordered thresholds cut the sco
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from runsift.llm.batches import count_up, offsets_of
 
-_BATCH_EXAMPLES = 64
-_STEP = 2.0
+# Each round tries this many features that have no weight yet.
+_CANDIDATES = 400
 
-# A small sample is gone through more often, until there have been this many updates.
-_MIN_UPDATES = 200
+# Examples that are fitted this closely suggest no candidates.
+_NEGLIGIBLE_SLOPE = 1e-3
 
-# The model is the mean of so many late states, since any single one leans toward its last batch.
-_AVERAGED_STATES = 32
+# The features of this many examples are gathered at a time.
+_CHUNK_EXAMPLES = 1024
+
+# Newton's method overshoots where the likelihood is flat, so its steps are limited.
+_MAX_STEP, _MAX_STEPS, _TOLERANCE = 2.0, 8, 0.02
+
+# L2 penalties. That of selected features merely keeps their weights finite.
+_SELECTED_RIDGE, _STANDING_RIDGE = 0.02, 0.1
 
 
 @dataclass(frozen=True)
@@ -32,11 +38,12 @@ class OrdinalModel:
 
     def scores(self, counts: np.ndarray, features: np.ndarray) -> np.ndarray:
         """For examples with ``counts`` features each, laid end to end."""
-        return _scores(self.weights[features], counts)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        return np.bincount(owners, self.weights[features], len(counts))
 
     def tail_probabilities(self, scores: np.ndarray) -> np.ndarray:
         """Per score, the probability of each grade or a higher one, and then a final 0."""
-        return _tails(scores, self.thresholds)
+        return _logistic(scores[:, None] - _with_open_ends(self.thresholds))
 
     def expected_grades(self, scores: np.ndarray) -> np.ndarray:
         return -np.diff(self.tail_probabilities(scores), axis=1) @ self.grades
@@ -47,76 +54,119 @@ def fit_ordinal(
     features: np.ndarray,
     ratings: np.ndarray,
     n_features: int,
-    sparsity: float = 0.22,
-    epochs: int = 6,
+    standing: Sequence[int] = (),
+    price: float = 5.0,
+    max_rounds: int = 30,
 ) -> OrdinalModel:
-    """Maximise the likelihood with an L1 penalty of ``sparsity`` times the log of the sample size.
+    """Maximise the log-likelihood, less ``price`` for every feature that is given a weight.
 
-    The optimiser is dual averaging with a step size per feature (Duchi, Hazan and Singer, 2011). It
-    holds a weight at zero until the evidence outweighs the penalty, and so picks out the few words
-    that matter among very many. The result depends only on the examples and their order.
+    A fixed price, unlike an L1 penalty, does not shrink the weights that pay it, so one telling
+    word can decide a long text. The ``standing`` features pay nothing and are shrunk instead.
+
+    The optimiser is coordinate descent over the features in use and the most promising others
+    (Dedieu, Hazimeh and Mazumder, "Learning Sparse Classifiers", 2021). Nothing in it is random.
     """
     grades, ranks = np.unique(ratings, return_inverse=True)
     above = 1 - np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    thresholds = np.log((1 - above) / above)
-    starts = offsets_of(counts)
-    sums, squares = np.zeros(n_features), np.ones(n_features)
-    threshold_squares = np.ones(len(thresholds))
-    penalty = penalty_per_epoch = sparsity * math.log(len(ranks))
-
-    def weights_at(ids: np.ndarray | slice) -> np.ndarray:
-        excess = sums[ids] - np.clip(sums[ids], -penalty, penalty)
-        return -_STEP * excess / np.sqrt(squares[ids])
-
-    batches = _shuffled_batches(len(ranks), epochs)
-    averaged = np.linspace(len(batches) * 2 // 3, len(batches) - 1, _AVERAGED_STATES, dtype=int)
-    mean_weights, mean_thresholds = np.zeros(n_features, np.float32), np.zeros(len(thresholds))
-    for number, rows in enumerate(batches):
-        sizes = counts[rows]
-        ids, places = np.unique(
-            features[np.repeat(starts[rows], sizes) + count_up(sizes)], return_inverse=True
-        )
-        scores = _scores(weights_at(ids)[places], sizes)
-        by_score, by_threshold = _gradients(scores, thresholds, ranks[rows])
-        gradient = np.bincount(places, np.repeat(by_score, sizes))
-        sums[ids] += gradient
-        squares[ids] += gradient**2
-        penalty += penalty_per_epoch * len(rows) / len(ranks)
-        threshold_squares += by_threshold**2
-        thresholds = np.sort(thresholds - _STEP * by_threshold / np.sqrt(threshold_squares))
-        if number in averaged:
-            mean_weights += weights_at(slice(None)) / len(averaged)
-            mean_thresholds += thresholds / len(averaged)
-    return OrdinalModel(grades, mean_thresholds, mean_weights)
-
-
-def _shuffled_batches(examples: int, epochs: int) -> list[np.ndarray]:
-    random, per_epoch = np.random.RandomState(0), math.ceil(examples / _BATCH_EXAMPLES)
-    return [
-        rows
-        for _ in range(max(epochs, _MIN_UPDATES // per_epoch))
-        for rows in np.array_split(random.permutation(examples), per_epoch)
-    ]
-
-
-def _scores(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.bincount(np.repeat(np.arange(len(counts)), counts), weights, len(counts))
-
-
-def _tails(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    return (1 + np.tanh((scores[:, None] - cuts) / 2)) / 2
+    cuts = _with_open_ends(np.log((1 - above) / above))
+    weights, scores = np.zeros(n_features, np.float32), np.zeros(len(ranks))
+    penalties = dict.fromkeys(standing, (0.0, _STANDING_RIDGE))
+    for _ in range(max_rounds):
+        low, high, before = cuts[ranks], cuts[ranks + 1], scores.copy()
+        candidates = _candidates(counts, features, weights, *_derivatives(scores, low, high))
+        visited = list(dict.fromkeys([*candidates, *np.flatnonzero(weights), *standing]))
+        for feature, rows in zip(visited, _holders(counts, features, visited)):
+            rest = scores[rows] - weights[feature]
+            weights[feature] = _best_weight(
+                float(weights[feature]),
+                low[rows] - rest,
+                high[rows] - rest,
+                *penalties.get(feature, (price, _SELECTED_RIDGE)),
+            )
+            scores[rows] = rest + weights[feature]
+        for rank in range(1, len(grades)):
+            cuts[rank] = _best_cut(scores[ranks == rank - 1], scores[ranks == rank], cuts, rank)
+        if np.abs(scores - before).max() < _TOLERANCE:
+            break
+    return OrdinalModel(grades, cuts[1:-1], weights)
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
+def _with_open_ends(thresholds: np.ndarray) -> np.ndarray:
+    return np.concatenate([[-np.inf], thresholds, [np.inf]])
+
+
+def _derivatives(
+    scores: np.ndarray | float, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and curvature of each example's loss, if its grade lies from ``low`` to ``high``."""
+    at_least, beyond = _logistic(scores - low), _logistic(scores - high)
+    return at_least + beyond - 1, at_least * (1 - at_least) + beyond * (1 - beyond)
 
 
-def _gradients(
-    scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Derivatives of the negative log-likelihood by each score and by each threshold."""
-    tails, rows, cuts = _tails(scores, thresholds), np.arange(len(ranks)), len(thresholds) + 2
-    at_least, beyond = tails[rows, ranks], tails[rows, ranks + 1]
-    # A grade's probability is at_least * (1 - beyond) * (1 - exp(-gap)), which never cancels to 0.
-    gaps = np.diff(np.concatenate([[-np.inf], thresholds, [np.inf]]))[ranks]
-    widening = 1 / np.expm1(np.clip(gaps, 1e-3, 50))
-    by_cut = np.bincount(ranks, 1 - at_least + widening, cuts)
-    by_cut -= np.bincount(ranks + 1, beyond + widening, cuts)
-    return at_least + beyond - 1, by_cut[1:-1]
+def _candidates(
+    counts: np.ndarray,
+    features: np.ndarray,
+    weights: np.ndarray,
+    slopes: np.ndarray,
+    curvatures: np.ndarray,
+) -> np.ndarray:
+    """The unused features that promise the greatest gain, the best first."""
+    starts, misfits = offsets_of(counts), np.flatnonzero(np.abs(slopes) > _NEGLIGIBLE_SLOPE)
+    slope, curvature = np.zeros(len(weights)), np.ones(len(weights))
+    for first in range(0, len(misfits), _CHUNK_EXAMPLES):
+        rows = misfits[first : first + _CHUNK_EXAMPLES]
+        owners = np.repeat(rows, counts[rows])
+        ids = features[starts[owners] + count_up(counts[rows])]
+        np.add.at(slope, ids, slopes[owners])
+        np.add.at(curvature, ids, curvatures[owners])
+    unused = np.flatnonzero((slope != 0) & (weights == 0))
+    gains = slope[unused] ** 2 / curvature[unused]
+    return unused[np.argsort(-gains, kind="stable")[:_CANDIDATES]]
+
+
+def _holders(counts: np.ndarray, features: np.ndarray, wanted: list[int]) -> Iterator[np.ndarray]:
+    """For each wanted feature, the examples that have it."""
+    places = np.flatnonzero(np.isin(features, np.array(wanted, features.dtype), kind="table"))
+    places = places[np.argsort(features[places], kind="stable")]
+    rows = np.searchsorted(offsets_of(counts), places, side="right") - 1
+    bounds = (np.searchsorted(features[places], wanted, side) for side in ("left", "right"))
+    return (rows[start:stop] for start, stop in zip(*bounds))
+
+
+def _best_weight(
+    weight: float, low: np.ndarray, high: np.ndarray, price: float, ridge: float
+) -> float:
+    """The weight that best falls between its examples' bounds, or 0 if it gains too little."""
+
+    def loss(at: float) -> float:
+        return (np.logaddexp(0, low - at) + np.logaddexp(0, at - high)).sum() + ridge * at**2 / 2
+
+    for _ in range(_MAX_STEPS):
+        slopes, curvatures = _derivatives(weight, low, high)
+        step = (slopes.sum() + ridge * weight) / (curvatures.sum() + ridge)
+        weight -= max(-_MAX_STEP, min(step, _MAX_STEP))
+        if abs(step) < _TOLERANCE:
+            break
+    return weight if not price or loss(0) - loss(weight) > price else 0.0
+
+
+def _best_cut(below: np.ndarray, above: np.ndarray, cuts: np.ndarray, rank: int) -> float:
+    """The threshold between the scores of two neighbouring grades. It never passes another."""
+    previous, cut, following = cuts[rank - 1 : rank + 2]
+    sizes = np.array([len(below), len(above)])
+    for _ in range(_MAX_STEPS):
+        # A grade's probability has the factor 1 - exp(-gap), which holds its thresholds apart.
+        gaps = np.array([cut - previous, following - cut])
+        widening = 1 / np.expm1(np.minimum(gaps, 50))
+        too_high, too_low = _logistic(below - cut), _logistic(cut - above)
+        slope = too_low.sum() - too_high.sum() + (sizes * widening) @ [-1, 1]
+        curvature = (
+            too_low @ (1 - too_low) + too_high @ (1 - too_high) + sizes @ (widening + widening**2)
+        )
+        down, up = np.minimum(gaps / 2, _MAX_STEP)
+        cut += np.clip(-slope / (curvature + 1e-9), -down, up)
+    return cut

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from runsift.llm.batches import Columns, from_lists, limit_batches, map_batches, to_lists
 from runsift.llm.corpus import document_texts
 from runsift.llm.ordinal import OrdinalModel, fit_ordinal
-from runsift.llm.text_features import hashed_features
+from runsift.llm.text_features import form_features, hashed_features
 from runsift.operators.lookup import Lookup
 
 JUNK, TOXIC, CLEAN = range(3)
@@ -59,7 +59,8 @@ def fit_quality_model(
     ).toArrow()
     examples = examples.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     counts, features = from_lists(examples["features"].combine_chunks())
-    return fit_ordinal(counts, features.to_numpy(), examples["grade"].to_numpy(), 2**feature_bits)
+    grades, standing = examples["grade"].to_numpy(), form_features(feature_bits).tolist()
+    return fit_ordinal(counts, features.to_numpy(), grades, 2**feature_bits, standing)
 
 
 def score_quality(

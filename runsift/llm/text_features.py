@@ -20,6 +20,9 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 
+# So are the shares of all other characters, of repeated words, and of words said twice in a row.
+_SHARES = len(_KINDS) + 3
+
 # A measure becomes one feature for each of these levels that it reaches.
 _SHARE_LEVELS = np.array([0.002, 0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 0.9])
 _SIZE_LEVELS = 2.0 ** np.arange(14)
@@ -30,8 +33,7 @@ def hashed_features(texts: pa.Array, feature_bits: int) -> tuple[np.ndarray, np.
     words = Words.of(texts, ALPHANUMERIC)
 
     def distinct(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        ids = (hashes >> np.uint64(64 - feature_bits)).view(np.int64)
-        keys = np.sort(owners << feature_bits | ids)
+        keys = np.sort(owners << feature_bits | _feature_ids(hashes, feature_bits))
         return keys[run_starts(keys)]
 
     def stems(length: int) -> np.ndarray:
@@ -42,7 +44,7 @@ def hashed_features(texts: pa.Array, feature_bits: int) -> tuple[np.ndarray, np.
     vocabulary = distinct(words.text_of, words.hashes)
     vocabulary_sizes = np.bincount(vocabulary >> feature_bits, minlength=len(texts))
     owners, levels = np.nonzero(_levels_reached(texts, words, vocabulary_sizes))
-    form = distinct(owners, scramble(levels.astype(np.uint64) + np.uint64(1)))
+    form = owners << feature_bits | form_features(feature_bits)[levels]
     keys = np.concatenate([vocabulary, *map(stems, _STEM_BYTES), form])
     keys.sort(kind="stable")
     keys = keys[run_starts(keys)]
@@ -50,6 +52,16 @@ def hashed_features(texts: pa.Array, feature_bits: int) -> tuple[np.ndarray, np.
     return counts, (keys & (2**feature_bits - 1)).astype(np.int32)
 
 
+def form_features(feature_bits: int) -> np.ndarray:
+    """The ids of the features that measure form, one for each level of each measure."""
+    levels = _SHARES * len(_SHARE_LEVELS) + len(_SIZE_LEVELS)
+    return _feature_ids(scramble(np.arange(1, levels + 1, dtype=np.uint64)), feature_bits)
+
+
+def _feature_ids(hashes: np.ndarray, feature_bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - feature_bits)).view(np.int64)
+
+
 def _levels_reached(texts: pa.Array, words: Words, vocabulary_sizes: np.ndarray) -> np.ndarray:
     """Per text, which levels its length, its repetition and its kinds of characters reach."""
     kinds = np.zeros((len(texts), len(_KINDS) + 1))

@@ -31,6 +31,16 @@ def test_the_fit_recovers_a_known_model_with_five_grades():
     assert expected.mean() == pytest.approx(grades.mean(), abs=1.5)
 
 
+def test_one_telling_feature_outweighs_hundreds_of_idle_ones():
+    rng = np.random.default_rng(0)
+    present = rng.random((1500, 3000)) < np.where(np.arange(3000) < 10, 0.015, 0.1)
+    grades = 1 - present[:, :10].any(axis=1)
+    train, test = ((part.sum(axis=1), np.nonzero(part)[1]) for part in np.split(present, [1000]))
+    model = fit_ordinal(*train, grades[:1000], 3000)
+    assert np.flatnonzero(model.weights).tolist() == list(range(10))
+    assert (model.expected_grades(model.scores(*test)).round() == grades[1000:]).all()
+
+
 def test_held_out_documents_are_sorted_well(spark):
     folder = sample_folder("sf0.1")
     docs = read_table(spark, folder, "documents")
