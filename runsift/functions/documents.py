@@ -15,7 +15,7 @@ from runsift.functions.convert import (
     format_time,
     parse_iso_time,
 )
-from runsift.functions.outsized_json import MARK, within_parser_limits
+from runsift.functions.outsized_json import MARK, object_as_written, within_parser_limits
 from runsift.schema import LOG, Field, Kind, Schema
 from runsift.session import built_once
 
@@ -54,11 +54,15 @@ def quote_numbers(text: Column, prefix: str = "") -> Column:
     return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{prefix}$2"')
 
 
-def member_text(text: Column, name: str) -> Column:
-    """One top-level member of a JSON object as JSON text, with its numbers as written."""
-    marked = F.try_parse_json(quote_numbers(text, MARK))
+def member_text(column: str, name: str) -> Column:
+    """One top-level member of a JSON object as JSON text, with its numbers as written.
+
+    From a text beyond the parser's limits, only a member that is an object is found.
+    """
+    marked = F.try_parse_json(quote_numbers(F.col(column), MARK))
     member = F.to_json(F.try_variant_get(marked, _path(name), "variant"))
-    return F.regexp_replace(member, f'"{MARK}([^"]*)"', "$1")
+    unmarked = F.regexp_replace(member, f'"{MARK}([^"]*)"', "$1")
+    return F.coalesce(unmarked, F.expr(object_as_written(column, name)))
 
 
 def json_decode(rows: DataFrame, column: str, schema: Schema = LOG) -> DataFrame:

@@ -26,20 +26,41 @@ _LEVELS_PER_PIECE = 600
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:[ \t\r\n]*+:)?|[^"\[\]{}]++|.'
 _LONG_NUMBER = rf"(?<![\w.+-])(?=[\d.eE+-]{{{_SHORTEST // 2}}})({JSON_NUMBER})(?!\s*:)"
 
+# The name in a ``token`` that is a key, and the change of depth that a token makes.
+_KEY = "string(try_parse_json(left(token, length(token) - 1)))"
+_STEP = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
+
 
 def within_parser_limits(text: str) -> str:
     """SQL for a text that is valid JSON exactly if ``text`` is; null if that is short anyway."""
-    key = "string(try_parse_json(left(token, length(token) - 1)))"
     shortened = f"""transform(regexp_extract_all({text}, r'{_TOKEN}', 0), token -> CASE
         WHEN octet_length(token) < {_SHORTEST} THEN token
         WHEN NOT startswith(token, '"') THEN regexp_replace(token, r'{_LONG_NUMBER}', '"$1"')
-        WHEN endswith(token, ':') AND length({key}) > {_SHORTEST}
-            THEN concat('"{MARK}', sha2({key}, 256), '":')
+        WHEN endswith(token, ':') AND length({_KEY}) > {_SHORTEST}
+            THEN concat('"{MARK}', sha2({_KEY}, 256), '":')
         ELSE token END)"""
     reduced = f"transform(array({shortened}), tokens -> {_pack_deep_values()})[0]"
     return f"if(octet_length({text}) > {_SHORTEST}, {reduced}, NULL)"
 
 
+def object_as_written(text: str, name: str) -> str:
+    """SQL for the text of the object under a top-level key; null if ``text`` is short anyway."""
+    member = f"""aggregate(
+        tokens,
+        struct(0 AS seen, 0 AS depth, int(NULL) AS since, int(NULL) AS until),
+        (scan, token) -> struct(
+            scan.seen + 1,
+            scan.depth + {_STEP},
+            if(scan.depth = 1 AND endswith(token, ':') AND {_KEY} = '{name}',
+               scan.seen + 1, scan.since),
+            if(scan.since > 0 AND scan.until IS NULL AND scan.depth = 2 AND token = '}}',
+               scan.seen + 1, scan.until)),
+        scan -> array_join(slice(tokens, scan.since + 1, scan.until - scan.since), ''))"""
+    found = f"transform(array(regexp_extract_all({text}, r'{_TOKEN}', 0)), tokens -> {member})[0]"
+    is_long = f"octet_length({text}) > {_SHORTEST}"
+    return rf"if({is_long}, regexp_substr({found}, r'(?s)\A\s*\{{.*'), NULL)"
+
+
 def unpacked(value: str) -> str:
     """SQL for a variant, or for the deep value that was packed into it."""
     text = f"string({value})"
@@ -51,10 +72,9 @@ def unpacked(value: str) -> str:
 
 def _pack_deep_values() -> str:
     """SQL that joins ``tokens`` again, cutting out the values that open at every so many levels."""
-    step = "CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END"
-    outside = f"(scan.depth + least({step}, 0))"
-    is_cut = f"{step} != 0 AND {outside} > 0 AND {outside} % {_LEVELS_PER_PIECE} = 0"
-    cut_at = f"scan.seen - least({step}, 0)"
+    outside = f"(scan.depth + least({_STEP}, 0))"
+    is_cut = f"{_STEP} != 0 AND {outside} > 0 AND {outside} % {_LEVELS_PER_PIECE} = 0"
+    cut_at = f"scan.seen - least({_STEP}, 0)"
     # A stretch is a run of tokens, with whether a cut-out value opens (1) or closes (-1) after it.
     stretches = f"""aggregate(
         tokens,
@@ -62,10 +82,10 @@ def _pack_deep_values() -> str:
             found: array<struct<since: int, until: int, step: int>>>),
         (scan, token) -> struct(
             scan.seen + 1,
-            scan.depth + {step},
+            scan.depth + {_STEP},
             if({is_cut}, {cut_at}, scan.since),
             if({is_cut},
-               array_append(scan.found, struct(scan.since, {cut_at} AS until, {step} AS step)),
+               array_append(scan.found, struct(scan.since, {cut_at} AS until, {_STEP} AS step)),
                scan.found)),
         scan -> array_append(scan.found, struct(scan.since, scan.seen AS until, 0 AS step)))"""
     piece = "concat(open[0], array_join(slice(tokens, it.since + 1, it.until - it.since), ''))"

@@ -17,7 +17,7 @@ def check_uploads(uploads: DataFrame, schema: Schema = LOG, extended: bool = Fal
     """Each upload with its typed fields, its ``rule_query`` and a ``reason`` if it is rejected."""
     decoded = (
         decode_documents(uploads, "rule_doc", schema.extended(PRIORITY))
-        .withColumns({"fault": reject_reason(), "query": member_text(F.col("_source"), "query")})
+        .withColumns({"fault": reject_reason(), "query": member_text("_source", "query")})
         .selectExpr(*uploads.columns, *RULE.columns, "fault", "query", "query AS rule_query")
     )
     return rule_validate(decoded, schema, extended).selectExpr(

@@ -106,7 +106,7 @@ def test_encoding_then_decoding_returns_the_logs(spark):
 def test_fields_keep_their_written_text(spark):
     text = '{"run_sec":2.50e1,"run_file":-0,"query":{"terms":{"run_title":[1.50,"2.0",1e999]}}}'
     decoded = json_decode(frame(spark, "doc string", [(text,)]), "doc")
-    query = member_text(F.col("doc"), "query")
+    query = member_text("doc", "query")
     written = decoded.select("_fields.run_sec", "_fields.run_file", query)
     assert tuples(written) == [("2.50e1", "-0", '{"terms":{"run_title":[1.50,"2.0",1e999]}}')]
 

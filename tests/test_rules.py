@@ -12,6 +12,7 @@ from runsift.rules.classify import classify_by_priority
 from runsift.rules.cover import rule_core_cover
 from runsift.rules.language import rule_validate
 from runsift.rules.matching import percolate
+from runsift.rules.uploads import check_uploads
 from runsift.schema import EXTENDED_LOG, LOG, Kind
 from runsift.sources.datasets import read_dataset
 from tests import brute_force
@@ -222,3 +223,21 @@ def test_review_sample_covers_rare_rules_and_ignores_row_order(spark):
     for rule_id, _, log_id, file, size, weight in drawn:
         assert (file, rule_id, size) == (files[log_id], winners[file], Counter(files)[file])
         assert weight == size / min(size, 5)
+
+
+def test_an_upload_beyond_the_limits_of_the_parser_keeps_its_query(spark):
+    deep, query = "[" * 1300 + "]" * 1300, '{"terms": {"run_title": ["}", 1.50]}}'
+    nested = '{"bool": {"must": [' * 340 + query + "]}}" * 340
+    documents = [
+        f'{{"x": {{"query": {{}}}}, "query" :{query}, "y": {deep}, "z": {{}}}}',
+        f'{{"priority": 1, "query":{nested}}}',
+        f'{{"query": 5, "x": {query}, "y": {deep}}}',
+        f'{{"x": {query}, "y": {deep}}}',
+    ]
+    uploads = spark.createDataFrame(
+        [(n, n, text) for n, text in enumerate(documents)],
+        "upload_id bigint, rule_id bigint, rule_doc string",
+    )
+    checked = check_uploads(uploads).orderBy("upload_id").collect()
+    assert [row.rule_query for row in checked] == [query, nested, None, None]
+    assert [row.reason is None for row in checked] == [True, False, False, False]
