@@ -12,7 +12,12 @@ from runsift.functions.times import MICROS, utc_day
 from runsift.operators.ordering import with_preceding
 from runsift.operators.quantiles import cumulative_histogram, percentile
 from runsift.schema import LOG, MAX_RUN_SEC, Schema
-from runsift.sources.messages import MESSAGE_ID, accepted_messages, decode_messages
+from runsift.sources.messages import (
+    MESSAGE_ID,
+    accepted_messages,
+    decode_messages,
+    distinct_messages,
+)
 
 _PARTITION = ["topic", "msg_partition"]
 
@@ -22,8 +27,8 @@ _OFFSET_BLOCK = "shiftright(msg_offset, 18)"
 
 def message_decode(messages: DataFrame, schema: Schema = LOG) -> DataFrame:
     """One row per distinct message, with its verdict and typed fields."""
-    decoded = decode_messages(messages, schema)
-    return decoded.selectExpr(*MESSAGE_ID, "verdict", "bad_fields", *schema.columns).distinct()
+    decoded = decode_messages(distinct_messages(messages), schema)
+    return decoded.selectExpr(*MESSAGE_ID, "verdict", "bad_fields", *schema.columns)
 
 
 def reject_report(messages: DataFrame, schema: Schema = LOG) -> DataFrame:

@@ -13,6 +13,7 @@ from runsift.sources.messages import (
     MESSAGE_ID,
     accepted_messages,
     decode_messages,
+    distinct_messages,
     stamp_stored_time,
 )
 
@@ -55,8 +56,8 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_fields_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message's mapped fields as untyped text, or a flag that it is malformed."""
     written = [F.col("_fields")[field.name].alias(field.column) for field in LOG]
-    decoded = json_decode(_messages(spark, data_dir), "msg_value")
-    return decoded.select(*MESSAGE_ID, F.expr("_json IS NULL AS is_malformed"), *written).distinct()
+    decoded = json_decode(distinct_messages(_messages(spark, data_dir)), "msg_value")
+    return decoded.select(*MESSAGE_ID, F.expr("_json IS NULL AS is_malformed"), *written)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct accepted messages as typed logs, stamped with their message time."""
-    stamped = stamp_stored_time(accepted_messages(_messages(spark, data_dir)), "msg_time")
-    return stamped.select(*MESSAGE_ID, *LOG.columns).distinct()
+    accepted = accepted_messages(distinct_messages(_messages(spark, data_dir), "msg_time"))
+    return stamp_stored_time(accepted, "msg_time").select(*MESSAGE_ID, *LOG.columns)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,11 @@ def from_kafka_records(records: DataFrame, topics: Sequence[str] | None = None)
     )
 
 
+def distinct_messages(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each message's id, value and given columns once, so that no redelivery is decoded."""
+    return messages.select(*MESSAGE_ID, "msg_value", *columns).distinct()
+
+
 def decode_messages(messages: DataFrame, schema: Schema = LOG) -> DataFrame:
     """Add each message's verdict and typed fields."""
     return decode_documents(messages, "msg_value", schema)
