@@ -39,6 +39,8 @@ LAUNCH_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One ingest batch generates more than the default of 100 classes, and each batch needs them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With a class loader per session, every stream and cached plan compiles its classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
