@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runsift.llm.id_sets import IdSet
 from runsift.operators.lookup import Lookup
 from runsift.session import configure
 from runsift.sources.datasets import dataset_path
@@ -43,4 +44,4 @@ def document_texts(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not in ``rejected``."""
-    return Lookup.of(rejected.select("doc_id")).join(docs, "doc_id", "left_anti")
+    return IdSet.of(rejected, "doc_id").dropped_from(docs)

@@ -21,6 +21,7 @@ from runsift.llm.batches import Columns, from_lists, map_batches, offsets_of, ru
 from runsift.llm.chosen_paths import leaf_buckets, min_hash_sketches
 from runsift.llm.cores import core_links, find_cores
 from runsift.llm.corpus import document_texts, one_row_per_id, without_documents
+from runsift.llm.id_sets import join_texts
 from runsift.llm.tiles import LINK_SCHEMA, TILE_KEY, Tile, deal_into_tiles, link_classes, map_tiles
 from runsift.llm.words import LOWER_CASE, Words
 from runsift.operators.lookup import Lookup
@@ -72,7 +73,7 @@ def jaccard_classes(
 
     def with_shingles(wanted: Lookup) -> DataFrame:
         return map_batches(
-            wanted.join(texts, "id"),
+            join_texts(wanted, texts, "id"),
             partial(_with_shingles, shingle_words=shingle_words),
             f"{wanted.table.schema.toNullable().toDDL()}, point array<bigint>",
         )

@@ -31,6 +31,7 @@ from runsift.llm.batches import (
     to_lists,
 )
 from runsift.llm.corpus import document_texts
+from runsift.llm.id_sets import join_texts
 from runsift.llm.spans import agreeing_words, merge_spans, spans_by_document
 from runsift.llm.words import AS_WRITTEN, Words, window_minima, winnow
 from runsift.operators.lookup import Lookup
@@ -62,7 +63,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     )
     spans = Lookup.of(spans_by_document(merge_spans(window_starts, ["doc_id"])))
     return map_batches(
-        spans.join(texts, "doc_id", "left"),
+        join_texts(spans, texts, "doc_id", keep_all=True),
         partial(_cut_windows, min_words=min_words),
         "doc_id bigint, n_words bigint, n_removed bigint, "
         "spans array<struct<start int, end int>>, text string",
@@ -158,7 +159,7 @@ def _extend(matches: DataFrame, texts: DataFrame, gram_words: int, min_words: in
     wanted = spans_by_document(matches.select(here).union(matches.select(there)))
     edges = checkpoint(
         map_batches(
-            Lookup.of(wanted).join(texts, "doc_id"),
+            join_texts(Lookup.of(wanted), texts, "doc_id"),
             partial(_read_edges, gram_words=gram_words, min_words=min_words),
             "doc_id bigint, start int, end int, before array<bigint>, after array<bigint>, "
             "overhangs array<struct<start int, passage bigint>>",
