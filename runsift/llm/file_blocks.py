@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
@@ -41,8 +44,16 @@ def open_file(uri: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
-def create_file(uri: str) -> pa.NativeFile:
-    """Open a new file for writing, in a folder that need not exist yet."""
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file, in a folder that need not exist yet. It gets its name only once it is whole.
+
+    Until then the name begins with an underscore, which hides it from :func:`list_files`.
+    """
     filesystem, path = fs.FileSystem.from_uri(uri)
-    filesystem.create_dir(path.rpartition("/")[0])
-    return filesystem.open_output_stream(path, compression=None)
+    folder = path.rpartition("/")[0]
+    filesystem.create_dir(folder)
+    unfinished = f"{folder}/_{uuid.uuid4().hex}.open"
+    with filesystem.open_output_stream(unfinished, compression=None) as file:
+        yield file
+    filesystem.move(unfinished, path)

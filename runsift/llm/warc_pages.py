@@ -2,52 +2,68 @@
 
 from __future__ import annotations
 
+import gzip
+from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
+from itertools import chain
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runsift.llm.batches import Columns, map_partitions
 from runsift.llm.corpus import one_row_per_id
+from runsift.llm.file_blocks import create_file
+from runsift.llm.id_sets import IdSet
 from runsift.llm.warc_format import RECORD_END
 from runsift.llm.warc_reader import DAMAGED
 from runsift.operators.lookup import Lookup
 from runsift.session import checkpoint, checkpoint_and_measure
+from runsift.sources.filesystem import FileSystem
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_URN = "urn:runsift:page:"
 
 
 def write_warc(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 1000, captured: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 1000,
+    captured: datetime | None = None,
+    gzip_level: int | None = 3,
 ) -> None:
     """Write a record per page (``page_id``, ``url``, ``html``) into a new folder of WARC 1.1 files.
 
     Of equal payloads with at least ``min_revisit_bytes``, the largest ``page_id`` is a response and
-    the others are revisits that refer to it. Spark's own writer commits the files, so lost
-    executors leave no half or double ones.
+    the others are revisits that refer to it. Each record is a gzip member of its own, or plain
+    without a ``gzip_level``. A file is named after its partition once it is whole, so lost
+    executors leave no half or double ones. Raises ``FileExistsError`` if ``folder`` exists.
 
     A null page is an empty payload, and a null URL is replaced by the record's name. Pages without
     an id are left out, and of those that share one the greatest HTML counts. Other columns are
     ignored.
     """
+    files = FileSystem(pages.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(folder)
     named = pages.selectExpr(
         "bigint(page_id) AS page_id",
         "string(url) AS url",
         "binary(coalesce(string(html), '')) AS payload",
     )
-    digested = one_row_per_id(named, "page_id", "payload").withColumn("digest", F.sha1("payload"))
-    large = checkpoint(
-        digested.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest")
+    digested = one_row_per_id(named, "page_id", "payload").selectExpr(
+        "*", "sha1(payload) AS digest", "length(payload) AS payload_bytes"
     )
-    originals = (
-        large.groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
+    revisits = _revisits(digested.where(F.col("payload_bytes") >= min_revisit_bytes))
+    responses = IdSet.of(revisits, "page_id").dropped_from(digested)
+    records = responses.unionByName(revisits, allowMissingColumns=True).select(
+        _record(captured or datetime.now(UTC)).cast("binary").alias("record")
     )
-    revisits = Lookup.of(originals).join(large, "digest").where("page_id != original")
-    planned = Lookup.of(revisits.select("page_id", "original")).join(digested, "page_id", "left")
-    records = planned.select(_record(captured or datetime.now(UTC)))
-    records.write.text(folder, lineSep=RECORD_END.decode(), compression="none")
+    write = partial(_write_partition, folder=files.uri(folder), gzip_level=gzip_level)
+    map_partitions(records, write, "path string").count()
+    files.publish_text(f"{folder}/_SUCCESS", "", folder)
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -79,6 +95,32 @@ def archived_pages(records: DataFrame) -> DataFrame:
     return responses.unionByName(revisits.join(payloads.hint("merge"), "refers_to", "left"))
 
 
+def _revisits(digested: DataFrame) -> DataFrame:
+    """The pages that repeat the payload of an ``original``, without that payload."""
+    described = checkpoint(digested.drop("payload"))
+    originals = (
+        described.groupBy("digest")
+        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    return Lookup.of(originals).join(described, "digest").where("page_id != original")
+
+
+def _write_partition(
+    batches: Iterator[pa.RecordBatch], folder: str, gzip_level: int | None
+) -> Iterator[Columns]:
+    if (first := next(batches, None)) is None:
+        return
+    path, pack = f"{folder}/part-{TaskContext.get().partitionId():06}.warc", bytes
+    if gzip_level is not None:
+        path, pack = f"{path}.gz", partial(gzip.compress, compresslevel=gzip_level, mtime=0)
+    with create_file(path) as file:
+        for batch in chain([first], batches):
+            file.write(b"".join(pack(text + RECORD_END) for text in batch["record"].to_pylist()))
+    yield {"path": [path]}
+
+
 def _page_id(record_id: str) -> Column:
     return F.regexp_extract(record_id, rf"^<{_PAGE_URN}(-?\d+)>$", 1).try_cast("bigint")
 
@@ -96,7 +138,10 @@ def _record(captured: datetime) -> Column:
     revisit = F.col("original").isNotNull()
     http_header = header(
         "HTTP/1.1 200 OK",
-        {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")},
+        {
+            "Content-Type": F.lit("text/html; charset=utf-8"),
+            "Content-Length": F.col("payload_bytes"),
+        },
     )
     body = F.when(revisit, "").otherwise(F.col("payload").cast("string"))
     one_line_url = F.expr(r"replace(replace(url, '\r', '%0D'), '\n', '%0A')")

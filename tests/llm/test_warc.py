@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from runsift.llm.file_blocks import list_files
+from runsift.llm.file_blocks import create_file, list_files
 from runsift.llm.warc_pages import archived_pages, write_warc
 from runsift.llm.warc_reader import DAMAGED, read_warc
 from tests.llm.support import frame, with_clashing_columns
@@ -54,12 +54,13 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
         archived_pages(records)
 
 
-def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path):
+@pytest.mark.parametrize("gzip_level", [None, 3])
+def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path, gzip_level):
     html = {1: "é" * 500, 7: "é" * 500, -3: "é" * 500, 4: "x" * 999, 5: "x" * 999, 6: None, 8: ""}
     html |= {9: "\r\n\r\n" + DECOYS.decode() * 100}
     rows = [(n, None if n == 4 else "http://a.example\r\nX: y", page) for n, page in html.items()]
     pages = with_clashing_columns(frame(spark, [*rows, rows[0], (None, "u", "lost")], PAGES))
-    write_warc(pages, f"{tmp_path}/warc")
+    write_warc(pages, f"{tmp_path}/warc", gzip_level=gzip_level)
     found = archived_pages(read_warc(list_files(spark, f"{tmp_path}/warc"), 100_000)).collect()
     expected = [
         (n, len(data), hashlib.sha1(data).hexdigest())
@@ -69,6 +70,23 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path):
     assert sorted(row[:5] for row in found) == sorted(expected)
 
 
+def test_any_gzip_reader_opens_an_archive_and_none_is_overwritten(spark, tmp_path):
+    pages = frame(spark, [(1, "http://a.example", "<p>text")], PAGES)
+    write_warc(pages, f"{tmp_path}/warc")
+    with pytest.raises(FileExistsError):
+        write_warc(pages, f"{tmp_path}/warc")
+    (file,) = tmp_path.glob("warc/*.warc.gz")
+    content = gzip.decompress(file.read_bytes())
+    assert content.startswith(b"WARC/1.1\r\n") and content.endswith(b"\r\n\r\n<p>text\r\n\r\n")
+
+
+def test_a_write_that_breaks_off_leaves_no_file_to_read(spark, tmp_path):
+    with pytest.raises(ConnectionError), create_file((tmp_path / "a.warc").as_uri()) as file:
+        file.write(b"WARC/1.1")
+        raise ConnectionError
+    assert list_files(spark, str(tmp_path)).collect() == []
+
+
 def test_no_pages(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), f"{tmp_path}/warc")
     assert archived_pages(read_warc(list_files(spark, f"{tmp_path}/warc"))).collect() == []
