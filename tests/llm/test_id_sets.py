@@ -7,12 +7,7 @@ from runsift.llm.jaccard_join import jaccard_classes
 from runsift.llm.substring_dedup import remove_repeats
 from runsift.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from tests.llm.support import documents, frame, prose
-
-
-@pytest.fixture
-def limit_broadcasts(spark):
-    yield lambda size: spark.conf.set(BROADCAST_LIMIT_SETTING, str(size))
-    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+from tests.support import settings
 
 
 @pytest.mark.parametrize("listed", [[], [-(2**63), -65, -1, 0, 63, 63, 2**63 - 1, None]])
@@ -26,25 +21,23 @@ def test_rows_are_parted_by_their_ids(spark, listed):
         assert sorted(row.text for row in rows.collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize(("limit", "is_narrowed"), [(0, False), (1000, True)])
-def test_a_large_lookup_joins_alike_whether_or_not_its_ids_fit(
-    spark, limit_broadcasts, limit, is_narrowed
-):
-    limit_broadcasts(limit)
+@pytest.mark.parametrize(("limit", "is_narrowed"), [("0", False), ("1000", True)])
+def test_a_large_lookup_joins_alike_whether_or_not_its_ids_fit(spark, limit, is_narrowed):
     texts = spark.range(300).selectExpr("id", "string(id) AS text")
-    lookup = Lookup.of(spark.range(0, 400, 3).selectExpr("id", "-id AS value"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        lookup = Lookup.of(spark.range(0, 400, 3).selectExpr("id", "-id AS value"))
+        inner, left = (join_texts(lookup, texts, "id", keep_all) for keep_all in (False, True))
     expected = [(n, str(n), None if n % 3 else -n) for n in range(300)]
-    inner = join_texts(lookup, texts, "id")
     assert ("Broadcast" in inner._jdf.queryExecution().executedPlan().toString()) == is_narrowed
     assert sorted(inner.collect()) == expected[::3]
-    assert sorted(join_texts(lookup, texts, "id", keep_all=True).collect()) == expected
+    assert sorted(left.collect()) == expected
 
 
 @pytest.mark.parametrize("operator", [remove_repeats, jaccard_classes])
-def test_operators_give_the_same_rows_when_only_ids_fit(spark, limit_broadcasts, operator):
+def test_operators_give_the_same_rows_when_only_ids_fit(spark, operator):
     rng = random.Random(0)
     bodies = [prose(rng, 90) for _ in range(40)]
     docs = documents(spark, [(n, " ".join(bodies[n % 40] + prose(rng, 2))) for n in range(60)])
     expected = sorted(operator(docs).collect())
-    limit_broadcasts(200)
-    assert sorted(operator(docs).collect()) == expected
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "200"}):
+        assert sorted(operator(docs).collect()) == expected
