@@ -46,6 +46,12 @@ def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, awkward_dir):
     assert executed_plan(slow.select("run_file")).count("parseJson(concat([, _source") == 1
 
 
+def test_messages_are_decoded_after_their_only_shuffle(spark, awkward_dir):
+    plan = executed_plan(delivery.message_decode(read_dataset(spark, awkward_dir, "run_messages")))
+    after, before = plan.split("Exchange")
+    assert "parseJson" in after and "parseJson" not in before
+
+
 def test_entries_are_assembled_from_one_shuffle_of_the_lines(spark, awkward_dir):
     lines = read_dataset(spark, awkward_dir, "diag_lines")
     plan = executed_plan(diagnostics.diag_entry_assemble(lines))
