@@ -2,8 +2,9 @@
 
 1. Every page is folded into its *layout*, the expression that its own repetitions give. Pages of a
    host with the same layout are summed into one row, so a hot host shrinks before any shuffle.
-2. A host's layouts are aligned one after another into its wrapper. What all pages put into each of
-   the wrapper's slots then tells the article from the template.
+2. A host's layouts are aligned in pairs, and the results again, into its one wrapper. The layouts
+   alone fix the pairs, so the wrapper is the same however many tasks share the work. What all pages
+   put into each of the wrapper's slots then tells the article from the template.
 3. Every page is read again, and keeps the text in the slots that were chosen for its layout.
 """
 
@@ -16,11 +17,13 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from runsift.llm.batches import Columns, map_partitions
+from runsift.llm.batches import Columns, map_batches, map_partitions
 from runsift.llm.html_tokens import Page, tokenize
 from runsift.llm.main_slots import Slot, main_slots, record_slots
-from runsift.llm.wrappers import fold_repeats, generalise, parse
+from runsift.llm.wrappers import Term, fold_free_order, fold_repeats, generalise, parse
 from runsift.operators.lookup import Lookup
 from runsift.session import checkpoint
 
@@ -29,6 +32,13 @@ _HOST = r"lower(regexp_extract(coalesce(url, ''), '^(?:[^/?#]*//)?(?:[^/?#]*@)?(
 # Text is taken for the template's own only if this many pages agree on it.
 _MIN_PAGES_FOR_CONSTANT = 3
 
+_MERGED = (
+    "host string, layout_id bigint, layout string, pages bigint, shares bigint, share bigint, "
+    "places array<int>, wrapper string, wrapper_pages bigint, "
+    "slots array<struct<pages bigint, chars bigint, link_chars bigint, "
+    "contents array<bigint>, articles array<bigint>, in_record boolean>>"
+)
+
 
 def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 256) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
@@ -57,8 +67,8 @@ def extract_main_text(pages: DataFrame, layouts_per_wrapper: int = 256) -> DataF
 def infer_wrappers(pages: DataFrame, layouts_per_wrapper: int = 256) -> DataFrame:
     """Per ``host`` and ``layout_id``: its number of ``pages`` and the article's ``main_slots``.
 
-    The most common layout of a wrapper also carries the ``wrapper`` as text. A host with more than
-    ``layouts_per_wrapper`` layouts is dealt to several wrappers, which bounds the work of a task.
+    One layout of each host also carries the host's ``wrapper`` as text. A task aligns up to about
+    ``layouts_per_wrapper`` layouts or partial wrappers at a time, which does not affect the slots.
     """
     filled = map_partitions(
         _with_hosts(pages).select("host", "html"),
@@ -86,15 +96,55 @@ def infer_wrappers(pages: DataFrame, layouts_per_wrapper: int = 256) -> DataFram
             F.sort_array(F.collect_list(figures)).alias("slots"),
         )
     )
-    shares = F.expr(f"ceil(count(*) / {layouts_per_wrapper}) AS shares")
-    return (
-        Lookup.of(layouts.groupBy("host").agg(shares))
-        .join(layouts, "host")
-        .withColumn("share", F.pmod("layout_id", "shares"))
+    bits = f"int(greatest(ceil(log2(count(*) / {layouts_per_wrapper})), 0))"
+    hosts = Lookup.of(
+        layouts.groupBy("host").agg(F.expr(f"shiftleft(1L, {bits}) AS shares")),
+        most_shares="coalesce(max(shares), 1)",
+    )
+    fan_in = 2 ** max(layouts_per_wrapper.bit_length() - 1, 1)
+    return map_batches(
+        _with_host_figures(hosts.join(layouts, "host"), hosts.metrics["most_shares"], fan_in),
+        _choose_slots,
+        "host string, layout_id bigint, pages bigint, main_slots array<bigint>, wrapper string",
+    )
+
+
+def _with_host_figures(layouts: DataFrame, most_shares: int, fan_in: int) -> DataFrame:
+    """Replace the figures of each layout's ``slots`` by those of the whole host.
+
+    The wrappers of a host's ``shares`` are merged like layouts, ``fan_in`` at a time, until one is
+    left. Both numbers are powers of two, so that a share is one branch of :func:`_merge_pairs`.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_MERGED))
+    merged = checkpoint(
+        layouts.withColumn("share", F.pmod("layout_id", "shares"))
         .groupBy("host", "share")
-        .applyInArrow(
-            _infer_wrapper,
-            "host string, layout_id bigint, pages bigint, main_slots array<bigint>, wrapper string",
+        .applyInArrow(lambda share: _merge_share(share, schema), _MERGED)
+    )
+    wrappers = merged.where("wrapper IS NOT NULL")
+    whole = wrappers.where("shares = 1").select("host", "share", "slots", "wrapper")
+    if most_shares > 1:
+        partial = wrappers.where("shares > 1").selectExpr(
+            "host",
+            "share AS layout_id",
+            "wrapper AS layout",
+            "wrapper_pages AS pages",
+            "slots",
+            f"greatest(shares DIV {fan_in}, 1) AS shares",
+        )
+        completed = _with_host_figures(partial, most_shares // fan_in, fan_in)
+        whole = whole.union(completed.select("host", "layout_id", "slots", "wrapper"))
+    return (
+        merged.withColumn("is_first", F.isnotnull("wrapper"))
+        .drop("slots", "wrapper")
+        .join(whole.hint("merge"), ["host", "share"])
+        .selectExpr(
+            "host",
+            "layout_id",
+            "layout",
+            "pages",
+            "transform(places, n -> slots[n]) AS slots",
+            "if(is_first, wrapper, NULL) AS wrapper",
         )
     )
 
@@ -153,42 +203,68 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield columns | {name: batch[name] for name in ("page_id", "url", "host")}
 
 
-def _infer_wrapper(layouts: pa.Table) -> pa.Table:
-    """Align the layouts, the most common first, and choose the main slots of each."""
+def _merge_share(layouts: pa.Table, schema: pa.Schema) -> pa.Table:
+    """Per layout, the ``places`` of its slots in the share's wrapper, which the first row holds."""
     layouts = layouts.sort_by([("pages", "descending"), ("layout_id", "ascending")])
-    expressions = [layout.split() for layout in layouts["layout"].to_pylist()]
-    figures, firsts = [], []
-    for slots in layouts["slots"].to_pylist():
-        firsts.append(len(figures))
-        figures += slots
-
-    wrapper, *samples = map(parse, expressions, firsts)
-    for sample in samples:
-        generalise(wrapper, sample)
-    pooled, in_records = {}, set(record_slots(wrapper))
-    for text in wrapper.texts():
-        slot = _pool([figures[n] for n in text.sources], text in in_records)
-        pooled |= dict.fromkeys(text.sources, slot)
+    figures, sources, branches = [], [], {}
+    for row in layouts.to_pylist():
+        branches[row["layout_id"]] = row["pages"], parse(row["layout"].split(), len(figures))
+        sources.append(range(len(figures), len(figures) + len(row["slots"])))
+        figures += row["slots"]
 
+    pages, wrapper = _merge_pairs(branches)
+    pooled, place_of, in_records = [], {}, set(record_slots(wrapper))
+    for place, text in enumerate(wrapper.texts()):
+        pooled.append(_pool([figures[n] for n in text.sources], text in in_records))
+        place_of |= dict.fromkeys(text.sources, place)
+
+    places = [[place_of[n] for n in numbers] for numbers in sources]
+    others = [None] * (len(places) - 1)
+    kept = ("host", "layout_id", "layout", "pages", "shares", "share")
+    added = {
+        "places": places,
+        "wrapper": [" ".join(wrapper.tokens()), *others],
+        "wrapper_pages": [pages, *others],
+        "slots": [pooled, *others],
+    }
+    return pa.Table.from_pydict({name: layouts[name] for name in kept} | added, schema)
+
+
+def _merge_pairs(branches: dict[int, tuple[int, Term]]) -> tuple[int, Term]:
+    """Halve (pages, layout) by the ids' last bit, and widen the commoner half by the other."""
+    if len(branches) == 1:
+        return next(iter(branches.values()))
+    halves = {}, {}
+    for number, branch in branches.items():
+        halves[number & 1][number >> 1] = branch
+    if not all(halves):
+        return _merge_pairs(halves[0] or halves[1])
+    (fewer, sample), (more, wrapper) = sorted(map(_merge_pairs, halves), key=lambda half: half[0])
+    generalise(wrapper, sample)
+    return more + fewer, fold_free_order(wrapper)
+
+
+def _pool(figures: list[dict], in_record: bool) -> dict:
+    pooled = {
+        name: sum(part[name] for part in figures) for name in ("pages", "chars", "link_chars")
+    }
+    for name in ("contents", "articles"):
+        checksums = [checksum for part in figures for checksum in part[name]]
+        pooled[name] = [min(checksums), max(checksums)]
+    return pooled | {"in_record": in_record}
+
+
+def _choose_slots(batch: pa.RecordBatch) -> Columns:
     chosen = [
-        main_slots(parse(expression), [pooled[n] for n in range(first, end)])
-        for expression, first, end in zip(expressions, firsts, [*firsts[1:], len(figures)])
+        main_slots(parse(layout.split()), [_judge(**figures) for figures in slots.as_py()])
+        for layout, slots in zip(batch["layout"].to_pylist(), batch["slots"])
     ]
-    named = [" ".join(wrapper.tokens())] + [None] * len(samples)
-    return (
-        layouts.select(["host", "layout_id", "pages"])
-        .append_column("main_slots", pa.array(chosen, pa.list_(pa.int64())))
-        .append_column("wrapper", pa.array(named, pa.string()))
-    )
+    kept = {name: batch[name] for name in ("host", "layout_id", "pages", "wrapper")}
+    return kept | {"main_slots": chosen}
 
 
-def _pool(figures: list[dict], in_record: bool) -> Slot:
-    pages, chars, links = (
-        sum(part[name] for part in figures) for name in ("pages", "chars", "link_chars")
-    )
-    contents, articles = (
-        {checksum for part in figures for checksum in part[name]}
-        for name in ("contents", "articles")
-    )
-    constant = pages >= _MIN_PAGES_FOR_CONSTANT and len(contents) == 1 and len(articles) > 1
-    return Slot(chars / pages, links / chars, constant, in_record)
+def _judge(
+    pages: int, chars: int, link_chars: int, contents: list, articles: list, in_record: bool
+) -> Slot:
+    agreed = pages >= _MIN_PAGES_FOR_CONSTANT and len(set(contents)) == 1
+    return Slot(chars / pages, link_chars / chars, agreed and len(set(articles)) > 1, in_record)

@@ -8,9 +8,12 @@ becomes a slot.
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import groupby
 
 from runsift.llm.html_tokens import CLOSE, TEXT
 
@@ -19,6 +22,10 @@ GROUP = "()"
 
 _LONGEST_GROUP = 4
 
+# The blocks whose order an author chooses, where that of all others is up to the template.
+_LISTS = frozenset("dl ol table ul".split())
+_AUTHORED = _LISTS | {TEXT} | frozenset("blockquote figure h2 h3 h4 h5 h6 p pre".split())
+
 
 @dataclass(eq=False)
 class Term:
@@ -101,7 +108,9 @@ def generalise(wrapper: Term, sample: Term) -> None:
     theirs = _with_groups_of(ours, sample.children)
     merged, our_end, their_end = [], 0, 0
     for our_start, their_start, length in _alignment(ours, theirs):
-        for unmatched in ours[our_end:our_start] + theirs[their_end:their_start]:
+        # Alternatives get the same order in every wrapper, so that two wrappers align in turn.
+        gaps = ours[our_end:our_start], theirs[their_end:their_start]
+        for unmatched in heapq.merge(*gaps, key=_kind):
             unmatched.optional = True
             merged.append(unmatched)
         our_end, their_end = our_start + length, their_start + length
@@ -111,6 +120,68 @@ def generalise(wrapper: Term, sample: Term) -> None:
     wrapper.children = merged
 
 
+def fold_free_order(term: Term) -> Term:
+    """Fold optional blocks that recur in no fixed order: ``p? h2? p?`` becomes ``(p? h2?)*``.
+
+    Otherwise a wrapper would grow with every order in which a site's authors put their blocks, and
+    a box that moves about in the text would be spread over many slots.
+    """
+    children, term.children = [fold_free_order(child) for child in term.children], []
+    places = Counter(_kind(block) for child in children for block in _ungrouped(child))
+
+    def is_free(child: Term) -> bool:
+        moving = (_is_authored(block) or places[_kind(block)] > 1 for block in _ungrouped(child))
+        return child.optional and (_is_authored(child) or all(moving))
+
+    for free, run in groupby(children, is_free):
+        run = list(run)
+        if free and _is_running_text(run):
+            # A list or an unnamed box before or after the text may be a menu, and keeps its slots.
+            inner = [n for n, child in enumerate(run) if not _may_surround_text(child)]
+            run[inner[0] : inner[-1] + 1] = [_in_any_order(run[inner[0] : inner[-1] + 1])]
+        term.children += run
+    return term
+
+
+def _is_running_text(run: list[Term]) -> bool:
+    blocks = (block for term in run for block in _ungrouped(term) if _is_authored(block))
+    labels = [block.label for block in blocks if not _may_surround_text(block)]
+    return len(set(labels)) < len(labels) or any(map(_has_free_order, run))
+
+
+def _may_surround_text(term: Term) -> bool:
+    has_prose = any(map(_is_authored, _ungrouped(term)))
+    return term.label in _LISTS or not (has_prose or "." in term.label)
+
+
+def _in_any_order(run: list[Term]) -> Term:
+    kinds = {}
+    for block in [block for term in run for block in _ungrouped(term)]:
+        block.optional, block.repeated = True, False
+        if (kept := kinds.setdefault(_kind(block), block)) is not block:
+            generalise(kept, block)
+    folded = _repetition(list(kinds.values()))
+    folded.optional = True
+    return folded
+
+
+def _has_free_order(term: Term) -> bool:
+    is_loose = term.label == GROUP and all(child.optional for child in term.children)
+    return is_loose and any(map(_is_authored, term.children))
+
+
+def _ungrouped(term: Term) -> list[Term]:
+    if term.label != GROUP:
+        return [term]
+    return [block for child in term.children for block in _ungrouped(child)]
+
+
+def _is_authored(term: Term) -> bool:
+    if term.label == GROUP:
+        return _has_free_order(term) or all(map(_is_authored, term.children))
+    return term.label.partition(".")[0] in _AUTHORED
+
+
 def _repetition(unit: list[Term]) -> Term:
     term = unit[0] if len(unit) == 1 else Term(GROUP, unit)
     term.repeated = True
@@ -124,16 +195,38 @@ def _outline(term: Term) -> str:
     return term.key()
 
 
+def _kind(term: Term) -> str:
+    """An outline that stays the same when an element's first child becomes part of a group."""
+    if term.label.partition(".")[0] in ("div", "td", "tr"):
+        return f"{term.label}>{_kind(_ungrouped(term.children[0])[0])}"
+    return term.key()
+
+
 def _alike(unit: Sequence[Term], other: Sequence[Term]) -> bool:
     return len(unit) == len(other) and all(_outline(a) == _outline(b) for a, b in zip(unit, other))
 
 
 def _alignment(ours: Sequence[Term], theirs: Sequence[Term]) -> list[tuple[int, int, int]]:
-    """Matching runs as (our start, their start, length), ending with an empty run at both ends."""
-    our_keys, their_keys = [_outline(term) for term in ours], [_outline(term) for term in theirs]
+    """Matching runs as (our start, their start, length), the last of which reaches both ends.
+
+    The template's boxes are matched first, so that no chance run of like paragraphs parts them.
+    """
+    our_keys, their_keys = [_kind(term) for term in ours], [_kind(term) for term in theirs]
     if our_keys == their_keys:
         return [(0, 0, len(ours))]
-    return SequenceMatcher(None, our_keys, their_keys).get_matching_blocks()
+
+    def matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int, int]]:
+        keys = [our_keys[n] for n in left], [their_keys[n] for n in right]
+        found = SequenceMatcher(None, *keys).get_matching_blocks() if left and right else []
+        return [(left[a + n], right[b + n], 1) for a, b, length in found for n in range(length)]
+
+    boxes = ([n for n, term in enumerate(of) if not _is_authored(term)] for of in (ours, theirs))
+    runs, our_end, their_end = [], 0, 0
+    for our_start, their_start, length in [*matches(*boxes), (len(ours), len(theirs), 0)]:
+        runs += matches(range(our_end, our_start), range(their_end, their_start))
+        runs.append((our_start, their_start, length))
+        our_end, their_end = our_start + length, their_start + length
+    return runs
 
 
 def _with_groups_of(known: Sequence[Term], terms: list[Term]) -> list[Term]:

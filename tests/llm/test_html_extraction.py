@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from runsift.llm.html_extraction import extract_main_text
+from runsift.llm.html_extraction import extract_main_text, infer_wrappers
 from runsift.llm.html_tokens import CLOSE, TEXT, tokenize
 from runsift.llm.queries import page_texts
-from runsift.llm.wrappers import GROUP, fold_repeats, generalise, parse
+from runsift.llm.wrappers import GROUP, fold_free_order, fold_repeats, generalise, parse
 from tests.llm.support import frame, prose, stored_rows, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
@@ -82,6 +82,47 @@ def test_articles_are_found_in_every_kind_of_template(spark):
     assert {row.url: row.text for row in extracted(spark, rows)} == expected
 
 
+def varied_site(count, boxes, more_tags=()):
+    """Nearly every page has a layout of its own, and a few have a box among their blocks."""
+    rng, rows, expected = random.Random(1), [], {}
+    for n in range(count):
+        title, *texts = (" ".join(prose(rng, 15)) for _ in range(13))
+        tags = rng.choices(["p", "h2", "blockquote", *more_tags], k=len(texts))
+        blocks = [f"<{tag}>{text}</{tag.split()[0]}>" for tag, text in zip(tags, texts)]
+        if n < boxes:
+            blocks.insert(rng.randint(1, len(blocks)), "<div class=qe>Tell a friend</div>")
+        url = f"https://varied.example/{n}"
+        rows.append((n, url, f"<article><h1>{title}</h1>{''.join(blocks)}</article>"))
+        expected[url] = "\n\n".join([title, *texts])
+    return rows, expected
+
+
+@pytest.mark.parametrize("more_tags", [(), ("ul", "div", "div class=picture")])
+def test_a_rare_box_is_removed_from_a_host_with_many_layouts(spark, more_tags):
+    rows, expected = varied_site(900, boxes=4, more_tags=more_tags)
+    assert {row.url: row.text for row in extracted(spark, rows)} == expected
+
+
+def test_texts_do_not_depend_on_how_layouts_are_shared_out(spark):
+    rng, (rows, expected) = random.Random(2), varied_site(30, boxes=3)
+    for host, template in TEMPLATES.items():
+        for n in range(25):
+            html, expected[f"https://{host}.example/{n}"] = site_page(rng, template)
+            rows.append((n, f"https://{host}.example/{n}", html))
+    for layouts_per_wrapper in (2, 256):
+        found = extract_main_text(frame(spark, rows, PAGES), layouts_per_wrapper).collect()
+        assert {row.url: row.text for row in found} == expected
+
+
+def test_a_host_has_one_small_wrapper(spark):
+    pages = frame(spark, varied_site(200, boxes=3)[0], PAGES)
+    (shared,), (whole,) = (
+        infer_wrappers(pages, n).where("wrapper IS NOT NULL").collect() for n in (20, 256)
+    )
+    assert shared.wrapper == whole.wrapper
+    assert whole.wrapper.count(TEXT) < 30
+
+
 def test_odd_pages(spark):
     copy = (5, "http://copies.example/", "<article><h1>One</h1><div>story</div></article>")
     rows = [(1, None, None), (2, "", ""), (3, "::", "just  text"), (None, "x", "<nav>menu</nav>")]
@@ -128,6 +169,13 @@ def test_mismatches_become_optional_and_repeated_groups():
     assert " ".join(wrapper.tokens()) == "h1? #text / dl ()+ dt #text / dd #text / / / p* #text /"
 
 
+def test_blocks_in_free_order_become_one_group():
+    wrapper = parse("p #text / h2? #text / p? #text / h2? #text / ul? #text /".split())
+    folded = "p #text / ()* h2? #text / p? #text / / ul? #text /"
+    assert " ".join(fold_free_order(wrapper).tokens()) == folded
+    assert [text.sources for text in wrapper.texts()] == [[0], [1, 3], [2], [4]]
+
+
 def as_regex(term):
     inner = "".join(map(as_regex, term.children))
     if term.label not in ("", GROUP):
