@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
 # The tokens of a stream are these two and labels such as ``div.post``, which open an element.
 TEXT, CLOSE = "#text", "/"
 
-# Like a browser, nest no deeper than this. Further tags still end a block of text.
-_MAX_DEPTH = 100
+# An element with this many levels both around it and within it is part of a chain of wrappers.
+_CHAIN_MARGIN = 50
+
+# Tags, and words in class names, ids and roles, that mark what surrounds an article.
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_FURNITURE_WORDS = frozenset(
+    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion footer gdpr header masthead menu modal nav navbar navigation newsletter "
+    "notice notices pager pagination popup promo recommended related replies reply respond share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar undisplayed "
+    "widget".split()
+)
 
 # The HTML elements that break the flow of text; all others are inline.
 _BLOCKS = frozenset(
@@ -64,9 +76,39 @@ class Page:
             self.link_chars.append(min(link_chars, len(text)))
 
 
+class _OpenElements:
+    """Writes the tags of a stream. Finding an open element takes equally long at any depth."""
+
+    def __init__(self, tokens: list[str]):
+        self.tokens = tokens
+        self.tags: list[str] = []
+        self.greatest_depth = 0
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [-1])
+
+    def open(self, tag: str, attributes: str) -> None:
+        if self.tags and self.tags[-1] == "p":
+            self.close({"p"})
+        if tag in _IMPLIED_ENDS:
+            self.close(*_IMPLIED_ENDS[tag])
+        if tag != "hr":
+            self._depths[tag].append(len(self.tags))
+            self.tags.append(tag)
+            self.greatest_depth = max(self.greatest_depth, len(self.tags))
+            self.tokens.append(".".join([tag, *_names(attributes)]) if attributes else tag)
+
+    def close(self, kinds: Collection[str], within: Collection[str] = ()) -> None:
+        """End the innermost open element of the given kinds, and all that are open inside it."""
+        depth = max([self._depths[tag][-1] for tag in (*kinds, *within)])
+        if depth >= 0 and self.tags[depth] in kinds:
+            while len(self.tags) > depth:
+                self._depths[self.tags.pop()].pop()
+                self.tokens.append(CLOSE)
+
+
 def tokenize(html: str) -> Page:
     """Drop inline markup, decode character references, and supply the end tags that are missing."""
-    page, open_tags = Page(), []
+    page = Page()
+    elements = _OpenElements(page.tokens)
     pieces, link_chars, in_link, position = [], 0, False, 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
@@ -78,18 +120,26 @@ def tokenize(html: str) -> Page:
             pieces, link_chars = [], 0
             if markup["end"]:
                 in_link = False
-                _close(page, open_tags, _HEADINGS if tag in _HEADINGS else {tag})
+                elements.close(_HEADINGS if tag in _HEADINGS else {tag})
             else:
-                _open(page, open_tags, tag, markup["attributes"])
+                elements.open(tag, markup["attributes"])
         elif tag == "a":
             in_link = not markup["end"] and "href" in markup["attributes"].lower()
         elif tag == "br":
             pieces.append(" ")
     page.add_block([*pieces, _decode(html[position:])], link_chars)
-    page.tokens += [CLOSE] * len(open_tags)
+    page.tokens += [CLOSE] * len(elements.tags)
+    if elements.greatest_depth > 2 * _CHAIN_MARGIN:
+        page.tokens = _shorten_chains(page.tokens)
     return page
 
 
+def furniture_marks(label: str) -> set[str]:
+    """The tag and names by which an element calls itself a menu, an advert or the like."""
+    tag, *words = label.split(".")
+    return ({tag} & _FURNITURE_TAGS) | (set(words) & _FURNITURE_WORDS)
+
+
 def _decode(text: str) -> str:
     if "&#" in text:
         # Python refuses to read a number of thousands of digits; none is a character anyway.
@@ -97,27 +147,34 @@ def _decode(text: str) -> str:
     return unescape(text)
 
 
-def _open(page: Page, open_tags: list[str], tag: str, attributes: str) -> None:
-    if open_tags and open_tags[-1] == "p":
-        _close(page, open_tags, {"p"})
-    if tag in _IMPLIED_ENDS:
-        _close(page, open_tags, *_IMPLIED_ENDS[tag])
-    if tag != "hr" and len(open_tags) < _MAX_DEPTH:
-        open_tags.append(tag)
-        page.tokens.append(".".join([tag, *_names(attributes)]) if attributes else tag)
-
-
-def _close(
-    page: Page, open_tags: list[str], kinds: Container[str], within: Container[str] = ()
-) -> None:
-    """End the innermost open element of the given kinds, and all that are open inside it."""
-    for depth in reversed(range(len(open_tags))):
-        if open_tags[depth] in kinds:
-            page.tokens += [CLOSE] * (len(open_tags) - depth)
-            del open_tags[depth:]
-            return
-        if open_tags[depth] in within:
-            return
+def _shorten_chains(tokens: list[str]) -> list[str]:
+    """Unwrap the middle of long chains of elements, so that any page can be walked by recursion.
+
+    Every text stays, and stays within elements of all the roles that enclosed it: a link of a chain
+    goes only if each role that it has is also held by one around it and by one within it.
+    """
+    path, unwrapped = [_Link(-1, set(), set())], set()
+    for position, token in enumerate(tokens):
+        if token == CLOSE:
+            link, parent = path.pop(), path[-1]
+            in_chain = min(len(path) - 1, link.levels_within) >= _CHAIN_MARGIN
+            if in_chain and link.roles <= link.roles_around & link.roles_within:
+                unwrapped |= {link.start, position}
+            parent.levels_within = max(parent.levels_within, link.levels_within + 1)
+            parent.roles_within |= link.roles_within | link.roles
+        elif token != TEXT:
+            roles = furniture_marks(token) | ({token.partition(".")[0]} & {"article", "h1", "main"})
+            path.append(_Link(position, roles, path[-1].roles_around | path[-1].roles))
+    return [token for position, token in enumerate(tokens) if position not in unwrapped]
+
+
+@dataclass
+class _Link:
+    start: int
+    roles: set[str]
+    roles_around: set[str]
+    roles_within: set[str] = field(default_factory=set)
+    levels_within: int = 0
 
 
 def _names(attributes: str) -> list[str]:

@@ -6,20 +6,9 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from runsift.llm.html_tokens import TEXT
+from runsift.llm.html_tokens import TEXT, furniture_marks
 from runsift.llm.wrappers import GROUP, Term
 
-# Tags, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
-    "dialog discussion footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice notices pager pagination popup promo recommended related replies reply respond share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar undisplayed "
-    "widget".split()
-)
-
 # Elements in which an author writes. Without a class they are never taken for template text.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {GROUP, TEXT} | frozenset(
@@ -123,7 +112,7 @@ class _Weigher:
         return Term(term.label, filled, term.optional, term.repeated, term.sources)
 
     def _is_furniture(self, term: Term, page_prose: float, in_article: bool) -> bool:
-        marks = ({_tag(term)} & _FURNITURE_TAGS) | (_words(term) & _FURNITURE_WORDS)
+        marks = furniture_marks(term.label)
         if not marks:
             return False
         headlines = [n for n in _headlines(term) if not self.slots[n].constant]

@@ -134,6 +134,27 @@ def test_odd_pages(spark):
     assert extracted(spark, []) == []
 
 
+def test_deep_pages_lose_their_menus_adverts_and_footers(spark):
+    page = (
+        "<nav>%smenu</nav><article><h1>Title</h1><p>first</p><div class=ad>buy</div><p>last</p>"
+        "</article><footer>imprint</footer>"
+    )
+    pages = [
+        html
+        for tag in ("<div>", "<div class=qa>", "<blockquote>", "<form>")
+        for depth in (99, 100, 3000)
+        for html in (tag * depth + page % "", tag * depth + page % (tag * depth))
+    ]
+    rows = [(n, f"//deep{n}", html) for n, html in enumerate(pages)]
+    assert [row.text for row in extracted(spark, rows)] == ["Title\n\nfirst\n\nlast"] * len(rows)
+
+
+def test_end_tags_of_deep_elements_close_nothing_else():
+    html = "<div class=ad>" + "<div>" * 500 + "a" + "</div>" * 500 + "b</div>c"
+    advert, after = parse(tokenize(html).tokens).children
+    assert [text.sources for text in advert.texts()] == [[0], [1]] and after.sources == [2]
+
+
 def test_the_query_returns_the_articles_of_the_sample(spark, sample_dir):
     expected = {}
     for page in stored_rows(sample_dir, "pages"):
