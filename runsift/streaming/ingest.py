@@ -16,6 +16,7 @@ from runsift.maintenance.housekeeping import compact
 from runsift.rules.classify import classify, ranked_matcher
 from runsift.rules.matching import RuleMatcher
 from runsift.schema import LOG, Schema
+from runsift.session import overridden
 from runsift.sources.log_table import log_table_ensure
 from runsift.sources.messages import (
     decode_for_storage,
@@ -32,6 +33,12 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_COMPACT_EVERY = 100
 
+# Spark sizes tasks by compressed shuffle bytes. Decoded and cached, they take several times that.
+_TASK_SIZE_SETTING, _TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"
+
+# A stretch is 65,536 neighbouring offsets of one broker partition.
+_STRETCH_BITS = 16
+
 
 class LiveRules:
     """Follows a rule table, so that a running job takes up changes with its next batch."""
@@ -91,9 +98,11 @@ class Ingest:
         """Store one micro-batch. Whatever part of it was stored before is skipped."""
         rule_version, matcher = self._rules.current()
         # The payload's one shuffle comes first, so it spreads the decoding as well as the write.
-        by_day = messages.withColumn("stored_date", utc_day("_clock"))
-        decoded = decode_for_storage(by_day.hint("rebalance", "stored_date"), self._schema)
-        with self._ledger.first_deliveries(decoded, batch) as fresh:
+        decoded = decode_for_storage(_spread(messages), self._schema)
+        with (
+            overridden(messages.sparkSession, _TASK_SIZE_SETTING, _TASK_SIZE),
+            self._ledger.first_deliveries(decoded, batch) as fresh,
+        ):
             accepted, rejected = reject_invalid(fresh)
             logs = classify(with_log_id(stamp_stored_time(accepted, "_clock")), matcher)
             logs = logs.withColumn("rule_version", F.lit(rule_version))
@@ -126,3 +135,15 @@ def stream_ingest(
         spark, rule_table, log_table, schema, extended=extended, compact_every=compact_every
     )
     return job.start(messages, checkpoint, clock, every)
+
+
+def _spread(messages: DataFrame) -> DataFrame:
+    """Add ``stored_date`` and deal the messages out by day and stretch of offsets.
+
+    Spark cannot split what one source task sends under one key. By day alone, a busy day's rows
+    from a large file or broker partition would all be decoded, cached and written by one task.
+    """
+    keyed = messages.withColumns(
+        {"stored_date": utc_day("_clock"), "_stretch": F.shiftright("msg_offset", _STRETCH_BITS)}
+    )
+    return keyed.hint("rebalance", "stored_date", "topic", "msg_partition", "_stretch")

@@ -38,6 +38,7 @@ from tests.support import (
     message,
     records,
     rule,
+    settings,
     tuples,
     utc,
 )
@@ -277,6 +278,30 @@ def test_ingest_shuffles_the_payload_once(spark, tmp_path, monkeypatch):
     assert not rebalanced_again and "strategy=merge" not in plan
 
 
+@pytest.mark.parametrize(("partition", "offset"), [("0", "id * 500"), ("id % 50", "id DIV 50")])
+def test_ingest_spreads_a_busy_day_over_small_tasks(spark, tmp_path, partition, offset):
+    # Made up for the test: 48 MB of digests, which hardly compress, all from one source task.
+    padding = "array_join(transform(sequence(1, 125), n -> sha2(concat(id, ' ', n), 256)), '')"
+    sent = spark.range(0, 6100, 1, 1).selectExpr("id % 6000 AS id")
+    messages = sent.selectExpr(
+        "'runs' AS topic",
+        f"int({partition}) AS msg_partition",
+        f"{offset} AS msg_offset",
+        f"binary(to_json(struct(id AS run_sec, {padding} AS padding))) AS msg_value",
+        "timestamp'2021-03-30 00:20:00' AS msg_time",
+    )
+    job = Ingest(spark, rule_table_create(spark, f"{tmp_path}/rules").path, f"{tmp_path}/logs")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        before = spark.conf.getAll
+        job.store_batch(messages.withColumn("_clock", F.col("msg_time")), Batch("test"))
+        assert spark.conf.getAll == before
+    assert tuples(job.logs.scan(), "run_sec") == [(n,) for n in range(6000)]
+    # Each task writes its share of the day as one file.
+    files = Path(job.logs.path, "data").rglob("*.parquet")
+    shares = [pq.read_metadata(file).num_rows for file in files]
+    assert max(shares) <= 2500 and len(shares) <= 8
+
+
 @pytest.mark.parametrize("backfill_first", [True, False])
 def test_backfill_and_ingest_store_each_message_once_with_its_caller(
     spark, tmp_path, backfill_first
